@@ -1,0 +1,63 @@
+"""The figures behind the dashboard."""
+
+from collections.abc import Collection, Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rollbook.plans import dashboard, health
+from rollbook.plans.code_book import with_label
+from rollbook.plans.facts import cohort_counts, segment_fact
+from rollbook.sources.census import Census, open_table
+from rollbook.sources.tables import CODE_BOOK, STATE_ANEMIA
+from rollbook.vocabulary import AREA, DISTRICT, DISTRICT_AREA, STATE
+
+RURAL_GOVERNMENT = {AREA: ("Rural",), "management": ("Government",)}
+
+
+def national_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nation's schools, pupils and teachers, and its pupil-teacher ratio."""
+    return dashboard.national_summary(segment_fact(Census.open(spark, data_dir), STATE))
+
+
+def segment_ptr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each segment's pupil-teacher ratio."""
+    return dashboard.segment_ptr(segment_fact(Census.open(spark, data_dir)))
+
+
+def policy_measures_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The school measures for nation, states and districts, under every mix of area, category and management."""
+    fact = segment_fact(Census.open(spark, data_dir), [*DISTRICT, *dashboard.SEGMENT_FILTERS.values()])
+    return dashboard.measures_by_level(fact, dashboard.SEGMENT_MEASURES, dashboard.SEGMENT_FILTERS)
+
+
+def cohort_measures_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The girls' transition measures for nation, states and districts, by area and social category."""
+    fact = cohort_counts(Census.open(spark, data_dir))
+    return dashboard.measures_by_level(fact, dashboard.COHORT_MEASURES, dashboard.COHORT_FILTERS)
+
+
+def slice_measures(
+    spark: SparkSession,
+    data_dir: str,
+    by: Sequence[str] = ("state", "school_type"),
+    filters: Mapping[str, Collection] = RURAL_GOVERNMENT,
+) -> DataFrame:
+    """The school measures for one selection; by default rural government schools, per state and school type.
+
+    Beside the segment fact's columns there is ``management``, the code book's label for ``managment``.
+    """
+    fact = segment_fact(Census.open(spark, data_dir))
+    labelled = with_label(fact, open_table(spark, data_dir, CODE_BOOK), "managment", "management")
+    return dashboard.slice_measures(labelled, dashboard.SEGMENT_MEASURES, by, filters)
+
+
+def drill_across(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resources and the girls' transition together, per district and area."""
+    census = Census.open(spark, data_dir)
+    return dashboard.drill_across(segment_fact(census, DISTRICT_AREA), cohort_counts(census, DISTRICT_AREA))
+
+
+def enrich_with_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every segment with its state's child anemia rate."""
+    fact = segment_fact(Census.open(spark, data_dir))
+    return health.segments_with_anemia(fact, open_table(spark, data_dir, STATE_ANEMIA))

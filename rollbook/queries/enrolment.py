@@ -1,0 +1,43 @@
+"""Who is enrolled where, and how that changes."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rollbook.jobs import yearly
+from rollbook.plans import enrolment
+from rollbook.queries.outputs import output_folder
+from rollbook.session import concurrently
+from rollbook.sources.census import Census
+
+
+def enrolment_disparities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrolment and its yearly change by area, social category and gender."""
+    return enrolment.disparities(Census.open(spark, data_dir))
+
+
+def disadvantaged_enrolment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pupils below the poverty line and from weaker sections per district and year, and their share."""
+    return enrolment.disadvantaged(Census.open(spark, data_dir))
+
+
+def enrolment_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each district's enrolment change, split by schools that stayed, opened, closed or moved."""
+    return enrolment.change_breakdown(Census.open(spark, data_dir))
+
+
+def enrolment_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each district's pupils by grade and gender over the next five years, if progression stays as it is."""
+    return enrolment.projection(Census.open(spark, data_dir))
+
+
+def enrolment_long(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Both years' pupils by school, social category, grade and gender, stored with a folder per year."""
+    folder = output_folder(spark, out_dir, "enrolment_long")
+    concurrently(spark, lambda year: yearly.load_long_enrolment(year, folder), Census.open(spark, data_dir))
+    return yearly.read_long_enrolment(spark, folder)
+
+
+def approx_school_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """About how many schools serve each pupil group, per year and over both, from stored sketches."""
+    folder = output_folder(spark, out_dir, "school_sketches")
+    concurrently(spark, lambda year: yearly.load_school_sketches(year, folder), Census.open(spark, data_dir))
+    return yearly.read_school_estimates(spark, folder)

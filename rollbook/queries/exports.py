@@ -1,0 +1,66 @@
+"""The school master, the two fact tables, and the export and report jobs."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rollbook.jobs import exports, report
+from rollbook.plans import facts, schools
+from rollbook.queries.outputs import deliver, output_folder
+from rollbook.sources import files
+from rollbook.sources.census import Census, open_table
+from rollbook.sources.exports import COHORT_EXPORT, SEGMENT_EXPORT, read_export, write_csv
+from rollbook.sources.tables import STATE_ANEMIA
+from rollbook.sources.workspace import stage
+
+
+def school_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned base-year schools with place, facilities, infrastructure score, teachers and pupils."""
+    return schools.school_master(Census.open(spark, data_dir))
+
+
+def district_policy_indicators(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The segment fact: schools, pupils, teachers, facilities and growth. Also written as CSV."""
+    fact = stage(facts.segment_fact(Census.open(spark, data_dir)))
+    deliver(fact, out_dir, SEGMENT_EXPORT.name)
+    return fact
+
+
+def cohort_transitions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The cohort fact: grade 8-to-9 and 10-to-11 counts and rates. Also written as CSV."""
+    fact = stage(facts.cohort_fact(Census.open(spark, data_dir)))
+    deliver(fact, out_dir, COHORT_EXPORT.name)
+    return fact
+
+
+def cohort_transitions_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort fact with vanished cohorts at 0, new schools included and repeated profiles counted once."""
+    return facts.corrected_cohort_fact(Census.open(spark, data_dir))
+
+
+def reload_policy_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The segment fact as its readers get it: written as CSV and read back in its declared types."""
+    folder = output_folder(spark, out_dir, "exports")
+    write_csv(facts.segment_fact(Census.open(spark, data_dir)), folder, SEGMENT_EXPORT.name)
+    return read_export(spark, folder, SEGMENT_EXPORT)
+
+
+def run_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the export job, and give each written export's size and control sums."""
+    rates = open_table(spark, data_dir, STATE_ANEMIA)
+    return exports.run_exports(spark, data_dir, data_dir, rates, output_folder(spark, out_dir, "exports"))
+
+
+def check_export_integrity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the exports, and check the files for rows, columns, null keys and repeated keys."""
+    return exports.check_exports(spark, _exported(spark, data_dir, out_dir))
+
+
+def policy_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the exports, run the report job on the files, and give its headline figures."""
+    folder = _exported(spark, data_dir, out_dir)
+    return report.run_report(spark, folder, files.child(folder, "report"))
+
+
+def _exported(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
+    folder = output_folder(spark, out_dir, "exports")
+    exports.write_exports(Census.open(spark, data_dir), open_table(spark, data_dir, STATE_ANEMIA), folder)
+    return folder

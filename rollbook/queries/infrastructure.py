@@ -1,0 +1,57 @@
+"""Where amenities are missing, and where aid should go first."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rollbook.plans import infrastructure
+from rollbook.plans.facts import cohort_counts, segment_fact
+from rollbook.queries.outputs import deliver
+from rollbook.sources.census import Census
+from rollbook.vocabulary import DISTRICT
+
+
+def district_infra_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every district's pupils, its schools' mean infrastructure score and its girls' 8-to-9 rate."""
+    census = Census.open(spark, data_dir)
+    return infrastructure.district_standing(segment_fact(census, DISTRICT), cohort_counts(census, DISTRICT))
+
+
+def bottom_districts_infra(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five districts whose segments have the lowest mean infrastructure score."""
+    return infrastructure.weakest_districts(segment_fact(Census.open(spark, data_dir)))
+
+
+def priority_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lowest tenth of districts by infrastructure, and the lowest tenth by the girls' transition."""
+    return infrastructure.priority_districts(district_infra_scores(spark, data_dir))
+
+
+def infra_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlations of districts' infrastructure scores with enrolment and with the girls' transition."""
+    return infrastructure.score_correlations(district_infra_scores(spark, data_dir))
+
+
+def rural_urban_facility_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shares of rural and urban schools with a library, a playground and a computer lab."""
+    return infrastructure.area_gaps(Census.open(spark, data_dir))
+
+
+def infra_score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """School size, staffing and the girls' transition at each score, under three definitions of the score."""
+    return infrastructure.score_bands(Census.open(spark, data_dir))
+
+
+def lagging_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blocks with a lower share of girls' toilets than their district, most affected girls first."""
+    return infrastructure.lagging_blocks(Census.open(spark, data_dir))
+
+
+def facility_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and amenity, the schools that kept, gained, lost or still lack it."""
+    return infrastructure.amenity_changes(Census.open(spark, data_dir))
+
+
+def school_facility_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each school's type among six, by its amenities. The types' sizes and means are written as CSV."""
+    clustered = infrastructure.amenity_clusters(Census.open(spark, data_dir).base.facility)
+    deliver(infrastructure.cluster_profiles(clustered), out_dir, "facility_cluster_profiles")
+    return clustered.drop("pattern")

@@ -1,0 +1,38 @@
+"""Early warnings and estimates per school, each from models fitted on other schools."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rollbook.plans import predictions
+from rollbook.queries.outputs import deliver
+from rollbook.sources.census import Census
+from rollbook.sources.literals import literal_table
+
+log = logging.getLogger(__name__)
+
+
+def girls_transition_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each school's girls' 8-to-9 rate as predicted from the base year. The held-out error is reported."""
+    forecast = predictions.transition_forecast(Census.open(spark, data_dir))
+    _report(predictions.forecast_quality(forecast), out_dir, "forecast_quality")
+    return forecast
+
+
+def school_closure_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each school's risk of being gone from the next census. The held-out ranking quality is reported."""
+    risks = predictions.closure_risk(Census.open(spark, data_dir))
+    _report(predictions.closure_quality(risks), out_dir, "closure_quality")
+    return risks
+
+
+def impute_teacher_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each school's teachers as reported or, where they are not, as estimated from similar schools."""
+    return predictions.imputed_teachers(Census.open(spark, data_dir))
+
+
+def _report(quality: DataFrame, out_dir: str | None, name: str) -> None:
+    """Log a model's one row of quality figures and write it as CSV."""
+    figures = quality.first()
+    log.info("Held-out %s: %s", name, figures.asDict())
+    deliver(literal_table(quality.sparkSession, dict(quality.dtypes), [figures]), out_dir, name)

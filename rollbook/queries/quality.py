@@ -1,0 +1,57 @@
+"""Audits of the raw census and checks on the results."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rollbook.jobs.quarantine import run_quarantine
+from rollbook.plans import health, quality
+from rollbook.plans.facts import cohort_fact
+from rollbook.plans.staffing import school_ptr
+from rollbook.queries.outputs import output_folder
+from rollbook.sources.census import Census, open_table, table_label
+from rollbook.sources.tables import ENROLMENT, RETURNS, STATE_ANEMIA
+
+
+def load_census_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the eight yearly tables against their schemas, and give each expected column's number of nulls."""
+    return quality.completeness(Census.open(spark, data_dir))
+
+
+def quarantine_census_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every table's clean and quarantined rows, and count them per verdict."""
+    return run_quarantine(Census.open(spark, data_dir), output_folder(spark, out_dir, "validated_census"))
+
+
+def source_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that a table holds more than once, and whether their rows are copies or conflict."""
+    return quality.repeated_keys(Census.open(spark, data_dir))
+
+
+def frequent_school_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The school codes that hold 1% or more of an enrolment table's rows or of the returns."""
+    tables = {table_label(ENROLMENT, year.year): year.enrolment for year in Census.open(spark, data_dir)}
+    return quality.catch_all_codes({**tables, RETURNS.name: open_table(spark, data_dir, RETURNS)})
+
+
+def school_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many schools and pupils each combination of tables lists, and which reach the segment fact."""
+    return quality.coverage(Census.open(spark, data_dir))
+
+
+def unmatched_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state names that drop out when the census is matched to the anemia rates."""
+    return health.unmatched_states(Census.open(spark, data_dir).base.profile, open_table(spark, data_dir, STATE_ANEMIA))
+
+
+def school_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable, weighted 5% sample of the schools of every district and area, for checking on site."""
+    return quality.audit_sample(Census.open(spark, data_dir).base.profile)
+
+
+def check_rate_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the cohort fact's rates lie outside 0 to 100, and how many sit at the cap and why."""
+    return quality.rate_bounds(cohort_fact(Census.open(spark, data_dir)))
+
+
+def check_ptr_zero_teachers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, the schools without teachers, their pupils, and whether any of them was given a ratio."""
+    return quality.ratios_without_teachers(school_ptr(*Census.open(spark, data_dir)))

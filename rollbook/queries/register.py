@@ -1,0 +1,21 @@
+"""How schools and districts changed between the years."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rollbook.jobs.yearly import merge_into_register
+from rollbook.plans import register
+from rollbook.queries.outputs import output_folder
+from rollbook.sources.census import Census
+
+
+def school_profile_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored register of school versions, which shows openings, closures and reclassifications."""
+    census = Census.open(spark, data_dir)
+    folder = output_folder(spark, out_dir, "school_register")
+    merge_into_register(census.base, folder)
+    return merge_into_register(census.next, folder)
+
+
+def comparable_district_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of districts that exchanged schools, within which the two years cover the same area."""
+    return register.district_groups(Census.open(spark, data_dir))

@@ -1,0 +1,51 @@
+"""What goes together with pupils staying on: toilets, female teachers, management and child health."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rollbook.plans import health, retention
+from rollbook.plans.facts import cohort_counts, segment_fact
+from rollbook.queries.transitions import state_transition_rates
+from rollbook.sources.census import Census, open_table
+from rollbook.sources.tables import CODE_BOOK, STATE_ANEMIA
+from rollbook.vocabulary import DISTRICT
+
+
+def girls_retention_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toilet coverage, female teachers and the girls' 8-to-9 rate in districts with over 50 grade 8 girls."""
+    census = Census.open(spark, data_dir)
+    return retention.district_factors(segment_fact(census, DISTRICT), cohort_counts(census, DISTRICT))
+
+
+def retention_driver_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlations and trend lines of districts' girls' rates on toilet coverage and on female teachers."""
+    return retention.factor_trends(girls_retention_drivers(spark, data_dir))
+
+
+def school_resource_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlations of schools' girls' rates with their numbers of girls' toilets and female teachers."""
+    return retention.school_correlations(Census.open(spark, data_dir))
+
+
+def toilet_peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, the girls' rate in schools without a girls' toilet against like schools nearby with one."""
+    return retention.toilet_peers(Census.open(spark, data_dir))
+
+
+def retention_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One linear model of schools' girls' rates on toilets, other amenities, teachers and area."""
+    return retention.regression(Census.open(spark, data_dir))
+
+
+def retention_by_management(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 8-to-9 rate in government and private schools, with and without library and smart TV."""
+    return retention.by_management(Census.open(spark, data_dir), open_table(spark, data_dir, CODE_BOOK))
+
+
+def anemia_vs_transition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's transition rates next to its child anemia rate."""
+    return health.anemia_by_state(state_transition_rates(spark, data_dir), open_table(spark, data_dir, STATE_ANEMIA))
+
+
+def anemia_transition_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation and trend line of states' girls' rates on child anemia."""
+    return health.anemia_trend(anemia_vs_transition(spark, data_dir))

@@ -1,0 +1,30 @@
+"""The next year's enrolment as restated by late, corrected and withdrawn returns."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rollbook.functions.pupils import pupils
+from rollbook.jobs import corrections
+from rollbook.operators.reshape import project
+from rollbook.plans.returns import monthly_totals
+from rollbook.queries.outputs import output_folder
+from rollbook.sources.census import Census, open_table
+from rollbook.sources.tables import RETURNS
+from rollbook.vocabulary import BOYS, ENROLMENT_KEY, GIRLS
+
+
+def merge_enrolment_returns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Upsert the returns into the stored enrolment table, and give each of its rows' boys and girls."""
+    enrolment, returns = Census.open(spark, data_dir).next.enrolment, open_table(spark, data_dir, RETURNS)
+    merged = corrections.merge_returns(enrolment, returns, output_folder(spark, out_dir, "merged_enrolment"))
+    return project(merged, *ENROLMENT_KEY, "return_id", enr_boys=pupils(BOYS), enr_girls=pupils(GIRLS))
+
+
+def refresh_cohort_transitions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored cohort fact, after applying the returns to it month by month."""
+    census, returns = Census.open(spark, data_dir), open_table(spark, data_dir, RETURNS)
+    return corrections.refresh_cohorts(census, returns, output_folder(spark, out_dir, "cohort_fact"))
+
+
+def enrolment_as_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's enrolment as known at every month's end, and how far that month's returns moved it."""
+    return monthly_totals(Census.open(spark, data_dir).next, open_table(spark, data_dir, RETURNS))

@@ -1,0 +1,10 @@
+-- uses: district_policy_indicators
+SELECT row_number() OVER (ORDER BY round(avg_infra_score_23, 6) NULLS LAST, state, district)::INTEGER AS rank, *
+FROM (
+    SELECT state, district, sum(school_count)::BIGINT AS school_count, sum(total_enr_23)::BIGINT AS total_enr_23,
+           avg(avg_infra_score_23) AS avg_infra_score_23
+    FROM district_policy_indicators
+    WHERE state <> '' AND district <> ''
+    GROUP BY state, district
+)
+QUALIFY rank <= 5

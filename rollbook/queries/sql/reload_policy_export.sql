@@ -1,0 +1,2 @@
+-- uses: district_policy_indicators
+SELECT * REPLACE (nullif(state, '') AS state, nullif(district, '') AS district) FROM district_policy_indicators

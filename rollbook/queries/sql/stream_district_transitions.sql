@@ -1,0 +1,2 @@
+-- uses: district_transition_map
+FROM district_transition_map

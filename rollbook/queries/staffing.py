@@ -1,0 +1,60 @@
+"""Teachers and pupil-teacher ratios, and plans for new posts and transfers."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rollbook.plans import staffing
+from rollbook.queries.outputs import deliver
+from rollbook.sources.census import Census, open_table
+from rollbook.sources.tables import CODE_BOOK
+from rollbook.sources.workspace import stage
+
+
+def teacher_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both years' teacher rows in one form, with female teachers derived where a table lacks them."""
+    return staffing.teacher_counts(Census.open(spark, data_dir))
+
+
+def school_ptr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each school's pupils, teachers and pupil-teacher ratio in both years."""
+    return staffing.school_ptr(*Census.open(spark, data_dir))
+
+
+def school_ptr_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each school's ratio beside its district's, with its exact rank in its state and in the nation."""
+    return staffing.ptr_ranks(Census.open(spark, data_dir))
+
+
+def approx_ptr_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six percentiles of the schools' ratios, per year, for each state and the nation."""
+    return staffing.ptr_quantiles(Census.open(spark, data_dir))
+
+
+def ptr_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district and legal limit, the share of schools with too many pupils per teacher."""
+    return staffing.compliance(Census.open(spark, data_dir), open_table(spark, data_dir, CODE_BOOK))
+
+
+def most_understaffed_schools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each district's ten schools with the most pupils per teacher."""
+    return staffing.most_understaffed(Census.open(spark, data_dir))
+
+
+def allocate_new_teachers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The schools that get each state's new posts, if every post goes where the ratio is worst."""
+    return staffing.new_posts(Census.open(spark, data_dir))
+
+
+def teacher_redeployment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How many teachers each school gains or gives up within its district. The transfers are written as CSV."""
+    plan = _redeployment(spark, data_dir)
+    deliver(staffing.transfers(plan), out_dir, "teacher_transfers")
+    return plan.drop("before")
+
+
+def teacher_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that carry out the redeployment: giving school, receiving school and number of teachers."""
+    return staffing.transfers(_redeployment(spark, data_dir))
+
+
+def _redeployment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stage(staffing.redeployment(Census.open(spark, data_dir), open_table(spark, data_dir, CODE_BOOK)))

@@ -1,0 +1,77 @@
+"""How many pupils reach the next grade, from the nation down to single schools."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rollbook.plans import access, schools, transitions
+from rollbook.plans.facts import cohort_counts
+from rollbook.queries.outputs import deliver
+from rollbook.sources.census import Census
+from rollbook.sources.workspace import stage
+from rollbook.vocabulary import DISTRICT, DISTRICT_AREA, STATE
+
+
+def national_transition_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nation's grade 8-to-9 and 10-to-11 rates for boys and girls."""
+    return transitions.national_rates(cohort_counts(Census.open(spark, data_dir), by=()))
+
+
+def state_transition_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's grade 8-to-9 and 10-to-11 counts and rates for boys and girls."""
+    return transitions.state_rates(cohort_counts(Census.open(spark, data_dir), STATE))
+
+
+def top_bottom_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five states where most girls go on from grade 8 to 9, and the five where fewest do."""
+    return transitions.best_and_worst_states(state_transition_rates(spark, data_dir))
+
+
+def district_transition_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The girls' 8-to-9 rate of every district, small ones included, for colouring a map."""
+    return transitions.district_girls_rates(cohort_counts(Census.open(spark, data_dir), DISTRICT))
+
+
+def social_transition_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each social category's 8-to-9 counts, with the boys' and the girls' rate side by side."""
+    return transitions.social_rates(cohort_counts(Census.open(spark, data_dir), ["social_category"]))
+
+
+def social_transition_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The 8-to-9 rate per social category and gender. The side-by-side table is written as CSV."""
+    categories = stage(social_transition_wide(spark, data_dir))
+    deliver(categories, out_dir, "social_transition_wide")
+    return transitions.social_rates_by_gender(categories)
+
+
+def social_transition_deficit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many points each social category's girls are behind the national 8-to-9 rate."""
+    return transitions.social_deficits(social_transition_wide(spark, data_dir))
+
+
+def rural_gender_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap between rural boys and girls in the tenth of districts where the girls' rate is lowest."""
+    return transitions.rural_gender_gaps(cohort_counts(Census.open(spark, data_dir), DISTRICT_AREA))
+
+
+def grade_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's rate from every grade to the next, with the worst step marked for each gender."""
+    return transitions.grade_progression(Census.open(spark, data_dir))
+
+
+def transition_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's girls' 8-to-9 rate with a 95% bootstrap interval."""
+    return transitions.rate_intervals(Census.open(spark, data_dir))
+
+
+def school_transition_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each base-year school's grade 8-to-9 and 10-to-11 rate."""
+    return schools.school_transition_rates(Census.open(spark, data_dir))
+
+
+def secondary_access_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per block, the grade 8 pupils whose school has no grade 9, and the schools that have one."""
+    return access.secondary_gaps(Census.open(spark, data_dir))
+
+
+def pupil_flow_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per school and gender, the grade 8 pupils estimated to stay, change school or drop out, and its intake."""
+    return access.pupil_flows(Census.open(spark, data_dir))
