@@ -19,9 +19,11 @@ from rollbook.sources.workspace import stage
 _MAX_LEVELS = 24
 # With fewer training rows than this, a model is just their mean.
 _MIN_ROWS = 20
-# The ridge penalty is worth this many rows, and never less than the floor that keeps the fit stable.
-_PRIOR_ROWS = 4
+# The ridge penalty is fixed, so it fades as rows are added, down to a floor that keeps the fit stable.
+_PENALTY = 4
 _MIN_PENALTY = 1e-4
+# Features that separate the labels perfectly would otherwise give probabilities of exactly 0 and 1.
+_MAX_LOG_ODDS = 30
 # Coefficients are rounded, so that the order in which tasks finish does not show in the predictions.
 _DECIMALS = 6
 
@@ -72,7 +74,8 @@ def cross_fit(rows: DataFrame, key: str, model: LinearModel, folds: int = 5, see
         return f"WHEN {fold} THEN " + " + ".join([double(round(intercept, _DECIMALS)), *effects])
 
     linear = f"CASE _fold {' '.join(concurrently(rows.sparkSession, predictor, range(folds)))} END"
-    return project(prepared, *rows.columns, prediction=f"1 / (1 + exp(-{linear}))" if model.binary else linear)
+    probability = f"1 / (1 + exp(-least(greatest({linear}, -{_MAX_LOG_ODDS}), {_MAX_LOG_ODDS})))"
+    return project(prepared, *rows.columns, prediction=probability if model.binary else linear)
 
 
 def _indicators(cells: DataFrame, codes: Sequence[str]) -> list[str]:
@@ -90,18 +93,20 @@ def _indicators(cells: DataFrame, codes: Sequence[str]) -> list[str]:
 
 def _fit(training: DataFrame, summaries: Sequence[Row], model: LinearModel) -> list[float]:
     """The intercept, followed by the slopes if there is enough to estimate them from."""
-    size = sum(summary.rows for summary in summaries)
+    size, mass = sum(row.rows for row in summaries), math.fsum(row.mass for row in summaries)
+    # One row's worth of the prior keeps the odds finite.
+    share = (mass + model.prior) / (size + 1)
     if size < _MIN_ROWS or min(row.least for row in summaries) == max(row.most for row in summaries):
-        mass = math.fsum(summary.mass for summary in summaries)
-        if not model.binary:
-            return [mass / size if size else model.prior]
-        # One row's worth of the prior keeps the odds finite.
-        share = (mass + model.prior) / (size + 1)
-        return [math.log(share / (1 - share))]
+        if model.binary:
+            return [math.log(share / (1 - share))]
+        return [mass / size if size else model.prior]
+    # MLlib weighs the penalty against the rows' total working weight, which is p (1 - p) for each binary row.
+    information = size * share * (1 - share) if model.binary else size
     fitted = GeneralizedLinearRegression(
         family="binomial" if model.binary else "gaussian",
         weightCol="weight",
-        regParam=max(_PRIOR_ROWS / size, _MIN_PENALTY),
-        tol=1e-4,
+        regParam=max(_PENALTY / information, _MIN_PENALTY),
+        tol=1e-3,
+        maxIter=10,
     ).fit(training)
     return [fitted.intercept, *fitted.coefficients.toArray().tolist()]

@@ -45,7 +45,8 @@ def pupil_flows(census: Census) -> DataFrame:
 
     Every school of a pool takes part in proportion to its size. The expected flow from one school to
     another is thus the first's moved times the second's joined over the pool's total, and pairs need not
-    be listed. A school keeps one place in both years, negative counts are 0, and unnamed places pool nobody.
+    be listed. A school keeps one place in both years, and unnamed places pool nobody. A grade whose
+    boys or girls add up to less than 0 is taken to have none.
     """
     counts = school_pupils(census, "c8_boys_23", "c8_girls_23", "c9_boys_24", "c9_girls_24")
     genders = (

@@ -7,11 +7,13 @@ FROM (
                 WHEN NOT bool_or(table_name LIKE 'profile%') OVER (PARTITION BY table_name[-2:], pseudocode)
                     THEN 'unknown_school'
                 WHEN table_name LIKE 'profile%' AND '' IN (coalesce(state, ''), coalesce(district, '')) THEN 'no_place'
-                WHEN list_min(list_value(*COLUMNS('^(c(pp|\d+)_[bg]|total_.*|.*male|classrooms_.*|smart_.*)$'))) < 0
-                    THEN 'negative_count'
+                WHEN lowest_count < 0 THEN 'negative_count'
                 WHEN classrooms_in_good_condition > total_class_rooms OR male > total_tch OR female > total_tch
                     THEN 'part_exceeds_total'
                 ELSE 'clean' END AS verdict
-    FROM census_rows
+    FROM (
+        SELECT *, least(*COLUMNS('^(c(pp|\d+)_[bg]|total_.*|male|female|classrooms_.*|smart_.*)$')) AS lowest_count
+        FROM census_rows
+    )
 )
 GROUP BY table_name, verdict

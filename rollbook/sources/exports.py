@@ -91,7 +91,7 @@ def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str] | None =
 def export_path(spark: SparkSession, folder: str, export: Export) -> str:
     """Where an export lies: in the folder written here, or in a single ``.csv`` file of its name."""
     for name in (export.name, f"{export.name}.csv"):
-        if files.exists(spark, path := files.child(folder, name)):
+        if files.first_data_file(spark, path := files.child(folder, name)):
             return path
     raise FileNotFoundError(f"Export {export.name} is missing from {folder}")
 

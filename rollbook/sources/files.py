@@ -23,6 +23,28 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def first_data_file(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
+    """The name, size and modification time of a table's first file, or None if it has no files.
+
+    As for Spark's readers, files and folders whose names start with ``_`` or ``.`` do not count.
+    """
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    root = file_system.makeQualified(location).toString()
+    listing = file_system.listStatusIterator(location)
+    while listing.hasNext():
+        entry = listing.next()
+        name = entry.getPath().toString()
+        if name != root and posixpath.basename(name).startswith(("_", ".")):
+            continue
+        if entry.isFile():
+            return name, entry.getLen(), entry.getModificationTime()
+        if found := first_data_file(spark, name):
+            return found
+    return None
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     file_system, location = _locate(spark, path)

@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollbook.sources import files
 from rollbook.vocabulary import PUPIL_COUNTS, SCHOOL
@@ -116,7 +118,16 @@ def conform(rows: DataFrame, table: Table, label: str | None = None) -> DataFram
 
 def read_table(spark: SparkSession, path: str, table: Table, label: str | None = None) -> DataFrame:
     """Open a Parquet file or folder as the given table."""
-    return conform(spark.read.parquet(path), table, label)
+    first_file = files.first_data_file(spark, path)
+    if first_file is None:
+        raise FileNotFoundError(f"Table {label or table.name} has no files at {path}")
+    return conform(spark.read.schema(_stored_schema(spark, path, first_file)).parquet(path), table, label)
+
+
+@lru_cache(maxsize=64)
+def _stored_schema(spark: SparkSession, path: str, first_file: tuple) -> StructType:
+    """Finding a schema takes a Spark job, so it is remembered for as long as the table's first file stays."""
+    return spark.read.parquet(path).schema
 
 
 def stream_table(spark: SparkSession, path: str, table: Table, **options: object) -> DataFrame:

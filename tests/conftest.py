@@ -1,8 +1,10 @@
 from contextlib import contextmanager
+from itertools import count
 
 import pytest
 
 from rollbook.session import build_session
+from rollbook.sources import files
 from tests.messy import messy_census
 from tests.support import sample_folder, write_census
 
@@ -27,7 +29,7 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def settings(spark):
+def configured(spark):
     """A context manager that changes session settings for a while."""
 
     @contextmanager
@@ -48,14 +50,34 @@ def settings(spark):
 
 
 @pytest.fixture
-def like_a_cluster(settings):
+def like_a_cluster(configured):
     """Keeps small inputs spread over all partitions and broadcasts nothing, as with large inputs."""
-    with settings(
+    with configured(
         {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     ):
         yield
 
 
+@pytest.fixture
+def stop_at_commit():
+    """A context manager in which the n-th version of a stored table is written, but fails to be committed."""
+
+    @contextmanager
+    def stopping(number):
+        touch, calls = files.touch, count(1)
+
+        def touch_or_stop(spark, path):
+            if next(calls) == number:
+                raise RuntimeError("stopped")
+            touch(spark, path)
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped"):
+            patch.setattr(files, "touch", touch_or_stop)
+            yield
+
+    return stopping
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return sample_folder("sf0.01")

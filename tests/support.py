@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -44,7 +45,9 @@ def write_part(folder: Path, table: str, rows: Iterable[Mapping], part: str = "p
     schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in TABLE_COLUMNS[table].items())
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), target / f"{part}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), target / f".{part}")
+    (target / f".{part}").rename(target / f"{part}.parquet")
 
 
 def write_census(folder: Path, **tables: Iterable[Mapping]) -> str:
@@ -69,6 +72,17 @@ def stated(folder: str, name: str) -> pa.Table:
     return duck(folder).sql(sql.statement(name)).to_arrow_table()
 
 
+def read_delivery(folder: Path) -> pd.DataFrame:
+    """A written CSV table, read by a tool other than Spark. Only empty fields are missing values."""
+    parts = [pd.read_csv(part, keep_default_na=False, na_values=[""]) for part in sorted(folder.glob("*.csv"))]
+    return pd.concat([part for part in parts if len(part)] or parts[:1], ignore_index=True)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def records(rows: DataFrame | pa.Table) -> list[dict]:
     """All rows as dictionaries."""
     return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()

@@ -1,11 +1,15 @@
 """Every query that has an SQL statement returns exactly what the statement does."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rollbook.queries import catalog, sql
-from tests.support import assert_same_table, stated
+from tests.support import assert_same_table, plan_of, stated
 
 STATED = [name for name in catalog() if name in sql.names()]
+UNSCALABLE = re.compile("CartesianProduct|Broadcast|EvalPython|InPandas|InArrow|collect_list|collect_set")
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -16,8 +20,19 @@ def test_query_matches_its_statement(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", catalog())
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    result = catalog()[name](spark, empty_dir)
+def test_query_copes_with_empty_tables_and_has_a_scalable_plan(spark, empty_dir, configured, monkeypatch, name):
+    """With broadcasts by size switched off, no plan that is written or returned may hold an unscalable step."""
+    plans, create = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        plans.append(plan_of(rows))
+        create(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = catalog()[name](spark, empty_dir)
+        assert not UNSCALABLE.findall("".join([*plans, plan_of(result)]))
+
     if name in STATED:
         assert_same_table(result, stated(empty_dir, name))
     elif name == "retention_regression":
