@@ -11,7 +11,6 @@ from rollbook.jobs.exports import run_exports
 from rollbook.jobs.report import run_report
 from rollbook.queries import catalog
 from rollbook.session import build_session
-from rollbook.sources import files
 from rollbook.sources.exports import read_csv, write_csv
 from rollbook.sources.tables import STATE_ANEMIA, read_table
 from rollbook.sources.workspace import store
@@ -90,4 +89,4 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     elif arguments.format == "csv":
         write_csv(result, arguments.out, arguments.name)
     else:
-        store(result, files.child(arguments.out, arguments.name))
+        store(result, arguments.out, arguments.name)

@@ -1,8 +1,15 @@
 """Calendar days and months in UTC, whatever time zone the session has."""
 
+from datetime import date
+
 MICROS_PER_DAY = 24 * 60 * 60 * 1_000_000
 
 
+def day(value: date) -> str:
+    """A date literal."""
+    return f"DATE '{value.isoformat()}'"
+
+
 def utc_day(moment: str) -> str:
     """The UTC date of a timestamp."""
     micros = f"unix_micros({moment})"

@@ -2,7 +2,8 @@
 
 from collections.abc import Iterable
 
-from rollbook.vocabulary import GENDERS, GRADES, count_column
+from rollbook.functions.columns import text
+from rollbook.vocabulary import BOYS, GENDERS, GIRLS, GRADES, count_column
 
 
 def pupils(*genders: str, grades: Iterable[int] = GRADES) -> str:
@@ -12,3 +13,8 @@ def pupils(*genders: str, grades: Iterable[int] = GRADES) -> str:
     """
     cells = [count_column(grade, gender) for grade in grades for gender in genders or GENDERS]
     return "(" + " + ".join(f"coalesce({cell}, 0L)" for cell in cells) + ")"
+
+
+def grade_and_gender(cell: str) -> dict[str, str]:
+    """The ``grade`` and ``gender`` that a position in ``PUPIL_COUNTS`` stands for, counted from 0."""
+    return {"grade": f"int({cell} DIV 2)", "gender": f"if({cell} % 2 = 0, {text(BOYS)}, {text(GIRLS)})"}

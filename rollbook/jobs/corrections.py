@@ -1,31 +1,31 @@
 """Jobs that apply late, corrected and withdrawn returns to stored tables."""
 
 import logging
+from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.functions.columns import named
-from rollbook.functions.dates import utc_month
-from rollbook.operators.reshape import extend
+from rollbook.functions.dates import day
 from rollbook.plans.facts import with_cohort_rates
 from rollbook.plans.returns import (
     CELL_COLUMNS,
     RESTATED_COLUMNS,
     cell_revisions,
     cohort_cells,
+    monthly_deliveries,
     restate,
     revise_cells,
     unrestated,
 )
-from rollbook.session import concurrently
+from rollbook.session import side_by_side
 from rollbook.sources.census import Census
 from rollbook.sources.stored import VersionedTable
 from rollbook.sources.workspace import stage
 
 log = logging.getLogger(__name__)
 
-# The version of the cohort fact before any return. It lies below the receipt time of every return.
-_BEFORE_ANY_RETURN = -(2**62)
+_BEFORE_ANY_RETURN = 0
 
 
 def merge_returns(enrolment: DataFrame, returns: DataFrame, folder: str) -> DataFrame:
@@ -49,29 +49,31 @@ def read_merged_enrolment(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_cohorts(census: Census, returns: DataFrame, folder: str) -> DataFrame:
     """Bring the stored cohort fact up to date with the returns, one UTC month of receipt at a time.
 
-    ``returns`` is the whole log so far. A batch is committed under the time of its last receipt, in
-    microseconds, and the next run takes up the returns received after that. It thus resumes after a stop,
-    completes a month that was applied while still open, and applies nothing twice.
+    ``returns`` is the whole log so far, which only ever grows. Each month is committed under a version that
+    names the month and the number of rows received by its end. A run goes on from the last month whose
+    version is there, so it resumes after a stop, applies nothing twice, and redoes a month that has grown.
     """
     spark = returns.sparkSession
     table = VersionedTable(spark, folder, CELL_COLUMNS)
-    versions = table.versions()
-    is_pending = f"unix_micros(received_at) > {versions[-1] if versions else _BEFORE_ANY_RETURN}L"
-    batch = f"if({is_pending}, {utc_month('received_at')}, NULL)"
-    months = extend(returns.where(is_pending), batch=batch).groupBy("batch")
-    pending = sorted(months.agg(*named(version="max(unix_micros(received_at))")).collect())
+    deliveries = monthly_deliveries(returns)
+    versions = {month: _month_version(month, rows) for month, rows in zip(deliveries, accumulate(deliveries.values()))}
+    start = max(set(versions.values()) & set(table.versions()), default=_BEFORE_ANY_RETURN)
+    pending = {month: version for month, version in versions.items() if version > start}
 
     def stored_cells() -> DataFrame:
-        return table.read() if versions else table.commit(cohort_cells(census), _BEFORE_ANY_RETURN)
-
-    def pending_changes() -> DataFrame:
-        # The returns that are applied already form the null batch, which sorts first.
-        return stage(cell_revisions(census, returns, batch).where("batch IS NOT NULL"))
+        if start == _BEFORE_ANY_RETURN:
+            return table.commit(cohort_cells(census), start)
+        return table.read(before=start + 1)
 
     if not pending:
         return with_cohort_rates(stored_cells())
-    cells, changes = concurrently(spark, lambda step: step(), [stored_cells, pending_changes])
-    for month, version in pending:
-        cells = table.commit(revise_cells(cells, changes.where(f"batch = DATE '{month.isoformat()}'")), version)
-        log.info("Applied the returns received in %s", f"{month:%Y-%m}")
+    cells, changes = side_by_side(spark, stored_cells, lambda: stage(cell_revisions(census, returns)))
+    for month, version in pending.items():
+        cells = table.commit(revise_cells(cells, changes.where(f"month = {day(month)}")), version)
+        log.info("Applied the %d returns received in %s", deliveries[month], f"{month:%Y-%m}")
     return with_cohort_rates(cells)
+
+
+def _month_version(month: date, rows_so_far: int) -> int:
+    """The month as YYYYMM, followed by the number of rows in twelve digits."""
+    return (month.year * 100 + month.month) * 10**12 + rows_so_far

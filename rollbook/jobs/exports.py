@@ -8,7 +8,7 @@ from rollbook.functions.columns import text, total
 from rollbook.operators.reshape import project, stack
 from rollbook.plans.facts import cohort_fact, segment_fact
 from rollbook.plans.quality import export_integrity, rate_bounds
-from rollbook.session import concurrently
+from rollbook.session import concurrently, side_by_side
 from rollbook.sources.census import Census
 from rollbook.sources.exports import (
     ANEMIA_EXPORT,
@@ -44,12 +44,12 @@ def run_exports(
     """
     write_exports(Census.open(spark, base_folder, next_folder), state_rates, out_folder)
     summary = measure_exports(spark, out_folder)
-    findings = (
-        lambda: summary,
-        lambda: check_exports(spark, out_folder),
-        lambda: rate_bounds(read_export(spark, out_folder, COHORT_EXPORT)),
+    sizes, checks, rates = side_by_side(
+        spark,
+        summary.collect,
+        lambda: check_exports(spark, out_folder).collect(),
+        rate_bounds(read_export(spark, out_folder, COHORT_EXPORT)).collect,
     )
-    sizes, checks, rates = concurrently(spark, lambda find: find().collect(), findings)
     for check in checks:
         if check.violations:
             log.warning("Export %s has %d violation(s) of %s", check.export_name, check.violations, check.check_name)
@@ -63,10 +63,14 @@ def run_exports(
 
 def write_exports(census: Census, state_rates: DataFrame, folder: str) -> None:
     """Write both fact tables and the state rates as CSV, replacing earlier exports in the folder."""
-    census.all_tables()
+    census.validate()
     rates = conform(state_rates, STATE_ANEMIA).selectExpr(*ANEMIA_EXPORT.columns)
-    builders = {SEGMENT_EXPORT: segment_fact, COHORT_EXPORT: cohort_fact, ANEMIA_EXPORT: lambda _: rates}
-    concurrently(rates.sparkSession, lambda export: write_csv(builders[export](census), folder, export.name), EXPORTS)
+    side_by_side(
+        rates.sparkSession,
+        lambda: write_csv(segment_fact(census), folder, SEGMENT_EXPORT.name),
+        lambda: write_csv(cohort_fact(census), folder, COHORT_EXPORT.name),
+        lambda: write_csv(rates, folder, ANEMIA_EXPORT.name),
+    )
 
 
 def check_exports(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """The validation job: every census row is either kept or set aside with a reason."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from rollbook.functions.columns import named, text
-from rollbook.operators.reshape import project, stack
+from rollbook.operators.reshape import extend, project, stack
 from rollbook.plans.quality import unknown_schools, with_verdict
-from rollbook.session import concurrently
+from rollbook.session import concurrently, side_by_side
 from rollbook.sources import files
-from rollbook.sources.census import Census, table_label
-from rollbook.sources.tables import YEARLY_TABLES
+from rollbook.sources.census import Census, CensusYear, table_label
+from rollbook.sources.tables import YEARLY_TABLES, Table
 from rollbook.sources.workspace import stage, store
 
 
@@ -18,17 +20,17 @@ def run_quarantine(census: Census, folder: str) -> DataFrame:
     The clean folder is laid out as a census, so any job can read it in place of the raw one. Quarantined
     rows are unchanged but for their ``verdict``. A rerun replaces both.
     """
-    spark = census.all_tables()[0][2].sparkSession
+    census.validate()
+    spark = census.base.profile.sparkSession
     unknown = dict(zip(census, concurrently(spark, lambda year: stage(unknown_schools(year)), census)))
+    splits = (partial(_split, year, table, unknown[year], folder) for year in census for table in YEARLY_TABLES)
+    return stack(side_by_side(spark, *splits)).groupBy("table_name", "verdict").agg(*named(row_count="count(*)"))
+
 
-    def split(part) -> DataFrame:
-        year, table = part
-        label = table_label(table, year.year)
-        judged = with_verdict(year.table(table), table, unknown[year])
-        kept = store(judged.where("verdict = 'clean'").drop("verdict"), files.child(folder, "clean", f"{label}.parquet"))
-        set_aside = store(judged.where("verdict != 'clean'"), files.child(folder, "quarantine", f"{label}.parquet"))
-        verdicts = stack([project(kept, verdict="'clean'"), project(set_aside, "verdict")])
-        return project(verdicts, table_name=text(label), verdict="verdict")
-
-    written = concurrently(spark, split, [(year, table) for year in census for table in YEARLY_TABLES])
-    return stack(written).groupBy("table_name", "verdict").agg(*named(row_count="count(*)"))
+def _split(year: CensusYear, table: Table, unknown: DataFrame, folder: str) -> DataFrame:
+    """Write one table's two parts, and return the table's name and the verdict of every written row."""
+    label = table_label(table, year.year)
+    judged = with_verdict(year.table(table), table, unknown)
+    kept = store(judged.where("verdict = 'clean'").drop("verdict"), files.child(folder, "clean"), f"{label}.parquet")
+    set_aside = store(judged.where("verdict != 'clean'"), files.child(folder, "quarantine"), f"{label}.parquet")
+    return extend(stack([project(kept, verdict="'clean'"), project(set_aside, "verdict")]), table_name=text(label))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.plans.enrolment import long_form, school_estimates, school_sketches
 from rollbook.plans.register import REGISTER_COLUMNS, merge_year
-from rollbook.sources import files
 from rollbook.sources.census import CensusYear
 from rollbook.sources.stored import VersionedTable
 from rollbook.sources.tables import ddl
@@ -19,7 +18,7 @@ _SKETCH_COLUMNS = {"item_group": "smallint", "item_id": "smallint", "sketch": "b
 
 def load_long_enrolment(year: CensusYear, folder: str) -> None:
     """Write a year's enrolment in long form, replacing that year and no other."""
-    store(long_form(year.enrolment), _year_path(folder, year))
+    store(long_form(year.enrolment), folder, f"census_year={year.year}")
 
 
 def read_long_enrolment(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +28,7 @@ def read_long_enrolment(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_school_sketches(year: CensusYear, folder: str) -> None:
     """Write a year's sketches of the schools that serve each pupil group, replacing that year and no other."""
-    store(school_sketches(year), _year_path(folder, year))
+    store(school_sketches(year), folder, f"census_year={year.year}")
 
 
 def read_school_estimates(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,10 +50,6 @@ def merge_into_register(year: CensusYear, folder: str) -> DataFrame:
     return register.commit(merge_year(register.read(), year.profile, year.year), year.year)
 
 
-def _year_path(folder: str, year: CensusYear) -> str:
-    return files.child(folder, f"census_year={year.year}")
-
-
 def _read_years(spark: SparkSession, folder: str, columns: Mapping[str, str]) -> DataFrame:
     columns = {"census_year": "int", **columns}
     return spark.read.schema(ddl(columns)).parquet(folder).selectExpr(*columns)

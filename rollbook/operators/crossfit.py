@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -67,13 +68,12 @@ def cross_fit(rows: DataFrame, key: str, model: LinearModel, folds: int = 5, see
         .collect()
     )
 
-    def predictor(fold: int) -> str:
+    def coefficients(fold: int) -> list[str]:
         others = [summary for summary in summaries if summary["_fold"] != fold]
-        intercept, *slopes = _fit(training.where(f"_fold != {fold}"), others, model)
-        effects = [f"{double(round(slope, _DECIMALS))} * {feature}" for slope, feature in zip(slopes, features)]
-        return f"WHEN {fold} THEN " + " + ".join([double(round(intercept, _DECIMALS)), *effects])
+        return [double(round(value, _DECIMALS)) for value in _fit(training.where(f"_fold != {fold}"), others, model)]
 
-    linear = f"CASE _fold {' '.join(concurrently(rows.sparkSession, predictor, range(folds)))} END"
+    by_feature = zip_longest(*concurrently(rows.sparkSession, coefficients, range(folds)), fillvalue="0D")
+    linear = " + ".join(f"{array(values)}[_fold] * {term}" for values, term in zip(by_feature, ["1", *features]))
     probability = f"1 / (1 + exp(-least(greatest({linear}, -{_MAX_LOG_ODDS}), {_MAX_LOG_ODDS})))"
     return project(prepared, *rows.columns, prediction=probability if model.binary else linear)
 

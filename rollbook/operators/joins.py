@@ -66,8 +66,10 @@ def salted_join(tables: Sequence[DataFrame], key: str, unique: Sequence[DataFram
 
     def salted(table: DataFrame, index: int) -> DataFrame:
         dealt = is_among(key, [value for value, owner in owners.items() if owner == index])
+        # The partition spreads exact copies. Row order plays no part, so a retried task deals the same way.
+        salt = f"pmod(hash(spark_partition_id(), {', '.join(table.columns)}), {SALTS})"
         salts = (
-            f"CASE WHEN {dealt} THEN array(int(pmod(monotonically_increasing_id(), {SALTS})))"
+            f"CASE WHEN {dealt} THEN array({salt})"
             f" WHEN {is_among(key, owners)} THEN sequence(0, {SALTS - 1}) ELSE array(0) END"
         )
         present = table.where(f"{key} IS NOT NULL")

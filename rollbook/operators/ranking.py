@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.columns import named
-from rollbook.operators.joins import null_safe_join
 from rollbook.operators.reshape import extend, project
 from rollbook.sources.workspace import stage
 
@@ -64,15 +63,16 @@ def running_total(rows: DataFrame, value: str, order: Sequence[str], group: Sequ
     # Staging fixes the slices: a second evaluation would sample other boundaries.
     ranges = rows.repartitionByRange(*group, *map(_sort_column, order))
     sliced = stage(extend(ranges, _slice="spark_partition_id()"))
-    piece = [*group, "_slice"]
+    # As one struct, the key matches null groups too, and the join and the window share a shuffle.
+    piece = f"struct({', '.join([*group, '_slice'])})"
     offsets = project(
-        sliced.groupBy(*piece).agg(*named(_total=f"sum({value})")),
-        *piece,
+        sliced.groupBy(*group, "_slice").agg(*named(_total=f"sum({value})")),
+        _piece=piece,
         _offset=f"coalesce(sum(_total) {over(group, ['_slice'], EARLIER_ROWS)}, 0)",
         group_total=f"sum(_total) {over(group)}",
     )
-    within = extend(sliced, _within=f"coalesce(sum({value}) {over(piece, order, EARLIER_ROWS)}, 0)")
-    return project(null_safe_join(within, offsets, piece), *rows.columns, "group_total", before="_offset + _within")
+    before = f"_offset + coalesce(sum({value}) {over(['_piece'], order, EARLIER_ROWS)}, 0)"
+    return project(extend(sliced, _piece=piece).join(offsets, "_piece"), *rows.columns, "group_total", before=before)
 
 
 def numbered(rows: DataFrame, order: Sequence[str], group: Sequence[str] = ()) -> DataFrame:

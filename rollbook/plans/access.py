@@ -48,12 +48,12 @@ def pupil_flows(census: Census) -> DataFrame:
     be listed. A school keeps one place in both years, and unnamed places pool nobody. A grade whose
     boys or girls add up to less than 0 is taken to have none.
     """
-    counts = school_pupils(census, "c8_boys_23", "c8_girls_23", "c9_boys_24", "c9_girls_24")
+    counts = school_pupils(census, "enr_c8_boys_23", "enr_c8_girls_23", "enr_c9_boys_24", "enr_c9_girls_24")
     genders = (
         {
             "gender": text(gender),
-            "c8_enr_23": f"greatest(c8_{gender.lower()}_23, 0)",
-            "c9_enr_24": f"greatest(c9_{gender.lower()}_24, 0)",
+            "c8_enr_23": f"greatest(enr_c8_{gender.lower()}_23, 0)",
+            "c9_enr_24": f"greatest(enr_c9_{gender.lower()}_24, 0)",
         }
         for gender in GENDERS
     )

@@ -17,8 +17,13 @@ IS_SOCIAL_ROW = f"(item_group = {SOCIAL_GROUP} AND {is_among('item_id', SOCIAL_C
 
 
 def social_rows(enrolment: DataFrame) -> DataFrame:
-    """The enrolment rows that together count each pupil once, with their ``social_category``."""
-    return extend(enrolment.where(f"{IS_SCHOOL} AND {IS_SOCIAL_ROW}"), social_category=SOCIAL_CATEGORY)
+    """The schools' enrolment rows that together count each pupil once: one kind per social category."""
+    return enrolment.where(f"{IS_SCHOOL} AND {IS_SOCIAL_ROW}")
+
+
+def with_social_category(rows: DataFrame) -> DataFrame:
+    """Replace the ``item_id`` of social rows by its label. The code is cheaper to group by, so do this late."""
+    return extend(rows, social_category=SOCIAL_CATEGORY).drop("item_id")
 
 
 def clean_profiles(profile: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
 """Who is enrolled where, how that changed between the years, and where it is heading."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from rollbook.functions.codes import is_among, is_named
 from rollbook.functions.columns import array, named, sums, text, totals
-from rollbook.functions.pupils import pupils
+from rollbook.functions.pupils import grade_and_gender, pupils
 from rollbook.functions.ratios import growth_percent, percent, ratio
 from rollbook.operators.reshape import extend, project, stack, unfold
-from rollbook.plans.cleaning import IS_SCHOOL, IS_SOCIAL_ROW, social_rows
+from rollbook.plans.cleaning import IS_SCHOOL, IS_SOCIAL_ROW, social_rows, with_social_category
 from rollbook.plans.facts import cohort_counts
 from rollbook.plans.places import sum_by_place
 from rollbook.plans.schools import school_pupils
@@ -23,7 +23,9 @@ from rollbook.vocabulary import (
     GRADES,
     PUPIL_COUNTS,
     SCHOOL,
-    count_column,
+    STAGES,
+    STATE,
+    head_counts,
 )
 
 # A sketch has 2^14 registers, which makes its standard error 0.8%.
@@ -32,14 +34,9 @@ _SKETCH_BITS = 14
 
 def long_form(enrolment: DataFrame) -> DataFrame:
     """One row per school, social category, grade and gender whose ``pupils`` are not 0."""
-    key = (SCHOOL, "social_category")
-    wide = social_rows(enrolment).groupBy(*key).agg(*sums(*PUPIL_COUNTS))
-    cells = (
-        {"grade": grade, "gender": text(gender), "pupils": count_column(grade, gender)}
-        for grade in GRADES
-        for gender in GENDERS
-    )
-    return unfold(wide, key, cells).where("pupils != 0")
+    wide = with_social_category(social_rows(enrolment).groupBy(SCHOOL, "item_id").agg(*sums(*PUPIL_COUNTS)))
+    cells = wide.selectExpr(SCHOOL, "social_category", f"posexplode({array(PUPIL_COUNTS)}) AS (cell, pupils)")
+    return project(cells.where("pupils != 0"), SCHOOL, "social_category", **grade_and_gender("cell"), pupils="pupils")
 
 
 def disparities(census: Census) -> DataFrame:
@@ -48,7 +45,7 @@ def disparities(census: Census) -> DataFrame:
 
     def placed(year: CensusYear) -> DataFrame:
         counts = (f"total_{gender.lower()}_{year.suffix}" for gender in GENDERS)
-        return sum_by_place(school_pupils(census, *counts, by=["social_category"]), year.profile, by)
+        return sum_by_place(school_pupils(census, *counts, by_category=True), year.profile, by)
 
     genders = (
         {"gender": text(gender), "enr_23": f"total_{gender.lower()}_23", "enr_24": f"total_{gender.lower()}_24"}
@@ -58,6 +55,23 @@ def disparities(census: Census) -> DataFrame:
     return extend(groups, enr_change="enr_24 - enr_23", growth_pct=growth_percent("enr_23", "enr_24"))
 
 
+def gender_parity(census: Census) -> DataFrame:
+    """Girls per 100 boys at each stage of schooling, per year and named state, by that year's profile."""
+    counts = {
+        f"{stage}_{gender}": f"sum({pupils(gender, grades=grades)})"
+        for stage, grades in STAGES.items()
+        for gender in GENDERS
+    }
+
+    def placed(year: CensusYear) -> DataFrame:
+        schools = social_rows(year.enrolment).groupBy(SCHOOL).agg(*named(**counts))
+        return extend(sum_by_place(schools, year.profile, STATE), census_year=year.year)
+
+    stages = ({"stage": text(stage), "boys": f"{stage}_{BOYS}", "girls": f"{stage}_{GIRLS}"} for stage in STAGES)
+    states = unfold(stack(map(placed, census)).where(is_named(STATE)), ["census_year", *STATE], stages)
+    return extend(states, girls_per_100_boys=percent(ratio("girls", "boys")))
+
+
 def disadvantaged(census: Census, item_group: int | None = None) -> DataFrame:
     """Pupils below the poverty line and from weaker sections per year and district, and their share of all.
 
@@ -92,24 +106,21 @@ def disadvantaged(census: Census, item_group: int | None = None) -> DataFrame:
 
 def change_breakdown(census: Census) -> DataFrame:
     """Each district's enrolment change, split by schools that stayed, opened, closed, moved in or moved out."""
-    listings = stack(
-        project(year.profile.where(IS_SCHOOL), SCHOOL, *DISTRICT, **{f"listed_{year.suffix}": "true"}) for year in census
-    )
-    here = listings.groupBy(SCHOOL, *DISTRICT).agg(*named(here_23="count(listed_23) > 0", here_24="count(listed_24) > 0"))
+    listings = stack(project(year.profile.where(IS_SCHOOL), SCHOOL, *DISTRICT, listed_in=year.year) for year in census)
+    enrolled = [project(social_rows(year.enrolment), SCHOOL, **{f"enr_{year.suffix}": pupils()}) for year in census]
 
-    head_counts = (project(social_rows(year.enrolment), SCHOOL, **{f"pupils_{year.suffix}": pupils()}) for year in census)
-    anywhere = (
-        stack([listings.drop(*DISTRICT), *head_counts])
-        .groupBy(SCHOOL)
-        .agg(*named(open_23="count(listed_23) > 0", open_24="count(listed_24) > 0"), *totals("pupils_23", "pupils_24"))
-    )
+    def listed(flag: str) -> list[Column]:
+        return named(**{f"{flag}_{year.suffix}": f"bool_or(listed_in <=> {year.year})" for year in census})
+
+    places = listings.groupBy(SCHOOL, *DISTRICT).agg(*listed("here"))
+    schools = stack([listings, *enrolled]).groupBy(SCHOOL).agg(*listed("open"), *totals("enr_23", "enr_24"))
     status = """CASE WHEN here_23 AND here_24 THEN 'stayed'
                      WHEN here_23 THEN if(open_24, 'moved_out', 'closed')
                      ELSE if(open_23, 'moved_in', 'opened') END"""
     groups = (
-        extend(here.join(anywhere, SCHOOL), status=status)
+        extend(places.join(schools, SCHOOL), status=status)
         .groupBy(*DISTRICT, "status")
-        .agg(*named(schools="count(*)", enr_23="sum(if(here_23, pupils_23, 0))", enr_24="sum(if(here_24, pupils_24, 0))"))
+        .agg(*named(schools="count(*)", enr_23="sum(if(here_23, enr_23, 0))", enr_24="sum(if(here_24, enr_24, 0))"))
     )
     return extend(groups, enr_change="enr_24 - enr_23")
 
@@ -120,7 +131,7 @@ def projection(census: Census, years: int = 5) -> DataFrame:
     Grade 1 keeps its latest intake. Every cohort moves up a grade a year and is scaled by the ratio seen
     for that step between the two censuses, which is 0 where the lower grade had no pupils.
     """
-    districts = cohort_counts(census, DISTRICT, ALL_TRANSITIONS).where(is_named(DISTRICT))
+    districts = cohort_counts(census, DISTRICT, head_counts(ALL_TRANSITIONS)).where(is_named(DISTRICT))
 
     def ladder(gender: str) -> dict[str, str]:
         """Element g of ``latest`` is the size of grade g, and of ``ratios`` the step into grade g."""

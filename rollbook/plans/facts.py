@@ -10,20 +10,12 @@ from pyspark.sql import DataFrame
 
 from rollbook.functions.columns import named, totals
 from rollbook.functions.ratios import capped_percent, growth_percent
-from rollbook.operators.reshape import extend, project
+from rollbook.operators.reshape import extend, project, stack
 from rollbook.plans.places import home_places, sum_by_place
-from rollbook.plans.schools import school_pupils, weighted_schools, weighted_sums
+from rollbook.plans.schools import counts_of, school_pupils, weighted_schools, weighted_sums
 from rollbook.sources.census import Census
 from rollbook.sources.exports import SEGMENT_EXPORT
-from rollbook.vocabulary import (
-    COHORT_CELL,
-    COHORT_COUNTS,
-    DISTRICT_AREA,
-    SCHOOL,
-    SEGMENT,
-    STAGE_TRANSITIONS,
-    Transition,
-)
+from rollbook.vocabulary import COHORT_CELL, COHORT_COUNTS, DISTRICT_AREA, SCHOOL, SEGMENT, STAGE_TRANSITIONS
 
 # The segment fact's totals of resources, each with the school master's column that it adds up.
 _RESOURCE_TOTALS = {
@@ -84,22 +76,19 @@ def _next_segments(census: Census, by: Sequence[str]) -> DataFrame:
     return extend(sum_by_place(schools, census.next.profile, by), total_enr_24="total_boys_24 + total_girls_24")
 
 
-def cohort_counts(
-    census: Census, by: Sequence[str] = COHORT_CELL, steps: Sequence[Transition] = STAGE_TRANSITIONS
-) -> DataFrame:
-    """The head counts before and after each transition, per cohort cell or at a coarser ``by``.
+def cohort_counts(census: Census, by: Sequence[str] = COHORT_CELL, counts: Sequence[str] = COHORT_COUNTS) -> DataFrame:
+    """Both years' head counts per cohort cell, or at a coarser ``by``.
 
     The base-year profile places a school in both years, so schools that open later are not counted. A
     year's counts are null where a group has no enrolment row in that year.
     """
-    return sum_by_place(school_cohorts(census, by, steps), census.base.profile, by)
+    return sum_by_place(_school_years(census, by, counts), census.base.profile, by).selectExpr(*by, *counts)
 
 
-def school_cohorts(census: Census, by: Sequence[str], steps: Sequence[Transition]) -> DataFrame:
-    """The transitions' head counts per school, and per social category if ``by`` has it."""
-    names = {count.removeprefix("enr_"): count for step in steps for count in (step.earlier, step.later)}
-    split = [column for column in by if column == "social_category"]
-    return school_pupils(census, *names, by=split).withColumnsRenamed(names)
+def _school_years(census: Census, by: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Each year's counts per school on rows of their own. They need not meet before they are added up."""
+    by_category = "social_category" in by
+    return stack(school_pupils(census, *counts_of(year, counts), by_category=by_category) for year in census)
 
 
 def with_cohort_rates(cells: DataFrame) -> DataFrame:
@@ -122,5 +111,5 @@ def corrected_cohort_fact(census: Census) -> DataFrame:
     A cohort that vanishes scores 0, schools that open in the next year are counted, and a school with
     several profile rows is counted once.
     """
-    schools = school_cohorts(census, COHORT_CELL, STAGE_TRANSITIONS).join(home_places(census, DISTRICT_AREA), SCHOOL)
+    schools = _school_years(census, COHORT_CELL, COHORT_COUNTS).join(home_places(census, DISTRICT_AREA), SCHOOL)
     return with_cohort_rates(schools.groupBy(*COHORT_CELL).agg(*totals(*COHORT_COUNTS)))

@@ -5,15 +5,16 @@ from pyspark.sql import DataFrame
 from rollbook.functions.amenities import AMENITIES, CORE_AMENITIES, SCORE_DEFINITIONS, amenity_bits
 from rollbook.functions.codes import is_named
 from rollbook.functions.columns import named, sums, text, total, totals
-from rollbook.functions.ratios import capped_percent, percent, ratio
+from rollbook.functions.ratios import capped_percent, ceil_div, percent, ratio
 from rollbook.functions.statistics import trend
 from rollbook.operators.clustering import cluster_patterns
+from rollbook.operators.joins import join_all
 from rollbook.operators.ranking import numbered, over, top, top_share
 from rollbook.operators.reshape import extend, project, stack, summarise, unfold
 from rollbook.plans.cleaning import IS_SCHOOL
 from rollbook.plans.dashboard import INFRA_POINTS
 from rollbook.plans.places import placements
-from rollbook.plans.schools import GIRLS_COHORT, GIRLS_RATE, weighted_schools, weighted_sums
+from rollbook.plans.schools import GIRLS_COHORT, GIRLS_RATE, base_year_pupils, weighted_schools, weighted_sums
 from rollbook.sources.census import Census
 from rollbook.sources.workspace import stage
 from rollbook.vocabulary import AREA, BLOCK, DISTRICT, GIRLS_8_9, SCHOOL, STATE
@@ -74,7 +75,7 @@ def area_gaps(census: Census, amenities: tuple[str, ...] = ("library", "playgrou
     """The share of schools with each amenity per area, and how many points it is below the urban share."""
     flags = [f"has_{amenity}" for amenity in amenities]
     areas = weighted_schools(census, [AREA], flags).groupBy(AREA).agg(*sums("schools", *flags))
-    covered = ({"amenity": text(amenity), "schools": "schools", "schools_with": f"has_{amenity}"} for amenity in amenities)
+    covered = ({"amenity": text(name), "schools": "schools", "schools_with": f"has_{name}"} for name in amenities)
     shares = extend(unfold(areas, [AREA], covered), pct_schools=percent(ratio("schools_with", "schools")))
     urban_share = f"max(if({AREA} = 'Urban', pct_schools, NULL)) {over(['amenity'])}"
     return extend(shares, gap_to_urban=f"{urban_share} - pct_schools")
@@ -113,7 +114,7 @@ def lagging_blocks(census: Census) -> DataFrame:
     blocks = stage(schools.groupBy(*BLOCK).agg(*sizes))
     districts = blocks.groupBy(*DISTRICT).agg(*named(all_schools="sum(schools)", all_equipped="sum(equipped)"))
     lags = "CAST(equipped AS DECIMAL(18)) * all_schools < CAST(all_equipped AS DECIMAL(18)) * schools"
-    lagging = blocks.join(districts, list(DISTRICT)).where(lags)
+    lagging = blocks.join(stage(districts), list(DISTRICT)).where(lags)
     return project(
         numbered(lagging, ["girls_without_toilet DESC", "block"], DISTRICT),
         *BLOCK,
@@ -125,6 +126,32 @@ def lagging_blocks(census: Census) -> DataFrame:
     )
 
 
+def classroom_needs(census: Census, class_size: int = 40) -> DataFrame:
+    """Per named district, the classrooms to build so that no school exceeds ``class_size``, and those to repair.
+
+    Spare rooms in one school do not help another, so the need is worked out school by school. Only schools
+    with pupils that report their rooms count; of several facility rows, the largest numbers are taken.
+    """
+    rooms = (
+        census.base.facility.where("total_class_rooms >= 0")
+        .groupBy(SCHOOL)
+        .agg(*named(rooms="max(total_class_rooms)", good="max(classrooms_in_good_condition)"))
+    )
+    enrolled = base_year_pupils(census, "total_enr_23").where("total_enr_23 > 0")
+    places = placements(census.base.profile, DISTRICT).where(is_named(DISTRICT))
+    schools = extend(join_all([enrolled, rooms, places], SCHOOL), needed=ceil_div("total_enr_23", class_size))
+    return schools.groupBy(*DISTRICT).agg(
+        *named(
+            schools="count(*)",
+            classrooms="sum(rooms)",
+            pupils_per_classroom=ratio("sum(total_enr_23)", "sum(rooms)"),
+            crowded_schools="count_if(needed > rooms)",
+            rooms_to_build="sum(greatest(needed - rooms, 0))",
+            rooms_to_repair="sum(if(good BETWEEN 0 AND rooms, rooms - good, 0))",
+        )
+    )
+
+
 def amenity_changes(census: Census) -> DataFrame:
     """Per next-year state and amenity, the schools that kept, gained, lost or still lack it.
 

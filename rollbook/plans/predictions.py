@@ -34,9 +34,9 @@ TRANSITION_MODEL = LinearModel(
         f"{_TEACHES_GRADE_9} * {feature}"
         for feature in (
             "1",
-            f"round(least(greatest({ratio('c9_girls_23', 'c8_girls_23')}, 0), 1), 1)",
-            "int(c9_girls_23 > 1.5 * c8_girls_23)",
-            _size_band("c8_girls_23", 1),
+            f"round(least(greatest({ratio('enr_c9_girls_23', 'enr_c8_girls_23')}, 0), 1), 1)",
+            "int(enr_c9_girls_23 > 1.5 * enr_c8_girls_23)",
+            _size_band("enr_c8_girls_23", 1),
             "has_girls_toilet",
             "infra_score",
             _IS_RURAL,
@@ -66,7 +66,7 @@ TEACHER_MODEL = LinearModel(
 def transition_forecast(census: Census) -> DataFrame:
     """The actual and the predicted girls' 8-to-9 rate of each sole school that has grade 8 girls."""
     traits = [AREA, "school_category", "has_girls_toilet", "infra_score"]
-    schools = sole_schools(census, traits, [*GIRLS_COHORT, "c9_girls_23", "c9_enr_23"]).where("c8_girls_23 > 0")
+    schools = sole_schools(census, traits, [*GIRLS_COHORT, "enr_c9_girls_23", "c9_enr_23"]).where("enr_c8_girls_23 > 0")
     predicted = cross_fit(stage(extend(schools, actual_rate=GIRLS_RATE)), SCHOOL, TRANSITION_MODEL)
     return project(predicted, SCHOOL, "actual_rate", predicted_rate="least(greatest(prediction, 0D), 100D)")
 

@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from rollbook.functions.codes import is_named
-from rollbook.functions.columns import any_of, named, text, total
-from rollbook.functions.pupils import pupils
+from rollbook.functions.columns import any_of, array, named, text, total
+from rollbook.functions.pupils import grade_and_gender, pupils
 from rollbook.functions.ratios import ceil_div
 from rollbook.operators.frequent import frequent_keys
 from rollbook.operators.reshape import extend, project, stack, summarise
@@ -26,6 +26,7 @@ from rollbook.vocabulary import (
     PUPIL_COUNTS,
     SCHOOL,
     STAGE_TRANSITIONS,
+    Transition,
 )
 
 # Each table's counts, which may not be negative, and its parts, which may not exceed their totals.
@@ -109,6 +110,22 @@ def catch_all_codes(tables: Mapping[str, DataFrame], one_in: int = 100) -> DataF
     return stack(concurrently(next(iter(tables.values())).sparkSession, search, tables))
 
 
+def suspect_counts(census: Census, at_least: int = 200, times: int = 5) -> DataFrame:
+    """The enrolment cells that look mistyped, of any item group.
+
+    Such a cell has ``at_least`` pupils, and more than ``times`` as many as all other cells of its row.
+    """
+
+    def search(year: CensusYear) -> DataFrame:
+        rows = extend(year.enrolment, largest=f"greatest({', '.join(PUPIL_COUNTS)})").where(f"largest >= {at_least:d}")
+        located = extend(rows, cell=f"array_position({array(PUPIL_COUNTS)}, largest) - 1", census_year=year.year)
+        others = f"{pupils()} - largest"
+        cell = grade_and_gender("cell")
+        return project(located, "census_year", *ENROLMENT_KEY, **cell, pupils="largest", other_pupils=others)
+
+    return stack(map(search, census)).where(f"pupils > {times:d} * other_pupils")
+
+
 def audit_sample(profile: DataFrame, one_in: int = 20, seed: int = 0) -> DataFrame:
     """A repeatable sample of one in ``one_in`` schools of every district and area, rounded up.
 
@@ -143,7 +160,7 @@ def with_verdict(rows: DataFrame, table: Table, unknown: DataFrame) -> DataFrame
         "null_key": any_of(f"{column} IS NULL" for column in _key(table)),
         "unknown_school": "_unknown",
         "no_place": f"NOT {is_named(DISTRICT)}" if table is PROFILE else "false",
-        "negative_count": any_of(f"{count} < 0" for count in counts),
+        "negative_count": f"least({', '.join(counts)}) < 0" if counts else "false",
         "part_exceeds_total": any_of(f"{part} > {whole}" for part, whole in parts.items()),
     }
     cases = " ".join(f"WHEN {broken} THEN {text(verdict)}" for verdict, broken in rules.items())
@@ -164,16 +181,14 @@ def export_integrity(export: Export, written: DataFrame) -> DataFrame:
         "null_keys": total(f"if({any_of(f'{column} IS NULL' for column in key)}, copies, 0)"),
         "repeated_keys": "count_if(copies > 1)",
     }
-    return summarise(
-        keys,
-        ({"export_name": text(export.name), "check_name": text(name), "violations": sql} for name, sql in checks.items()),
-    )
+    found = summarise(keys, ({"check_name": text(name), "violations": sql} for name, sql in checks.items()))
+    return found.selectExpr(f"{text(export.name)} AS export_name", "*")
 
 
 def rate_bounds(cohorts: DataFrame) -> DataFrame:
     """Per rate of the cohort fact: rows outside 0 to 100, and rows at 100 because a cohort grew or vanished."""
 
-    def check(step) -> dict[str, str]:
+    def check(step: Transition) -> dict[str, str]:
         rate = f"transition_rate_{step.label}"
         return {
             "rate_name": text(rate),

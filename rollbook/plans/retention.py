@@ -22,7 +22,7 @@ REGRESSION_TERMS = {
     "female_tch_pct": percent(ratio("female_tch", "total_tch")),
     "log_ptr": f"ln({ratio('total_enr_23', 'total_tch')})",
     "rural": f"{AREA} = 'Rural'",
-    "has_grade_9": "c9_girls_23 > 0",
+    "has_grade_9": "enr_c9_girls_23 > 0",
 }
 
 
@@ -102,7 +102,7 @@ def toilet_peers(census: Census) -> DataFrame:
 def regression(census: Census) -> DataFrame:
     """The least-squares fit of schools' girls' rates on ``REGRESSION_TERMS``; all null if it is not unique."""
     traits = (AREA, "has_girls_toilet", "infra_score", "total_tch", "female_tch")
-    schools = _schools_with_girls(census, traits, counts=["total_enr_23", "c9_girls_23"])
+    schools = _schools_with_girls(census, traits, counts=["total_enr_23", "enr_c9_girls_23"])
     staffed = schools.where("total_enr_23 > 0 AND total_tch > 0")
     fit = least_squares(staffed, list(REGRESSION_TERMS.values()), "girls_rate", copies="schools")
     coefficients = fit.coefficients or [None] * len(REGRESSION_TERMS)
@@ -116,4 +116,4 @@ def regression(census: Census) -> DataFrame:
 def _schools_with_girls(census: Census, by, summed=(), counts=()) -> DataFrame:
     """The weighted schools that have grade 8 girls, with their capped ``girls_rate``."""
     schools = weighted_schools(census, by, summed, [*GIRLS_COHORT, *counts])
-    return extend(schools.where("c8_girls_23 > 0"), girls_rate=GIRLS_RATE)
+    return extend(schools.where("enr_c8_girls_23 > 0"), girls_rate=GIRLS_RATE)

@@ -5,34 +5,34 @@ ties go to the highest ``return_id``. So neither the order of arrival nor repeat
 """
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from rollbook.functions.columns import array, named, record, sums, totals
-from rollbook.functions.dates import utc_month
+from rollbook.functions.dates import day, utc_month
 from rollbook.functions.pupils import pupils
 from rollbook.operators.ranking import ROWS_SO_FAR, first_row, over
 from rollbook.operators.reshape import extend, project, stack
-from rollbook.plans.cleaning import social_rows
+from rollbook.plans.cleaning import social_rows, with_social_category
+from rollbook.plans.facts import cohort_counts
 from rollbook.plans.places import sum_by_place
+from rollbook.plans.schools import counts_of
 from rollbook.sources.census import Census, CensusYear
 from rollbook.sources.tables import ENROLMENT, RETURNS
 from rollbook.sources.workspace import stage
 from rollbook.vocabulary import COHORT_CELL, COHORT_COUNTS, ENROLMENT_KEY, SCHOOL, STAGE_TRANSITIONS
 
 PRECEDENCE = ("filed_at", "return_id")
+RECEIPT_MONTH = utc_month("received_at")
 
 # Restated enrolment remembers the return behind each row, and keeps withdrawn keys as marked rows, so
 # that an older return that is merged later neither overrides a key nor revives it.
 RESTATED_COLUMNS = {**ENROLMENT.columns, **{name: RETURNS.columns[name] for name in (*PRECEDENCE, "withdrawn")}}
 
 # A maintained cohort cell also counts its next-year rows, to tell a sum of 0 from having no rows.
-CELL_COLUMNS = {**dict.fromkeys(COHORT_CELL, "string"), **dict.fromkeys((*COHORT_COUNTS, "rows_24"), "bigint")}
-_EARLIER_CELL_COUNTS = {step.earlier: pupils(step.gender, grades=[step.grade]) for step in STAGE_TRANSITIONS}
-_LATER_CELL_COUNTS = {
-    **{step.later: pupils(step.gender, grades=[step.grade + 1]) for step in STAGE_TRANSITIONS},
-    "rows_24": "1L",
-}
+_CELL_COUNTS = (*COHORT_COUNTS, "rows_24")
+CELL_COLUMNS = {**dict.fromkeys(COHORT_CELL, "string"), **dict.fromkeys(_CELL_COUNTS, "bigint")}
 
 
 def filing(values: Mapping[str, str]) -> str:
@@ -54,63 +54,61 @@ def restate(current: DataFrame, returns: DataFrame) -> DataFrame:
     return untouched.unionByName(valid)
 
 
-def revisions(enrolment: DataFrame, returns: DataFrame, batch: str, counts: Mapping[str, str]) -> DataFrame:
-    """By how much each batch of returns changes the ``counts`` of each school and social category.
+def monthly_revisions(enrolment: DataFrame, returns: DataFrame, counts: Mapping[str, str]) -> DataFrame:
+    """By how much the returns received in each UTC ``month`` change the ``counts`` of each social row's key.
 
-    ``batch`` is an expression over a return, and batches apply in its order. All batches come from one
-    pass over the tables. Returns are reduced to one per key and batch first, so a school that files without
-    end brings no more rows into the window than there are batches.
+    All months come from one pass over the tables. Returns are first reduced to one per key and month, so a
+    school that files without end brings no more rows into the window than there are months.
     """
-    key = [SCHOOL, "social_category"]
+    key = [SCHOOL, "item_id"]
     stated = filing({name: f"if(withdrawn, 0, {sql})" for name, sql in counts.items()})
-    best = project(social_rows(returns), *key, batch=batch, stated=stated).groupBy(*key, "batch").agg(*named(best="max(stated)"))
-    valid = project(best, *key, "batch", valid=f"max(best) {over(key, ['batch'], ROWS_SO_FAR)}")
-    steps = extend(valid, replaced=f"lag(valid) {over(key, ['batch'])}")
+    filings = project(social_rows(returns), *key, month=RECEIPT_MONTH, stated=stated)
+    best = filings.groupBy(*key, "month").agg(*named(best="max(stated)"))
+    valid = project(best, *key, "month", valid=f"max(best) {over(key, ['month'], ROWS_SO_FAR)}")
+    steps = extend(valid, replaced=f"lag(valid) {over(key, ['month'])}")
     originals = project(social_rows(enrolment), *key, **counts).groupBy(*key).agg(*sums(*counts))
     changes = {name: f"valid.{name} - coalesce(replaced.{name}, {name}, 0)" for name in counts}
-    return project(steps.join(originals, key, "left"), *key, "batch", **changes)
+    return project(steps.join(originals, key, "left"), *key, "month", **changes)
+
+
+def monthly_deliveries(returns: DataFrame) -> dict[date, int]:
+    """The number of rows received in each UTC month, under the month's first day and oldest first."""
+    return dict(sorted(project(returns, month=RECEIPT_MONTH).groupBy("month").count().collect()))
 
 
 def monthly_totals(year: CensusYear, returns: DataFrame) -> DataFrame:
     """Each state's pupils as known at the end of every UTC month with returns, and that month's ``revision``."""
-    month = utc_month("received_at")
-    months = [row.month for row in project(returns, month=month).distinct().collect()]
-    filed = project(social_rows(year.enrolment), SCHOOL, filed=pupils()).groupBy(SCHOOL).agg(*sums("filed"))
+    filed = social_rows(year.enrolment).groupBy(SCHOOL).agg(*named(filed=f"sum({pupils()})"))
     states = stack([year.profile.selectExpr("state").distinct(), sum_by_place(filed, year.profile, ["state"])])
-    calendar = array(f"DATE '{start.isoformat()}'" for start in months)
-    grid = extend(states, batch=f"explode(CAST({calendar} AS ARRAY<DATE>))")
+    months = array(map(day, monthly_deliveries(returns)))
+    grid = extend(states, month=f"explode(CAST({months} AS ARRAY<DATE>))")
 
-    changes = revisions(year.enrolment, returns, month, {"revision": pupils()}).drop("social_category")
-    cells = stack([grid, sum_by_place(changes, year.profile, ["state", "batch"])])
+    changes = monthly_revisions(year.enrolment, returns, {"revision": pupils()}).drop("item_id")
+    cells = stack([grid, sum_by_place(changes, year.profile, ["state", "month"])])
     return project(
-        cells.groupBy("state", "batch").agg(*totals("filed", "revision")),
-        month_start="batch",
+        cells.groupBy("state", "month").agg(*totals("filed", "revision")),
+        month_start="month",
         state="state",
-        **{f"total_enr_{year.suffix}": f"filed + sum(revision) {over(['state'], ['batch'], ROWS_SO_FAR)}"},
+        **{f"total_enr_{year.suffix}": f"filed + sum(revision) {over(['state'], ['month'], ROWS_SO_FAR)}"},
         revision="revision",
     )
 
 
 def cohort_cells(census: Census) -> DataFrame:
     """The cohort fact's head counts before any return, in the form of ``CELL_COLUMNS``."""
-    key = [SCHOOL, "social_category"]
-    years = stack(
-        project(social_rows(year.enrolment), *key, **counts)
-        for year, counts in zip(census, (_EARLIER_CELL_COUNTS, _LATER_CELL_COUNTS))
-    )
-    schools = years.groupBy(*key).agg(*sums(*_EARLIER_CELL_COUNTS, *_LATER_CELL_COUNTS))
-    return sum_by_place(schools, census.base.profile, COHORT_CELL)
+    return cohort_counts(census, counts=_CELL_COUNTS)
 
 
-def cell_revisions(census: Census, returns: DataFrame, batch: str) -> DataFrame:
-    """The ``revisions`` of the next-year head counts, per batch and affected cohort cell."""
-    changes = revisions(census.next.enrolment, returns, batch, _LATER_CELL_COUNTS)
-    return sum_by_place(changes, census.base.profile, [*COHORT_CELL, "batch"])
+def cell_revisions(census: Census, returns: DataFrame) -> DataFrame:
+    """The ``monthly_revisions`` of the next-year head counts, per affected cohort cell."""
+    changes = monthly_revisions(census.next.enrolment, returns, counts_of(census.next, _CELL_COUNTS))
+    return sum_by_place(with_social_category(changes), census.base.profile, [*COHORT_CELL, "month"])
 
 
 def revise_cells(cells: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply one batch of ``cell_revisions``: update and insert its cells, and delete those left without rows."""
-    summed = stack([cells, changes]).groupBy(*COHORT_CELL).agg(*sums(*COHORT_COUNTS, "rows_24"))
-    later = {name: f"if(rows_24 > 0, {name}, NULL)" for name in _LATER_CELL_COUNTS}
-    revised = project(summed, *COHORT_CELL, *_EARLIER_CELL_COUNTS, **later)
+    """Apply one month of ``cell_revisions``: update and insert its cells, and delete those left without rows."""
+    summed = stack([cells, changes]).groupBy(*COHORT_CELL).agg(*sums(*_CELL_COUNTS))
+    earlier = (step.earlier for step in STAGE_TRANSITIONS)
+    later = {step.later: f"if(rows_24 > 0, {step.later}, NULL)" for step in STAGE_TRANSITIONS}
+    revised = project(summed, *COHORT_CELL, "rows_24", *earlier, **later)
     return revised.where(f"coalesce({', '.join(COHORT_COUNTS)}) IS NOT NULL")

@@ -8,51 +8,51 @@ analyses should sum (``weighted_schools``), and only the codes with a single row
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from rollbook.functions.columns import named, sums
 from rollbook.functions.pupils import pupils
 from rollbook.functions.ratios import capped_percent
 from rollbook.operators.joins import grouped_join, join_all, salted_join, sole_rows
 from rollbook.operators.reshape import extend, project, stack
-from rollbook.plans.cleaning import clean_facilities, clean_profiles, clean_teachers, social_rows
+from rollbook.plans.cleaning import clean_facilities, clean_profiles, clean_teachers, social_rows, with_social_category
 from rollbook.sources.census import Census, CensusYear
-from rollbook.vocabulary import BOYS, GIRLS, GRADES, SCHOOL
+from rollbook.vocabulary import GENDERS, GIRLS_8_9, GRADES, SCHOOL
 
-# The head counts that can be asked for per school, each with the ending of a year: c8_girls_23.
+# What can be counted per school. Ask for it with the ending of a year, as in enr_c8_girls_23.
 HEAD_COUNTS = {
+    "rows": "1L",
     "total_enr": pupils(),
-    "total_boys": pupils(BOYS),
-    "total_girls": pupils(GIRLS),
+    **{f"total_{gender.lower()}": pupils(gender) for gender in GENDERS},
     **{f"c{grade}_enr": pupils(grades=[grade]) for grade in GRADES},
-    **{f"c{grade}_boys": pupils(BOYS, grades=[grade]) for grade in GRADES},
-    **{f"c{grade}_girls": pupils(GIRLS, grades=[grade]) for grade in GRADES},
+    **{f"enr_c{grade}_{gender.lower()}": pupils(gender, grades=[grade]) for grade in GRADES for gender in GENDERS},
 }
 
-GIRLS_COHORT = ("c8_girls_23", "c9_girls_24")
-GIRLS_RATE = capped_percent("c9_girls_24", "c8_girls_23")
+GIRLS_COHORT = (GIRLS_8_9.earlier, GIRLS_8_9.later)
+GIRLS_RATE = capped_percent(GIRLS_8_9.later, GIRLS_8_9.earlier)
 
 
-def school_pupils(census: Census, *counts: str, by: Sequence[str] = ()) -> DataFrame:
-    """The named head counts per school; null for a year in which the school has no rows.
+def counts_of(year: CensusYear, counts: Iterable[str]) -> dict[str, str]:
+    """Those of the named head counts that belong to the year, each as an expression over an enrolment row."""
+    ending = f"_{year.suffix}"
+    return {count: HEAD_COUNTS[count.removesuffix(ending)] for count in counts if count.endswith(ending)}
 
-    ``by=["social_category"]`` splits each school further. Only the years that are asked for are read.
+
+def school_pupils(census: Census, *counts: str, by_category: bool = False) -> DataFrame:
+    """The named head counts per school, or per school and ``social_category``.
+
+    A count is null for a year in which there are no rows. Only the years that are asked for are read.
     """
-    years = []
-    for year in census:
-        own = [count for count in counts if count.endswith(f"_{year.suffix}")]
-        if own:
-            cells = {count: HEAD_COUNTS[count.rpartition("_")[0]] for count in own}
-            years.append(project(social_rows(year.enrolment), SCHOOL, *by, **cells))
-    return stack(years).groupBy(SCHOOL, *by).agg(*sums(*counts))
+    key = (SCHOOL, "item_id") if by_category else (SCHOOL,)
+    years = (project(social_rows(year.enrolment), *key, **own) for year in census if (own := counts_of(year, counts)))
+    summed = stack(years).groupBy(*key).agg(*sums(*counts))
+    return with_social_category(summed) if by_category else summed
 
 
 def base_year_pupils(census: Census, *counts: str) -> DataFrame:
     """The named head counts of the schools that have base-year enrolment, with 0 for a missing next year."""
-    if not counts:
-        return social_rows(census.base.enrolment).selectExpr(SCHOOL).distinct()
-    known = next(count for count in counts if count.endswith(f"_{census.base.suffix}"))
-    present = school_pupils(census, *counts).where(f"{known} IS NOT NULL")
+    known = next(iter(counts_of(census.base, counts)), "rows_23")
+    present = school_pupils(census, *dict.fromkeys([known, *counts])).where(f"{known} IS NOT NULL")
     return project(present, SCHOOL, **{count: f"coalesce({count}, 0)" for count in counts})
 
 
@@ -61,7 +61,8 @@ def school_master(census: Census) -> DataFrame:
     head_counts = base_year_pupils(census, "total_boys_23", "total_girls_23")
     schools = salted_join(_cleaned_tables(census.base), SCHOOL, unique=[head_counts])
     narrowed = schools.withColumns({name: schools[name].cast("int") for name in ("total_tch", "female_tch")})
-    return extend(narrowed.drop("has_girls_toilet", "has_boys_toilet"), total_enr_23="total_boys_23 + total_girls_23")
+    published = narrowed.drop("has_girls_toilet", "has_boys_toilet")
+    return extend(published, total_enr_23="total_boys_23 + total_girls_23")
 
 
 def weighted_schools(
@@ -80,7 +81,7 @@ def weighted_schools(
     return merged.join(base_year_pupils(census, *counts), SCHOOL)
 
 
-def weighted_sums(*counts: str) -> list:
+def weighted_sums(*counts: str) -> list[Column]:
     """Aggregates over ``weighted_schools``: the number of ``schools`` and each head count's total."""
     return named(schools="sum(schools)", **{count: f"sum({count} * schools)" for count in counts})
 

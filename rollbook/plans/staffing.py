@@ -16,6 +16,7 @@ from rollbook.plans.cleaning import IS_SCHOOL, clean_teachers, lacks_female_colu
 from rollbook.plans.code_book import with_ptr_limit
 from rollbook.plans.places import placements
 from rollbook.plans.schools import sole_schools
+from rollbook.session import concurrently
 from rollbook.sources.census import Census, CensusYear
 from rollbook.sources.workspace import stage
 from rollbook.vocabulary import DISTRICT, SCHOOL, STATE
@@ -98,7 +99,8 @@ def ptr_quantiles(
         quantiles=f"percentile_approx(value, {shares}, {accuracy:d})",
     )
     levels = [["census_year", "state"], ["census_year"]]
-    groups = stack(map(placed_ratios, census)).groupingSets(levels, "census_year", "state").agg(*summaries)
+    years = concurrently(census.base.profile.sparkSession, placed_ratios, census)
+    groups = stack(years).groupingSets(levels, "census_year", "state").agg(*summaries)
     records = (
         {"percentile": percentile, "schools": "schools", "ptr": f"quantiles[{index}]"}
         for index, percentile in enumerate(percentiles)
@@ -112,8 +114,8 @@ def ptr_ranks(census: Census) -> DataFrame:
     Rank 1 has the fewest pupils per teacher, and equal ratios share a rank. Ranks are worked out on the
     distinct ratios, which are far fewer than the schools, and then looked up.
     """
-    staffed = sole_schools(census, [*DISTRICT, "total_tch"], ["total_enr_23"]).where("total_enr_23 > 0 AND total_tch > 0")
-    schools = extend(stage(staffed), ptr=ratio("total_enr_23", "total_tch"))
+    sole = sole_schools(census, [*DISTRICT, "total_tch"], ["total_enr_23"])
+    schools = extend(stage(sole.where("total_enr_23 > 0 AND total_tch > 0")), ptr=ratio("total_enr_23", "total_tch"))
     districts = schools.groupBy(*DISTRICT).agg(*named(district_ptr=ratio("sum(total_enr_23)", "sum(total_tch)")))
 
     ties = schools.groupingSets([["state", "ptr"], ["ptr"]], "state", "ptr").agg(
@@ -179,7 +181,7 @@ def redeployment(census: Census, code_book: DataFrame) -> DataFrame:
     districts = unbalanced.groupBy(*DISTRICT).agg(*named(district_moves=f"least({missing}, {spare})"))
     queues = running_total(unbalanced, "abs(shortfall)", ["side * staffing", SCHOOL], [*DISTRICT, "side"])
     return project(
-        queues.join(districts, list(DISTRICT)),
+        queues.join(stage(districts), list(DISTRICT)),
         SCHOOL,
         *DISTRICT,
         "shortfall",

@@ -1,15 +1,15 @@
-"""Where pupils are lost between grades. ``cohorts`` is the cohort fact, or its counts at any fine enough level."""
+"""Where pupils are lost between grades. ``cohorts`` is the cohort fact, or its counts at a fine enough level."""
 
 from pyspark.sql import DataFrame
 
-from rollbook.functions.codes import is_named
-from rollbook.functions.columns import named, text, totals
+from rollbook.functions.codes import is_among, is_named
+from rollbook.functions.columns import named, sums, text, totals
 from rollbook.functions.ratios import capped_percent, percent, ratio, saturating_percent, signed_ratio
 from rollbook.operators.ranking import over, top, top_share
-from rollbook.operators.reshape import extend, project, unfold
+from rollbook.operators.reshape import extend, project, stack, unfold
 from rollbook.operators.sampling import bootstrap_sums
 from rollbook.plans.facts import cohort_counts
-from rollbook.plans.places import placements, roll_up
+from rollbook.plans.places import placements, roll_up, sum_by_place
 from rollbook.plans.schools import GIRLS_COHORT, school_pupils
 from rollbook.sources.census import Census
 from rollbook.vocabulary import (
@@ -19,15 +19,20 @@ from rollbook.vocabulary import (
     DISTRICT,
     GIRLS_8_9,
     INTO_SECONDARY,
+    PUPIL_COUNTS,
+    REPEATER_GROUP,
     SCHOOL,
+    SOCIAL_CATEGORIES,
     STAGE_TRANSITIONS,
     STATE,
     Transition,
+    count_column,
+    head_counts,
 )
 
 DISTRICT_GIRLS_RATE = saturating_percent(GIRLS_8_9.later, GIRLS_8_9.earlier)
 
-_SECONDARY_COUNTS = tuple(count for step in INTO_SECONDARY for count in (step.earlier, step.later))
+_SECONDARY_COUNTS = head_counts(INTO_SECONDARY)
 
 
 def _uncapped(step: Transition) -> str:
@@ -97,7 +102,7 @@ def rural_gender_gaps(cohorts: DataFrame, share: int = 10) -> DataFrame:
 
 def grade_progression(census: Census) -> DataFrame:
     """Each named state's uncapped rate from every grade to the next, with each gender's lowest marked."""
-    states = cohort_counts(census, STATE, ALL_TRANSITIONS).where(is_named(STATE))
+    states = cohort_counts(census, STATE, head_counts(ALL_TRANSITIONS)).where(is_named(STATE))
     steps = (
         {
             "gender": text(step.gender),
@@ -112,6 +117,38 @@ def grade_progression(census: Census) -> DataFrame:
     return extend(rated, is_bottleneck=f"progression_pct IS NOT NULL AND row_number() {lowest_first} = 1")
 
 
+def grade_flows(census: Census) -> DataFrame:
+    """Per named state, gender and grade, the base-year pupils who were promoted, repeated or dropped out.
+
+    A plain transition rate counts a grade's repeaters as lost, and those of the grade above as promoted.
+    This takes the next year's repeaters out of both. Pupils moving in can make the dropouts negative.
+    """
+    counts = head_counts(ALL_TRANSITIONS)
+    repeaters = (
+        census.next.enrolment.where(f"item_group = {REPEATER_GROUP} AND {is_among('item_id', SOCIAL_CATEGORIES)}")
+        .groupBy(SCHOOL)
+        .agg(*sums(*PUPIL_COUNTS))
+    )
+    placed = stack([cohort_counts(census, STATE, counts), sum_by_place(repeaters, census.base.profile, STATE)])
+    steps = (
+        {
+            "gender": text(step.gender),
+            "grade": step.grade,
+            "enr_23": step.earlier,
+            "promoted": f"{step.later} - {count_column(step.grade + 1, step.gender)}",
+            "repeated": count_column(step.grade, step.gender),
+        }
+        for step in ALL_TRANSITIONS
+    )
+    grades = unfold(roll_up(placed, STATE, *counts, *PUPIL_COUNTS), STATE, steps)
+    return extend(
+        extend(grades, dropped_out="enr_23 - promoted - repeated"),
+        promotion_pct=percent(ratio("promoted", "enr_23")),
+        repetition_pct=percent(ratio("repeated", "enr_23")),
+        dropout_pct=percent(ratio("dropped_out", "enr_23")),
+    )
+
+
 def rate_intervals(census: Census, resamples: int = 200, seed: int = 0) -> DataFrame:
     """Each named state's uncapped girls' 8-to-9 rate, with a 95% interval from resampling its schools.
 

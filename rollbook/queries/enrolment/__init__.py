@@ -4,9 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.jobs import yearly
 from rollbook.plans import enrolment
+from rollbook.plans.schools import school_pupils
 from rollbook.queries.outputs import output_folder
 from rollbook.session import concurrently
 from rollbook.sources.census import Census
+from rollbook.vocabulary import COHORT_COUNTS
+
+
+def school_enrolment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each school's pupils, boys and girls in both years, and its grades before and after the transitions."""
+    sizes = (f"total_{group}_{year}" for year in ("23", "24") for group in ("enr", "boys", "girls"))
+    return school_pupils(Census.open(spark, data_dir), *sizes, *COHORT_COUNTS)
 
 
 def enrolment_disparities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +22,11 @@ def enrolment_disparities(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrolment.disparities(Census.open(spark, data_dir))
 
 
+def gender_parity_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Girls per 100 boys from pre-primary to senior secondary, per year and state."""
+    return enrolment.gender_parity(Census.open(spark, data_dir))
+
+
 def disadvantaged_enrolment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pupils below the poverty line and from weaker sections per district and year, and their share."""
     return enrolment.disadvantaged(Census.open(spark, data_dir))

@@ -13,4 +13,5 @@ WITH disadvantaged AS (
 SELECT d.*, coalesce(e.pupils, 0) AS all_pupils, if(all_pupils > 0, d.pupils / all_pupils * 100, NULL) AS share_pct
 FROM disadvantaged d
 LEFT JOIN everyone e
-       ON d.census_year = e.census_year AND d.state IS NOT DISTINCT FROM e.state AND d.district IS NOT DISTINCT FROM e.district
+       ON d.census_year = e.census_year
+      AND d.state IS NOT DISTINCT FROM e.state AND d.district IS NOT DISTINCT FROM e.district

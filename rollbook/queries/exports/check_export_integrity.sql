@@ -13,7 +13,8 @@ WITH keys AS (
     SELECT export_name, (count(key) = 0)::BIGINT AS no_rows, 0::BIGINT AS missing_columns,
            coalesce(sum(copies) FILTER (list_count(key) < len(key)), 0)::BIGINT AS null_keys,
            count(*) FILTER (copies > 1) AS repeated_keys
-    FROM unnest(['district_policy_indicators', 'cohort_transitions_state_district', 'state_anemia_rates']) e(export_name)
+    FROM unnest(['district_policy_indicators', 'cohort_transitions_state_district', 'state_anemia_rates'])
+        AS exports(export_name)
     LEFT JOIN (SELECT export_name, key, count(*) AS copies FROM keys GROUP BY ALL) USING (export_name)
     GROUP BY export_name
 )

@@ -9,12 +9,17 @@ from rollbook.sources.census import Census
 from rollbook.vocabulary import DISTRICT
 
 
-def district_infra_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_standing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every district's pupils, its schools' mean infrastructure score and its girls' 8-to-9 rate."""
     census = Census.open(spark, data_dir)
     return infrastructure.district_standing(segment_fact(census, DISTRICT), cohort_counts(census, DISTRICT))
 
 
+def district_infra(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every district's schools and pupils, and the plain mean of its segments' infrastructure scores."""
+    return infrastructure.district_scores(segment_fact(Census.open(spark, data_dir)))
+
+
 def bottom_districts_infra(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five districts whose segments have the lowest mean infrastructure score."""
     return infrastructure.weakest_districts(segment_fact(Census.open(spark, data_dir)))
@@ -22,12 +27,12 @@ def bottom_districts_infra(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def priority_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lowest tenth of districts by infrastructure, and the lowest tenth by the girls' transition."""
-    return infrastructure.priority_districts(district_infra_scores(spark, data_dir))
+    return infrastructure.priority_districts(district_standing(spark, data_dir))
 
 
 def infra_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations of districts' infrastructure scores with enrolment and with the girls' transition."""
-    return infrastructure.score_correlations(district_infra_scores(spark, data_dir))
+    return infrastructure.score_correlations(district_standing(spark, data_dir))
 
 
 def rural_urban_facility_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +50,11 @@ def lagging_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return infrastructure.lagging_blocks(Census.open(spark, data_dir))
 
 
+def classroom_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district, the classrooms to build so that none holds over 40 pupils, and those to repair."""
+    return infrastructure.classroom_needs(Census.open(spark, data_dir))
+
+
 def facility_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state and amenity, the schools that kept, gained, lost or still lack it."""
     return infrastructure.amenity_changes(Census.open(spark, data_dir))

@@ -1,11 +1,13 @@
 WITH amenities AS (
     SELECT census_year, pseudocode, amenity, coalesce(bool_or(shown), false) AS present
     FROM (
-        SELECT census_year, pseudocode, electricity_availability = 1 AS electricity, library_availability = 1 AS library,
+        SELECT census_year, pseudocode,
+               electricity_availability = 1 AS electricity, library_availability = 1 AS library,
                playground_available = 1 AS playground, internet = 1 AS internet, comp_ict_lab_yn = 1 AS comp_lab,
                drinking_water_available = 1 AS drinking_water, total_girls_func_toilet > 0 AS girls_toilet,
                total_boys_func_toilet > 0 AS boys_toilet, smart_class_tv_tot > 0 AS smart_tv
-        FROM (SELECT 2023 AS census_year, * FROM facility_23 UNION ALL BY NAME SELECT 2024 AS census_year, * FROM facility_24)
+        FROM (SELECT 2023 AS census_year, * FROM facility_23
+              UNION ALL BY NAME SELECT 2024 AS census_year, * FROM facility_24)
     ) UNPIVOT INCLUDE NULLS (shown FOR amenity IN (COLUMNS(* EXCLUDE (census_year, pseudocode))))
     GROUP BY ALL
 )

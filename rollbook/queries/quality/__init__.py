@@ -32,6 +32,11 @@ def frequent_school_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.catch_all_codes({**tables, RETURNS.name: open_table(spark, data_dir, RETURNS)})
 
 
+def suspect_enrolment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enrolment cells so far above the rest of their row that they are probably mistyped."""
+    return quality.suspect_counts(Census.open(spark, data_dir))
+
+
 def school_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many schools and pupils each combination of tables lists, and which reach the segment fact."""
     return quality.coverage(Census.open(spark, data_dir))

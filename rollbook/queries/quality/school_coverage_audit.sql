@@ -1,6 +1,7 @@
 -- uses: census_rows, school_pupils
 WITH listed AS (
-    SELECT 2000 + table_name[-2:]::INTEGER AS census_year, pseudocode, bool_or(table_name LIKE 'profile%') AS in_profile,
+    SELECT 2000 + table_name[-2:]::INTEGER AS census_year, pseudocode,
+           bool_or(table_name LIKE 'profile%') AS in_profile,
            bool_or(table_name LIKE 'facility%') AS in_facility, bool_or(table_name LIKE 'teacher%') AS in_teacher
     FROM census_rows
     WHERE pseudocode IS NOT NULL

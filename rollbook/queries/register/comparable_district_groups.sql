@@ -15,5 +15,6 @@ SELECT place.state, place.district, leader.state AS group_state, leader.district
        group_size, in_23, in_24
 FROM (SELECT place, min(reached) AS leader, count(*) AS group_size FROM reach GROUP BY place)
 JOIN (
-    SELECT place, bool_or(census_year = 2023) AS in_23, bool_or(census_year = 2024) AS in_24 FROM listings GROUP BY place
+    SELECT place, bool_or(census_year = 2023) AS in_23, bool_or(census_year = 2024) AS in_24
+    FROM listings GROUP BY place
 ) USING (place)

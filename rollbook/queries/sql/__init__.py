@@ -1,10 +1,12 @@
 """What each query returns, stated a second time as plain SQL for DuckDB.
 
-The statements are written to be evidently right, not fast, and the tests compare the queries with them.
-Each reads the census tables as views under their names. A first line such as ``-- uses: a, b`` names the
-other files here that it builds on.
+A query's statement lies beside its code, in a file of its name; the parts that several share lie here.
+They are written to be evidently right, not fast, and the tests compare the queries with them. Each reads
+the census tables as views under their names, and a first line such as ``-- uses: a, b`` names the other
+statements that it builds on.
 """
 
+from functools import cache
 from importlib.resources import files
 
 _USES = "-- uses:"
@@ -12,19 +14,23 @@ _USES = "-- uses:"
 
 def names() -> list[str]:
     """The names of all statements, those that only serve others included."""
-    return sorted(file.name.removesuffix(".sql") for file in files(__name__).iterdir() if file.name.endswith(".sql"))
+    return sorted(_texts())
 
 
 def statement(name: str) -> str:
     """A statement that runs by itself, with everything it builds on as common table expressions."""
-    parts: dict[str, str] = {}
+    parts = (f"{part} AS (\n{_texts()[part]})" for part in dict.fromkeys(_in_order_of_use(name)))
+    return "WITH RECURSIVE " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
 
-    def include(part: str) -> None:
-        sql = files(__name__).joinpath(f"{part}.sql").read_text(encoding="utf-8")
-        if sql.startswith(_USES):
-            for used in sql.splitlines()[0].removeprefix(_USES).split(","):
-                include(used.strip())
-        parts.setdefault(part, sql)
 
-    include(name)
-    return "WITH RECURSIVE " + ",\n".join(f"{part} AS (\n{sql})" for part, sql in parts.items()) + f"\nFROM {name}"
+def _in_order_of_use(name: str) -> list[str]:
+    header = _texts()[name].splitlines()[0]
+    used = header.removeprefix(_USES).replace(",", " ").split() if header.startswith(_USES) else []
+    return [*(part for other in used for part in _in_order_of_use(other)), name]
+
+
+@cache
+def _texts() -> dict[str, str]:
+    topics = (entry for entry in files("rollbook.queries").iterdir() if entry.is_dir())
+    found = (file for topic in topics for file in topic.iterdir() if file.name.endswith(".sql"))
+    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in found}

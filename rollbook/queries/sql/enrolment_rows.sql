@@ -1,5 +1,7 @@
 -- Both years' enrolment rows with their boys and girls.
 SELECT *,
-       coalesce(list_sum([cpp_b, c1_b, c2_b, c3_b, c4_b, c5_b, c6_b, c7_b, c8_b, c9_b, c10_b, c11_b, c12_b]), 0) AS boys,
-       coalesce(list_sum([cpp_g, c1_g, c2_g, c3_g, c4_g, c5_g, c6_g, c7_g, c8_g, c9_g, c10_g, c11_g, c12_g]), 0) AS girls
+       coalesce(list_sum([cpp_b, c1_b, c2_b, c3_b, c4_b, c5_b, c6_b,
+                          c7_b, c8_b, c9_b, c10_b, c11_b, c12_b]), 0) AS boys,
+       coalesce(list_sum([cpp_g, c1_g, c2_g, c3_g, c4_g, c5_g, c6_g,
+                          c7_g, c8_g, c9_g, c10_g, c11_g, c12_g]), 0) AS girls
 FROM (SELECT 2023 AS census_year, * FROM enroll_23 UNION ALL BY NAME SELECT 2024 AS census_year, * FROM enroll_24)

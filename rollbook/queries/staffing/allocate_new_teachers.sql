@@ -7,7 +7,8 @@ WITH schools AS (
     WHERE total_enr_23 > 0 AND total_tch >= 0 AND state <> ''
 ), given AS (
     FROM (SELECT *, total_tch + unnest(range(budget)) AS staff FROM schools)
-    QUALIFY row_number() OVER (PARTITION BY state ORDER BY staff / total_enr_23, total_enr_23 DESC, pseudocode) <= budget
+    QUALIFY row_number() OVER (PARTITION BY state ORDER BY staff / total_enr_23, total_enr_23 DESC, pseudocode)
+        <= budget
 )
 SELECT pseudocode, state, total_enr_23, total_tch, count(*) AS new_posts,
        total_enr_23 / (total_tch + count(*)) AS ptr_after

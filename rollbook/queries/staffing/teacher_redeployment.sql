@@ -6,7 +6,8 @@ WITH needs AS (
     WHERE total_enr_23 > 0 AND total_tch >= 0 AND ptr_limit > 0 AND state <> '' AND district <> ''
 ), queues AS (
     SELECT *,
-           least(sum(greatest(shortfall, 0)) OVER own_district, sum(greatest(-shortfall, 0)) OVER own_district) AS moves,
+           least(sum(greatest(shortfall, 0)) OVER own_district,
+                 sum(greatest(-shortfall, 0)) OVER own_district) AS moves,
            sum(abs(shortfall)) OVER own_side - abs(shortfall) AS ahead
     FROM needs
     WHERE shortfall <> 0

@@ -57,6 +57,11 @@ def grade_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     return transitions.grade_progression(Census.open(spark, data_dir))
 
 
+def grade_flow_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's promotion, repetition and dropout rates for every grade, net of repeaters."""
+    return transitions.grade_flows(Census.open(spark, data_dir))
+
+
 def transition_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's girls' 8-to-9 rate with a 95% bootstrap interval."""
     return transitions.rate_intervals(Census.open(spark, data_dir))

@@ -10,6 +10,10 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# One job generates more than the 100 classes that Spark keeps by default, so every further batch or
+# query would compile them all again.
+STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.sql.codegen.cache.maxEntries": "2000"}
+
 # Applied only where spark-submit or spark-defaults.conf say nothing. The streams remember every
 # return that they have seen, which is too much for state kept on the heap.
 SQL_DEFAULTS = {
@@ -26,8 +30,7 @@ MAX_CONCURRENT_ACTIONS = 8
 
 def build_session(name: str = "rollbook", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and shuffle partitions are left to the deployment or ``settings``."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     for key, value in SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -42,3 +45,8 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Like ``concurrently``, for different actions."""
+    return concurrently(spark, lambda action: action(), actions)

@@ -116,8 +116,12 @@ class Census:
     def __iter__(self) -> Iterator[CensusYear]:
         return iter((self.base, self.next))
 
+    def validate(self) -> None:
+        """Fail unless all eight tables are there and usable, also those that a job does not read."""
+        self.all_tables()
+
     def all_tables(self) -> list[tuple[str, Table, DataFrame]]:
-        """The label, declaration and rows of all eight tables. Fails if one is missing or unusable."""
+        """The label, declaration and rows of all eight tables."""
         return [
             (table_label(table, year.year), table, year.table(table)) for year in self for table in YEARLY_TABLES
         ]

@@ -50,7 +50,7 @@ class VersionedTable:
         if files.exists(self.spark, mark):
             return self.read_versions([version]).drop("version")
         typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()))
-        written = store(typed, self._path(version))
+        written = store(typed, self.folder, f"{_PREFIX}{version:d}")
         files.touch(self.spark, mark)
         return written
 

@@ -96,7 +96,8 @@ CODE_BOOK = Table("code_book", {"code_set": "string", "code": "smallint", "label
 def conform(rows: DataFrame, table: Table, label: str | None = None) -> DataFrame:
     """Check the rows against a table's declaration and bring its columns to their declared types.
 
-    Further columns stay, and integers of any width are accepted. Errors name the table by ``label``.
+    Further columns stay, integers of any width are accepted, and times without a zone are taken as UTC.
+    Errors name the table by ``label``.
     """
     label = label or table.name
     stored = dict(rows.dtypes)
@@ -110,9 +111,12 @@ def conform(rows: DataFrame, table: Table, label: str | None = None) -> DataFram
         found = stored.get(column, declared)
         if found == declared:
             continue
-        if found.split("(")[0] not in ("void", *_CONVERTIBLE.get(declared, ())):
+        if (found, declared) == ("timestamp_ntz", "timestamp"):
+            casts[column] = F.expr(f"timestamp(concat(string({column}), 'Z'))")
+        elif found.split("(")[0] in ("void", *_CONVERTIBLE.get(declared, ())):
+            casts[column] = F.expr(f"CAST({column} AS {declared})")
+        else:
             raise SchemaError(f"Table {label} holds {column} as {found}, where {declared} is expected")
-        casts[column] = F.expr(f"CAST({column} AS {declared})")
     return rows.withColumns(casts) if casts else rows
 
 
@@ -139,4 +143,5 @@ def stream_table(spark: SparkSession, path: str, table: Table, **options: object
         # The file source takes a folder or a pattern, but not the plain path of a file.
         folder, slash, name = files.escape_glob(path).rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(table.schema).options(**options).parquet(path)
+    # By default, Spark would skip a late file whose modification time is over a week behind the newest.
+    return spark.readStream.schema(table.schema).option("maxFileAge", "36500d").options(**options).parquet(path)

@@ -27,8 +27,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.child(shared_folder(spark), "rollbook", f"{purpose}-{uuid.uuid4().hex}")
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows as a Parquet table, replacing an earlier one, and return what was written."""
+def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write the rows as the Parquet table ``folder/name``, replacing an earlier one, and return what was written."""
+    path = files.child(folder, name)
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -42,4 +43,4 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     folder = new_folder(rows.sparkSession, "stage")
     files.make_temporary_folder(rows.sparkSession, folder)
-    return store(rows, files.child(folder, "rows"))
+    return store(rows, folder, "rows")

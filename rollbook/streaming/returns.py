@@ -78,7 +78,8 @@ class PtrBreaches(Monitor):
         self.result = KeyedTable(self.spark, self.path("breaches"), columns, [SCHOOL])
 
     def prepare(self) -> None:
-        limits = with_ptr_limit(self.year.profile, self.code_book).groupBy(SCHOOL).agg(*named(ptr_limit="min(ptr_limit)"))
+        limited = with_ptr_limit(self.year.profile, self.code_book)
+        limits = limited.groupBy(SCHOOL).agg(*named(ptr_limit="min(ptr_limit)"))
         teachers = self.year.teacher.where("total_tch > 0").groupBy(SCHOOL).agg(*named(total_tch="max(total_tch)"))
         filed = {f"filed_{item}": total(f"if(item_id = {item}, pupils, 0)") for item in SOCIAL_CATEGORIES}
         enrolled = extend(social_rows(self.year.enrolment), pupils=pupils()).groupBy(SCHOOL).agg(*named(**filed))

@@ -1,5 +1,6 @@
 """The census's column names, keys and codes, shared by every job."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 # An academic year goes by the calendar year in which it starts. Output columns carry _23 or _24.
@@ -20,15 +21,23 @@ SEGMENT = (*DISTRICT_AREA, "school_category", "school_type", "managment")
 COHORT_CELL = (*DISTRICT, "social_category", AREA)
 ENROLMENT_KEY = (SCHOOL, "item_group", "item_id")
 
-# The census's codes: rural_urban, the item_group that counts every pupil once, that group's
-# item_id values, and the item_id of pupils below the poverty line and from weaker sections.
+# The census's codes: rural_urban; the item_group that counts every pupil once and that of repeaters;
+# the item_id values of both; and the item_id of pupils below the poverty line and from weaker sections.
 AREAS = {1: "Rural", 2: "Urban"}
 SOCIAL_GROUP = 1
+REPEATER_GROUP = 5
 SOCIAL_CATEGORIES = {1: "General", 2: "SC", 3: "ST", 4: "OBC"}
 DISADVANTAGED_GROUPS = {13: "BPL", 32: "EWS"}
 
 BOYS, GIRLS = GENDERS = ("Boys", "Girls")
 GRADES = range(13)
+STAGES = {
+    "pre_primary": range(1),
+    "primary": range(1, 6),
+    "upper_primary": range(6, 9),
+    "secondary": range(9, 11),
+    "senior_secondary": range(11, 13),
+}
 
 
 def count_column(grade: int, gender: str) -> str:
@@ -62,14 +71,18 @@ class Transition:
         return f"{self.grade}_{self.grade + 1}_{self.gender.lower()}"
 
 
-BOYS_8_9, GIRLS_8_9 = INTO_SECONDARY = (Transition(8, BOYS), Transition(8, GIRLS))
-BOYS_10_11, GIRLS_10_11 = INTO_SENIOR = (Transition(10, BOYS), Transition(10, GIRLS))
+GIRLS_8_9 = Transition(8, GIRLS)
+GIRLS_10_11 = Transition(10, GIRLS)
+INTO_SECONDARY = (Transition(8, BOYS), GIRLS_8_9)
+INTO_SENIOR = (Transition(10, BOYS), GIRLS_10_11)
 STAGE_TRANSITIONS = (*INTO_SECONDARY, *INTO_SENIOR)
 ALL_TRANSITIONS = tuple(Transition(grade, gender) for grade in GRADES[:-1] for gender in GENDERS)
 
+
+def head_counts(steps: Sequence[Transition]) -> tuple[str, ...]:
+    """The transitions' base-year columns followed by their next-year columns."""
+    return (*(step.earlier for step in steps), *(step.later for step in steps))
+
+
 # The cohort fact's head counts, in the order in which they are published.
-COHORT_COUNTS = tuple(
-    column
-    for boys, girls in (INTO_SECONDARY, INTO_SENIOR)
-    for column in (boys.earlier, girls.earlier, boys.later, girls.later)
-)
+COHORT_COUNTS = head_counts(INTO_SECONDARY) + head_counts(INTO_SENIOR)

@@ -65,17 +65,19 @@ def messy_census(seed: int = 1, schools: int = 400) -> dict[str, list[dict]]:
         conflicts = [remake(row["pseudocode"]) for row in dice.sample(kept, len(kept) // 25)]
         hot = [remake(CATCH_ALL_SCHOOL) for _ in range(len(kept) // 100 + 2)]
         spoilt = [
-            {name: None if dice.random() < 0.03 else value for name, value in row.items()} for row in kept + conflicts + hot
+            {name: None if dice.random() < 0.03 else value for name, value in row.items()}
+            for row in kept + conflicts + hot
         ]
         return dice.sample(spoilt + copies, len(spoilt) + len(copies))
 
     def filing(number: int) -> dict:
         # Filings crowd around a month's end, tie often, and some arrive exactly 24 hours later.
-        filed = datetime(2024, 11, 1, tzinfo=timezone.utc) + timedelta(hours=dice.choice([-700, -3, -1, 0, 2, 500, 2300]))
+        hours = dice.choice([-700, -3, -1, 0, 2, 500, 2300])
+        filed = datetime(2024, 11, 1, tzinfo=timezone.utc) + timedelta(hours=hours)
         delay = dice.choice([timedelta(0), timedelta(minutes=70), timedelta(1), timedelta(1, 0, 1), timedelta(29)])
         code = dice.choice([CATCH_ALL_SCHOOL, dice.randrange(40), dice.randrange(schools + 40)])
-        marks = {"return_id": number, "withdrawn": dice.random() < 0.25, "filed_at": filed, "received_at": filed + delay}
-        return {**enrolment(code), "c9_b": dice.choice([None, 3]), **marks}
+        marks = {"withdrawn": dice.random() < 0.25, "filed_at": filed, "received_at": filed + delay}
+        return {**enrolment(code), "c9_b": dice.choice([None, 3]), "return_id": number, **marks}
 
     profiles_23 = [profile(code) for code in range(schools)]
     profiles_24 = [row if dice.random() < 0.96 else profile(row["pseudocode"]) for row in profiles_23[5:]]

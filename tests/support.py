@@ -99,7 +99,7 @@ def by_key(rows: DataFrame | pa.Table, *key: str) -> dict:
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The tables have the same columns, types and rows, in any order. Doubles may differ by rounding."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(*([tuple(row.values()) for row in table.to_pylist()] for table in (actual, expected)))
 
 

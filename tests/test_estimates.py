@@ -32,7 +32,8 @@ def area_under_curve(scores, outcomes):
 
 
 def test_quantiles_are_close_to_their_true_positions(spark, data_dir):
-    ratios = {key: row["ptr"] for key, row in by_key(stated(data_dir, "school_staffing"), "census_year", "pseudocode").items()}
+    schools = records(stated(data_dir, "school_staffing"))
+    ratios = {(row["census_year"], row["pseudocode"]): row["ptr"] for row in schools}
     groups = defaultdict(list)
     for row in records(stated(data_dir, "profile_rows")):
         if (ptr := ratios.get((row["census_year"], row["pseudocode"]))) is not None:
@@ -64,7 +65,7 @@ def test_school_counts_are_within_five_percent(spark, data_dir):
 
 def test_school_counts_ignore_repeats_order_and_partitioning(spark):
     def estimate(codes):
-        rows = codes.selectExpr("id AS pseudocode", "1 AS item_group", "1 AS item_id", *(f"1 AS {c}" for c in PUPIL_COUNTS))
+        rows = extend(codes, pseudocode="id", item_group=1, item_id=1, **dict.fromkeys(PUPIL_COUNTS, 1))
         sketches = extend(school_sketches(CensusYear.from_frames(2023, enroll=rows)), census_year=2023)
         return {row.schools for row in school_estimates(sketches).collect()}
 
@@ -176,7 +177,8 @@ def test_flows_account_for_every_pupil_and_balance_in_every_pool(spark, data_dir
     assert (came >= 0).all(axis=None) and np.allclose(came.sum(axis=1), flows.c9_enr_24)
     blocks = flows.groupby(["state", "district", "block", "gender"], dropna=False).sum(numeric_only=True)
     assert np.allclose(blocks.moved_in_block, blocks.joined_from_block)
-    districts = flows.query("state != '' and district != ''").groupby(["state", "district", "gender"]).sum(numeric_only=True)
+    placed = flows.query("state != '' and district != ''")
+    districts = placed.groupby(["state", "district", "gender"]).sum(numeric_only=True)
     assert np.allclose(districts.moved_in_district, districts.joined_from_district)
     assert np.allclose(districts.dropped_out, (districts.c8_enr_23 - districts.c9_enr_24).clip(lower=0))
 

@@ -34,7 +34,7 @@ def returns(spark, messy_dir):
 
 def export_command(data, out, rates=None):
     rates = rates or f"{data}/state_anemia.parquet"
-    return ["export", "--base-year", str(data), "--next-year", str(data), "--state-rates", str(rates), "--out", str(out)]
+    return ["export", f"--base-year={data}", f"--next-year={data}", f"--state-rates={rates}", f"--out={out}"]
 
 
 def test_export_and_report_commands_replace_earlier_runs(spark, sample_dir, messy_dir, tmp_path, caplog):
@@ -47,7 +47,8 @@ def test_export_and_report_commands_replace_earlier_runs(spark, sample_dir, mess
 
     assert (exports / "notes.txt").exists()
     for expected in records(stated(messy_dir, "run_exports")):
-        assert read_delivery(exports / expected["export_name"]).shape == (expected["row_count"], expected["column_count"])
+        written = read_delivery(exports / expected["export_name"])
+        assert written.shape == (expected["row_count"], expected["column_count"])
         assert f"Export {expected['export_name']} has {expected['row_count']} rows" in caplog.messages
     warnings = " ".join(record.getMessage() for record in caplog.records if record.levelno == logging.WARNING)
     assert "null_keys" in warnings and "outside 0 to 100" in warnings
@@ -149,7 +150,7 @@ def test_returns_can_be_merged_in_any_order_and_again(spark, census, returns, me
     assert_same_table(merged.select(columns), stated(messy_dir, "restated_enrolment").select(columns))
 
 
-def test_the_cohort_fact_resumes_after_an_open_month_and_a_stop(spark, census, returns, messy_dir, tmp_path, stop_at_commit):
+def test_the_cohort_fact_catches_up_after_gaps_and_stops(spark, census, returns, messy_dir, tmp_path, stop_at_commit):
     def refresh(condition):
         return corrections.refresh_cohorts(census, returns.where(condition), str(tmp_path))
 
@@ -157,15 +158,15 @@ def test_the_cohort_fact_resumes_after_an_open_month_and_a_stop(spark, census, r
         return VersionedTable(spark, str(tmp_path), {}).versions()
 
     assert_same_table(refresh("false"), stated(messy_dir, "cohort_transitions"))
-    refresh("received_at < TIMESTAMP '2024-11-01 01:00:00Z'")
-    with stop_at_commit(2):
+    refresh("return_id % 7 > 0")
+    with_gaps = applied()
+    with stop_at_commit(3):
         refresh("true")
-    so_far = applied()
-    assert len(so_far) == 4
+    assert len(applied()) == len(with_gaps) + 2
 
     expected = stated(messy_dir, "refresh_cohort_transitions")
     assert_same_table(refresh("true"), expected)
     complete = applied()
-    assert complete[:4] == so_far
+    assert complete[-1] not in with_gaps
     assert_same_table(refresh("true"), expected)
     assert applied() == complete

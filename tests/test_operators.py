@@ -2,7 +2,7 @@
 
 import heapq
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -38,7 +38,8 @@ def largest_partition_share(rows):
 
 def test_running_total_with_a_hot_group_a_null_group_and_null_sort_values(numbers):
     dice = random.Random(1)
-    rows = [(key, dice.choice([1, 1, 1, 2, None]), dice.choice([None, 1, 2, 3]), dice.randint(-3, 9)) for key in range(500)]
+    teams, levels = [1, 1, 1, 2, None], [None, 1, 2, 3]
+    rows = [(key, dice.choice(teams), dice.choice(levels), dice.randint(-3, 9)) for key in range(500)]
     so_far, expected = Counter(), []
     for key, group, _, value in sorted(rows, key=lambda row: (row[2] is not None, -(row[2] or 0), row[0])):
         expected.append((key, group, so_far[group]))

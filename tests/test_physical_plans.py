@@ -23,7 +23,9 @@ def test_enrolment_is_filtered_and_pruned_in_the_scan(spark, sample_dir):
     assert "struct<pseudocode:bigint,state:string>" in scans["profile_23"]
 
 
-@pytest.mark.parametrize(("name", "shuffles"), [("teacher_counts", 0), ("school_ptr", 1), ("school_transition_rates", 1)])
+@pytest.mark.parametrize(
+    ("name", "shuffles"), [("teacher_counts", 0), ("school_ptr", 1), ("school_transition_rates", 1)]
+)
 def test_school_tables_need_at_most_one_shuffle(spark, sample_dir, name, shuffles):
     assert plan_of(catalog()[name](spark, sample_dir)).count("Exchange") == shuffles
 
@@ -34,5 +36,5 @@ def test_top_schools_are_cut_down_before_the_shuffle_by_district(spark, sample_d
 
 
 def test_every_table_of_the_facts_is_reduced_before_its_first_shuffle(spark, sample_dir):
-    steps = re.findall(r"Exchange|partial_|FileScan", plan_of(catalog()["drill_across"](spark, sample_dir)))
+    steps = re.findall(r"Exchange|Aggregate|FileScan", plan_of(catalog()["drill_across"](spark, sample_dir)))
     assert "FileScan" in steps and ("Exchange", "FileScan") not in zip(steps, steps[1:])

@@ -71,7 +71,8 @@ def test_a_single_file_can_be_read_as_a_stream(spark, tmp_path):
 
 
 def test_awkward_names_survive_csv_for_spark_and_for_other_readers(spark, tmp_path):
-    names = ["NA", "null", " x ", "a,b", '"', 'say "hi"', "back\\", '\\"', "a\nb", "a\r\nb", "a\rb", "#1", "ज़ि", "name"]
+    names = ["NA", "null", " x ", "a,b", '"', 'say "hi"', "back\\", '\\"']
+    names += ["a\nb", "a\r\nb", "a\rb", "#1", "ज़ि", "name"]
     rows = [(name, index, index / 3) for index, name in enumerate([*names, "long " * 20_000])]
     columns = {"name": "string", "size": "bigint", "share": "double"}
     write_csv(literal_table(spark, columns, [("earlier", 1, 1.0)]), str(tmp_path), "places")

@@ -106,7 +106,8 @@ def test_cohort_fact_caps_rates_and_scores_a_vanished_cohort_100(cohorts):
 
 
 def test_corrected_cohort_fact_scores_it_0_and_counts_the_new_school(census):
-    cells = facts.corrected_cohort_fact(census).select("social_category", "enr_c9_girls_24", "transition_rate_8_9_girls")
+    corrected = facts.corrected_cohort_fact(census)
+    cells = corrected.select("social_category", "enr_c9_girls_24", "transition_rate_8_9_girls")
     assert_same_rows(cells.collect(), [("General", 80, 80.0), ("SC", 0, 0.0), ("ST", 7, None), ("OBC", 12, None)])
 
 
@@ -128,7 +129,9 @@ def test_a_state_whose_cohort_grew_from_nothing_scores_100(cohorts):
 
 def test_the_ranking_averages_segments_and_the_measure_averages_schools(segments):
     weakest = infrastructure.weakest_districts(segments).select("rank", "state", "district", "avg_infra_score_23")
-    assert_same_rows(weakest.collect(), [(1, "Alpha", "North", 2.25), (2, "Beta", "North", 3.0), (3, "Beta", "South", None)])
+    assert_same_rows(
+        weakest.collect(), [(1, "Alpha", "North", 2.25), (2, "Beta", "North", 3.0), (3, "Beta", "South", None)]
+    )
     weighted = dashboard.slice_measures(segments, dashboard.SEGMENT_MEASURES, ["state", "district"])
     assert_same_rows(
         weighted.select("state", "district", "weighted_infra_score").collect(),
