@@ -110,20 +110,21 @@ def catch_all_codes(tables: Mapping[str, DataFrame], one_in: int = 100) -> DataF
     return stack(concurrently(next(iter(tables.values())).sparkSession, search, tables))
 
 
-def suspect_counts(census: Census, at_least: int = 200, times: int = 5) -> DataFrame:
-    """The enrolment cells that look mistyped, of any item group.
+def suspect_counts(census: Census, at_least: int = 20, times: int = 5) -> DataFrame:
+    """The enrolment cells that seem to have been typed with a digit too many, of any item group.
 
-    Such a cell has ``at_least`` pupils, and more than ``times`` as many as all other cells of its row.
+    Such a cell has ``at_least`` pupils, and more than ``times`` as many as the next largest of its row.
     """
+    cells = array(f"coalesce({count}, 0)" for count in PUPIL_COUNTS)
 
     def search(year: CensusYear) -> DataFrame:
-        rows = extend(year.enrolment, largest=f"greatest({', '.join(PUPIL_COUNTS)})").where(f"largest >= {at_least:d}")
-        located = extend(rows, cell=f"array_position({array(PUPIL_COUNTS)}, largest) - 1", census_year=year.year)
-        others = f"{pupils()} - largest"
-        cell = grade_and_gender("cell")
-        return project(located, "census_year", *ENROLMENT_KEY, **cell, pupils="largest", other_pupils=others)
+        large = year.enrolment.where(f"greatest({', '.join(PUPIL_COUNTS)}) >= {at_least:d}")
+        sized = extend(large, census_year=year.year, sizes=f"sort_array({cells}, false)")
+        located = extend(sized, cell=f"array_position({cells}, sizes[0]) - 1")
+        found = {**grade_and_gender("cell"), "pupils": "sizes[0]", "next_largest": "sizes[1]"}
+        return project(located, "census_year", *ENROLMENT_KEY, **found)
 
-    return stack(map(search, census)).where(f"pupils > {times:d} * other_pupils")
+    return stack(map(search, census)).where(f"pupils > {times:d}L * next_largest")
 
 
 def audit_sample(profile: DataFrame, one_in: int = 20, seed: int = 0) -> DataFrame:

@@ -1,5 +1,9 @@
 -- uses: enrolment_rows
+WITH sized AS (
+    SELECT *, list_reverse_sort([coalesce(size, 0) FOR size IN sizes])[2] AS next_largest
+    FROM (SELECT *, list_value(*COLUMNS('^c(pp|\d+)_[bg]$')) AS sizes FROM enrolment_rows)
+)
 SELECT census_year, pseudocode, item_group, item_id, coalesce(TRY_CAST(cell[2:-3] AS INTEGER), 0) AS grade,
-       if(cell[-1] = 'b', 'Boys', 'Girls') AS gender, pupils, (boys + girls - pupils)::BIGINT AS other_pupils
-FROM enrolment_rows UNPIVOT (pupils FOR cell IN (COLUMNS('^c(pp|\d+)_[bg]$')))
-WHERE pupils >= 200 AND pupils > 5 * other_pupils
+       if(cell[-1] = 'b', 'Boys', 'Girls') AS gender, pupils, next_largest
+FROM sized UNPIVOT (pupils FOR cell IN (COLUMNS('^c(pp|\d+)_[bg]$')))
+WHERE pupils >= 20 AND pupils > 5 * next_largest::BIGINT
