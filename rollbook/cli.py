@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 
@@ -56,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=catalog(), metavar="name", help="see the command list")
     query.add_argument("--data", required=True, help="folder with both years' tables")
     query.add_argument("--tables", help="folder for the tables that it writes or maintains; reuse it to resume")
+    query.add_argument("--options", type=json.loads, default={}, help="the query's further parameters, as JSON")
     query.add_argument("--out", help="folder to write the result into, in place of showing its first rows")
     query.add_argument("--format", choices=("csv", "parquet"), default="csv", help="format of the result")
     query.set_defaults(run=_query)
@@ -83,7 +85,8 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     query = catalog()[arguments.name]
     if arguments.tables and "out_dir" not in inspect.signature(query).parameters:
         raise ValueError(f"{arguments.name} keeps no tables; use --out to write its result")
-    result = query(spark, arguments.data, **({"out_dir": arguments.tables} if arguments.tables else {}))
+    tables = {"out_dir": arguments.tables} if arguments.tables else {}
+    result = query(spark, arguments.data, **tables, **arguments.options)
     if not arguments.out:
         result.show(truncate=False)
     elif arguments.format == "csv":

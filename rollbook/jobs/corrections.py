@@ -7,7 +7,6 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.dates import day
-from rollbook.plans.facts import with_cohort_rates
 from rollbook.plans.returns import (
     CELL_COLUMNS,
     RESTATED_COLUMNS,
@@ -57,7 +56,10 @@ def refresh_cohorts(census: Census, returns: DataFrame, folder: str) -> DataFram
     table = VersionedTable(spark, folder, CELL_COLUMNS)
     deliveries = monthly_deliveries(returns)
     versions = {month: _month_version(month, rows) for month, rows in zip(deliveries, accumulate(deliveries.values()))}
-    start = max(set(versions.values()) & set(table.versions()), default=_BEFORE_ANY_RETURN)
+    applied = table.versions()
+    if applied and applied[-1] > max(versions.values(), default=_BEFORE_ANY_RETURN):
+        raise ValueError("The stored fact has taken in more returns than were given; pass the whole log")
+    start = max(set(versions.values()) & set(applied), default=_BEFORE_ANY_RETURN)
     pending = {month: version for month, version in versions.items() if version > start}
 
     def stored_cells() -> DataFrame:
@@ -66,12 +68,12 @@ def refresh_cohorts(census: Census, returns: DataFrame, folder: str) -> DataFram
         return table.read(before=start + 1)
 
     if not pending:
-        return with_cohort_rates(stored_cells())
+        return stored_cells().drop("rows_24")
     cells, changes = side_by_side(spark, stored_cells, lambda: stage(cell_revisions(census, returns)))
     for month, version in pending.items():
         cells = table.commit(revise_cells(cells, changes.where(f"month = {day(month)}")), version)
         log.info("Applied the %d returns received in %s", deliveries[month], f"{month:%Y-%m}")
-    return with_cohort_rates(cells)
+    return cells.drop("rows_24")
 
 
 def _month_version(month: date, rows_so_far: int) -> int:

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.codes import is_among
-from rollbook.functions.columns import all_of, named, sums
+from rollbook.functions.columns import all_of, array, named, sums
 from rollbook.operators.reshape import extend, project, stack
 
-# A key is hot from this many rows in one table. It is then spread over SALTS tasks.
+# A key is hot if its rows combine to this many. The hottest ones are each spread over SALTS tasks; any
+# others hold too small a share to matter, and join as usual.
 HOT_ROWS = 250_000
 SALTS = 256
 MAX_HOT_KEYS = 1000
@@ -82,9 +83,10 @@ def salted_join(tables: Sequence[DataFrame], key: str, unique: Sequence[DataFram
 def _hot_keys(tables: Sequence[DataFrame], key: str) -> dict[int, int]:
     """The hottest keys, each with the position of the table that has most of its rows."""
     keys = stack(project(table, key, position=index) for index, table in enumerate(tables))
-    counts = keys.where(f"{key} IS NOT NULL").groupBy(key, "position").count()
-    hottest = counts.where(f"count >= {HOT_ROWS}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    return {row[key]: row.position for row in reversed(hottest)}
+    counts = [f"greatest(count_if(position = {index}), 1D)" for index in range(len(tables))]
+    sizes = keys.where(f"{key} IS NOT NULL").groupBy(key).agg(*named(counts=array(counts), size=" * ".join(counts)))
+    hottest = sizes.where(f"size >= {HOT_ROWS}").orderBy(F.desc("size")).limit(MAX_HOT_KEYS).collect()
+    return {row[key]: row.counts.index(max(row.counts)) for row in hottest}
 
 
 def overlap_join(left: DataFrame, right: DataFrame, group: Sequence[str], bin_width: int = 64) -> DataFrame:

@@ -55,20 +55,24 @@ def segment_fact(census: Census, by: Sequence[str] = SEGMENT) -> DataFrame:
     enrolment, so a school without a facility or teacher row shows up as growth. Each year goes by its own
     profile, and a segment with a null in its key keeps the two years on separate rows.
     """
-    years = _base_segments(census, by).join(_next_segments(census, by), list(by), "full")
+    years = base_segments(census, by).join(_next_segments(census, by), list(by), "full")
     measures = {name: name for name in SEGMENT_EXPORT.columns if name not in SEGMENT}
     measures.update({name: f"coalesce({name}, 0)" for name in _ZERO_IF_ABSENT})
-    measures["avg_infra_score_23"] = "infra_points / school_count"
     measures["enr_growth_pct"] = growth_percent("total_enr_23", "total_enr_24")
     return project(years, *by, **measures)
 
 
-def _base_segments(census: Census, by: Sequence[str]) -> DataFrame:
+def base_segments(census: Census, by: Sequence[str]) -> DataFrame:
+    """The base-year half of the ``segment_fact``, for analyses that need not read the next year."""
     head_counts = ("total_boys_23", "total_girls_23")
     schools = weighted_schools(census, by, list(_RESOURCE_TOTALS.values()), head_counts)
     resources = named(**{name: f"sum({column})" for name, column in _RESOURCE_TOTALS.items()})
     segments = schools.groupBy(*by).agg(*weighted_sums(*head_counts), *resources)
-    return extend(segments, school_count="schools", total_enr_23="total_boys_23 + total_girls_23")
+    return extend(
+        segments.withColumnRenamed("schools", "school_count"),
+        total_enr_23="total_boys_23 + total_girls_23",
+        avg_infra_score_23="infra_points / school_count",
+    )
 
 
 def _next_segments(census: Census, by: Sequence[str]) -> DataFrame:
@@ -92,9 +96,9 @@ def _school_years(census: Census, by: Sequence[str], counts: Sequence[str]) -> D
 
 
 def with_cohort_rates(cells: DataFrame) -> DataFrame:
-    """Cohort cells in their published form: key, eight head counts and four capped rates."""
+    """Add the four capped transition rates to the cells' head counts."""
     rates = {f"transition_rate_{step.label}": capped_percent(step.later, step.earlier) for step in STAGE_TRANSITIONS}
-    return project(cells, *COHORT_CELL, *COHORT_COUNTS, **rates)
+    return extend(cells, **rates)
 
 
 def cohort_fact(census: Census) -> DataFrame:

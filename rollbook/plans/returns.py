@@ -15,10 +15,11 @@ from rollbook.functions.pupils import pupils
 from rollbook.operators.ranking import ROWS_SO_FAR, first_row, over
 from rollbook.operators.reshape import extend, project, stack
 from rollbook.plans.cleaning import social_rows, with_social_category
-from rollbook.plans.facts import cohort_counts
+from rollbook.plans.facts import cohort_counts, with_cohort_rates
 from rollbook.plans.places import sum_by_place
 from rollbook.plans.schools import counts_of
 from rollbook.sources.census import Census, CensusYear
+from rollbook.sources.exports import COHORT_EXPORT
 from rollbook.sources.tables import ENROLMENT, RETURNS
 from rollbook.sources.workspace import stage
 from rollbook.vocabulary import COHORT_CELL, COHORT_COUNTS, ENROLMENT_KEY, SCHOOL, STAGE_TRANSITIONS
@@ -30,9 +31,9 @@ RECEIPT_MONTH = utc_month("received_at")
 # that an older return that is merged later neither overrides a key nor revives it.
 RESTATED_COLUMNS = {**ENROLMENT.columns, **{name: RETURNS.columns[name] for name in (*PRECEDENCE, "withdrawn")}}
 
-# A maintained cohort cell also counts its next-year rows, to tell a sum of 0 from having no rows.
+# The maintained cohort fact also counts each cell's next-year rows, to tell a sum of 0 from having no rows.
+CELL_COLUMNS = {**COHORT_EXPORT.columns, "rows_24": "bigint"}
 _CELL_COUNTS = (*COHORT_COUNTS, "rows_24")
-CELL_COLUMNS = {**dict.fromkeys(COHORT_CELL, "string"), **dict.fromkeys(_CELL_COUNTS, "bigint")}
 
 
 def filing(values: Mapping[str, str]) -> str:
@@ -47,7 +48,10 @@ def unrestated(enrolment: DataFrame) -> DataFrame:
 
 
 def restate(current: DataFrame, returns: DataFrame) -> DataFrame:
-    """Restated enrolment after further returns. A key's valid return replaces all its rows; others stay."""
+    """Restated enrolment after further returns. A key's valid return replaces all its rows; others stay.
+
+    The valid returns are staged, so they are broadcast if they are few, and a hot key is split otherwise.
+    """
     filings = stack([returns.selectExpr(*RESTATED_COLUMNS), current.where("return_id IS NOT NULL")])
     valid = stage(first_row(filings, ENROLMENT_KEY, [f"{column} DESC" for column in PRECEDENCE]))
     untouched = current.where("return_id IS NULL").join(valid, list(ENROLMENT_KEY), "left_anti")
@@ -95,8 +99,8 @@ def monthly_totals(year: CensusYear, returns: DataFrame) -> DataFrame:
 
 
 def cohort_cells(census: Census) -> DataFrame:
-    """The cohort fact's head counts before any return, in the form of ``CELL_COLUMNS``."""
-    return cohort_counts(census, counts=_CELL_COUNTS)
+    """The cohort fact before any return, in the form of ``CELL_COLUMNS``."""
+    return with_cohort_rates(cohort_counts(census, counts=_CELL_COUNTS))
 
 
 def cell_revisions(census: Census, returns: DataFrame) -> DataFrame:
@@ -111,4 +115,4 @@ def revise_cells(cells: DataFrame, changes: DataFrame) -> DataFrame:
     earlier = (step.earlier for step in STAGE_TRANSITIONS)
     later = {step.later: f"if(rows_24 > 0, {step.later}, NULL)" for step in STAGE_TRANSITIONS}
     revised = project(summed, *COHORT_CELL, "rows_24", *earlier, **later)
-    return revised.where(f"coalesce({', '.join(COHORT_COUNTS)}) IS NOT NULL")
+    return with_cohort_rates(revised.where(f"coalesce({', '.join(COHORT_COUNTS)}) IS NOT NULL"))

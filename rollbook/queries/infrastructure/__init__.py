@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.plans import infrastructure
-from rollbook.plans.facts import cohort_counts, segment_fact
+from rollbook.plans.facts import base_segments, cohort_counts, segment_fact
 from rollbook.queries.outputs import deliver
 from rollbook.sources.census import Census
 from rollbook.vocabulary import DISTRICT
 
 
 def district_standing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every district's pupils, its schools' mean infrastructure score and its girls' 8-to-9 rate."""
+    """Every base-year district's pupils, its schools' mean infrastructure score and its girls' 8-to-9 rate."""
     census = Census.open(spark, data_dir)
-    return infrastructure.district_standing(segment_fact(census, DISTRICT), cohort_counts(census, DISTRICT))
+    return infrastructure.district_standing(base_segments(census, DISTRICT), cohort_counts(census, DISTRICT))
 
 
 def district_infra(spark: SparkSession, data_dir: str) -> DataFrame:

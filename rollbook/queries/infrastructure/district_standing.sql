@@ -1,8 +1,7 @@
--- uses: district_policy_indicators, district_transition_map
+-- uses: school_master, district_transition_map
 SELECT state, district, coalesce(pupils, 0)::BIGINT AS total_enr_23, infra_score,
        if(enr_c8_girls_23 > 0, girls_transition_rate, NULL) AS girls_transition
-FROM (SELECT DISTINCT state, district FROM district_policy_indicators)
-FULL JOIN district_transition_map USING (state, district)
+FROM district_transition_map
 LEFT JOIN (
     SELECT state, district, sum(total_enr_23) AS pupils, sum(infra_score) / count(*) AS infra_score
     FROM school_master

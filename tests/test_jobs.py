@@ -77,6 +77,8 @@ def test_queries_can_be_listed_and_run_by_name(spark, messy_dir, tmp_path, capsy
     assert main(["run", "unmatched_states", "--data", messy_dir, "--out", str(tmp_path), "--format", "parquet"]) == 0
     assert_same_table(spark.read.parquet(str(tmp_path / "unmatched_states")), stated(messy_dir, "unmatched_states"))
     assert main(["run", "unmatched_states", "--data", messy_dir, "--tables", str(tmp_path)]) == 1
+    assert main(["run", "slice_measures", "--data", messy_dir, "--options", '{"by": ["management"]}']) == 0
+    assert "|Government|" in capsys.readouterr().out
 
 
 def test_damaged_exports_are_reported(spark, tmp_path):
@@ -170,3 +172,5 @@ def test_the_cohort_fact_catches_up_after_gaps_and_stops(spark, census, returns,
     assert complete[-1] not in with_gaps
     assert_same_table(refresh("true"), expected)
     assert applied() == complete
+    with pytest.raises(ValueError, match="whole log"):
+        refresh("return_id % 7 = 0")
