@@ -16,6 +16,18 @@ from rollbook.sources.tables import RETURNS
 from rollbook.streaming.monitor import Monitor, TotalsMonitor
 from rollbook.vocabulary import BOYS, ENROLMENT_KEY, GIRLS, SCHOOL, SOCIAL_CATEGORIES
 
+_LANES = 256
+
+
+def first_deliveries(returns: DataFrame) -> DataFrame:
+    """Each return once, in the batch that first brings it.
+
+    A stream does not merge repeats before the shuffle, so a return that is sent without end would pile up
+    in one task. Its copies are therefore first thinned out in separate lanes.
+    """
+    lanes = extend(returns, _lane=f"spark_partition_id() % {_LANES}")
+    return lanes.dropDuplicates(["return_id", "_lane"]).drop("_lane").dropDuplicates(["return_id"])
+
 
 class LatestReturns(Monitor):
     """Each enrolment key's valid return, and its number of different ``filings``.
@@ -27,7 +39,7 @@ class LatestReturns(Monitor):
     def __init__(self, returns: DataFrame, folder: str):
         counts = {f"enr_{gender.lower()}": f"if(withdrawn, NULL, {pupils(gender)})" for gender in (BOYS, GIRLS)}
         filings = project(returns, *ENROLMENT_KEY, "return_id", stated=filing({"withdrawn": "withdrawn", **counts}))
-        keys = filings.dropDuplicates(["return_id"]).groupBy(*ENROLMENT_KEY)
+        keys = first_deliveries(filings).groupBy(*ENROLMENT_KEY)
         super().__init__(keys.agg(*named(valid="max(stated)", filings="count(*)")), folder)
         columns = {
             **{name: RETURNS.columns[name] for name in (*ENROLMENT_KEY, "return_id", "filed_at", "withdrawn")},
@@ -49,7 +61,7 @@ class DailyReturns(TotalsMonitor):
         late = f"unix_micros(received_at) - unix_micros(filed_at) > {MICROS_PER_DAY}"
         filings = project(returns, "return_id", SCHOOL, "withdrawn", filing_day=utc_day("filed_at"), late=late)
         key = {"filing_day": "date", "state": "string"}
-        super().__init__(filings.dropDuplicates(["return_id"]), folder, key, ["filings", "withdrawals", "late_filings"])
+        super().__init__(first_deliveries(filings), folder, key, ["filings", "withdrawals", "late_filings"])
         self.states = profile.groupBy(SCHOOL).agg(*named(state="min(state)"))
 
     def apply(self, batch: DataFrame, version: int) -> None:

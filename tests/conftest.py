@@ -6,7 +6,7 @@ import pytest
 from rollbook.session import build_session
 from rollbook.sources import files
 from tests.messy import messy_census
-from tests.support import sample_folder, write_census
+from tests.support import LIKE_A_CLUSTER, sample_folder, write_census
 
 
 @pytest.fixture(scope="session")
@@ -28,7 +28,7 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def configured(spark):
     """A context manager that changes session settings for a while."""
 
@@ -51,10 +51,7 @@ def configured(spark):
 
 @pytest.fixture
 def like_a_cluster(configured):
-    """Keeps small inputs spread over all partitions and broadcasts nothing, as with large inputs."""
-    with configured(
-        {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    ):
+    with configured(LIKE_A_CLUSTER):
         yield
 
 

@@ -24,6 +24,12 @@ _ARROW_TYPES = {
     "timestamp": pa.timestamp("us", tz="UTC"),
 }
 
+# Keeps small inputs spread over all partitions and broadcasts nothing, as with large inputs.
+LIKE_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 # The columns of a full data folder, with the optional ones that the sample data has and lacks.
 TABLE_COLUMNS = {
     **dict.fromkeys(("profile_23", "profile_24"), {**PROFILE.columns, "remarks": "string"}),

@@ -1,41 +1,87 @@
 """Every query that has an SQL statement returns exactly what the statement does."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from rollbook.queries import catalog, sql
-from tests.support import assert_same_table, plan_of, stated
+from tests.support import LIKE_A_CLUSTER, assert_same_table, plan_of, stated
 
 STATED = [name for name in catalog() if name in sql.names()]
 UNSCALABLE = re.compile("CartesianProduct|Broadcast|EvalPython|InPandas|InArrow|collect_list|collect_set")
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, data_dir, name):
-    expected = stated(data_dir, name)
-    assert expected.num_rows > 0
-    assert_same_table(catalog()[name](spark, data_dir), expected)
+def run_queries(request, spark, folder):
+    """Run the queries of the selected tests side by side, because such small jobs leave most cores idle.
 
-
-@pytest.mark.parametrize("name", catalog())
-def test_query_copes_with_empty_tables_and_has_a_scalable_plan(spark, empty_dir, configured, monkeypatch, name):
-    """With broadcasts by size switched off, no plan that is written or returned may hold an unscalable step."""
+    Gives each query's result as a finished future, and the plans of everything written or returned.
+    """
+    selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected if "name" in item.fixturenames)
     plans, create = [], DataFrameWriter.__init__
 
     def record(writer, rows):
         plans.append(plan_of(rows))
         create(writer, rows)
 
-    monkeypatch.setattr(DataFrameWriter, "__init__", record)
-    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        result = catalog()[name](spark, empty_dir)
-        assert not UNSCALABLE.findall("".join([*plans, plan_of(result)]))
+    def run(name):
+        rows = catalog()[name](spark, folder)
+        plans.append(plan_of(rows))
+        return rows.toArrow()
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(DataFrameWriter, "__init__", record)
+        results = {name: pool.submit(run, name) for name in names or catalog()}
+    return SimpleNamespace(folder=folder, results=results, plans=plans)
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_dir):
+    return run_queries(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_messy(request, spark, messy_dir, configured):
+    with configured(LIKE_A_CLUSTER):
+        return run_queries(request, spark, messy_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir, configured):
+    with configured(LIKE_A_CLUSTER):
+        return run_queries(request, spark, empty_dir)
+
 
+def assert_matches_statement(run, name):
+    expected = stated(run.folder, name)
+    assert expected.num_rows > 0
+    assert_same_table(run.results[name].result(), expected)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_the_sample_census(on_sample, name):
+    assert_matches_statement(on_sample, name)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_a_messy_census_planned_as_if_large(on_messy, name):
+    assert_matches_statement(on_messy, name)
+
+
+@pytest.mark.parametrize("name", catalog())
+def test_on_empty_tables(on_empty, name):
+    result = on_empty.results[name].result()
     if name in STATED:
-        assert_same_table(result, stated(empty_dir, name))
+        assert_same_table(result, stated(on_empty.folder, name))
     elif name == "retention_regression":
-        assert [(row.coefficient, row.n) for row in result.collect()] == [(None, 0)] * 7
+        assert result.drop_columns("term").to_pylist() == [{"coefficient": None, "n": 0}] * 7
     else:
-        assert result.collect() == []
+        assert result.num_rows == 0
+
+
+def test_no_plan_needs_a_cross_join_a_broadcast_python_or_a_collected_group(on_empty):
+    assert on_empty.plans
+    assert [plan for plan in on_empty.plans if UNSCALABLE.search(plan)] == []
