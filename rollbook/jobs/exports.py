@@ -27,10 +27,11 @@ from rollbook.vocabulary import GIRLS_8_9
 
 log = logging.getLogger(__name__)
 
-# The columns whose sums let a reader confirm that an export was loaded whole.
+# A sum for each year, by which a reader can confirm that an export was loaded whole.
 _CONTROL_SUMS = {
-    SEGMENT_EXPORT: ("total_enr_23", "total_enr_24"),
-    COHORT_EXPORT: (GIRLS_8_9.earlier, GIRLS_8_9.later),
+    SEGMENT_EXPORT: (total("total_enr_23"), total("total_enr_24")),
+    COHORT_EXPORT: (total(GIRLS_8_9.earlier), total(GIRLS_8_9.later)),
+    ANEMIA_EXPORT: ("bigint(NULL)", "bigint(NULL)"),
 }
 
 
@@ -87,7 +88,7 @@ def measure_exports(spark: SparkSession, folder: str) -> DataFrame:
 
     def measure(export: Export) -> DataFrame:
         written = read_export(spark, folder, export)
-        base, following = map(total, _CONTROL_SUMS[export]) if export in _CONTROL_SUMS else ["bigint(NULL)"] * 2
+        base, following = _CONTROL_SUMS[export]
         return project(
             written,
             export_name=text(export.name),

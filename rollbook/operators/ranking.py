@@ -54,15 +54,23 @@ def top_share(rows: DataFrame, percent: int, order: Sequence[str], group: Sequen
     return ranked.where(f"(rank - 1) * 100L < _size * {percent:d}").drop("_size")
 
 
-def running_total(rows: DataFrame, value: str, order: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
+def running_total(
+    rows: DataFrame, value: str, order: Sequence[str], group: Sequence[str] = (), slices: str | None = None
+) -> DataFrame:
     """Add ``before``, the sum of ``value`` over the group's earlier rows, and the ``group_total``.
 
-    A group may be of any size. The rows are cut into ordered slices of about equal size, each slice
-    is summed by itself, and only the slices' totals pass through a window over the whole group.
+    A group may be of any size. The rows are cut into ordered slices, each slice is summed by itself, and
+    only the slices' totals pass through a window over the whole group.
+
+    By default the slices are ranges of about equal size, found by sampling. If an expression is known that
+    never falls along the order and spreads the rows well, passing it as ``slices`` saves a shuffle and a write.
     """
-    # Staging fixes the slices: a second evaluation would sample other boundaries.
-    ranges = rows.repartitionByRange(*group, *map(_sort_column, order))
-    sliced = stage(extend(ranges, _slice="spark_partition_id()"))
+    if slices:
+        sliced = extend(rows, _slice=slices)
+    else:
+        # Staging fixes the slices: a second evaluation would sample other boundaries.
+        ranges = rows.repartitionByRange(*group, *map(_sort_column, order))
+        sliced = stage(extend(ranges, _slice="spark_partition_id()"))
     # As one struct, the key matches null groups too, and the join and the window share a shuffle.
     piece = f"struct({', '.join([*group, '_slice'])})"
     offsets = project(

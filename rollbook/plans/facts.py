@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from rollbook.functions.amenities import STANDARD_SCORE
 from rollbook.functions.columns import named, totals
 from rollbook.functions.ratios import capped_percent, growth_percent
 from rollbook.operators.reshape import extend, project, stack
@@ -48,24 +49,25 @@ _ZERO_IF_ABSENT = (
 )
 
 
-def segment_fact(census: Census, by: Sequence[str] = SEGMENT) -> DataFrame:
+def segment_fact(census: Census, by: Sequence[str] = SEGMENT, score: Sequence[str] = STANDARD_SCORE) -> DataFrame:
     """Schools, pupils, teachers, facilities and enrolment growth per segment, or at a coarser ``by``.
 
     The base year covers the rows of the school master. The next year covers the profile rows that have
     enrolment, so a school without a facility or teacher row shows up as growth. Each year goes by its own
-    profile, and a segment with a null in its key keeps the two years on separate rows.
+    profile, and a segment with a null in its key keeps the two years on separate rows. ``score`` names the
+    amenities that make up the infrastructure score.
     """
-    years = base_segments(census, by).join(_next_segments(census, by), list(by), "full")
+    years = base_segments(census, by, score).join(_next_segments(census, by), list(by), "full")
     measures = {name: name for name in SEGMENT_EXPORT.columns if name not in SEGMENT}
     measures.update({name: f"coalesce({name}, 0)" for name in _ZERO_IF_ABSENT})
     measures["enr_growth_pct"] = growth_percent("total_enr_23", "total_enr_24")
     return project(years, *by, **measures)
 
 
-def base_segments(census: Census, by: Sequence[str]) -> DataFrame:
+def base_segments(census: Census, by: Sequence[str], score: Sequence[str] = STANDARD_SCORE) -> DataFrame:
     """The base-year half of the ``segment_fact``, for analyses that need not read the next year."""
     head_counts = ("total_boys_23", "total_girls_23")
-    schools = weighted_schools(census, by, list(_RESOURCE_TOTALS.values()), head_counts)
+    schools = weighted_schools(census, by, list(_RESOURCE_TOTALS.values()), head_counts, {"infra_score": score})
     resources = named(**{name: f"sum({column})" for name, column in _RESOURCE_TOTALS.items()})
     segments = schools.groupBy(*by).agg(*weighted_sums(*head_counts), *resources)
     return extend(

@@ -94,7 +94,7 @@ def closure_quality(risks: DataFrame) -> DataFrame:
     """One row with the held-out calibration of a ``closure_risk`` and its exact area under the ROC curve."""
     ties = risks.groupBy("risk").agg(*named(shut="count_if(closed)", running="count_if(NOT closed)"))
     return project(
-        running_total(ties, "running", ["risk"]),
+        running_total(ties, "running", ["risk"], slices="floor(100 * ln(risk))"),
         schools="coalesce(sum(shut + running), 0)",
         closed_share=ratio("sum(shut)", "sum(shut + running)"),
         mean_risk=ratio("sum(risk * (shut + running))", "sum(shut + running)"),

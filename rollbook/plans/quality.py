@@ -84,12 +84,13 @@ def repeated_keys(census: Census) -> DataFrame:
 
 def coverage(census: Census) -> DataFrame:
     """Each year's schools and pupils by the tables that list them, and whether they reach the segment fact."""
+    described = (PROFILE, FACILITY, TEACHER)
+    flags = {f"in_{table.name}": f"bool_or(source <=> {index})" for index, table in enumerate(described)}
+    flags["in_enrolment"] = "sum(enrolled) IS NOT NULL"
 
     def audit(year: CensusYear) -> DataFrame:
-        listings = [project(year.table(table), SCHOOL, source=index) for index, table in enumerate(YEARLY_TABLES[:3])]
+        listings = [project(year.table(table), SCHOOL, source=index) for index, table in enumerate(described)]
         enrolled = project(year.enrolment, SCHOOL, enrolled=f"if({IS_SOCIAL_ROW}, {pupils()}, NULL)")
-        flags = {f"in_{table.name}": f"bool_or(source <=> {index})" for index, table in enumerate(YEARLY_TABLES[:3])}
-        flags["in_enrolment"] = "sum(enrolled) IS NOT NULL"
         rows = stack([*listings, enrolled]).where(IS_SCHOOL)
         schools = rows.groupBy(SCHOOL).agg(*named(**flags, enrolled="sum(enrolled)"))
         groups = schools.groupBy(*flags).agg(*named(schools="count(*)", pupils=total("enrolled")))

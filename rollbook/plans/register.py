@@ -6,7 +6,7 @@ from rollbook.functions.codes import is_named
 from rollbook.functions.columns import named
 from rollbook.operators.components import connected_components
 from rollbook.operators.ranking import least_row, over
-from rollbook.operators.reshape import project, stack, unfold
+from rollbook.operators.reshape import extend, project, stack, unfold
 from rollbook.plans.cleaning import IS_SCHOOL
 from rollbook.sources.census import Census
 from rollbook.sources.tables import PROFILE
@@ -21,6 +21,9 @@ REGISTER_COLUMNS = {
     **{column: PROFILE.columns[column] for column in TRACKED},
 }
 
+_DISTRICT_NODE = f"struct({', '.join(DISTRICT)})"
+_YEARS_LISTED = {"in_23": "bool_or(is_base)", "in_24": "bool_or(NOT is_base)"}
+
 
 def merge_year(register: DataFrame, profile: DataFrame, year: int) -> DataFrame:
     """The register of school versions after a year's profiles. Merging the same year again changes nothing.
@@ -55,14 +58,9 @@ def district_groups(census: Census) -> DataFrame:
         project(year.profile.where(is_named(DISTRICT)), SCHOOL, *DISTRICT, is_base=year is census.base)
         for year in census
     )
-    node = f"struct({', '.join(DISTRICT)})"
-    years = named(in_23="bool_or(is_base)", in_24="bool_or(NOT is_base)")
-    districts = listings.groupBy(*DISTRICT).agg(*years)
-    grouped = project(
-        project(districts, "*", node=node).join(connected_components(_links(listings, node)), "node", "left"),
-        *districts.columns,
-        leader="coalesce(component, node)",
-    )
+    districts = extend(listings.groupBy(*DISTRICT).agg(*named(**_YEARS_LISTED)), node=_DISTRICT_NODE)
+    components = connected_components(_links(listings))
+    grouped = extend(districts.join(components, "node", "left"), leader="coalesce(component, node)")
     return project(
         grouped,
         *DISTRICT,
@@ -74,13 +72,13 @@ def district_groups(census: Census) -> DataFrame:
     )
 
 
-def _links(listings: DataFrame, node: str) -> DataFrame:
+def _links(listings: DataFrame) -> DataFrame:
     """Link all districts of a school that is listed in both years to the least of them.
 
     That connects the same districts as linking each of its old ones to each of its new ones would.
     """
-    years = named(in_23="bool_or(is_base)", in_24="bool_or(NOT is_base)")
-    places = project(listings.where(IS_SCHOOL).groupBy(SCHOOL, *DISTRICT).agg(*years), "*", one=node)
+    listed = listings.where(IS_SCHOOL).groupBy(SCHOOL, *DISTRICT).agg(*named(**_YEARS_LISTED))
+    places = extend(listed, one=_DISTRICT_NODE)
     schools = places.groupBy(SCHOOL).agg(
         *named(other="min(one)", moved="count(*) > 1 AND bool_or(in_23) AND bool_or(in_24)")
     )

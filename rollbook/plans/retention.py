@@ -1,5 +1,7 @@
 """What goes together with pupils staying on after grade 8: toilets, female teachers and management."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from rollbook.functions.columns import named, text
@@ -113,7 +115,9 @@ def regression(census: Census) -> DataFrame:
     )
 
 
-def _schools_with_girls(census: Census, by, summed=(), counts=()) -> DataFrame:
+def _schools_with_girls(
+    census: Census, by: Sequence[str], summed: Sequence[str] = (), counts: Sequence[str] = ()
+) -> DataFrame:
     """The weighted schools that have grade 8 girls, with their capped ``girls_rate``."""
     schools = weighted_schools(census, by, summed, [*GIRLS_COHORT, *counts])
     return extend(schools.where("enr_c8_girls_23 > 0"), girls_rate=GIRLS_RATE)

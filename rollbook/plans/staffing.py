@@ -118,18 +118,13 @@ def ptr_ranks(census: Census) -> DataFrame:
     schools = extend(stage(sole.where("total_enr_23 > 0 AND total_tch > 0")), ptr=ratio("total_enr_23", "total_tch"))
     districts = schools.groupBy(*DISTRICT).agg(*named(district_ptr=ratio("sum(total_enr_23)", "sum(total_tch)")))
 
-    ties = schools.groupingSets([["state", "ptr"], ["ptr"]], "state", "ptr").agg(
-        *named(national="grouping(state) = 1", tied="count(*)")
-    )
-    ladder = running_total(ties, "tied", ["ptr"], ["national", "state"])
-    in_state = project(ladder.where("NOT national"), "state", "ptr", state_rank="before + 1")
-    in_nation = project(
-        ladder.where("national"),
-        "ptr",
-        national_rank="before + 1",
-        national_percentile=percent(ratio("before + tied", "group_total")),
-    )
-    ranks = in_state.join(in_nation, "ptr")
+    def ladder(*group: str) -> DataFrame:
+        ties = schools.groupBy(*group, "ptr").agg(*named(tied="count(*)"))
+        return running_total(ties, "tied", ["ptr"], group, slices="floor(100 * ln(ptr))")
+
+    in_state = project(ladder("state"), "state", "ptr", state_rank="before + 1")
+    at_most = percent(ratio("before + tied", "group_total"))
+    ranks = in_state.join(project(ladder(), "ptr", national_rank="before + 1", national_percentile=at_most), "ptr")
     ranked = null_safe_join(null_safe_join(schools, stage(districts), DISTRICT), ranks, ["state", "ptr"])
     return ranked.selectExpr(
         SCHOOL, *DISTRICT, "ptr", "district_ptr", "state_rank", "national_rank", "national_percentile"

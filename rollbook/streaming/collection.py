@@ -25,7 +25,8 @@ _DISTRICT_KEY = dict.fromkeys(DISTRICT, "string")
 class SegmentEnrolment(TotalsMonitor):
     """The next year's schools and pupils per segment, as in the segment fact.
 
-    A school is counted in the batch that brings its first row, however many batches its rows come in.
+    A school is counted in the batch that brings its first row, however many batches its rows come in. For
+    that, ``last_sent`` holds every school seen so far, with what its latest batch added to the totals.
     """
 
     def __init__(self, enrolment: DataFrame, profile: DataFrame, folder: str):

@@ -36,7 +36,8 @@ def largest_partition_share(rows):
     return max(sizes) / sum(sizes)
 
 
-def test_running_total_with_a_hot_group_a_null_group_and_null_sort_values(numbers):
+@pytest.mark.parametrize("slices", [None, "-level"])
+def test_running_total_with_a_hot_group_a_null_group_and_null_sort_values(numbers, slices):
     dice = random.Random(1)
     teams, levels = [1, 1, 1, 2, None], [None, 1, 2, 3]
     rows = [(key, dice.choice(teams), dice.choice(levels), dice.randint(-3, 9)) for key in range(500)]
@@ -44,7 +45,8 @@ def test_running_total_with_a_hot_group_a_null_group_and_null_sort_values(number
     for key, group, _, value in sorted(rows, key=lambda row: (row[2] is not None, -(row[2] or 0), row[0])):
         expected.append((key, group, so_far[group]))
         so_far[group] += value
-    result = running_total(numbers("key team level value", rows), "value", ["level DESC NULLS FIRST", "key"], ["team"])
+    order = ["level DESC NULLS FIRST", "key"]
+    result = running_total(numbers("key team level value", rows), "value", order, ["team"], slices)
     assert_same_rows(
         result.select("key", "before", "group_total").collect(),
         [(key, before, so_far[group]) for key, group, before in expected],

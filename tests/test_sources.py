@@ -1,6 +1,7 @@
 """Reading census tables, CSV round trips, stored tables and the shared folder."""
 
 import csv
+from datetime import datetime, timezone
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,9 +14,9 @@ from rollbook.sources.census import Census, open_stream, open_table
 from rollbook.sources.exports import ANEMIA_EXPORT, read_csv, read_export, write_csv
 from rollbook.sources.literals import literal_table
 from rollbook.sources.stored import KeyedTable, VersionedTable
-from rollbook.sources.tables import TEACHER, SchemaError
+from rollbook.sources.tables import TEACHER, SchemaError, Table, read_table
 from rollbook.sources.workspace import shared_folder, stage
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, records
 
 COUNTS = {"key": "bigint", "value": "bigint"}
 
@@ -33,6 +34,13 @@ def test_any_integer_width_and_further_columns_are_accepted(spark, tmp_path):
     assert_same_rows(teachers.collect(), [(1, 5, 2, "x")])
 
 
+def test_times_without_a_zone_are_utc(spark, tmp_path):
+    moment = datetime(2024, 10, 31, 23, 59, 59, 999_999)
+    pq.write_table(pa.table({"filed_at": [moment]}), tmp_path / "times.parquet")
+    times = read_table(spark, str(tmp_path / "times.parquet"), Table("times", {"filed_at": "timestamp"}))
+    assert records(times) == [{"filed_at": moment.replace(tzinfo=timezone.utc)}]
+
+
 @pytest.mark.parametrize(
     ("columns", "message"),
     [

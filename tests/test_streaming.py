@@ -1,5 +1,7 @@
 """The streams give the batch answer however their rows arrive, and wherever they are stopped."""
 
+import os
+
 import pytest
 
 from rollbook.queries import catalog
@@ -52,6 +54,8 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(spark, tmp_path, stop
 
     deliver(2, *streamed)
     deliver(0, *streamed[:-1])
+    # A file that is copied in late can still carry a time long past.
+    os.utime(f"{data}/{streamed[0]}.parquet/wave-2.parquet", (1e9, 1e9))
     for _ in range(2):
         assert_same_table(run(), stated(data, name))
 
