@@ -13,7 +13,7 @@ from rollbook.functions.columns import array, double, named
 from rollbook.functions.draws import lot, one_of
 from rollbook.operators.ranking import top
 from rollbook.operators.reshape import extend, project, unfold
-from rollbook.session import concurrently
+from rollbook.session import concurrently, side_by_side
 from rollbook.sources.workspace import stage
 
 # The commonest values of a code get an effect of their own; the others share the baseline.
@@ -59,14 +59,13 @@ def cross_fit(rows: DataFrame, key: str, model: LinearModel, folds: int = 5, see
         .groupBy("_fold", *numbers, *codes)
         .agg(*named(weight="count(*)", label="avg(_label)"))
     )
-    features = [*numbers, *_indicators(cells, list(codes))]
+    per_fold = cells.groupBy("_fold").agg(
+        *named(rows="sum(weight)", mass="sum(weight * label)", least="min(label)", most="max(label)")
+    )
+    summaries, indicators = side_by_side(rows.sparkSession, per_fold.collect, lambda: _indicators(cells, list(codes)))
+    features = [*numbers, *indicators]
     training = project(cells, "_fold", "weight", "label", features=array(features))
     training = training.withColumn("features", array_to_vector("features"))
-    summaries = (
-        cells.groupBy("_fold")
-        .agg(*named(rows="sum(weight)", mass="sum(weight * label)", least="min(label)", most="max(label)"))
-        .collect()
-    )
 
     def coefficients(fold: int) -> list[str]:
         others = [summary for summary in summaries if summary["_fold"] != fold]
