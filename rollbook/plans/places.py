@@ -17,18 +17,27 @@ def sum_by_place(counts: DataFrame, profile: DataFrame, by: Sequence[str]) -> Da
     """Add up schools' counts, each once per profile row of its school. Schools without one drop.
 
     ``by`` may name columns of the cleaned profile and of ``counts``; all other columns are summed, and
-    stay null where a group has no value. ``counts`` must already be summed per school. The profile's
-    repeats are merged into a factor, so that neither side brings a hot key into the join.
+    stay null where a group has no value. ``counts`` must already be summed per school, so that neither
+    side brings a hot key into the join.
     """
     place = [column for column in by if column not in counts.columns]
-    placed = clean_profiles(profile).groupBy(SCHOOL, *place).agg(*named(_copies="count(*)"))
-    measures = {column: f"sum({column} * _copies)" for column in counts.columns if column not in (SCHOOL, *by)}
-    return counts.join(placed, SCHOOL).groupBy(*by).agg(*named(**measures))
+    return sum_by_weighted_place(counts, weighted_places(profile, place), by)
+
+
+def weighted_places(profile: DataFrame, place: Sequence[str]) -> DataFrame:
+    """Each school once in every place that the profile gives it, with its number of rows there as ``copies``."""
+    return clean_profiles(profile).where(IS_SCHOOL).groupBy(SCHOOL, *place).agg(*named(copies="count(*)"))
+
+
+def sum_by_weighted_place(counts: DataFrame, places: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Like ``sum_by_place``, for a caller that keeps the ``weighted_places`` to use them again."""
+    measures = {column: f"sum({column} * copies)" for column in counts.columns if column not in (SCHOOL, *by)}
+    return counts.join(places, SCHOOL).groupBy(*by).agg(*named(**measures))
 
 
 def placements(profile: DataFrame, place: Sequence[str]) -> DataFrame:
     """Each school once in every place that the profile gives it."""
-    return clean_profiles(profile).where(IS_SCHOOL).selectExpr(SCHOOL, *place).distinct()
+    return weighted_places(profile, place).drop("copies")
 
 
 def home_places(census: Census, place: Sequence[str]) -> DataFrame:

@@ -1,7 +1,8 @@
 """Streams that follow the census's own tables as their files come in. Profiles are fixed.
 
 Each batch is first summed per school, so a school that sends a large share of the rows is one row by
-the time it meets the profile or the stored tables.
+the time it meets the profile or the stored tables. The joins are such that Spark can broadcast a small
+batch, which then costs a scan of those tables and no shuffle.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from rollbook.functions.pupils import pupils
 from rollbook.functions.ratios import percent, ratio
 from rollbook.operators.reshape import extend, project, stack
 from rollbook.plans.cleaning import IS_SCHOOL, social_rows
-from rollbook.plans.places import placements, sum_by_place
+from rollbook.plans.places import placements, sum_by_weighted_place, weighted_places
 from rollbook.plans.transitions import DISTRICT_GIRLS_RATE
 from rollbook.sources.exports import SEGMENT_EXPORT
 from rollbook.sources.stored import KeyedTable
@@ -34,18 +35,20 @@ class SegmentEnrolment(TotalsMonitor):
         key = {column: SEGMENT_EXPORT.columns[column] for column in SEGMENT}
         super().__init__(events, folder, key, ["school_count_24", "total_enr_24", "total_boys_24", "total_girls_24"])
         self.profile = profile
-        columns = dict.fromkeys((SCHOOL, *self.counts), "bigint")
-        self.last_sent = KeyedTable(self.spark, self.path("last_sent"), columns, [SCHOOL])
+        self.last_sent = KeyedTable(self.spark, self.path("last_sent"), dict(events.dtypes), [SCHOOL])
+
+    def prepare(self) -> None:
+        self.places = self.pin("places", weighted_places(self.profile, SEGMENT))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        schools = batch.groupBy(SCHOOL).agg(*sums("total_boys_24", "total_girls_24"))
-        counted = project(self.last_sent.read(before=version), SCHOOL, counted="true")
-        sent = extend(
-            schools.join(counted, SCHOOL, "left"),
+        sent = self.last_sent.upsert(batch.groupBy(SCHOOL).agg(*sums("total_boys_24", "total_girls_24")), version)
+        counted = project(self.last_sent.read(before=version).join(sent, SCHOOL, "left_semi"), SCHOOL, counted="true")
+        schools = extend(
+            sent.join(counted, SCHOOL, "left"),
             school_count_24="if(counted, 0, 1)",
             total_enr_24="total_boys_24 + total_girls_24",
         )
-        self.add(sum_by_place(self.last_sent.upsert(sent, version), self.profile, SEGMENT), version)
+        self.add(sum_by_weighted_place(schools.drop("counted"), self.places, SEGMENT), version)
 
 
 class DistrictTransitions(TotalsMonitor):
@@ -60,10 +63,13 @@ class DistrictTransitions(TotalsMonitor):
             project(social_rows(next_enrolment), SCHOOL, **{GIRLS_8_9.later: pupils(GIRLS, grades=[9])}),
         ]
         super().__init__(stack(years), folder, _DISTRICT_KEY, [GIRLS_8_9.earlier, GIRLS_8_9.later])
-        self.profile = base_profile.where(is_named(DISTRICT))
+        self.profile = base_profile
+
+    def prepare(self) -> None:
+        self.places = self.pin("places", weighted_places(self.profile, DISTRICT).where(is_named(DISTRICT)))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.add(sum_by_place(batch.groupBy(SCHOOL).agg(*sums(*self.counts)), self.profile, DISTRICT), version)
+        self.add(sum_by_weighted_place(batch.groupBy(SCHOOL).agg(*sums(*self.counts)), self.places, DISTRICT), version)
 
     def current(self) -> DataFrame:
         return extend(self.result.read(), girls_transition_rate=DISTRICT_GIRLS_RATE)
@@ -72,32 +78,37 @@ class DistrictTransitions(TotalsMonitor):
 class CensusCoverage(TotalsMonitor):
     """Per district of the profile, how many schools have sent facility, teacher and enrolment data.
 
-    What each school has sent is stored as bits, and a district's counts move only when a bit is new.
+    The tables that a school sends in a batch are stored as bits, and its district's counts move only when a
+    bit is new.
     """
 
     _BITS = {"with_facility": 1, "with_teacher": 2, "with_enrolment": 4, "complete": 7}
 
     def __init__(self, facility: DataFrame, teacher: DataFrame, enrolment: DataFrame, profile: DataFrame, folder: str):
         sources = {"with_facility": facility, "with_teacher": teacher, "with_enrolment": social_rows(enrolment)}
-        events = stack(project(rows.where(IS_SCHOOL), SCHOOL, bit=self._BITS[name]) for name, rows in sources.items())
+        events = stack(project(rows.where(IS_SCHOOL), SCHOOL, bits=self._BITS[name]) for name, rows in sources.items())
         super().__init__(events, folder, _DISTRICT_KEY, ["schools", *self._BITS])
-        self.places = placements(profile, DISTRICT)
-        columns = {SCHOOL: "bigint", "sent": "int", "sent_before": "int"}
-        self.progress = KeyedTable(self.spark, self.path("progress"), columns, [SCHOOL])
+        self.profile = profile
+        self.arrivals = KeyedTable(self.spark, self.path("arrivals"), dict(events.dtypes), [SCHOOL, "bits"])
 
     def prepare(self) -> None:
+        self.places = self.pin("places", placements(self.profile, DISTRICT))
         self.add(project(self.places, *DISTRICT, schools="1L"), 0)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        arrived = batch.groupBy(SCHOOL).agg(*named(bits="bit_or(bit)"))
-        known = arrived.join(self.progress.read(before=version), SCHOOL, "left")
-        moved = project(known, SCHOOL, sent="coalesce(sent, 0) | bits", sent_before="coalesce(sent, 0)")
-        advanced = self.progress.upsert(moved.where("sent != sent_before"), version)
+        arrived = self.arrivals.upsert(batch.groupBy(SCHOOL).agg(*named(bits="bit_or(bits)")), version)
+        earlier = self.arrivals.read(before=version).join(arrived, SCHOOL, "left_semi")
+        advanced = (
+            stack([extend(arrived, old_bits=0), extend(earlier, old_bits="bits")])
+            .groupBy(SCHOOL)
+            .agg(*named(sent="bit_or(bits)", sent_before="bit_or(old_bits)"))
+        )
         gains = {
             name: f"bigint((sent & {bits}) = {bits} AND (sent_before & {bits}) != {bits})"
             for name, bits in self._BITS.items()
         }
-        self.add(project(advanced.join(self.places, SCHOOL), *DISTRICT, **gains), version)
+        places = self.places.join(arrived, SCHOOL, "left_semi")
+        self.add(project(advanced.join(places, SCHOOL), *DISTRICT, **gains), version)
 
     def current(self) -> DataFrame:
         return extend(self.result.read(), pct_complete=percent(ratio("complete", "schools")))

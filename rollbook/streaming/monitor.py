@@ -28,7 +28,7 @@ class Monitor(ABC):
         self.spark = events.sparkSession
 
     def prepare(self) -> None:
-        """Commit what the tables hold before any batch, as version 0."""
+        """Pin the fixed tables, and commit what the result holds before any batch as version 0."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, version: int) -> None:
@@ -54,6 +54,13 @@ class Monitor(ABC):
         """Where one of this stream's tables is kept."""
         return files.child(self.folder, name)
 
+    def pin(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store what the batches need of the fixed tables, as it is when the stream first starts.
+
+        No batch then works it out again, and all of them see the same rows, also after a restart.
+        """
+        return VersionedTable(self.spark, self.path(name), dict(rows.dtypes)).commit(rows, 0)
+
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         if version in self.result.versions():

@@ -11,12 +11,20 @@ from rollbook.plans.cleaning import social_rows
 from rollbook.plans.code_book import with_ptr_limit
 from rollbook.plans.returns import filing
 from rollbook.sources.census import CensusYear
-from rollbook.sources.stored import KeyedTable, VersionedTable
+from rollbook.sources.stored import KeyedTable
 from rollbook.sources.tables import RETURNS
 from rollbook.streaming.monitor import Monitor, TotalsMonitor
 from rollbook.vocabulary import BOYS, ENROLMENT_KEY, GIRLS, SCHOOL, SOCIAL_CATEGORIES
 
 _LANES = 256
+_BREACH_COLUMNS = {
+    SCHOOL: "bigint",
+    "pupils": "bigint",
+    "total_tch": "int",
+    "ptr_limit": "int",
+    "ptr": "double",
+    "new_breach": "boolean",
+}
 
 
 def first_deliveries(returns: DataFrame) -> DataFrame:
@@ -62,7 +70,10 @@ class DailyReturns(TotalsMonitor):
         filings = project(returns, "return_id", SCHOOL, "withdrawn", filing_day=utc_day("filed_at"), late=late)
         key = {"filing_day": "date", "state": "string"}
         super().__init__(first_deliveries(filings), folder, key, ["filings", "withdrawals", "late_filings"])
-        self.states = profile.groupBy(SCHOOL).agg(*named(state="min(state)"))
+        self.profile = profile
+
+    def prepare(self) -> None:
+        self.states = self.pin("states", self.profile.groupBy(SCHOOL).agg(*named(state="min(state)")))
 
     def apply(self, batch: DataFrame, version: int) -> None:
         tallies = named(filings="count(*)", withdrawals="count_if(withdrawn)", late_filings="count_if(late)")
@@ -83,11 +94,7 @@ class PtrBreaches(Monitor):
         super().__init__(filings.groupBy(SCHOOL).agg(*named(**valid)), folder)
         self.year = year
         self.code_book = code_book
-        staffing = {SCHOOL: "bigint", "total_tch": "int", "ptr_limit": "int"}
-        filed = {f"filed_{item}": "bigint" for item in SOCIAL_CATEGORIES}
-        self.assessed = VersionedTable(self.spark, self.path("assessed"), {**staffing, **filed})
-        columns = {SCHOOL: "bigint", "pupils": "bigint", **staffing, "ptr": "double", "new_breach": "boolean"}
-        self.result = KeyedTable(self.spark, self.path("breaches"), columns, [SCHOOL])
+        self.result = KeyedTable(self.spark, self.path("breaches"), _BREACH_COLUMNS, [SCHOOL])
 
     def prepare(self) -> None:
         limited = with_ptr_limit(self.year.profile, self.code_book)
@@ -95,12 +102,12 @@ class PtrBreaches(Monitor):
         teachers = self.year.teacher.where("total_tch > 0").groupBy(SCHOOL).agg(*named(total_tch="max(total_tch)"))
         filed = {f"filed_{item}": total(f"if(item_id = {item}, pupils, 0)") for item in SOCIAL_CATEGORIES}
         enrolled = extend(social_rows(self.year.enrolment), pupils=pupils()).groupBy(SCHOOL).agg(*named(**filed))
-        assessed = self.assessed.commit(limits.join(teachers, SCHOOL).join(enrolled, SCHOOL, "left").fillna(0), 0)
-        self.result.upsert(self._judge(assessed, " + ".join(filed)).where("breach"), 0)
+        self.assessed = self.pin("assessed", limits.join(teachers, SCHOOL).join(enrolled, SCHOOL, "left").fillna(0))
+        self.result.upsert(self._judge(self.assessed, " + ".join(filed)).where("breach"), 0)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         restated = " + ".join(f"coalesce(valid_{item}.pupils, filed_{item})" for item in SOCIAL_CATEGORIES)
-        judged = self._judge(batch.join(self.assessed.read(), SCHOOL, "left"), restated)
+        judged = self._judge(batch.join(self.assessed, SCHOOL, "left"), restated)
         self.result.upsert(judged, version, delete_if="breach IS NOT TRUE")
 
     @staticmethod
