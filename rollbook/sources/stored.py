@@ -83,21 +83,28 @@ class KeyedTable:
         """The committed versions, oldest first."""
         return self._changes.versions()
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the given version."""
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before the given version.
+
+        ``among`` holds some of the key columns, and narrows the files down to those keys before they are merged.
+        """
+
+        def narrowed(table: VersionedTable, versions: Sequence[int]) -> DataFrame:
+            rows = table.read_versions(versions)
+            return rows if among is None else rows.join(among, among.columns, "left_semi")
+
         full = self._full.versions(before)[-1:]
         pending = [version for version in self._changes.versions(before) if not full or version > full[0]]
         if not pending:
-            return self._full.read_versions(full).drop("version")
-        changes = self._changes.read_versions(pending)
+            return narrowed(self._full, full).selectExpr(*self.columns)
+        changes = narrowed(self._changes, pending)
         if len(pending) > 1:
             age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY version DESC)"
             changes = changes.selectExpr("*", f"{age} AS _age").where("_age = 1")
         upserted = changes.where("NOT deleted").selectExpr(*self.columns)
         if not full:
             return upserted
-        unchanged = self._full.read_versions(full).drop("version").join(changes, self.key, "left_anti")
-        return upserted.unionByName(unchanged)
+        return upserted.unionByName(narrowed(self._full, full).drop("version").join(changes, self.key, "left_anti"))
 
     def upsert(self, rows: DataFrame, version: int, delete_if: str = "false") -> DataFrame:
         """Add, replace or delete the rows' keys, unless this version is committed already.

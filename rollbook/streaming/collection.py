@@ -2,7 +2,7 @@
 
 Each batch is first summed per school, so a school that sends a large share of the rows is one row by
 the time it meets the profile or the stored tables. The joins are such that Spark can broadcast a small
-batch, which then costs a scan of those tables and no shuffle.
+batch, which then costs a scan of those tables but does not shuffle them.
 """
 
 from pyspark.sql import DataFrame
@@ -42,13 +42,15 @@ class SegmentEnrolment(TotalsMonitor):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         sent = self.last_sent.upsert(batch.groupBy(SCHOOL).agg(*sums("total_boys_24", "total_girls_24")), version)
-        counted = project(self.last_sent.read(before=version).join(sent, SCHOOL, "left_semi"), SCHOOL, counted="true")
+        senders = sent.selectExpr(SCHOOL)
+        counted = project(self.last_sent.read(before=version, among=senders), SCHOOL, counted="true")
         schools = extend(
             sent.join(counted, SCHOOL, "left"),
             school_count_24="if(counted, 0, 1)",
             total_enr_24="total_boys_24 + total_girls_24",
         )
-        self.add(sum_by_weighted_place(schools.drop("counted"), self.places, SEGMENT), version)
+        places = self.places.join(senders, SCHOOL, "left_semi")
+        self.add(sum_by_weighted_place(schools.drop("counted"), places, SEGMENT), version)
 
 
 class DistrictTransitions(TotalsMonitor):
@@ -97,7 +99,8 @@ class CensusCoverage(TotalsMonitor):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         arrived = self.arrivals.upsert(batch.groupBy(SCHOOL).agg(*named(bits="bit_or(bits)")), version)
-        earlier = self.arrivals.read(before=version).join(arrived, SCHOOL, "left_semi")
+        senders = arrived.selectExpr(SCHOOL)
+        earlier = self.arrivals.read(before=version, among=senders)
         advanced = (
             stack([extend(arrived, old_bits=0), extend(earlier, old_bits="bits")])
             .groupBy(SCHOOL)
@@ -107,7 +110,7 @@ class CensusCoverage(TotalsMonitor):
             name: f"bigint((sent & {bits}) = {bits} AND (sent_before & {bits}) != {bits})"
             for name, bits in self._BITS.items()
         }
-        places = self.places.join(arrived, SCHOOL, "left_semi")
+        places = self.places.join(senders, SCHOOL, "left_semi")
         self.add(project(advanced.join(places, SCHOOL), *DISTRICT, **gains), version)
 
     def current(self) -> DataFrame:

@@ -145,6 +145,7 @@ def test_a_keyed_table_follows_upserts_and_deletes_across_compactions(spark, tmp
         history.append({key: value for key, value in {**history[-1], **changes}.items() if value is not None})
     for version, expected in enumerate(history):
         assert_same_rows(table.read(before=version).collect(), expected.items())
+    assert_same_rows(table.read(among=spark.range(2, 5).toDF("key")).collect(), [(2, 5), (4, 7)])
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"version=5", "version=6"}
 
 
