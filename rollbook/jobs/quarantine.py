@@ -1,8 +1,16 @@
-"""The validation job: every census row is either kept or set aside with a reason."""
+"""The validation job: every census row is either kept or set aside with a reason.
+
+Each table is read once and written as one partitioned table, so its two parts are replaced together::
+
+    enroll_23/outcome=clean/verdict=clean/
+    enroll_23/outcome=quarantine/verdict=negative_count/
+
+The files hold the rows as they came, with all their columns.
+"""
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.columns import named, text
 from rollbook.operators.reshape import extend, project, stack
@@ -10,27 +18,43 @@ from rollbook.plans.quality import unknown_schools, with_verdict
 from rollbook.session import concurrently, side_by_side
 from rollbook.sources import files
 from rollbook.sources.census import Census, CensusYear, table_label
-from rollbook.sources.tables import YEARLY_TABLES, Table
+from rollbook.sources.tables import YEARLY_TABLES, Table, read_table
 from rollbook.sources.workspace import stage, store
+from rollbook.vocabulary import BASE_YEAR, NEXT_YEAR
 
+_PARTITIONS = ("outcome", "verdict")
 
-def run_quarantine(census: Census, folder: str) -> DataFrame:
-    """Split the eight tables into ``clean`` and ``quarantine``, and count the written rows per verdict.
 
-    The clean folder is laid out as a census, so any job can read it in place of the raw one. Quarantined
-    rows are unchanged but for their ``verdict``. A rerun replaces both.
-    """
+def run_quarantine(census: Census, folder: str) -> DataFrame:
+    """Write the eight tables' clean and quarantined rows over those of an earlier run, and count them per verdict."""
     census.validate()
     spark = census.base.profile.sparkSession
     unknown = dict(zip(census, concurrently(spark, lambda year: stage(unknown_schools(year)), census)))
-    splits = (partial(_split, year, table, unknown[year], folder) for year in census for table in YEARLY_TABLES)
-    return stack(side_by_side(spark, *splits)).groupBy("table_name", "verdict").agg(*named(row_count="count(*)"))
+
+    def split(year: CensusYear, table: Table) -> DataFrame:
+        label = table_label(table, year.year)
+        judged = with_verdict(year.table(table), table, unknown[year])
+        sorted_out = extend(judged, outcome="if(verdict = 'clean', 'clean', 'quarantine')")
+        return project(store(sorted_out, folder, label, _PARTITIONS), "verdict", table_name=text(label))
+
+    written = side_by_side(spark, *(partial(split, year, table) for year in census for table in YEARLY_TABLES))
+    return stack(written).groupBy("table_name", "verdict").agg(*named(row_count="count(*)"))
+
+
+def clean_census(spark: SparkSession, folder: str) -> Census:
+    """The rows that a run kept, as a census that any plan or job can take in place of the raw one."""
+
+    def kept(year: int, table: Table) -> DataFrame:
+        return _written(spark, folder, table, year).where("outcome = 'clean'").drop(*_PARTITIONS)
+
+    return Census(*(CensusYear(year, partial(kept, year)) for year in (BASE_YEAR, NEXT_YEAR)))
+
+
+def quarantined_rows(spark: SparkSession, folder: str, table: Table, year: int) -> DataFrame:
+    """The rows of one table that a run set aside, with their ``verdict``."""
+    return _written(spark, folder, table, year).where("outcome = 'quarantine'").drop("outcome")
 
 
-def _split(year: CensusYear, table: Table, unknown: DataFrame, folder: str) -> DataFrame:
-    """Write one table's two parts, and return the table's name and the verdict of every written row."""
-    label = table_label(table, year.year)
-    judged = with_verdict(year.table(table), table, unknown)
-    kept = store(judged.where("verdict = 'clean'").drop("verdict"), files.child(folder, "clean"), f"{label}.parquet")
-    set_aside = store(judged.where("verdict != 'clean'"), files.child(folder, "quarantine"), f"{label}.parquet")
-    return extend(stack([project(kept, verdict="'clean'"), project(set_aside, "verdict")]), table_name=text(label))
+def _written(spark: SparkSession, folder: str, table: Table, year: int) -> DataFrame:
+    label = table_label(table, year)
+    return read_table(spark, files.child(folder, label), table, label)

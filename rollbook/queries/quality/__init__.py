@@ -47,9 +47,9 @@ def unmatched_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.unmatched_states(Census.open(spark, data_dir).base.profile, open_table(spark, data_dir, STATE_ANEMIA))
 
 
-def school_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def school_audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable, weighted 5% sample of the schools of every district and area, for checking on site."""
-    return quality.audit_sample(Census.open(spark, data_dir).base.profile)
+    return quality.audit_sample(Census.open(spark, data_dir).base.profile, seed=seed)
 
 
 def check_rate_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,10 +28,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.child(shared_folder(spark), "rollbook", f"{purpose}-{uuid.uuid4().hex}")
 
 
-def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def store(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Write the rows as the Parquet table ``folder/name``, replacing an earlier one, and return what was written."""
     path = files.child(folder, name)
-    rows.write.parquet(path, mode="overwrite")
+    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -8,14 +8,14 @@ from rollbook.cli import main
 from rollbook.functions.pupils import pupils
 from rollbook.jobs import corrections, yearly
 from rollbook.jobs.exports import check_exports
-from rollbook.jobs.quarantine import run_quarantine
+from rollbook.jobs.quarantine import clean_census, quarantined_rows, run_quarantine
 from rollbook.operators.reshape import project
 from rollbook.plans.register import merge_year
 from rollbook.queries import catalog
 from rollbook.sources.census import Census, CensusYear, open_table
 from rollbook.sources.exports import EXPORTS, read_csv
 from rollbook.sources.stored import VersionedTable
-from rollbook.sources.tables import RETURNS
+from rollbook.sources.tables import RETURNS, YEARLY_TABLES
 from rollbook.vocabulary import BOYS, ENROLMENT_KEY, GIRLS, PUPIL_COUNTS
 from tests.support import TABLE_COLUMNS, assert_same_rows, assert_same_table, read_delivery, records, stated, write_part
 
@@ -102,10 +102,11 @@ def test_damaged_exports_are_reported(spark, tmp_path):
 def test_quarantine_splits_every_table_without_changing_a_row(spark, sample_dir, census, tmp_path):
     run_quarantine(Census.open(spark, sample_dir), str(tmp_path))
     run_quarantine(census, str(tmp_path))
-    clean = Census.open(spark, str(tmp_path / "clean"))
-    for (label, _, raw), (_, _, kept) in zip(census.all_tables(), clean.all_tables()):
-        set_aside = spark.read.parquet(str(tmp_path / "quarantine" / f"{label}.parquet"))
-        assert_same_table(kept.unionByName(set_aside.where("verdict != 'clean'").drop("verdict")), raw)
+    for raw, kept in zip(census, clean_census(spark, str(tmp_path))):
+        for table in YEARLY_TABLES:
+            set_aside = quarantined_rows(spark, str(tmp_path), table, raw.year)
+            assert "clean" not in {row.verdict for row in set_aside.collect()} and not set_aside.isEmpty()
+            assert_same_table(kept.table(table).unionByName(set_aside.drop("verdict")), raw.table(table))
 
 
 def test_loading_a_year_again_replaces_only_that_year(spark, census, messy_dir, tmp_path):
