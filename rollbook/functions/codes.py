@@ -23,5 +23,11 @@ def is_named(place: Iterable[str]) -> str:
     return all_of(f"{column} IS NOT NULL AND {column} != ''" for column in place)
 
 
+def loosely_spelled(name: str) -> str:
+    """A name reduced to what spellings of it share: upper case, "&" written out, only letters and digits."""
+    non_letters = text(r"[^\p{L}\p{M}\p{N}]")
+    return f"regexp_replace(replace(upper({name}), '&', 'AND'), {non_letters}, '')"
+
+
 AREA_LABEL = decode("rural_urban", AREAS, otherwise="Unknown")
 SOCIAL_CATEGORY = decode("item_id", SOCIAL_CATEGORIES)

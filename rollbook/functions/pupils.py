@@ -12,7 +12,10 @@ def pupils(*genders: str, grades: Iterable[int] = GRADES) -> str:
     Null counts are 0. The sum is a bigint, so mistyped large counts cannot overflow it.
     """
     cells = [count_column(grade, gender) for grade in grades for gender in genders or GENDERS]
-    return "(" + " + ".join(f"coalesce({cell}, 0L)" for cell in cells) + ")"
+    if len(cells) == 1:
+        return f"coalesce({cells[0]}, 0L)"
+    # Doubles hold any sum of 26 ints exactly, and spare the overflow check that every integer addition has.
+    return "bigint(" + " + ".join(f"coalesce({cell}, 0D)" for cell in cells) + ")"
 
 
 def grade_and_gender(cell: str) -> dict[str, str]:

@@ -4,21 +4,24 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from rollbook.functions.codes import is_named
+from rollbook.functions.codes import is_named, loosely_spelled
 from rollbook.functions.columns import any_of, array, named, text, total
 from rollbook.functions.pupils import grade_and_gender, pupils
 from rollbook.functions.ratios import ceil_div
 from rollbook.operators.frequent import frequent_keys
+from rollbook.operators.ranking import first_row
 from rollbook.operators.reshape import extend, project, stack, summarise
 from rollbook.operators.sampling import stratified_sample
 from rollbook.plans.cleaning import IS_SCHOOL, IS_SOCIAL_ROW
-from rollbook.plans.places import placements
+from rollbook.plans.places import placements, roll_up
 from rollbook.session import concurrently
 from rollbook.sources.census import Census, CensusYear
 from rollbook.sources.exports import Export
 from rollbook.sources.tables import ENROLMENT, FACILITY, PROFILE, TEACHER, YEARLY_TABLES, Table
+from rollbook.sources.workspace import stage
 from rollbook.vocabulary import (
     BASE_YEAR,
+    BLOCK,
     DISTRICT,
     DISTRICT_AREA,
     ENROLMENT_KEY,
@@ -26,6 +29,7 @@ from rollbook.vocabulary import (
     PUPIL_COUNTS,
     SCHOOL,
     STAGE_TRANSITIONS,
+    STATE,
     Transition,
 )
 
@@ -128,6 +132,25 @@ def suspect_counts(census: Census, at_least: int = 20, times: int = 5) -> DataFr
     return stack(map(search, census)).where(f"pupils > {times:d}L * next_largest")
 
 
+def spelling_variants(census: Census) -> DataFrame:
+    """The states, districts and blocks that differ from a commoner one only in case, spacing or punctuation.
+
+    Every report shows such a variant as a place of its own. The ``usual_name`` is that of the spelling with
+    the most profile rows over both years, and ties go by name.
+    """
+    listings = stack(year.profile.selectExpr(*BLOCK) for year in census)
+    blocks = stage(listings.groupBy(*BLOCK).agg(*named(profile_rows="count(*)")))
+
+    def variants(place: tuple[str, ...]) -> DataFrame:
+        level = place[-1]
+        spellings = extend(roll_up(blocks, place, "profile_rows"), loose=array(map(loosely_spelled, place)))
+        usual = project(first_row(spellings, ["loose"], ["profile_rows DESC", level]), "loose", usual_name=level)
+        return extend(spellings.join(usual, "loose").where(f"{level} != usual_name"), place_level=text(level))
+
+    levels = stack(map(variants, (STATE, DISTRICT, BLOCK)))
+    return levels.selectExpr("place_level", *BLOCK, "profile_rows", "usual_name")
+
+
 def audit_sample(profile: DataFrame, one_in: int = 20, seed: int = 0) -> DataFrame:
     """A repeatable sample of one in ``one_in`` schools of every district and area, rounded up.
 

@@ -122,8 +122,10 @@ def grade_flows(census: Census) -> DataFrame:
 
     A plain transition rate counts a grade's repeaters as lost, and those of the grade above as promoted.
     This takes the next year's repeaters out of both. Pupils moving in can make the dropouts negative.
+    Pre-primary is left out, since most of grade 1 are new to school.
     """
-    counts = head_counts(ALL_TRANSITIONS)
+    promotions = [step for step in ALL_TRANSITIONS if step.grade > 0]
+    counts = head_counts(promotions)
     repeaters = (
         census.next.enrolment.where(f"item_group = {REPEATER_GROUP} AND {is_among('item_id', SOCIAL_CATEGORIES)}")
         .groupBy(SCHOOL)
@@ -138,7 +140,7 @@ def grade_flows(census: Census) -> DataFrame:
             "promoted": f"{step.later} - {count_column(step.grade + 1, step.gender)}",
             "repeated": count_column(step.grade, step.gender),
         }
-        for step in ALL_TRANSITIONS
+        for step in promotions
     )
     grades = unfold(roll_up(placed, STATE, *counts, *PUPIL_COUNTS), STATE, steps)
     return extend(

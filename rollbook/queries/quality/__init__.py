@@ -47,6 +47,11 @@ def unmatched_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.unmatched_states(Census.open(spark, data_dir).base.profile, open_table(spark, data_dir, STATE_ANEMIA))
 
 
+def place_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rarer spellings of state, district and block names, which split a place in two, each with the usual one."""
+    return quality.spelling_variants(Census.open(spark, data_dir))
+
+
 def school_audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable, weighted 5% sample of the schools of every district and area, for checking on site."""
     return quality.audit_sample(Census.open(spark, data_dir).base.profile, seed=seed)

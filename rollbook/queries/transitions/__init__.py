@@ -58,7 +58,7 @@ def grade_progression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grade_flow_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's promotion, repetition and dropout rates for every grade, net of repeaters."""
+    """Each state's promotion, repetition and dropout rates for grades 1 to 11, net of repeaters."""
     return transitions.grade_flows(Census.open(spark, data_dir))
 
 

@@ -16,4 +16,4 @@ SELECT state, gender, low.grade, low.pupils_23 AS enr_23, high.pupils_24 - high.
        if(enr_23 > 0, repeated / enr_23 * 100, NULL) AS repetition_pct,
        if(enr_23 > 0, dropped_out / enr_23 * 100, NULL) AS dropout_pct
 FROM grades low JOIN grades high USING (state, gender)
-WHERE high.grade = low.grade + 1
+WHERE low.grade > 0 AND high.grade = low.grade + 1
