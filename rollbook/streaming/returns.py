@@ -107,7 +107,10 @@ class PtrBreaches(Monitor):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         restated = " + ".join(f"coalesce(valid_{item}.pupils, filed_{item})" for item in SOCIAL_CATEGORIES)
-        judged = self._judge(batch.join(self.assessed, SCHOOL, "left"), restated)
+        # An inner join lets Spark broadcast a small batch. With an empty table, though, Spark would not
+        # compute the batch at all, and its state would not be committed.
+        how = "left" if self.assessed.isEmpty() else "inner"
+        judged = self._judge(batch.join(self.assessed, SCHOOL, how), restated)
         self.result.upsert(judged, version, delete_if="breach IS NOT TRUE")
 
     @staticmethod

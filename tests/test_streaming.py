@@ -73,3 +73,11 @@ def test_a_running_stream_takes_in_new_files(spark, tmp_path):
             assert_same_table(monitor.current(), stated(data, "stream_latest_returns"))
     finally:
         query.stop()
+
+
+def test_breaches_take_in_returns_even_if_no_school_has_a_limit(spark, tmp_path):
+    filings = messy_census(seed=4)["enroll_returns"]
+    data = write_census(tmp_path / "data")
+    for wave in range(2):
+        write_part(data, "enroll_returns", filings[wave::2], part=f"wave-{wave}")
+        assert catalog()["stream_ptr_breaches"](spark, data, str(tmp_path / "tables")).collect() == []
