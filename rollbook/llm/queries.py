@@ -4,14 +4,34 @@ A data folder holds ``documents``, ``pages``, ``benchmark`` and ``labels`` as Pa
 result, it stands beside the query.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.decontamination import find_contamination
-from rollbook.llm.exact_dedup import mark_copies
+from rollbook.llm.exact_dedup import content_hash, mark_copies
 from rollbook.llm.html_text import extract_main_text
+from rollbook.llm.language import identify_languages, learn_dictionaries
+from rollbook.llm.mixing import cyclic_weights, plan_mix
+from rollbook.llm.quality import fit_quality_model, score_quality
 from rollbook.llm.rows import or_empty
+from rollbook.llm.sharding import assign_shards
+from rollbook.llm.simhash import near_copy_groups
+from rollbook.llm.text_statistics import with_statistics
+from rollbook.llm.token_shards import write_token_shards
+from rollbook.llm.warc import GAP, read_archives, write_archives
+from rollbook.queries.outputs import output_folder
 from rollbook.sources import files
+from rollbook.sources.workspace import stage, store
+
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_ID = 2
+SOURCE_WEIGHTS = (1, 2, 3)
+SHARDS = 40
+# The held-out documents, as a remainder and the number of folds.
+LANGUAGE_TEST_FOLD = (2, 4)
+QUALITY_TEST_FOLD = (0, 5)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,6 +39,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(files.child(data_dir, f"{name}.parquet"))
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of ``doc_id`` as text leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def language_dictionaries(docs: DataFrame) -> dict[str, bytes]:
+    """Dictionaries learned from the labels of three quarters of the documents; the rest are held out."""
+    return learn_dictionaries(docs.where(~in_fold(*LANGUAGE_TEST_FOLD)))
+
+
+def shard_entry() -> dict[str, Column]:
+    """What is listed of a sharded document: its ``size`` with a 16-byte frame, and the CRC-32 of its text."""
+    text = or_empty("text")
+    return {"size": F.octet_length(text).cast("long") + 16, "text_crc32": F.crc32(text)}
+
+
+def with_shard_law(sharded: DataFrame) -> DataFrame:
+    """State the ``law`` that the shards keep. They are even in rows, so a further shard would deal all anew."""
+    return sharded.withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length in code points."""
     pages = extract_main_text(read_table(spark, data_dir, "pages"))
@@ -65,6 +106,75 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint in hex, and the smallest id among the near copies that it reaches."""
+    groups = near_copy_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def token_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the documents' token ids as shards, and read each document's place, length and checksum back from them.
+
+    The tokenizer is taken from the folder that ``TOKENIZER_DIR`` names, unless another is given.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    folder = files.child(output_folder(spark, out_dir, "tokens"), "tokens")
+    shards = write_token_shards(read_table(spark, data_dir, "documents"), folder, tokenizer, END_ID)
+    return shards.documents(ids_crc32="crc32(ids)")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language with its margin, and whether its label was held out from learning."""
+    docs = read_table(spark, data_dir, "documents")
+    judged = identify_languages(docs, language_dictionaries(docs))
+    return judged.select("doc_id", in_fold(*LANGUAGE_TEST_FOLD).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken from each document when the sources, weighted 1, 2, 3 in turn, share the corpus's size."""
+    plan = plan_mix(read_table(spark, data_dir, "documents"), cyclic_weights(SOURCE_WEIGHTS))
+    return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
+
+
+ARCHIVED_PAGES_SQL = """
+SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS payload_digest,
+       if(payload_bytes >= 1000 AND page_id < original, 'revisit', 'response') AS record_type,
+       if(record_type = 'revisit', original, NULL) AS refers_to
+FROM (SELECT *, max(page_id) OVER (PARTITION BY coalesce(html, '')) AS original FROM pages)
+"""
+
+
+def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the pages as WARC archives, and list the records that are read back from them.
+
+    The stored table ``index`` gives the place of every record, and of any quarantined gap.
+    """
+    folder = files.child(output_folder(spark, out_dir, "archives"), "archives")
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    index = store(read_archives(spark, files.escape_glob(folder)).drop("payload"), folder, "index")
+    records = index.where(F.col("record_type") != GAP)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shard and slot, with even row counts and with equal texts drawn together."""
+    docs = read_table(spark, data_dir, "documents").withColumns(shard_entry())
+    entries = stage(docs.select("doc_id", *shard_entry(), content_hash(or_empty("text")).alias("hash")))
+    sharded = with_shard_law(assign_shards(entries, F.array("hash"), SHARDS))
+    return sharded.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being of good quality, learned from the labels of four fifths of them."""
+    measured = stage(with_statistics(read_table(spark, data_dir, "documents")).select("doc_id", "statistics"))
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(*QUALITY_TEST_FOLD))
+    model = fit_quality_model(measured.join(labels.selectExpr("doc_id", "quality AS label"), "doc_id"))
+    scored = score_quality(measured, model)
+    return scored.select("doc_id", in_fold(*QUALITY_TEST_FOLD).alias("held_out"), "score", "predicted")
+
+
 EXACT_COPIES_SQL = """
 SELECT doc_id, max(doc_id) OVER same_text AS keep_id, count(*) OVER same_text AS group_size,
        doc_id = keep_id AS kept, sha256(coalesce(text, '')) AS text_sha256

@@ -24,6 +24,11 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def draw_slices(rows: DataFrame) -> str:
+    """SQL that cuts a uniform 64-bit ``draw`` into ``shuffle_width`` ranges, numbered in the draws' order."""
+    return f"shiftright(shiftright(draw, 32) * {shuffle_width(rows)}, 32)"
+
+
 def row_key(docs: DataFrame) -> Column:
     """A narrow key that is never null and tells rows apart even where ids are null or shared.
 
