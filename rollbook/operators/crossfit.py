@@ -1,41 +1,43 @@
 """Predicting every row from a model that has not seen it."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import zip_longest
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import DataFrame, Row
 
-from rollbook.functions.columns import array, double, named
+from rollbook.functions.columns import array, double, named, record
 from rollbook.functions.draws import lot, one_of
-from rollbook.operators.ranking import top
-from rollbook.operators.reshape import extend, project, unfold
-from rollbook.session import concurrently, side_by_side
+from rollbook.operators.reshape import extend, project
 from rollbook.sources.workspace import stage
 
-# The commonest values of a code get an effect of their own; the others share the baseline.
-_MAX_LEVELS = 24
-# With fewer training rows than this, a model is just their mean.
-_MIN_ROWS = 20
-# The ridge penalty is fixed, so it fades as rows are added, down to a floor that keeps the fit stable.
-_PENALTY = 4
-_MIN_PENALTY = 1e-4
-# Features that separate the labels perfectly would otherwise give probabilities of exactly 0 and 1.
+# Every value of a code has an effect, and so has null. Values are hashed by their remainder, which bounds the size of
+# the model; only values that lie a multiple of this apart share an effect.
+_BUCKETS = 1021
+# The ridge penalty is fixed, so it fades as rows are added. On the intercept it pulls towards the model's prior.
+_PENALTY = 1.0
+_INTERCEPT_PENALTY = 0.01
+_TOLERANCE = 1e-5
+_MAX_STEPS = 100
+# Far from its optimum a logistic model would overshoot, so longer steps are shortened to this.
+_MAX_ODDS_STEP = 2.0
+# Guards against overflow, which would give probabilities of exactly 0 and 1.
 _MAX_LOG_ODDS = 30
 # Coefficients are rounded, so that the order in which tasks finish does not show in the predictions.
 _DECIMALS = 6
 
+# A fold's coefficients by feature: 0 is the intercept, then come the numbers, and then each code's buckets.
+_Coefficients = Mapping[int, float]
+
 
 @dataclass(frozen=True)
 class LinearModel:
     """A linear model of ``label``, or a logistic one if it is ``binary``.
 
-    ``numbers`` are non-null SQL expressions, and ``codes`` are integer ones that may be null. Band the
-    numbers coarsely: rows with equal features are merged, so training then works on a table that stops
-    growing with the data. ``prior`` is predicted where there is nothing to learn from.
+    ``numbers`` are non-null SQL expressions of about unit scale, and ``codes`` are integer ones that may be
+    null. Band the numbers coarsely: rows with equal features are merged, so training then works on a table
+    that stops growing with the data. ``prior`` is predicted where there is nothing to learn from.
     """
 
     label: str
@@ -52,60 +54,62 @@ def cross_fit(rows: DataFrame, key: str, model: LinearModel, folds: int = 5, see
     error measured on the result is therefore a held-out error. The rows are read twice, so stage them.
     """
     numbers = {f"_number_{index}": f"double({sql})" for index, sql in enumerate(model.numbers)}
-    codes = {f"_code_{index}": f"bigint({sql})" for index, sql in enumerate(model.codes)}
+    codes = {f"_code_{index}": f"int(nvl(pmod({sql}, {_BUCKETS}), {_BUCKETS}))" for index, sql in enumerate(model.codes)}
     prepared = extend(rows, _fold=one_of(folds, lot(seed, key)), _label=f"double({model.label})", **numbers, **codes)
     cells = stage(
         prepared.where("_label IS NOT NULL")
         .groupBy("_fold", *numbers, *codes)
         .agg(*named(weight="count(*)", label="avg(_label)"))
     )
-    per_fold = cells.groupBy("_fold").agg(
-        *named(rows="sum(weight)", mass="sum(weight * label)", least="min(label)", most="max(label)")
-    )
-    summaries, indicators = side_by_side(rows.sparkSession, per_fold.collect, lambda: _indicators(cells, list(codes)))
-    features = [*numbers, *indicators]
-    training = project(cells, "_fold", "weight", "label", features=array(features))
-    training = training.withColumn("features", array_to_vector("features"))
-
-    def coefficients(fold: int) -> list[str]:
-        others = [summary for summary in summaries if summary["_fold"] != fold]
-        return [double(round(value, _DECIMALS)) for value in _fit(training.where(f"_fold != {fold}"), others, model)]
-
-    by_feature = zip_longest(*concurrently(rows.sparkSession, coefficients, range(folds)), fillvalue="0D")
-    linear = " + ".join(f"{array(values)}[_fold] * {term}" for values, term in zip(by_feature, ["1", *features]))
-    probability = f"1 / (1 + exp(-least(greatest({linear}, -{_MAX_LOG_ODDS}), {_MAX_LOG_ODDS})))"
-    return project(prepared, *rows.columns, prediction=probability if model.binary else linear)
-
-
-def _indicators(cells: DataFrame, codes: Sequence[str]) -> list[str]:
-    """A 0/1 expression for each common value of each code."""
-    if not codes:
-        return []
-    values = unfold(cells, ["weight"], ({"position": index, "level": code} for index, code in enumerate(codes)))
-    frequencies = values.groupBy("position", "level").agg(*named(rows="sum(weight)"))
-    common = top(frequencies, _MAX_LEVELS, ["rows DESC", "level"], ["position"]).collect()
-    return [
-        f"double({codes[row.position]} <=> {'NULL' if row.level is None else row.level})"
-        for row in sorted(common, key=lambda row: (row.position, row.rank))
-    ]
-
-
-def _fit(training: DataFrame, summaries: Sequence[Row], model: LinearModel) -> list[float]:
-    """The intercept, followed by the slopes if there is enough to estimate them from."""
-    size, mass = sum(row.rows for row in summaries), math.fsum(row.mass for row in summaries)
-    # One row's worth of the prior keeps the odds finite.
-    share = (mass + model.prior) / (size + 1)
-    if size < _MIN_ROWS or min(row.least for row in summaries) == max(row.most for row in summaries):
-        if model.binary:
-            return [math.log(share / (1 - share))]
-        return [mass / size if size else model.prior]
-    # MLlib weighs the penalty against the rows' total working weight, which is p (1 - p) for each binary row.
-    information = size * share * (1 - share) if model.binary else size
-    fitted = GeneralizedLinearRegression(
-        family="binomial" if model.binary else "gaussian",
-        weightCol="weight",
-        regParam=max(_PENALTY / information, _MIN_PENALTY),
-        tol=1e-3,
-        maxIter=10,
-    ).fit(training)
-    return [fitted.intercept, *fitted.coefficients.toArray().tolist()]
+    terms = {str(feature): value for feature, value in enumerate(["1D", *numbers])}
+    terms |= {f"{len(terms) + index * (_BUCKETS + 1)} + {code}": "1D" for index, code in enumerate(codes)}
+    training = extend(cells, fold=f"explode(sequence(0, {folds - 1:d}))").where("fold != _fold")
+    fitted = _fit(training, terms, model, folds)
+    rounded = [{feature: round(value, _DECIMALS) for feature, value in fold.items()} for fold in fitted]
+    return project(prepared, *rows.columns, prediction=_prediction(rounded, "_fold", terms, model.binary))
+
+
+def _fit(training: DataFrame, terms: Mapping[str, str], model: LinearModel, folds: int) -> list[_Coefficients]:
+    """Newton's method for all folds at once, with one pass per step. A linear model is solved by the first.
+
+    A pass sums the gradient and curvature over just the pairs of features that occur together.
+    """
+    start = math.log(model.prior / (1 - model.prior)) if model.binary else model.prior
+    fitted = [{0: start}] * folds
+    features = array(record({"feature": feature, "value": value}) for feature, value in terms.items())
+    for _ in range(_MAX_STEPS):
+        scored = extend(training, mean=_prediction(fitted, "fold", terms, model.binary), features=features)
+        pairs = extend(extend(scored, one="explode(features)"), other="explode(features)")
+        variance = "mean * (1 - mean)" if model.binary else "1"
+        sums = named(
+            slope="sum(weight * (label - mean) * one.value)",
+            curvature=f"sum(weight * {variance} * one.value * other.value)",
+        )
+        pairs = pairs.where("one.feature <= other.feature").groupBy("fold", *named(i="one.feature", j="other.feature"))
+        found = pairs.agg(*sums).collect()
+        steps = [_newton_step([row for row in found if row.fold == fold], fitted[fold], start) for fold in range(folds)]
+        longest = max(abs(change) for step in steps for change in step.values())
+        share = _MAX_ODDS_STEP / max(longest, _MAX_ODDS_STEP) if model.binary else 1
+        fitted = [{i: old.get(i, 0) + share * change for i, change in step.items()} for old, step in zip(fitted, steps)]
+        if not model.binary or longest < _TOLERANCE:
+            return fitted
+    raise RuntimeError(f"The model of {model.label} has not converged in {_MAX_STEPS} steps")
+
+
+def _newton_step(sums: Sequence[Row], current: _Coefficients, start: float) -> _Coefficients:
+    features = sorted({0, *(row.i for row in sums)})
+    place = {feature: index for index, feature in enumerate(features)}
+    penalties = np.array([_INTERCEPT_PENALTY, *[_PENALTY] * len(features[1:])])
+    curvature = np.diag(penalties)
+    slope = penalties * [start - current[0], *(-current.get(feature, 0) for feature in features[1:])]
+    for row in sums:
+        i, j = place[row.i], place[row.j]
+        curvature[i, j] = curvature[j, i] = curvature[i, j] + row.curvature
+        slope[i] += row.slope if i == j else 0
+    return dict(zip(features, np.linalg.solve(curvature, slope).tolist()))
+
+
+def _prediction(fitted: Sequence[_Coefficients], fold: str, terms: Mapping[str, str], binary: bool) -> str:
+    maps = array(f"map({', '.join(f'{i}, {double(value)}' for i, value in each.items())})" for each in fitted)
+    linear = " + ".join(f"nvl({maps}[{fold}][{feature}], 0D) * {value}" for feature, value in terms.items())
+    return f"1 / (1 + exp(-least(greatest({linear}, -{_MAX_LOG_ODDS}), {_MAX_LOG_ODDS})))" if binary else linear

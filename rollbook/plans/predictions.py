@@ -121,6 +121,6 @@ def imputed_teachers(census: Census) -> DataFrame:
         SCHOOL,
         "total_enr_23",
         "reported_tch",
-        predicted_tch="total_enr_23 * exp(least(prediction, 3D))",
+        predicted_tch="total_enr_23 * exp(prediction)",
     )
     return extend(estimates, filled_tch="coalesce(double(reported_tch), predicted_tch)")

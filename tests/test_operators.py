@@ -189,6 +189,29 @@ def test_a_label_never_reaches_its_own_prediction(spark):
     assert usual != distorted
 
 
+def test_the_rarest_of_many_levels_keeps_its_own_effect(spark):
+    level = "CASE WHEN id < 30 THEN 700 WHEN id < 60 THEN NULL ELSE id % 45 END"
+    rows = project(spark.range(5000), "id", level=level, value="CASE WHEN id < 30 THEN 9 WHEN id < 60 THEN -9 ELSE 0 END")
+    predicted = cross_fit(rows, "id", LinearModel(label="value", numbers=[], codes=["level"], prior=0)).collect()
+    assert all(row.prediction == pytest.approx(row.value, abs=0.6) for row in predicted)
+
+
+@pytest.mark.parametrize("size", [12, 19, 21])
+def test_few_rows_are_fitted_like_many(spark, size):
+    model = LinearModel(label="3 * id", numbers=["id"], codes=[], prior=0)
+    assert all(abs(row.prediction - 3 * row.id) < 1 for row in cross_fit(spark.range(size), "id", model).collect())
+
+
+def test_a_logistic_fit_converges_or_fails(spark, monkeypatch):
+    label = "if(id < 2000, id % 10 > 0, id % 100 = 0)"
+    model = LinearModel(label=label, numbers=["int(id < 2000)"], codes=[], prior=0.01, binary=True)
+    predicted = cross_fit(spark.range(50_000), "id", model).where("id IN (1, 9999)").orderBy("id").collect()
+    assert [row.prediction for row in predicted] == pytest.approx([0.9, 0.01], rel=0.1)
+    monkeypatch.setattr("rollbook.operators.crossfit._MAX_STEPS", 2)
+    with pytest.raises(RuntimeError, match="not converged"):
+        cross_fit(spark.range(50_000), "id", model)
+
+
 @pytest.mark.parametrize(("size", "label"), [(1, "true"), (8, "id < 3"), (200, "false"), (200, "id % 9 > 4")])
 def test_probabilities_stay_proper_with_little_to_learn_from(spark, size, label):
     model = LinearModel(label=label, numbers=["id % 9", "1"], codes=[], prior=0.1, binary=True)
