@@ -157,7 +157,8 @@ def amenity_changes(census: Census) -> DataFrame:
 
     Only schools in both facility tables count. One with several rows has what any of them shows.
     """
-    years = stack(project(year.facility, SCHOOL, **{f"bits_{year.suffix}": amenity_bits(AMENITIES)}) for year in census)
+    shown = amenity_bits(AMENITIES)
+    years = stack(project(year.facility_with_water, SCHOOL, **{f"bits_{year.suffix}": shown}) for year in census)
     schools = years.groupBy(SCHOOL).agg(*named(had="bit_or(bits_23)", has="bit_or(bits_24)"))
     placed = schools.where("had IS NOT NULL AND has IS NOT NULL").join(placements(census.next.profile, STATE), SCHOOL)
     outcomes = {"kept": "had & has", "gained": "~had & has", "lost": "had & ~has", "lacking": "~had & ~has"}

@@ -105,4 +105,6 @@ def school_transition_rates(census: Census) -> DataFrame:
 
 
 def _cleaned_tables(year: CensusYear, scores: Mapping[str, Iterable[str]] | None = None) -> list[DataFrame]:
-    return [clean_profiles(year.profile), clean_facilities(year.facility, scores), clean_teachers(year.teacher)]
+    scores_water = any("drinking_water" in amenities for amenities in (scores or {}).values())
+    facility = year.facility_with_water if scores_water else year.facility
+    return [clean_profiles(year.profile), clean_facilities(facility, scores), clean_teachers(year.teacher)]

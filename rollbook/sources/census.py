@@ -10,6 +10,7 @@ from rollbook.sources import files
 from rollbook.sources.tables import (
     ENROLMENT,
     FACILITY,
+    FACILITY_WITH_WATER,
     PROFILE,
     TEACHER,
     YEARLY_TABLES,
@@ -22,10 +23,10 @@ from rollbook.vocabulary import BASE_YEAR, NEXT_YEAR
 
 # The tables' folder names where each year is kept in a folder of its own.
 _YEAR_FOLDER_NAMES = {
-    PROFILE: "profile1_parquet",
-    FACILITY: "facility_parquet",
-    TEACHER: "teacher_parquet",
-    ENROLMENT: "enroll1_parquet",
+    PROFILE.name: "profile1_parquet",
+    FACILITY.name: "facility_parquet",
+    TEACHER.name: "teacher_parquet",
+    ENROLMENT.name: "enroll1_parquet",
 }
 
 
@@ -38,7 +39,7 @@ def locate(spark: SparkSession, folder: str, table: Table, year: int | None = No
     """Find a table in a folder, named like ``enroll_23.parquet`` or like ``enroll1_parquet``."""
     names = [f"{table_label(table, year)}.parquet"]
     if year is not None:
-        names.append(_YEAR_FOLDER_NAMES[table])
+        names.append(_YEAR_FOLDER_NAMES[table.name])
     for name in names:
         if files.exists(spark, path := files.child(folder, name)):
             return path
@@ -52,7 +53,7 @@ def open_table(spark: SparkSession, folder: str, table: Table, year: int | None
 
 def open_stream(spark: SparkSession, folder: str, table: Table, year: int | None = None) -> DataFrame:
     """Find a table in a folder and follow its files as a stream with its declared schema."""
-    return stream_table(spark, locate(spark, folder, table, year), table)
+    return stream_table(spark, locate(spark, folder, table, year), table, table_label(table, year))
 
 
 class CensusYear:
@@ -87,6 +88,11 @@ class CensusYear:
         """Each school's rooms, toilets and amenities."""
         return self.table(FACILITY)
 
+    @property
+    def facility_with_water(self) -> DataFrame:
+        """The facility table, for the few analyses that need its optional column on drinking water."""
+        return self.table(FACILITY_WITH_WATER)
+
     @property
     def teacher(self) -> DataFrame:
         """Each school's teachers."""

@@ -51,6 +51,13 @@ def first_data_file(spark: SparkSession, path: str) -> tuple[str, int, int] | No
     return None
 
 
+def count_and_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below a path, and their bytes."""
+    file_system, location = _locate(spark, path)
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     file_system, location = _locate(spark, path)

@@ -1,19 +1,33 @@
-"""The input tables' declared schemas, and reading Parquet against them."""
+"""The input tables' declared schemas, and reading Parquet against them.
+
+Spark reads a column that one file of a table lacks as null, which the jobs would count as 0. So files are checked
+with a schema that gives each column a default value, which no census holds and which shows that it is absent.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import lru_cache
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from rollbook.functions.columns import all_of, any_of, named, text
 from rollbook.sources import files
 from rollbook.vocabulary import PUPIL_COUNTS, SCHOOL
 
 # Stored types that are converted to a declared type, beside that type itself and all-null columns.
 _INTEGERS = ("tinyint", "smallint", "int", "bigint")
 _CONVERTIBLE = {**dict.fromkeys(_INTEGERS, _INTEGERS), "double": (*_INTEGERS, "float", "decimal")}
+# The type in which files of each stored type can be read together, and its value for an absent column.
+_WIDEST = {**dict.fromkeys(_INTEGERS, "bigint"), "float": "double", "timestamp_ntz": "timestamp"}
+_ABSENT = {
+    "bigint": f"{-(2**63) + 1}L",
+    "double": "-1E308D",
+    "string": r"'\U0010FFFF'",
+    "timestamp": "TIMESTAMP '9999-12-31 00:00:00.000001Z'",
+}
 
 
 class SchemaError(ValueError):
@@ -68,6 +82,7 @@ FACILITY = Table(
         "smart_class_tv_tot": "int",
     },
 )
+FACILITY_WITH_WATER = Table(FACILITY.name, {**FACILITY.columns, "drinking_water_available": "smallint"})
 TEACHER = Table(
     "teacher",
     {SCHOOL: "bigint", "total_tch": "int", "male": "int", "female": "int"},
@@ -97,7 +112,7 @@ def conform(rows: DataFrame, table: Table, label: str | None = None) -> DataFram
     """Check the rows against a table's declaration and bring its columns to their declared types.
 
     Further columns stay, integers of any width are accepted, and times without a zone are taken as UTC.
-    Errors name the table by ``label``.
+    Errors name the table by ``label``, also that for an integer which turns out not to fit its declared type.
     """
     label = label or table.name
     stored = dict(rows.dtypes)
@@ -113,6 +128,9 @@ def conform(rows: DataFrame, table: Table, label: str | None = None) -> DataFram
             continue
         if (found, declared) == ("timestamp_ntz", "timestamp"):
             casts[column] = F.expr(f"timestamp(concat(string({column}), 'Z'))")
+        elif found in _INTEGERS and declared in _INTEGERS[: _INTEGERS.index(found)]:
+            error = f"raise_error({text(f'Table {label} holds a {column} that is no {declared}: ')} || {column})"
+            casts[column] = F.expr(f"if({column} IS NULL, NULL, coalesce(try_cast({column} AS {declared}), {error}))")
         elif found.split("(")[0] in ("void", *_CONVERTIBLE.get(declared, ())):
             casts[column] = F.expr(f"CAST({column} AS {declared})")
         else:
@@ -121,27 +139,79 @@ def conform(rows: DataFrame, table: Table, label: str | None = None) -> DataFram
 
 
 def read_table(spark: SparkSession, path: str, table: Table, label: str | None = None) -> DataFrame:
-    """Open a Parquet file or folder as the given table."""
+    """Open a Parquet file or folder as the given table, after checking every file. Their integer widths may differ."""
+    label = label or table.name
     first_file = files.first_data_file(spark, path)
     if first_file is None:
-        raise FileNotFoundError(f"Table {label or table.name} has no files at {path}")
-    return conform(spark.read.schema(_stored_schema(spark, path, first_file)).parquet(path), table, label)
-
-
-@lru_cache(maxsize=64)
-def _stored_schema(spark: SparkSession, path: str, first_file: tuple) -> StructType:
-    """Finding a schema takes a Spark job, so it is remembered for as long as the table's first file stays."""
-    return spark.read.parquet(path).schema
+        raise FileNotFoundError(f"Table {label} has no files at {path}")
+    schema = _checked_schema(spark, path, table, label, first_file, *files.count_and_size(spark, path))
+    return conform(spark.read.schema(schema).parquet(path), table, label)
 
 
-def stream_table(spark: SparkSession, path: str, table: Table, **options: object) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, table: Table, label: str | None = None, **options) -> DataFrame:
     """Follow the Parquet files that arrive in a folder, or read a single file as a stream.
 
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a batch.
+    The files that are there already are checked as by ``read_table``. A later file that lacks a column which the
+    stream uses fails its batch, before anything of it is committed. ``options`` go to Spark's file source;
+    ``maxBytesPerTrigger`` bounds the size of a batch.
     """
+    label = label or table.name
+    if files.first_data_file(spark, path):
+        read_table(spark, path, table, label)
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, but not the plain path of a file.
         folder, slash, name = files.escape_glob(path).rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     # By default, Spark would skip a late file whose modification time is over a week behind the newest.
-    return spark.readStream.schema(table.schema).option("maxFileAge", "36500d").options(**options).parquet(path)
+    reader = spark.readStream.schema(_marking_schema(table.columns)).option("maxFileAge", "36500d").options(**options)
+    absent = _absence_tests(table.columns)
+
+    def checked(column: str) -> str:
+        needed = table.either if column in table.either else (column,)
+        error = text(f"A file of table {label} lacks the column(s) {', '.join(needed)}")
+        lacking = all_of(absent[name] for name in needed)
+        return f"CASE WHEN {lacking} THEN raise_error({error}) WHEN {absent[column]} THEN NULL ELSE {column} END"
+
+    return conform(reader.parquet(path).select(*named(**{name: checked(name) for name in table.columns})), table, label)
+
+
+@lru_cache(maxsize=64)
+def _checked_schema(
+    spark: SparkSession, path: str, table: Table, label: str, first_file: tuple, file_count: int, size: int
+) -> StructType:
+    """A schema that reads all files. Finding it takes Spark jobs, so it is remembered while the files stay the same."""
+    if file_count == 1:
+        return spark.read.parquet(path).schema
+    try:
+        rows = spark.read.parquet(path, mergeSchema=True)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        widest = {f"`{name}`": _WIDEST.get(kind, kind) for name, kind in spark.read.parquet(path).dtypes}
+        rows = spark.read.schema(ddl(widest)).parquet(path)
+    conform(rows, table, label)
+
+    stored = {name: kind for name, kind in rows.dtypes if name in table.columns and kind != "void"}
+    absent = _absence_tests(stored)
+    # This can be pushed down at any width, so a file with all columns is passed over on its footer's statistics alone.
+    suspect = any_of(f"{name} < {-(2**31)}L" if kind in _INTEGERS else absent[name] for name, kind in stored.items())
+    marked = spark.read.schema(_marking_schema(stored)).parquet(path).where(suspect).where(any_of(absent.values()))
+    if found := marked.select("_metadata.file_name", *named(**absent)).first():
+        missing = ", ".join(name for name in absent if found[name])
+        raise SchemaError(f"Table {label} lacks the column(s) {missing} in {found.file_name}")
+    return rows.schema
+
+
+def _marking_schema(columns: Mapping[str, str]) -> StructType:
+    """The columns in their widest types, each with its ``_ABSENT`` value as the default."""
+    marking = StructType()
+    for column in StructType.fromDDL(ddl({name: _WIDEST.get(kind, kind) for name, kind in columns.items()})):
+        default = _ABSENT.get(column.dataType.simpleString(), "NULL")
+        marking.add(StructField(column.name, column.dataType, metadata={"EXISTS_DEFAULT": default}))
+    return marking
+
+
+def _absence_tests(columns: Mapping[str, str]) -> dict[str, str]:
+    """Whether a row's file lacks each column. A flag has no value to spare, so a null one counts as absent."""
+    markers = {name: _ABSENT.get(_WIDEST.get(kind, kind)) for name, kind in columns.items()}
+    return {name: f"{name} = {marker}" if marker else f"{name} IS NULL" for name, marker in markers.items()}

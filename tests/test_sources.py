@@ -10,11 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from rollbook.operators.reshape import project
-from rollbook.sources.census import Census, open_stream, open_table
+from rollbook.plans import infrastructure
+from rollbook.sources.census import Census, CensusYear, open_stream, open_table
 from rollbook.sources.exports import ANEMIA_EXPORT, read_csv, read_export, write_csv
 from rollbook.sources.literals import literal_table
 from rollbook.sources.stored import KeyedTable, VersionedTable
-from rollbook.sources.tables import TEACHER, SchemaError, Table, read_table
+from rollbook.sources.tables import TEACHER, YEARLY_TABLES, SchemaError, Table, read_table
 from rollbook.sources.workspace import shared_folder, stage
 from tests.support import assert_same_rows, records
 
@@ -71,11 +72,84 @@ def test_each_year_can_have_a_folder_of_its_own(spark, tmp_path):
         census.all_tables()
 
 
-def test_a_single_file_can_be_read_as_a_stream(spark, tmp_path):
-    write_teachers(tmp_path / "in" / "teacher_24.parquet", total_tch=pa.array([3], pa.int32()))
-    stream = open_stream(spark, str(tmp_path / "in"), TEACHER, 2024).writeStream.trigger(availableNow=True)
-    stream.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
-    assert_same_rows(spark.read.parquet(str(tmp_path / "out")).collect(), [(1, 3, None, None)])
+def drained(stream, folder):
+    writer = stream.writeStream.trigger(availableNow=True)
+    writer.start(str(folder / "out"), checkpointLocation=str(folder / "checkpoint")).awaitTermination()
+    return stream.sparkSession.read.parquet(str(folder / "out"))
+
+
+@pytest.fixture(params=["batch", "stream"])
+def read_teachers(request, spark, tmp_path):
+    """Reads the teacher table of the test's folder in one of the two ways."""
+    if request.param == "batch":
+        return lambda: open_table(spark, str(tmp_path), TEACHER, 2024)
+    return lambda: drained(open_stream(spark, str(tmp_path), TEACHER, 2024), tmp_path).drop("female")
+
+
+def test_a_single_file_can_be_read(tmp_path, read_teachers):
+    write_teachers(tmp_path / "teacher_24.parquet", total_tch=[3], male=[None])
+    assert_same_rows(read_teachers().collect(), [(1, 3, None)])
+
+
+def test_parts_may_differ_in_integer_width(tmp_path, read_teachers):
+    for part, width in enumerate((pa.int32(), pa.int64(), pa.int8())):
+        counts = pa.array([-(2**31) if part == 0 else part], width)
+        write_teachers(tmp_path / "teacher_24.parquet" / f"{part}.parquet", total_tch=counts, male=counts)
+    teachers = read_teachers()
+    assert teachers.dtypes == [("pseudocode", "bigint"), ("total_tch", "int"), ("male", "int")]
+    assert_same_rows(teachers.collect(), [(1, -(2**31), -(2**31)), (1, 1, 1), (1, 2, 2)])
+
+
+@pytest.mark.parametrize("position", [0, 2])
+@pytest.mark.parametrize(
+    ("odd_part", "message"),
+    [
+        ({"male": [1]}, "teacher_24 lacks .* total_tch"),
+        ({"total_tch": pa.array([1], pa.int32())}, "teacher_24 lacks .* male"),
+        ({"total_tch": [2**40], "male": [1]}, "teacher_24 holds a total_tch that is no int"),
+    ],
+)
+def test_one_unusable_part_fails_the_table_by_name(tmp_path, read_teachers, position, odd_part, message):
+    for part in range(3):
+        columns = odd_part if part == position else {"total_tch": [3], "male": [1]}
+        write_teachers(tmp_path / "teacher_24.parquet" / f"{part}.parquet", **columns)
+    with pytest.raises(Exception, match=message):
+        read_teachers().collect()
+
+
+@pytest.mark.parametrize("lacking", ["name", "rate", "filed_at", "withdrawn"])
+def test_an_absent_column_of_any_type_is_told_from_a_null(spark, tmp_path, lacking):
+    table = Table("mixed", {"name": "string", "rate": "double", "filed_at": "timestamp", "withdrawn": "boolean"})
+    values = {"name": ["a", None], "rate": [0.5, None], "filed_at": [datetime(2024, 10, 1), None]}
+    rows = pa.table({**values, "withdrawn": [True, False]})
+    for part in range(2):
+        pq.write_table(rows, tmp_path / f"{part}.parquet")
+    assert read_table(spark, str(tmp_path), table).count() == 4
+    pq.write_table(rows.drop_columns(lacking), tmp_path / "late.parquet")
+    with pytest.raises(SchemaError, match=f"mixed lacks .* {lacking} in late.parquet"):
+        read_table(spark, str(tmp_path), table)
+
+
+def test_a_file_that_arrives_after_a_stream_is_opened_is_checked_too(spark, tmp_path):
+    write_teachers(tmp_path / "teacher_24.parquet" / "0.parquet", total_tch=[3], male=[1])
+    stream = open_stream(spark, str(tmp_path), TEACHER, 2024)
+    write_teachers(tmp_path / "teacher_24.parquet" / "1.parquet", total_tch=pa.array([4], pa.int16()), female=[2])
+    committed = [(1, 3, 1, None), (1, 4, None, 2)]
+    assert_same_rows(drained(stream, tmp_path).collect(), committed)
+    write_teachers(tmp_path / "teacher_24.parquet" / "2.parquet", male=[1])
+    with pytest.raises(Exception, match="teacher_24 lacks .* total_tch"):
+        drained(stream, tmp_path)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")).collect(), committed)
+
+
+def test_drinking_water_is_demanded_only_where_it_is_used(spark, sample_dir):
+    census = Census.open(spark, sample_dir)
+    tables = {table.name: census.base.table(table).drop("drinking_water_available") for table in YEARLY_TABLES}
+    dry = Census(CensusYear.from_frames(2023, **tables), census.next)
+    infrastructure.area_gaps(dry)
+    for analysis in (infrastructure.score_bands, infrastructure.amenity_changes):
+        with pytest.raises(SchemaError, match="facility_23 lacks .* drinking_water_available"):
+            analysis(dry)
 
 
 def test_awkward_names_survive_csv_for_spark_and_for_other_readers(spark, tmp_path):
