@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.columns import text, total
 from rollbook.operators.reshape import project, stack
-from rollbook.plans.facts import cohort_fact, segment_fact
+from rollbook.plans.facts import both_facts, with_cohort_rates
 from rollbook.plans.quality import export_integrity, rate_bounds
 from rollbook.session import concurrently, side_by_side
 from rollbook.sources.census import Census
@@ -66,10 +66,11 @@ def write_exports(census: Census, state_rates: DataFrame, folder: str) -> None:
     """Write both fact tables and the state rates as CSV, replacing earlier exports in the folder."""
     census.validate()
     rates = conform(state_rates, STATE_ANEMIA).selectExpr(*ANEMIA_EXPORT.columns)
+    segments, cohorts = both_facts(census)
     side_by_side(
         rates.sparkSession,
-        lambda: write_csv(segment_fact(census), folder, SEGMENT_EXPORT.name),
-        lambda: write_csv(cohort_fact(census), folder, COHORT_EXPORT.name),
+        lambda: write_csv(segments, folder, SEGMENT_EXPORT.name),
+        lambda: write_csv(with_cohort_rates(cohorts), folder, COHORT_EXPORT.name),
         lambda: write_csv(rates, folder, ANEMIA_EXPORT.name),
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from rollbook.functions.columns import named, total, totals
 from rollbook.functions.ratios import percent, ratio_or_zero, ratio_zero_if_empty, signed_ratio
 from rollbook.operators.reshape import project, stack
-from rollbook.vocabulary import AREA, DISTRICT, DISTRICT_AREA, GIRLS_8_9, GIRLS_10_11, SEGMENT, STATE
+from rollbook.vocabulary import AREA, DISTRICT, DISTRICT_AREA, GIRLS_8_9, GIRLS_10_11, SEGMENT, STATE, head_counts
 
 
 def _share(part: str, whole: str) -> str:
@@ -36,6 +36,9 @@ COHORT_MEASURES = {
     "girls_transition_8_9": percent(_share(GIRLS_8_9.later, GIRLS_8_9.earlier)),
     "girls_transition_10_11": percent(_share(GIRLS_10_11.later, GIRLS_10_11.earlier)),
 }
+# What the cohort measures add up, and what ``drill_across`` takes from the segment fact.
+GIRLS_COUNTS = head_counts([GIRLS_8_9, GIRLS_10_11])
+LINKED_RESOURCES = ("school_count", "total_enr_23", "total_tch_23", "schools_with_girls_toilet")
 
 # The dashboard's filters on each fact: the flag that says a row is split by one, and its column.
 SEGMENT_FILTERS = {"by_area": AREA, "by_category": "school_category", "by_management": "managment"}
@@ -85,11 +88,10 @@ def drill_across(segments: DataFrame, cohorts: DataFrame, by: Sequence[str] = DI
     The shared columns are unique in neither fact, so a join would multiply the counts. The facts are
     stacked and summed instead.
     """
-    resources = ("school_count", "total_enr_23", "total_tch_23", "schools_with_girls_toilet")
     girls = (GIRLS_8_9.earlier, GIRLS_8_9.later)
-    both = stack([segments.selectExpr(*by, *resources), cohorts.selectExpr(*by, *girls)])
+    both = stack([segments.selectExpr(*by, *LINKED_RESOURCES), cohorts.selectExpr(*by, *girls)])
     return both.groupBy(*by).agg(
-        *totals(*resources, *girls),
+        *totals(*LINKED_RESOURCES, *girls),
         *named(
             ptr=SEGMENT_MEASURES["ptr"],
             pct_schools_girls_toilet=SEGMENT_MEASURES["pct_schools_girls_toilet"],

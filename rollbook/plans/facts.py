@@ -9,15 +9,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rollbook.functions.amenities import STANDARD_SCORE
-from rollbook.functions.columns import named, totals
+from rollbook.functions.columns import any_of, named, sums, text
 from rollbook.functions.ratios import capped_percent, growth_percent
-from rollbook.operators.reshape import extend, project, stack
+from rollbook.operators.joins import grouped_join
+from rollbook.operators.reshape import extend, project, stack, unfold
+from rollbook.plans.cleaning import IS_SCHOOL, clean_profiles
 from rollbook.plans.places import home_places, sum_by_place
-from rollbook.plans.schools import counts_of, school_pupils, weighted_schools, weighted_sums
+from rollbook.plans.schools import cleaned_tables, in_category, school_pupils
 from rollbook.sources.census import Census
 from rollbook.sources.exports import SEGMENT_EXPORT
-from rollbook.vocabulary import COHORT_CELL, COHORT_COUNTS, DISTRICT_AREA, SCHOOL, SEGMENT, STAGE_TRANSITIONS
+from rollbook.sources.workspace import stage
+from rollbook.vocabulary import COHORT_CELL, COHORT_COUNTS, SCHOOL, SEGMENT, SOCIAL_CATEGORIES, STAGE_TRANSITIONS
 
+_MEASURES = tuple(name for name in SEGMENT_EXPORT.columns if name not in SEGMENT)
 # The segment fact's totals of resources, each with the school master's column that it adds up.
 _RESOURCE_TOTALS = {
     "total_tch_23": "total_tch",
@@ -57,29 +61,7 @@ def segment_fact(census: Census, by: Sequence[str] = SEGMENT, score: Sequence[st
     profile, and a segment with a null in its key keeps the two years on separate rows. ``score`` names the
     amenities that make up the infrastructure score.
     """
-    years = base_segments(census, by, score).join(_next_segments(census, by), list(by), "full")
-    measures = {name: name for name in SEGMENT_EXPORT.columns if name not in SEGMENT}
-    measures.update({name: f"coalesce({name}, 0)" for name in _ZERO_IF_ABSENT})
-    measures["enr_growth_pct"] = growth_percent("total_enr_23", "total_enr_24")
-    return project(years, *by, **measures)
-
-
-def base_segments(census: Census, by: Sequence[str], score: Sequence[str] = STANDARD_SCORE) -> DataFrame:
-    """The base-year half of the ``segment_fact``, for analyses that need not read the next year."""
-    head_counts = ("total_boys_23", "total_girls_23")
-    schools = weighted_schools(census, by, list(_RESOURCE_TOTALS.values()), head_counts, {"infra_score": score})
-    resources = named(**{name: f"sum({column})" for name, column in _RESOURCE_TOTALS.items()})
-    segments = schools.groupBy(*by).agg(*weighted_sums(*head_counts), *resources)
-    return extend(
-        segments.withColumnRenamed("schools", "school_count"),
-        total_enr_23="total_boys_23 + total_girls_23",
-        avg_infra_score_23="infra_points / school_count",
-    )
-
-
-def _next_segments(census: Census, by: Sequence[str]) -> DataFrame:
-    schools = extend(school_pupils(census, "total_boys_24", "total_girls_24"), school_count_24="1")
-    return extend(sum_by_place(schools, census.next.profile, by), total_enr_24="total_boys_24 + total_girls_24")
+    return _segment_totals(census, by, score=score).where("has_schools").selectExpr(*by, *_MEASURES)
 
 
 def cohort_counts(census: Census, by: Sequence[str] = COHORT_CELL, counts: Sequence[str] = COHORT_COUNTS) -> DataFrame:
@@ -88,13 +70,87 @@ def cohort_counts(census: Census, by: Sequence[str] = COHORT_CELL, counts: Seque
     The base-year profile places a school in both years, so schools that open later are not counted. A
     year's counts are null where a group has no enrolment row in that year.
     """
-    return sum_by_place(_school_years(census, by, counts), census.base.profile, by).selectExpr(*by, *counts)
+    place, columns = _side_by_side(by, counts)
+    places = sum_by_place(school_pupils(census, *columns), census.base.profile, place)
+    return _cohort_rows(places, by, counts) if "social_category" in by else places
+
+
+def both_facts(
+    census: Census,
+    by: Sequence[str] = SEGMENT,
+    cohort_by: Sequence[str] = COHORT_CELL,
+    measures: Sequence[str] = _MEASURES,
+    counts: Sequence[str] = COHORT_COUNTS,
+    base_only: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """Some ``measures`` of the ``segment_fact``, and the ``cohort_counts``, from one scan of each table.
+
+    ``by`` must include the places of ``cohort_by``. With ``base_only`` the segments are those of the base year, and
+    the next year's profile is not read.
+    """
+    place, columns = _side_by_side(cohort_by, counts)
+    shared = stage(_segment_totals(census, by, columns, base_only).selectExpr(*by, "has_schools", *measures, *columns))
+    cohorts = _cohort_rows(shared.groupBy(*place).agg(*sums(*columns)), cohort_by, counts)
+    return shared.where("has_schools").selectExpr(*by, *measures), cohorts
+
+
+def _segment_totals(
+    census: Census,
+    by: Sequence[str],
+    cohort_columns: Sequence[str] = (),
+    base_only: bool = False,
+    score: Sequence[str] = STANDARD_SCORE,
+) -> DataFrame:
+    """The segments' measures and cohort counts. Each table is reduced by school first, and repeats become weights."""
+    years = [census.base] if base_only else census
+    profiles = stack(extend(clean_profiles(year.profile), in_base=year is census.base) for year in years)
+    places = profiles.where(IS_SCHOOL).groupBy(SCHOOL, "in_base", *by).agg(*named(copies="count(*)"))
+    _, *described = cleaned_tables(census.base, {"infra_score": score})
+    resources = grouped_join(described, SCHOOL, (), list(_RESOURCE_TOTALS.values()), count="pairs")
+    sizes = (f"{count}_{year.suffix}" for year in census for count in ("rows", "total_boys", "total_girls"))
+    schools = extend(
+        school_pupils(census, *sizes, *cohort_columns).join(places, SCHOOL).join(resources, SCHOOL, "left"),
+        weight_23="if(in_base AND rows_23 > 0, copies, NULL)",
+        weight_24="if(NOT in_base AND rows_24 > 0, copies, NULL)",
+    )
+    summed = named(
+        school_count="sum(weight_23 * pairs)",
+        school_count_24="sum(weight_24)",
+        **{name: f"sum({name} * weight_23 * pairs)" for name in ("total_boys_23", "total_girls_23")},
+        **{name: f"sum({name} * weight_24)" for name in ("total_boys_24", "total_girls_24")},
+        **{name: f"sum({column} * weight_23)" for name, column in _RESOURCE_TOTALS.items()},
+        **{name: f"sum({name} * if(in_base, copies, NULL))" for name in cohort_columns},
+    )
+    apart = named(apart=f"in_base AND {any_of(f'{column} IS NULL' for column in by)}")
+    segments = extend(
+        schools.groupBy(*by, *apart).agg(*summed),
+        total_enr_23="total_boys_23 + total_girls_23",
+        total_enr_24="total_boys_24 + total_girls_24",
+        avg_infra_score_23="infra_points / school_count",
+        has_schools="coalesce(school_count, school_count_24) IS NOT NULL",
+    )
+    measures = {name: f"coalesce({name}, 0)" if name in _ZERO_IF_ABSENT else name for name in _MEASURES}
+    measures["enr_growth_pct"] = growth_percent("total_enr_23", "total_enr_24")
+    return project(segments, *by, "has_schools", *cohort_columns, **measures)
+
+
+def _side_by_side(by: Sequence[str], counts: Sequence[str]) -> tuple[Sequence[str], Sequence[str]]:
+    """The grouping and counts with social categories as columns, so that a school is one row and is shuffled once."""
+    if "social_category" not in by:
+        return by, counts
+    columns = [in_category(category, count) for category in SOCIAL_CATEGORIES.values() for count in counts]
+    return [column for column in by if column != "social_category"], columns
 
 
-def _school_years(census: Census, by: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    """Each year's counts per school on rows of their own. They need not meet before they are added up."""
-    by_category = "social_category" in by
-    return stack(school_pupils(census, *counts_of(year, counts), by_category=by_category) for year in census)
+def _cohort_rows(places: DataFrame, by: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Undo ``_side_by_side``, keeping the groups that have enrolment in either year."""
+    if "social_category" in by:
+        categories = (
+            {"social_category": text(category), **{count: in_category(category, count) for count in counts}}
+            for category in SOCIAL_CATEGORIES.values()
+        )
+        places = unfold(places, _side_by_side(by, counts)[0], categories)
+    return places.where(f"coalesce({', '.join(counts)}) IS NOT NULL").selectExpr(*by, *counts)
 
 
 def with_cohort_rates(cells: DataFrame) -> DataFrame:
@@ -117,5 +173,7 @@ def corrected_cohort_fact(census: Census) -> DataFrame:
     A cohort that vanishes scores 0, schools that open in the next year are counted, and a school with
     several profile rows is counted once.
     """
-    schools = _school_years(census, COHORT_CELL, COHORT_COUNTS).join(home_places(census, DISTRICT_AREA), SCHOOL)
-    return with_cohort_rates(schools.groupBy(*COHORT_CELL).agg(*totals(*COHORT_COUNTS)))
+    place, columns = _side_by_side(COHORT_CELL, COHORT_COUNTS)
+    schools = school_pupils(census, *columns).join(home_places(census, place), SCHOOL)
+    cells = _cohort_rows(schools.groupBy(*place).agg(*sums(*columns)), COHORT_CELL, COHORT_COUNTS)
+    return with_cohort_rates(cells.fillna(0))

@@ -27,6 +27,9 @@ REGRESSION_TERMS = {
     "has_grade_9": "enr_c9_girls_23 > 0",
 }
 
+# What ``district_factors`` takes from the segment fact.
+FACTOR_COUNTS = ("school_count", "schools_with_girls_toilet", "total_tch_23", "total_female_tch_23")
+
 
 def district_factors(segments: DataFrame, cohorts: DataFrame, min_girls: int = 50) -> DataFrame:
     """Each named district's toilet coverage and share of female teachers beside its girls' 8-to-9 rate.
@@ -34,12 +37,11 @@ def district_factors(segments: DataFrame, cohorts: DataFrame, min_girls: int = 5
     Districts with ``min_girls`` grade 8 girls or fewer are left out, since their rates are mostly noise.
     Both facts are summed to districts before they meet, so no row of either counts twice.
     """
-    counts = ("school_count", "schools_with_girls_toilet", "total_tch_23", "total_female_tch_23")
     girls = district_girls_rates(cohorts).where(f"{GIRLS_8_9.earlier} > {min_girls:d}")
     return project(
-        roll_up(segments, DISTRICT, *counts).join(girls, list(DISTRICT)),
+        roll_up(segments, DISTRICT, *FACTOR_COUNTS).join(girls, list(DISTRICT)),
         *DISTRICT,
-        *counts,
+        *FACTOR_COUNTS,
         GIRLS_8_9.earlier,
         GIRLS_8_9.later,
         pct_schools_girls_toilet=percent(ratio("schools_with_girls_toilet", "school_count")),

@@ -17,7 +17,7 @@ from rollbook.operators.joins import grouped_join, join_all, salted_join, sole_r
 from rollbook.operators.reshape import extend, project, stack
 from rollbook.plans.cleaning import clean_facilities, clean_profiles, clean_teachers, social_rows, with_social_category
 from rollbook.sources.census import Census, CensusYear
-from rollbook.vocabulary import GENDERS, GIRLS_8_9, GRADES, SCHOOL
+from rollbook.vocabulary import GENDERS, GIRLS_8_9, GRADES, SCHOOL, SOCIAL_CATEGORIES
 
 # What can be counted per school. Ask for it with the ending of a year, as in enr_c8_girls_23.
 HEAD_COUNTS = {
@@ -32,10 +32,22 @@ GIRLS_COHORT = (GIRLS_8_9.earlier, GIRLS_8_9.later)
 GIRLS_RATE = capped_percent(GIRLS_8_9.later, GIRLS_8_9.earlier)
 
 
+def in_category(category: str, count: str) -> str:
+    """The name of a head count within one social category. It is null for a school without rows of that category."""
+    return f"{category.lower()}_{count}"
+
+
+_COUNTS = HEAD_COUNTS | {
+    in_category(category, count): f"if(item_id = {item}, {sql}, NULL)"
+    for item, category in SOCIAL_CATEGORIES.items()
+    for count, sql in HEAD_COUNTS.items()
+}
+
+
 def counts_of(year: CensusYear, counts: Iterable[str]) -> dict[str, str]:
     """Those of the named head counts that belong to the year, each as an expression over an enrolment row."""
     ending = f"_{year.suffix}"
-    return {count: HEAD_COUNTS[count.removesuffix(ending)] for count in counts if count.endswith(ending)}
+    return {count: _COUNTS[count.removesuffix(ending)] for count in counts if count.endswith(ending)}
 
 
 def school_pupils(census: Census, *counts: str, by_category: bool = False) -> DataFrame:
@@ -59,7 +71,7 @@ def base_year_pupils(census: Census, *counts: str) -> DataFrame:
 def school_master(census: Census) -> DataFrame:
     """Every row of the school master: place, facilities, score, teachers and pupils."""
     head_counts = base_year_pupils(census, "total_boys_23", "total_girls_23")
-    schools = salted_join(_cleaned_tables(census.base), SCHOOL, unique=[head_counts])
+    schools = salted_join(cleaned_tables(census.base), SCHOOL, unique=[head_counts])
     narrowed = schools.withColumns({name: schools[name].cast("int") for name in ("total_tch", "female_tch")})
     published = narrowed.drop("has_girls_toilet", "has_boys_toilet")
     return extend(published, total_enr_23="total_boys_23 + total_girls_23")
@@ -77,7 +89,7 @@ def weighted_schools(
     The ``summed`` columns are totals over those rows. The head ``counts`` are the school's own, so
     multiply them by ``schools`` to add them up, as ``weighted_sums`` does.
     """
-    merged = grouped_join(_cleaned_tables(census.base, scores), SCHOOL, by, summed, count="schools")
+    merged = grouped_join(cleaned_tables(census.base, scores), SCHOOL, by, summed, count="schools")
     return merged.join(base_year_pupils(census, *counts), SCHOOL)
 
 
@@ -90,7 +102,7 @@ def sole_schools(census: Census, columns: Sequence[str], counts: Sequence[str])
     """The given columns and head counts of the schools that have exactly one row in the school master."""
     tables = [
         sole_rows(table.selectExpr(SCHOOL, *(column for column in columns if column in table.columns)), SCHOOL)
-        for table in _cleaned_tables(census.base)
+        for table in cleaned_tables(census.base)
     ]
     return join_all([*tables, base_year_pupils(census, *counts)], SCHOOL).selectExpr(SCHOOL, *columns, *counts)
 
@@ -104,7 +116,8 @@ def school_transition_rates(census: Census) -> DataFrame:
     )
 
 
-def _cleaned_tables(year: CensusYear, scores: Mapping[str, Iterable[str]] | None = None) -> list[DataFrame]:
+def cleaned_tables(year: CensusYear, scores: Mapping[str, Iterable[str]] | None = None) -> list[DataFrame]:
+    """A year's cleaned profile, facility and teacher rows."""
     scores_water = any("drinking_water" in amenities for amenities in (scores or {}).values())
     facility = year.facility_with_water if scores_water else year.facility
     return [clean_profiles(year.profile), clean_facilities(facility, scores), clean_teachers(year.teacher)]

@@ -32,7 +32,7 @@ from rollbook.vocabulary import (
 
 DISTRICT_GIRLS_RATE = saturating_percent(GIRLS_8_9.later, GIRLS_8_9.earlier)
 
-_SECONDARY_COUNTS = head_counts(INTO_SECONDARY)
+SECONDARY_COUNTS = head_counts(INTO_SECONDARY)
 
 
 def _uncapped(step: Transition) -> str:
@@ -66,7 +66,7 @@ def best_and_worst_states(states: DataFrame, count: int = 5) -> DataFrame:
 
 def social_rates(cohorts: DataFrame) -> DataFrame:
     """Each social category's grade 8 and 9 counts, and the uncapped rates of boys and girls side by side."""
-    categories = roll_up(cohorts, ["social_category"], *_SECONDARY_COUNTS)
+    categories = roll_up(cohorts, ["social_category"], *SECONDARY_COUNTS)
     return extend(categories, **{f"tr_{step.label}": _uncapped(step) for step in INTO_SECONDARY})
 
 
@@ -93,7 +93,7 @@ def social_deficits(categories: DataFrame) -> DataFrame:
 
 def rural_gender_gaps(cohorts: DataFrame, share: int = 10) -> DataFrame:
     """The boys' lead over the girls in the ``share`` percent of districts where rural girls fare worst."""
-    districts = roll_up(cohorts.where(f"{AREA} = 'Rural'"), DISTRICT, *_SECONDARY_COUNTS)
+    districts = roll_up(cohorts.where(f"{AREA} = 'Rural'"), DISTRICT, *SECONDARY_COUNTS)
     rates = {f"tr_{step.label}": capped_percent(step.later, step.earlier) for step in INTO_SECONDARY}
     rated = project(districts, *DISTRICT, **rates).where("tr_8_9_girls IS NOT NULL")
     worst = top_share(rated, share, ["tr_8_9_girls", *DISTRICT])

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.plans import dashboard, health
 from rollbook.plans.code_book import with_label
-from rollbook.plans.facts import cohort_counts, segment_fact
+from rollbook.plans.facts import both_facts, cohort_counts, segment_fact
+from rollbook.plans.schools import GIRLS_COHORT
 from rollbook.sources.census import Census, open_table
 from rollbook.sources.tables import CODE_BOOK, STATE_ANEMIA
 from rollbook.vocabulary import AREA, DISTRICT, DISTRICT_AREA, STATE
@@ -32,7 +33,7 @@ def policy_measures_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_measures_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """The girls' transition measures for nation, states and districts, by area and social category."""
-    fact = cohort_counts(Census.open(spark, data_dir))
+    fact = cohort_counts(Census.open(spark, data_dir), counts=dashboard.GIRLS_COUNTS)
     return dashboard.measures_by_level(fact, dashboard.COHORT_MEASURES, dashboard.COHORT_FILTERS)
 
 
@@ -54,7 +55,8 @@ def slice_measures(
 def drill_across(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resources and the girls' transition together, per district and area."""
     census = Census.open(spark, data_dir)
-    return dashboard.drill_across(segment_fact(census, DISTRICT_AREA), cohort_counts(census, DISTRICT_AREA))
+    facts = both_facts(census, DISTRICT_AREA, DISTRICT_AREA, dashboard.LINKED_RESOURCES, GIRLS_COHORT)
+    return dashboard.drill_across(*facts)
 
 
 def enrich_with_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.plans import infrastructure
-from rollbook.plans.facts import base_segments, cohort_counts, segment_fact
+from rollbook.plans.facts import both_facts, segment_fact
+from rollbook.plans.schools import GIRLS_COHORT
 from rollbook.queries.outputs import deliver
 from rollbook.sources.census import Census
 from rollbook.vocabulary import DISTRICT
@@ -11,8 +12,9 @@ from rollbook.vocabulary import DISTRICT
 
 def district_standing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every base-year district's pupils, its schools' mean infrastructure score and its girls' 8-to-9 rate."""
-    census = Census.open(spark, data_dir)
-    return infrastructure.district_standing(base_segments(census, DISTRICT), cohort_counts(census, DISTRICT))
+    measures = ("school_count", "total_enr_23", "avg_infra_score_23")
+    facts = both_facts(Census.open(spark, data_dir), DISTRICT, DISTRICT, measures, GIRLS_COHORT, base_only=True)
+    return infrastructure.district_standing(*facts)
 
 
 def district_infra(spark: SparkSession, data_dir: str) -> DataFrame:

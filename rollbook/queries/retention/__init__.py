@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.plans import health, retention
-from rollbook.plans.facts import cohort_counts, segment_fact
+from rollbook.plans.facts import both_facts
+from rollbook.plans.schools import GIRLS_COHORT
 from rollbook.queries.transitions import state_transition_rates
 from rollbook.sources.census import Census, open_table
 from rollbook.sources.tables import CODE_BOOK, STATE_ANEMIA
@@ -12,8 +13,8 @@ from rollbook.vocabulary import DISTRICT
 
 def girls_retention_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toilet coverage, female teachers and the girls' 8-to-9 rate in districts with over 50 grade 8 girls."""
-    census = Census.open(spark, data_dir)
-    return retention.district_factors(segment_fact(census, DISTRICT), cohort_counts(census, DISTRICT))
+    facts = both_facts(Census.open(spark, data_dir), DISTRICT, DISTRICT, retention.FACTOR_COUNTS, GIRLS_COHORT)
+    return retention.district_factors(*facts)
 
 
 def retention_driver_trends(spark: SparkSession, data_dir: str) -> DataFrame:

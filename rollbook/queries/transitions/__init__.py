@@ -32,7 +32,8 @@ def district_transition_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def social_transition_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each social category's 8-to-9 counts, with the boys' and the girls' rate side by side."""
-    return transitions.social_rates(cohort_counts(Census.open(spark, data_dir), ["social_category"]))
+    census = Census.open(spark, data_dir)
+    return transitions.social_rates(cohort_counts(census, ["social_category"], transitions.SECONDARY_COUNTS))
 
 
 def social_transition_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,11 +2,12 @@ from contextlib import contextmanager
 from itertools import count
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rollbook.session import build_session
 from rollbook.sources import files
 from tests.messy import messy_census
-from tests.support import LIKE_A_CLUSTER, sample_folder, write_census
+from tests.support import LIKE_A_CLUSTER, plan_of, sample_folder, write_census
 
 
 @pytest.fixture(scope="session")
@@ -55,6 +56,20 @@ def like_a_cluster(configured):
         yield
 
 
+@pytest.fixture
+def written_plans(monkeypatch, configured):
+    """A list that receives the full physical plan of everything that is written."""
+    plans, create = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        plans.append(plan_of(rows))
+        create(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    with configured({"spark.sql.maxMetadataStringLength": "10000"}):
+        yield plans
+
+
 @pytest.fixture
 def stop_at_commit():
     """A context manager in which the n-th version of a stored table is written, but fails to be committed."""

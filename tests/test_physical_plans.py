@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from rollbook.plans.facts import cohort_fact, segment_fact
 from rollbook.queries import catalog
+from rollbook.sources.census import Census
 from tests.support import plan_of
 
 
@@ -36,5 +38,17 @@ def test_top_schools_are_cut_down_before_the_shuffle_by_district(spark, sample_d
 
 
 def test_every_table_of_the_facts_is_reduced_before_its_first_shuffle(spark, sample_dir):
-    steps = re.findall(r"Exchange|Aggregate|FileScan", plan_of(catalog()["drill_across"](spark, sample_dir)))
+    steps = re.findall(r"Exchange|Aggregate|FileScan", plan_of(segment_fact(Census.open(spark, sample_dir))))
     assert "FileScan" in steps and ("Exchange", "FileScan") not in zip(steps, steps[1:])
+
+
+@pytest.mark.parametrize(("fact", "shuffles"), [(cohort_fact, 4), (segment_fact, 6)])
+def test_the_facts_need_few_shuffles(spark, sample_dir, fact, shuffles):
+    assert plan_of(fact(Census.open(spark, sample_dir))).count("Exchange") == shuffles
+
+
+@pytest.mark.parametrize("name", ["run_exports", "girls_retention_drivers", "drill_across"])
+def test_both_facts_come_from_one_scan_of_each_table(spark, sample_dir, written_plans, name):
+    written_plans.append(plan_of(catalog()[name](spark, sample_dir)))
+    scanned = re.findall(r"FileScan .*/(\w+_2[34])\.parquet", "\n".join(written_plans))
+    assert sorted(scanned) == ["enroll_23", "enroll_24", "facility_23", "profile_23", "profile_24", "teacher_23"]
