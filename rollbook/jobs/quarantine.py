@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.columns import named, text
 from rollbook.operators.reshape import extend, project, stack
-from rollbook.plans.quality import unknown_schools, with_verdict
+from rollbook.plans.quality import notable_codes, with_verdict
 from rollbook.session import concurrently, side_by_side
 from rollbook.sources import files
 from rollbook.sources.census import Census, CensusYear, table_label
@@ -29,11 +29,11 @@ def run_quarantine(census: Census, folder: str) -> DataFrame:
     """Write the eight tables' clean and quarantined rows over those of an earlier run, and count them per verdict."""
     census.validate()
     spark = census.base.profile.sparkSession
-    unknown = dict(zip(census, concurrently(spark, lambda year: stage(unknown_schools(year)), census)))
+    notable = dict(zip(census, concurrently(spark, lambda year: stage(notable_codes(year)), census)))
 
     def split(year: CensusYear, table: Table) -> DataFrame:
         label = table_label(table, year.year)
-        judged = with_verdict(year.table(table), table, unknown[year])
+        judged = with_verdict(year.table(table), table, notable[year])
         sorted_out = extend(judged, outcome="if(verdict = 'clean', 'clean', 'quarantine')")
         return project(store(sorted_out, folder, label, _PARTITIONS), "verdict", table_name=text(label))
 

@@ -1,9 +1,9 @@
 """Joins for keys that repeat, are null, or hold a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rollbook.functions.codes import is_among
@@ -80,13 +80,42 @@ def salted_join(tables: Sequence[DataFrame], key: str, unique: Sequence[DataFram
     return join_all(parts, key, "_salt").drop("_salt")
 
 
+def lookup_join(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, hot: Collection[int] | None = None
+) -> DataFrame:
+    """A left, semi or anti join of wide rows to a table of unique keys, whose first column is an integer.
+
+    Rows in which that column is null or ``hot`` are spread over many tasks, and the table's hot rows are copied to them.
+    Unless the hot values are given, a scan of that one column finds them.
+    """
+    is_hot = is_among(key[0], _hot_keys([rows], key[0]) if hot is None else hot)
+    dealt = extend(rows, _salt=f"if({key[0]} IS NULL OR {is_hot}, spark_partition_id() % {SALTS}, 0)")
+    copied = extend(table, _salt=f"explode(if({is_hot}, sequence(0, {SALTS - 1}), array(0)))")
+    return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
+
+
+def spread_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left join of narrow rows to a table that holds each key once, for keys of any type of which any may be hot.
+
+    All rows are salted by ``spread_by``, and a table row is copied to just the salts that its key occurs with.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = extend(rows, _salt=f"pmod(xxhash64({spread_by}), {salts})")
+    copies = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
+def hottest(sizes: DataFrame) -> list[Row]:
+    """Of a table of keys with their number of rows as ``size``, those that are worth spreading."""
+    return sizes.where(f"size >= {HOT_ROWS}").orderBy(F.desc("size")).limit(MAX_HOT_KEYS).collect()
+
+
 def _hot_keys(tables: Sequence[DataFrame], key: str) -> dict[int, int]:
     """The hottest keys, each with the position of the table that has most of its rows."""
     keys = stack(project(table, key, position=index) for index, table in enumerate(tables))
     counts = [f"greatest(count_if(position = {index}), 1D)" for index in range(len(tables))]
     sizes = keys.where(f"{key} IS NOT NULL").groupBy(key).agg(*named(counts=array(counts), size=" * ".join(counts)))
-    hottest = sizes.where(f"size >= {HOT_ROWS}").orderBy(F.desc("size")).limit(MAX_HOT_KEYS).collect()
-    return {row[key]: row.counts.index(max(row.counts)) for row in hottest}
+    return {row[key]: row.counts.index(max(row.counts)) for row in hottest(sizes)}
 
 
 def overlap_join(left: DataFrame, right: DataFrame, group: Sequence[str], bin_width: int = 64) -> DataFrame:

@@ -9,6 +9,7 @@ from rollbook.functions.columns import any_of, array, named, text, total
 from rollbook.functions.pupils import grade_and_gender, pupils
 from rollbook.functions.ratios import ceil_div
 from rollbook.operators.frequent import frequent_keys
+from rollbook.operators.joins import HOT_ROWS, hottest, lookup_join
 from rollbook.operators.ranking import first_row
 from rollbook.operators.reshape import extend, project, stack, summarise
 from rollbook.operators.sampling import stratified_sample
@@ -74,15 +75,23 @@ def completeness(census: Census) -> DataFrame:
 
 
 def repeated_keys(census: Census) -> DataFrame:
-    """The keys held by several rows of a table, and the number of different ``versions`` among those rows."""
+    """The keys held by several rows of a table, and the number of different ``versions`` among those rows.
+
+    Keys are counted by themselves first, and whole rows are compared only for the codes that have a repeated one.
+    """
+    tables = census.all_tables()
+    keys = stack(project(rows.where(IS_SCHOOL), *_key(table), table_name=text(label)) for label, table, rows in tables)
+    repeated = stage(keys.groupBy(*keys.columns).agg(*named(size="count(*)")).where("size > 1"))
+    hot = {row[SCHOOL] for row in hottest(repeated)}
 
     def audit(label: str, table: Table, rows: DataFrame) -> DataFrame:
-        every_column = (f"`{column}`" for column in rows.columns)
-        versions = rows.where(IS_SCHOOL).groupBy(*every_column).agg(*named(_copies="count(*)"))
-        keys = versions.groupBy(*_key(table)).agg(*named(row_count="sum(_copies)", versions="count(*)"))
-        return extend(keys.where("row_count > 1"), table_name=text(label))
+        codes = repeated.where(f"table_name = {text(label)}").select(SCHOOL)
+        suspects = lookup_join(rows.where(IS_SCHOOL), codes, [SCHOOL], "left_semi", hot)
+        versions = suspects.groupBy(*(f"`{column}`" for column in rows.columns)).agg(*named(_copies="count(*)"))
+        tallies = versions.groupBy(*_key(table)).agg(*named(row_count="sum(_copies)", versions="count(*)"))
+        return extend(tallies.where("row_count > 1"), table_name=text(label))
 
-    audits = stack(audit(*entry) for entry in census.all_tables())
+    audits = stack(audit(*entry) for entry in tables)
     return audits.selectExpr("table_name", *ENROLMENT_KEY, "row_count", "versions")
 
 
@@ -166,18 +175,18 @@ def audit_sample(profile: DataFrame, one_in: int = 20, seed: int = 0) -> DataFra
     )
 
 
-def unknown_schools(year: CensusYear) -> DataFrame:
-    """The school codes that some table of the year uses, but its profile does not list."""
+def notable_codes(year: CensusYear) -> DataFrame:
+    """The year's school codes that are not ``listed`` in its profile, or are hot by their number of rows, ``size``."""
     codes = stack(project(year.table(table), SCHOOL, listed=table is PROFILE) for table in YEARLY_TABLES)
-    schools = codes.where(IS_SCHOOL).groupBy(SCHOOL).agg(*named(listed="bool_or(listed)"))
-    return schools.where("NOT listed").selectExpr(SCHOOL)
+    schools = codes.where(IS_SCHOOL).groupBy(SCHOOL).agg(*named(listed="bool_or(listed)", size="count(*)"))
+    return schools.where(f"NOT listed OR size >= {HOT_ROWS}")
 
 
-def with_verdict(rows: DataFrame, table: Table, unknown: DataFrame) -> DataFrame:
+def with_verdict(rows: DataFrame, table: Table, notable: DataFrame) -> DataFrame:
     """Every row with its ``verdict``: the first rule that it breaks, or 'clean'. Null counts break none.
 
-    The rows are joined to the few ``unknown_schools`` and not to the many known ones, so that a wide
-    table is not shuffled unless the unknown ones are too many to broadcast.
+    The rows are joined to the few unknown ``notable_codes`` and not to the many known ones, so that a wide
+    table is not shuffled unless the unknown ones are too many to broadcast. Then null and hot codes are spread.
     """
     counts = [count for count in _COUNTS.get(table, ()) if count in rows.columns]
     parts = {part: whole for part, whole in _PARTS.get(table, {}).items() if part in rows.columns}
@@ -189,7 +198,8 @@ def with_verdict(rows: DataFrame, table: Table, unknown: DataFrame) -> DataFrame
         "part_exceeds_total": any_of(f"{part} > {whole}" for part, whole in parts.items()),
     }
     cases = " ".join(f"WHEN {broken} THEN {text(verdict)}" for verdict, broken in rules.items())
-    marked = rows.join(extend(unknown, _unknown="true"), SCHOOL, "left")
+    unknown = project(notable.where("NOT listed"), SCHOOL, _unknown="true")
+    marked = lookup_join(rows, unknown, [SCHOOL], "left", hot=[row[SCHOOL] for row in hottest(notable)])
     return project(marked, *(f"`{column}`" for column in rows.columns), verdict=f"CASE {cases} ELSE 'clean' END")
 
 

@@ -9,7 +9,7 @@ from rollbook.functions.columns import array, double, named, total
 from rollbook.functions.pupils import pupils
 from rollbook.functions.ratios import ceil_div, percent, ratio
 from rollbook.operators.apportion import apportion
-from rollbook.operators.joins import null_safe_join, overlap_join, salted_join
+from rollbook.operators.joins import null_safe_join, overlap_join, salted_join, spread_lookup
 from rollbook.operators.ranking import running_total, top
 from rollbook.operators.reshape import extend, project, stack, unfold
 from rollbook.plans.cleaning import IS_SCHOOL, clean_teachers, lacks_female_column, social_rows
@@ -125,7 +125,8 @@ def ptr_ranks(census: Census) -> DataFrame:
     in_state = project(ladder("state"), "state", "ptr", state_rank="before + 1")
     at_most = percent(ratio("before + tied", "group_total"))
     ranks = in_state.join(project(ladder(), "ptr", national_rank="before + 1", national_percentile=at_most), "ptr")
-    ranked = null_safe_join(null_safe_join(schools, stage(districts), DISTRICT), ranks, ["state", "ptr"])
+    placed = extend(null_safe_join(schools, stage(districts), DISTRICT), rung="struct(state, ptr)")
+    ranked = spread_lookup(placed, extend(ranks, rung="struct(state, ptr)").drop("state", "ptr"), "rung", SCHOOL)
     return ranked.selectExpr(
         SCHOOL, *DISTRICT, "ptr", "district_ptr", "state_rank", "national_rank", "national_percentile"
     )

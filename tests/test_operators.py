@@ -189,6 +189,24 @@ def test_a_label_never_reaches_its_own_prediction(spark):
     assert usual != distorted
 
 
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_a_lookup_spreads_hot_and_null_keys(spark, how):
+    rows = project(spark.range(900_000, numPartitions=64), key="array(7, NULL, id)[id % 3]", item="id % 2")
+    table = project(spark.range(2, 900_000, 5), key="id", item="0L")
+    joined = joins.lookup_join(rows, table, ["key", "item"], how)
+    assert largest_partition_share(joined.where("key = 7 OR key IS NULL")) < 0.3
+    tally = ("count(*)", "count(key)", "sum(key + item)")
+    assert joined.selectExpr(*tally).first() == rows.join(table, ["key", "item"], how).selectExpr(*tally).first()
+
+
+def test_a_spread_lookup_keeps_every_row_and_splits_any_key(spark):
+    rows = project(spark.range(3000), "id", key="array('hot', NULL, string(id))[id % 3]")
+    table = literal_table(spark, {"key": "string", "value": "int"}, [("hot", 1), ("5", 2), ("absent", 3)])
+    joined = joins.spread_lookup(rows, table, "key", spread_by="id")
+    assert_same_table(joined, rows.join(table, "key", "left"))
+    assert largest_partition_share(joined) < 0.3
+
+
 def test_the_rarest_of_many_levels_keeps_its_own_effect(spark):
     level = "CASE WHEN id < 30 THEN 700 WHEN id < 60 THEN NULL ELSE id % 45 END"
     rows = project(spark.range(5000), "id", level=level, value="CASE WHEN id < 30 THEN 9 WHEN id < 60 THEN -9 ELSE 0 END")
