@@ -1,54 +1,68 @@
 """The streams, run until they have taken in what the data folder holds.
 
-Give the same ``out_dir`` again, and a stream resumes with the files that have arrived since.
+Give the same ``out_dir`` again, and a stream resumes with the files that have arrived since. A backlog is
+committed in batches of at most ``batch_bytes`` per table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.queries.outputs import output_folder
-from rollbook.sources.census import Census, open_stream, open_table
+from rollbook.sources.census import BATCH_BYTES, Census, open_stream, open_table
 from rollbook.sources.tables import CODE_BOOK, ENROLMENT, FACILITY, RETURNS, TEACHER
 from rollbook.streaming.collection import CensusCoverage, DistrictTransitions, SegmentEnrolment
 from rollbook.streaming.returns import DailyReturns, LatestReturns, PtrBreaches
 from rollbook.vocabulary import BASE_YEAR, NEXT_YEAR
 
 
-def stream_segment_enrolment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_segment_enrolment(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The next year's schools and pupils per segment, kept current as enrolment files arrive."""
-    enrolment = open_stream(spark, data_dir, ENROLMENT, NEXT_YEAR)
+    enrolment = open_stream(spark, data_dir, ENROLMENT, NEXT_YEAR, batch_bytes)
     folder = output_folder(spark, out_dir, "segment_enrolment")
     return SegmentEnrolment(enrolment, Census.open(spark, data_dir).next.profile, folder).catch_up()
 
 
-def stream_district_transitions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_district_transitions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The girls' 8-to-9 rate per district, kept current as either year's enrolment files arrive."""
-    years = (open_stream(spark, data_dir, ENROLMENT, year) for year in (BASE_YEAR, NEXT_YEAR))
+    years = (open_stream(spark, data_dir, ENROLMENT, year, batch_bytes) for year in (BASE_YEAR, NEXT_YEAR))
     folder = output_folder(spark, out_dir, "district_transitions")
     return DistrictTransitions(*years, Census.open(spark, data_dir).base.profile, folder).catch_up()
 
 
-def stream_census_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_census_coverage(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Per district, the schools that have sent their facility, teacher and enrolment data so far."""
-    tables = (open_stream(spark, data_dir, table, NEXT_YEAR) for table in (FACILITY, TEACHER, ENROLMENT))
+    tables = (open_stream(spark, data_dir, table, NEXT_YEAR, batch_bytes) for table in (FACILITY, TEACHER, ENROLMENT))
     folder = output_folder(spark, out_dir, "census_coverage")
     return CensusCoverage(*tables, Census.open(spark, data_dir).next.profile, folder).catch_up()
 
 
-def stream_latest_returns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_latest_returns(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Each enrolment key's valid return, kept current however late or often returns arrive."""
     folder = output_folder(spark, out_dir, "latest_returns")
-    return LatestReturns(open_stream(spark, data_dir, RETURNS), folder).catch_up()
+    return LatestReturns(open_stream(spark, data_dir, RETURNS, batch_bytes=batch_bytes), folder).catch_up()
 
 
-def stream_daily_returns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_daily_returns(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Filings, withdrawals and late filings per state and day, each return counted once."""
-    returns = open_stream(spark, data_dir, RETURNS)
+    returns = open_stream(spark, data_dir, RETURNS, batch_bytes=batch_bytes)
     folder = output_folder(spark, out_dir, "daily_returns")
     return DailyReturns(returns, Census.open(spark, data_dir).next.profile, folder).catch_up()
 
 
-def stream_ptr_breaches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_ptr_breaches(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The schools above their legal pupil-teacher ratio, kept current as returns restate their pupils."""
-    returns, code_book = open_stream(spark, data_dir, RETURNS), open_table(spark, data_dir, CODE_BOOK)
+    returns = open_stream(spark, data_dir, RETURNS, batch_bytes=batch_bytes)
+    code_book = open_table(spark, data_dir, CODE_BOOK)
     folder = output_folder(spark, out_dir, "ptr_breaches")
     return PtrBreaches(returns, Census.open(spark, data_dir).next, code_book, folder).catch_up()

@@ -14,16 +14,8 @@ Result = TypeVar("Result")
 # query would compile them all again.
 STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.sql.codegen.cache.maxEntries": "2000"}
 
-# Applied only where spark-submit or spark-defaults.conf say nothing. The streams remember every
-# return that they have seen, which is too much for state kept on the heap.
-SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# Applied only where spark-submit or spark-defaults.conf say nothing.
+SQL_DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 MAX_CONCURRENT_ACTIONS = 8
 

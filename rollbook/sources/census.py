@@ -21,6 +21,9 @@ from rollbook.sources.tables import (
 )
 from rollbook.vocabulary import BASE_YEAR, NEXT_YEAR
 
+# A stream works off a backlog in batches of this size, so that a stop loses no more than one of them.
+BATCH_BYTES = 32 << 30
+
 # The tables' folder names where each year is kept in a folder of its own.
 _YEAR_FOLDER_NAMES = {
     PROFILE.name: "profile1_parquet",
@@ -51,9 +54,12 @@ def open_table(spark: SparkSession, folder: str, table: Table, year: int | None
     return read_table(spark, locate(spark, folder, table, year), table, table_label(table, year))
 
 
-def open_stream(spark: SparkSession, folder: str, table: Table, year: int | None = None) -> DataFrame:
-    """Find a table in a folder and follow its files as a stream with its declared schema."""
-    return stream_table(spark, locate(spark, folder, table, year), table, table_label(table, year))
+def open_stream(
+    spark: SparkSession, folder: str, table: Table, year: int | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Find a table in a folder and follow its files as a stream, in batches of ``batch_bytes`` or else of one file."""
+    path = locate(spark, folder, table, year)
+    return stream_table(spark, path, table, table_label(table, year), maxBytesPerTrigger=batch_bytes)
 
 
 class CensusYear:

@@ -79,6 +79,12 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has written."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def escape_glob(path: str) -> str:
     """A pattern that matches just this path."""
     return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", str(path))

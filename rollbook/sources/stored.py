@@ -2,7 +2,7 @@
 
 Every batch writes a folder ``version=N`` and then marks it as committed. Readers see only committed
 versions, so the marks also record which batches have been applied. A table has one writer at a time.
-Old versions are kept; remove those before the newest full version when nobody needs them.
+A writer can prune the superseded versions that it wrote itself. Those that earlier runs left are never removed.
 """
 
 from collections.abc import Mapping, Sequence
@@ -25,6 +25,7 @@ class VersionedTable:
         self.spark = spark
         self.folder = folder
         self.columns = columns
+        self._written = set()
 
     def versions(self, before: int | None = None) -> list[int]:
         """The committed versions, oldest first; with ``before``, only the lower ones."""
@@ -52,8 +53,15 @@ class VersionedTable:
         typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()))
         written = store(typed, self.folder, f"{_PREFIX}{version:d}")
         files.touch(self.spark, mark)
+        self._written.add(version)
         return written
 
+    def prune(self, oldest: int) -> None:
+        """Remove the versions below ``oldest`` that this object wrote."""
+        for version in sorted(version for version in self._written if version < oldest):
+            files.remove_folder(self.spark, self._path(version))
+            self._written.remove(version)
+
     def _path(self, version: int) -> str:
         return files.child(self.folder, f"{_PREFIX}{version:d}")
 
@@ -93,8 +101,7 @@ class KeyedTable:
             rows = table.read_versions(versions)
             return rows if among is None else rows.join(among, among.columns, "left_semi")
 
-        full = self._full.versions(before)[-1:]
-        pending = [version for version in self._changes.versions(before) if not full or version > full[0]]
+        full, pending = self._layers(before)
         if not pending:
             return narrowed(self._full, full).selectExpr(*self.columns)
         changes = narrowed(self._changes, pending)
@@ -112,6 +119,25 @@ class KeyedTable:
         Returns the rows that the version adds or replaces, as stored.
         """
         written = self._changes.commit(rows.selectExpr("*", f"{delete_if} AS deleted"), version)
-        if len(self._changes.versions(before=version + 1)) % self.compact_after == 0:
+        if len(self._layers(before=version + 1)[1]) >= self.compact_after:
             self._full.commit(self.read(before=version + 1), version)
         return written.where("NOT deleted").drop("deleted")
+
+    def load(self, rows: DataFrame) -> None:
+        """Write the rows that the table starts with as the full version 0, unless they are there already."""
+        self._full.commit(rows, 0)
+
+    def upserted(self, version: int) -> DataFrame:
+        """The rows that a committed version added or replaced."""
+        return self._changes.read_versions([version]).where("NOT deleted").selectExpr(*self.columns)
+
+    def prune(self, oldest: int) -> None:
+        """Remove what this object wrote that is not needed to read the versions from ``oldest`` on."""
+        for full in self._full.versions(before=oldest + 1)[-1:]:
+            self._full.prune(full)
+            self._changes.prune(full)
+
+    def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
+        """The newest full version, if there is one, and the versions with changes since."""
+        full = self._full.versions(before)[-1:]
+        return full, [version for version in self._changes.versions(before) if not full or version > full[0]]

@@ -16,7 +16,7 @@ from rollbook.plans.cleaning import IS_SCHOOL, social_rows
 from rollbook.plans.places import placements, sum_by_weighted_place, weighted_places
 from rollbook.plans.transitions import DISTRICT_GIRLS_RATE
 from rollbook.sources.exports import SEGMENT_EXPORT
-from rollbook.sources.stored import KeyedTable
+from rollbook.sources.stored import KeyedTable, VersionedTable
 from rollbook.streaming.monitor import TotalsMonitor
 from rollbook.vocabulary import BOYS, DISTRICT, GIRLS, GIRLS_8_9, SCHOOL, SEGMENT
 
@@ -37,6 +37,9 @@ class SegmentEnrolment(TotalsMonitor):
         self.profile = profile
         self.last_sent = KeyedTable(self.spark, self.path("last_sent"), dict(events.dtypes), [SCHOOL])
 
+    def tables(self) -> list[VersionedTable | KeyedTable]:
+        return [self.last_sent, self.result]
+
     def prepare(self) -> None:
         self.places = self.pin("places", weighted_places(self.profile, SEGMENT))
 
@@ -93,6 +96,9 @@ class CensusCoverage(TotalsMonitor):
         self.profile = profile
         self.arrivals = KeyedTable(self.spark, self.path("arrivals"), dict(events.dtypes), [SCHOOL, "bits"])
 
+    def tables(self) -> list[VersionedTable | KeyedTable]:
+        return [self.arrivals, self.result]
+
     def prepare(self) -> None:
         self.places = self.pin("places", placements(self.profile, DISTRICT))
         self.add(project(self.places, *DISTRICT, schools="1L"), 0)

@@ -11,12 +11,21 @@ from rollbook.operators.reshape import stack
 from rollbook.sources import files
 from rollbook.sources.stored import KeyedTable, VersionedTable
 
+# The streams remember every return that they have seen, which is too much for state kept on the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class Monitor(ABC):
     """A stream that maintains stored tables under ``folder``, beside its checkpoint.
 
     Micro-batch N reads the tables as they were before version N + 1 and commits that version. If Spark
     repeats a batch after a stop, it therefore works from the same rows, and skips what is committed.
+    A run removes its own superseded versions, but keeps the one before the newest for readers still at work.
     """
 
     # The table that a batch commits last, so that its versions are the batches applied in full.
@@ -34,16 +43,30 @@ class Monitor(ABC):
     def apply(self, batch: DataFrame, version: int) -> None:
         """Commit a micro-batch of ``events`` to the tables, reading all of it exactly once."""
 
+    def tables(self) -> list[VersionedTable | KeyedTable]:
+        """The tables to which every batch commits a version."""
+        return [self.result]
+
     def current(self) -> DataFrame:
         """The result as of the last committed batch."""
         return self.result.read()
 
     def start(self, **trigger) -> StreamingQuery:
-        """Start or resume the stream. Keywords set its trigger, as in ``processingTime="5 minutes"``."""
+        """Start or resume the stream. Keywords set its trigger, as in ``processingTime="5 minutes"``.
+
+        State is kept in RocksDB unless the session names another store. The session's settings stay as they are.
+        """
         self.prepare()
         writer = self.events.writeStream.outputMode("update").foreachBatch(self._commit)
         writer = writer.option("checkpointLocation", self.path("checkpoint"))
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        unset = [key for key in _STATE_DEFAULTS if self.spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                self.spark.conf.set(key, _STATE_DEFAULTS[key])
+            return (writer.trigger(**trigger) if trigger else writer).start()
+        finally:
+            for key in unset:
+                self.spark.conf.unset(key)
 
     def catch_up(self) -> DataFrame:
         """Take in everything that has arrived so far, stop, and return the result."""
@@ -68,6 +91,8 @@ class Monitor(ABC):
             batch.write.format("noop").mode("append").save()
         else:
             self.apply(batch, version)
+        for table in self.tables():
+            table.prune(oldest=version - 1)
 
 
 class TotalsMonitor(Monitor):

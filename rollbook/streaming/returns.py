@@ -77,7 +77,13 @@ class DailyReturns(TotalsMonitor):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         tallies = named(filings="count(*)", withdrawals="count_if(withdrawn)", late_filings="count_if(late)")
-        self.add(batch.groupBy(SCHOOL, "filing_day").agg(*tallies).join(self.states, SCHOOL, "left"), version)
+        schools = batch.groupBy(SCHOOL, "filing_day").agg(*tallies).persist()
+        try:
+            # Once its size is known, Spark can broadcast a small batch and need not shuffle the states.
+            schools.count()
+            self.add(schools.join(self.states.join(schools, SCHOOL, "left_semi"), SCHOOL, "left"), version)
+        finally:
+            schools.unpersist()
 
 
 class PtrBreaches(Monitor):
@@ -104,13 +110,13 @@ class PtrBreaches(Monitor):
         enrolled = extend(social_rows(self.year.enrolment), pupils=pupils()).groupBy(SCHOOL).agg(*named(**filed))
         self.assessed = self.pin("assessed", limits.join(teachers, SCHOOL).join(enrolled, SCHOOL, "left").fillna(0))
         self.result.upsert(self._judge(self.assessed, " + ".join(filed)).where("breach"), 0)
+        # An inner join lets Spark broadcast a small batch. With an empty table, though, Spark would not
+        # compute the batch at all, and its state would not be committed.
+        self.how = "left" if self.assessed.isEmpty() else "inner"
 
     def apply(self, batch: DataFrame, version: int) -> None:
         restated = " + ".join(f"coalesce(valid_{item}.pupils, filed_{item})" for item in SOCIAL_CATEGORIES)
-        # An inner join lets Spark broadcast a small batch. With an empty table, though, Spark would not
-        # compute the batch at all, and its state would not be committed.
-        how = "left" if self.assessed.isEmpty() else "inner"
-        judged = self._judge(batch.join(self.assessed, SCHOOL, how), restated)
+        judged = self._judge(batch.join(self.assessed, SCHOOL, self.how), restated)
         self.result.upsert(judged, version, delete_if="breach IS NOT TRUE")
 
     @staticmethod

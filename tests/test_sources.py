@@ -222,6 +222,12 @@ def test_a_keyed_table_follows_upserts_and_deletes_across_compactions(spark, tmp
     assert_same_rows(table.read(among=spark.range(2, 5).toDF("key")).collect(), [(2, 5), (4, 7)])
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"version=5", "version=6"}
 
+    KeyedTable(spark, str(tmp_path), COUNTS, ["key"]).prune(oldest=6)
+    assert table.versions() == list(range(7))
+    table.prune(oldest=6)
+    assert sorted(path.name for path in tmp_path.glob("*/*")) == ["version=5", "version=5", "version=6"]
+    assert_same_rows(table.read().collect(), history[-1].items())
+
 
 def test_staged_rows_lie_in_the_folder_that_the_session_names(spark):
     staged = stage(spark.range(3))

@@ -2,10 +2,11 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from rollbook.queries import catalog
-from rollbook.sources.tables import RETURNS, stream_table
+from rollbook.sources.tables import RETURNS, SchemaError, stream_table
 from rollbook.streaming.monitor import Monitor
 from rollbook.streaming.returns import LatestReturns
 from tests.messy import messy_census
@@ -60,6 +61,30 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(spark, tmp_path, stop
         assert_same_table(run(), stated(data, name))
 
 
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_a_backlog_is_committed_in_batches_whose_old_versions_go(spark, tmp_path, name):
+    tables, streamed = messy_census(seed=5), STREAMED_TABLES[name]
+    data = write_census(tmp_path / "data", **tables)
+    for table in streamed:
+        for part in range(3):
+            write_part(data, table, tables[table][part::3], part=f"part-{part}")
+    assert_same_table(catalog()[name](spark, data, str(tmp_path / "out"), batch_bytes=1), stated(data, name))
+
+    offsets = sorted((tmp_path / "out" / "checkpoint" / "offsets").glob("[0-9]"))
+    assert len(offsets) == 3 and "RocksDBStateStoreProvider" in offsets[0].read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert {path.name for path in tmp_path.glob("out/totals/*")} <= {"version=2", "version=3"}
+
+
+def test_a_file_without_a_count_is_not_committed_as_zeros(spark, tmp_path):
+    data = write_census(tmp_path / "data", **messy_census())
+    part = f"{data}/enroll_24.parquet/part-0.parquet"
+    pq.write_table(pq.read_table(part).drop_columns("c9_g"), part.replace("part-0", "part-1"))
+    with pytest.raises(SchemaError, match="enroll_24 lacks .* c9_g"):
+        catalog()["stream_district_transitions"](spark, data, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_a_running_stream_takes_in_new_files(spark, tmp_path):
     filings = sorted(messy_census(seed=3)["enroll_returns"], key=lambda row: row["filed_at"], reverse=True)
     data = write_census(tmp_path / "data")
