@@ -1,81 +1,102 @@
-"""Jobs that apply late, corrected and withdrawn returns to stored tables."""
+"""Jobs that apply late, corrected and withdrawn returns to stored tables.
+
+Both read the census only in their first run. After that, returns may be spread over any number of runs, in any order
+and more than once, and a run writes only what they change. A run that stops leaves the last version readable.
+"""
 
 import logging
-from datetime import date
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.dates import day
-from rollbook.plans.returns import (
-    CELL_COLUMNS,
-    RESTATED_COLUMNS,
-    cell_revisions,
-    cohort_cells,
-    monthly_deliveries,
-    restate,
-    revise_cells,
-    unrestated,
-)
+from rollbook.operators.reshape import stack
+from rollbook.plans import returns as plans
+from rollbook.plans.cleaning import social_rows
+from rollbook.plans.places import weighted_places
 from rollbook.session import side_by_side
+from rollbook.sources import files
 from rollbook.sources.census import Census
-from rollbook.sources.stored import VersionedTable
+from rollbook.sources.stored import KeyedTable, VersionedTable
+from rollbook.sources.tables import RETURNS
 from rollbook.sources.workspace import stage
+from rollbook.vocabulary import DISTRICT_AREA, ENROLMENT_KEY, SCHOOL
 
 log = logging.getLogger(__name__)
 
-_BEFORE_ANY_RETURN = 0
+_PLACE_COLUMNS = {SCHOOL: "bigint", **dict.fromkeys(DISTRICT_AREA, "string"), "copies": "bigint"}
 
 
 def merge_returns(enrolment: DataFrame, returns: DataFrame, folder: str) -> DataFrame:
     """Upsert returns into the stored enrolment table, which starts as ``enrolment``, and return its rows.
 
-    Each run commits a new version, so one that stops leaves the last version readable. Returns may be
-    spread over any number of runs, in any order and more than once.
+    The first run writes the whole table as ``merged``. Later ones add the keys that they restate to ``amendments``.
     """
-    table = VersionedTable(enrolment.sparkSession, folder, RESTATED_COLUMNS)
-    versions = table.versions()
-    current = table.read() if versions else unrestated(enrolment)
-    table.commit(restate(current, returns), versions[-1] + 1 if versions else 1)
+    merged, amendments = _enrolment_tables(enrolment.sparkSession, folder)
+    valid = stage(plans.valid_returns(returns))
+    if merged.versions():
+        keys = valid.selectExpr(*ENROLMENT_KEY)
+        restated = merged.read().where("return_id IS NOT NULL").join(keys, keys.columns, "left_semi")
+        newer = stage(plans.superseding(valid, stack([restated, amendments.read(among=keys)])))
+        if not newer.isEmpty():
+            amendments.upsert(newer, max(amendments.versions(), default=0) + 1)
+    else:
+        merged.commit(plans.restate(plans.unrestated(enrolment), valid), 0)
     return read_merged_enrolment(enrolment.sparkSession, folder)
 
 
 def read_merged_enrolment(spark: SparkSession, folder: str) -> DataFrame:
     """The stored enrolment rows. Those that a return has restated carry its ``return_id`` and ``filed_at``."""
-    return VersionedTable(spark, folder, RESTATED_COLUMNS).read().where("NOT withdrawn").drop("withdrawn")
+    merged, amendments = _enrolment_tables(spark, folder)
+    rows = plans.restate(merged.read(), amendments.read()) if amendments.versions() else merged.read()
+    return rows.where("NOT withdrawn").selectExpr(*plans.RESTATED_COLUMNS).drop("withdrawn")
 
 
 def refresh_cohorts(census: Census, returns: DataFrame, folder: str) -> DataFrame:
     """Bring the stored cohort fact up to date with the returns, one UTC month of receipt at a time.
 
-    ``returns`` is the whole log so far, which only ever grows. Each month is committed under a version that
-    names the month and the number of rows received by its end. A run goes on from the last month whose
-    version is there, so it resumes after a stop, applies nothing twice, and redoes a month that has grown.
+    Beside the fact's ``cells`` the folder keeps the schools' ``places``, and in ``filings`` each key's valid return
+    with its counts. A month first commits the filings that it supersedes, with their differences, then adds those
+    to the cells, and is at last recorded under ``applied``. A month that is recorded with the same rows is skipped.
     """
-    spark = returns.sparkSession
-    table = VersionedTable(spark, folder, CELL_COLUMNS)
-    deliveries = monthly_deliveries(returns)
-    versions = {month: _month_version(month, rows) for month, rows in zip(deliveries, accumulate(deliveries.values()))}
-    applied = table.versions()
-    if applied and applied[-1] > max(versions.values(), default=_BEFORE_ANY_RETURN):
-        raise ValueError("The stored fact has taken in more returns than were given; pass the whole log")
-    start = max(set(versions.values()) & set(applied), default=_BEFORE_ANY_RETURN)
-    pending = {month: version for month, version in versions.items() if version > start}
-
-    def stored_cells() -> DataFrame:
-        if start == _BEFORE_ANY_RETURN:
-            return table.commit(cohort_cells(census), start)
-        return table.read(before=start + 1)
-
-    if not pending:
-        return stored_cells().drop("rows_24")
-    cells, changes = side_by_side(spark, stored_cells, lambda: stage(cell_revisions(census, returns)))
-    for month, version in pending.items():
-        cells = table.commit(revise_cells(cells, changes.where(f"month = {day(month)}")), version)
-        log.info("Applied the %d returns received in %s", deliveries[month], f"{month:%Y-%m}")
-    return cells.drop("rows_24")
-
-
-def _month_version(month: date, rows_so_far: int) -> int:
-    """The month as YYYYMM, followed by the number of rows in twelve digits."""
-    return (month.year * 100 + month.month) * 10**12 + rows_so_far
+    spark, counts = returns.sparkSession, plans.restatable_counts(census)
+    columns = {name: RETURNS.columns[name] for name in (*plans.SOCIAL_KEY, *plans.PRECEDENCE)}
+    columns |= {f"{name}{ending}": "bigint" for name in counts for ending in ("", "_change")}
+    filings = KeyedTable(spark, files.child(folder, "filings"), columns, plans.SOCIAL_KEY)
+    places = VersionedTable(spark, files.child(folder, "places"), _PLACE_COLUMNS)
+    cells = VersionedTable(spark, files.child(folder, "cells"), plans.CELL_COLUMNS)
+    if not cells.versions():
+        first, *_ = side_by_side(
+            spark,
+            lambda: stage(plans.cohort_cells(census)),
+            lambda: filings.load(plans.first_filed(census.next.enrolment, counts)),
+            lambda: places.commit(weighted_places(census.base.profile, DISTRICT_AREA), 0),
+        )
+        cells.commit(first, 0)
+
+    def follow_filings() -> int:
+        """Add to the cells what the filings are ahead, and give the version that both are at."""
+        version = cells.versions()[-1]
+        if version + 1 in filings.versions():
+            version += 1
+            cells.commit(plans.revise_cells(cells.read(), filings.upserted(version), places.read()), version)
+        return version
+
+    version = follow_filings()
+    records = {month: files.child(folder, "applied", name) for month, name in plans.monthly_batches(returns).items()}
+    if pending := [month for month, record in records.items() if not files.exists(spark, record)]:
+        new = social_rows(returns).where(f"{plans.RECEIPT_MONTH} IN ({', '.join(map(day, pending))})")
+        standing = filings.read(among=stage(new.selectExpr(*plans.SOCIAL_KEY).distinct()))
+        revisions = stage(plans.monthly_revisions(standing, new, counts))
+        for month in pending:
+            filings.upsert(revisions.where(f"month = {day(month)}"), version + 1)
+            version = follow_filings()
+            files.touch(spark, records[month])
+            log.info("Applied the returns received in %s", f"{month:%Y-%m}")
+    return cells.read().drop("rows_24")
+
+
+def _enrolment_tables(spark: SparkSession, folder: str) -> tuple[VersionedTable, KeyedTable]:
+    return (
+        VersionedTable(spark, files.child(folder, "merged"), plans.RESTATED_COLUMNS),
+        KeyedTable(spark, files.child(folder, "amendments"), plans.RESTATED_COLUMNS, ENROLMENT_KEY),
+    )

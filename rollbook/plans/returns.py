@@ -12,20 +12,22 @@ from pyspark.sql import DataFrame
 from rollbook.functions.columns import array, named, record, sums, totals
 from rollbook.functions.dates import day, utc_month
 from rollbook.functions.pupils import pupils
-from rollbook.operators.ranking import ROWS_SO_FAR, first_row, over
+from rollbook.operators.joins import lookup_join
+from rollbook.operators.ranking import EARLIER_ROWS, ROWS_SO_FAR, first_row, over
 from rollbook.operators.reshape import extend, project, stack
 from rollbook.plans.cleaning import social_rows, with_social_category
 from rollbook.plans.facts import cohort_counts, with_cohort_rates
-from rollbook.plans.places import sum_by_place
+from rollbook.plans.places import sum_by_place, sum_by_weighted_place
 from rollbook.plans.schools import counts_of
 from rollbook.sources.census import Census, CensusYear
 from rollbook.sources.exports import COHORT_EXPORT
 from rollbook.sources.tables import ENROLMENT, RETURNS
-from rollbook.sources.workspace import stage
 from rollbook.vocabulary import COHORT_CELL, COHORT_COUNTS, ENROLMENT_KEY, SCHOOL, STAGE_TRANSITIONS
 
 PRECEDENCE = ("filed_at", "return_id")
 RECEIPT_MONTH = utc_month("received_at")
+SOCIAL_KEY = (SCHOOL, "item_id")
+_NO_RETURN = {name: f"CAST(NULL AS {RETURNS.columns[name]})" for name in PRECEDENCE}
 
 # Restated enrolment remembers the return behind each row, and keeps withdrawn keys as marked rows, so
 # that an older return that is merged later neither overrides a key nor revives it.
@@ -43,51 +45,66 @@ def filing(values: Mapping[str, str]) -> str:
 
 def unrestated(enrolment: DataFrame) -> DataFrame:
     """A yearly enrolment table in the form of ``RESTATED_COLUMNS``, with no return applied."""
-    marks = {name: f"CAST(NULL AS {RESTATED_COLUMNS[name]})" for name in PRECEDENCE}
-    return project(enrolment, *ENROLMENT.columns, **marks, withdrawn="false")
+    return project(enrolment, *ENROLMENT.columns, **_NO_RETURN, withdrawn="false")
 
 
-def restate(current: DataFrame, returns: DataFrame) -> DataFrame:
-    """Restated enrolment after further returns. A key's valid return replaces all its rows; others stay.
+def valid_returns(returns: DataFrame) -> DataFrame:
+    """Each key's valid return, in the form of ``RESTATED_COLUMNS``."""
+    return first_row(returns.selectExpr(*RESTATED_COLUMNS), ENROLMENT_KEY, [f"{column} DESC" for column in PRECEDENCE])
 
-    The valid returns are staged, so they are broadcast if they are few, and a hot key is split otherwise.
-    """
-    filings = stack([returns.selectExpr(*RESTATED_COLUMNS), current.where("return_id IS NOT NULL")])
-    valid = stage(first_row(filings, ENROLMENT_KEY, [f"{column} DESC" for column in PRECEDENCE]))
-    untouched = current.where("return_id IS NULL").join(valid, list(ENROLMENT_KEY), "left_anti")
-    return untouched.unionByName(valid)
+
+def superseding(offered: DataFrame, applied: DataFrame) -> DataFrame:
+    """Those ``offered`` valid returns that take precedence over all that have been ``applied`` to their key."""
+    standing = applied.groupBy(*ENROLMENT_KEY).agg(*named(standing=f"max({filing({})})"))
+    compared = offered.join(standing, list(ENROLMENT_KEY), "left")
+    return compared.where(f"standing IS NULL OR {filing({})} > standing").drop("standing")
+
+
+def restate(current: DataFrame, valid: DataFrame) -> DataFrame:
+    """Restated enrolment in which each of the ``valid`` returns replaces all rows of its key."""
+    return valid.unionByName(lookup_join(current, valid.selectExpr(*ENROLMENT_KEY), ENROLMENT_KEY, "left_anti"))
+
+
+def first_filed(enrolment: DataFrame, counts: Mapping[str, str]) -> DataFrame:
+    """The ``counts`` of each social row's key in a yearly table, as a filing that any return supersedes."""
+    summed = project(social_rows(enrolment), *SOCIAL_KEY, **counts).groupBy(*SOCIAL_KEY).agg(*sums(*counts))
+    return extend(summed, **_NO_RETURN, **{f"{name}_change": "0L" for name in counts})
 
 
-def monthly_revisions(enrolment: DataFrame, returns: DataFrame, counts: Mapping[str, str]) -> DataFrame:
-    """By how much the returns received in each UTC ``month`` change the ``counts`` of each social row's key.
+def monthly_revisions(standing: DataFrame, returns: DataFrame, counts: Mapping[str, str]) -> DataFrame:
+    """Per UTC ``month`` of receipt, the returns that supersede the ``standing`` filing and all of earlier months.
 
-    All months come from one pass over the tables. Returns are first reduced to one per key and month, so a
-    school that files without end brings no more rows into the window than there are months.
+    Each has its ``counts``, and by how much it changes them. All months come from one pass. Returns are first reduced
+    to one per key and month, so a school that files without end brings no more rows into the window than there are
+    months.
     """
-    key = [SCHOOL, "item_id"]
     stated = filing({name: f"if(withdrawn, 0, {sql})" for name, sql in counts.items()})
-    filings = project(social_rows(returns), *key, month=RECEIPT_MONTH, stated=stated)
-    best = filings.groupBy(*key, "month").agg(*named(best="max(stated)"))
-    valid = project(best, *key, "month", valid=f"max(best) {over(key, ['month'], ROWS_SO_FAR)}")
-    steps = extend(valid, replaced=f"lag(valid) {over(key, ['month'])}")
-    originals = project(social_rows(enrolment), *key, **counts).groupBy(*key).agg(*sums(*counts))
-    changes = {name: f"valid.{name} - coalesce(replaced.{name}, {name}, 0)" for name in counts}
-    return project(steps.join(originals, key, "left"), *key, "month", **changes)
+    filings = project(social_rows(returns), *SOCIAL_KEY, month=RECEIPT_MONTH, stated=stated)
+    best = filings.groupBy(*SOCIAL_KEY, "month").agg(*named(best="max(stated)"))
+    known = project(standing, *SOCIAL_KEY, standing=filing({name: name for name in counts}))
+    earlier = f"max(best) {over(SOCIAL_KEY, ['month'], EARLIER_ROWS)}"
+    steps = extend(best.join(known, list(SOCIAL_KEY), "left"), replaced=f"greatest(standing, {earlier})")
+    changes = {f"{name}_change": f"best.{name} - coalesce(replaced.{name}, 0)" for name in counts}
+    return project(steps.where("replaced IS NULL OR best > replaced"), *SOCIAL_KEY, "month", "best.*", **changes)
 
 
-def monthly_deliveries(returns: DataFrame) -> dict[date, int]:
-    """The number of rows received in each UTC month, under the month's first day and oldest first."""
-    return dict(sorted(project(returns, month=RECEIPT_MONTH).groupBy("month").count().collect()))
+def monthly_batches(returns: DataFrame) -> dict[date, str]:
+    """The UTC months of receipt by their first days, oldest first, each with a name that changes with its rows."""
+    contents = named(deliveries="count(*)", checksum="abs(sum(CAST(xxhash64(return_id) AS DECIMAL(28))))")
+    months = project(returns, "return_id", month=RECEIPT_MONTH).groupBy("month").agg(*contents)
+    return {month: f"{month:%Y-%m}_{deliveries}_{checksum}" for month, deliveries, checksum in sorted(months.collect())}
 
 
 def monthly_totals(year: CensusYear, returns: DataFrame) -> DataFrame:
     """Each state's pupils as known at the end of every UTC month with returns, and that month's ``revision``."""
     filed = social_rows(year.enrolment).groupBy(SCHOOL).agg(*named(filed=f"sum({pupils()})"))
     states = stack([year.profile.selectExpr("state").distinct(), sum_by_place(filed, year.profile, ["state"])])
-    months = array(map(day, monthly_deliveries(returns)))
+    months = array(map(day, monthly_batches(returns)))
     grid = extend(states, month=f"explode(CAST({months} AS ARRAY<DATE>))")
 
-    changes = monthly_revisions(year.enrolment, returns, {"revision": pupils()}).drop("item_id")
+    counts = {"enrolled": pupils()}
+    revisions = monthly_revisions(first_filed(year.enrolment, counts), returns, counts)
+    changes = project(revisions, SCHOOL, "month", revision="enrolled_change")
     cells = stack([grid, sum_by_place(changes, year.profile, ["state", "month"])])
     return project(
         cells.groupBy("state", "month").agg(*totals("filed", "revision")),
@@ -103,14 +120,16 @@ def cohort_cells(census: Census) -> DataFrame:
     return with_cohort_rates(cohort_counts(census, counts=_CELL_COUNTS))
 
 
-def cell_revisions(census: Census, returns: DataFrame) -> DataFrame:
-    """The ``monthly_revisions`` of the next-year head counts, per affected cohort cell."""
-    changes = monthly_revisions(census.next.enrolment, returns, counts_of(census.next, _CELL_COUNTS))
-    return sum_by_place(with_social_category(changes), census.base.profile, [*COHORT_CELL, "month"])
+def restatable_counts(census: Census) -> dict[str, str]:
+    """The counts of a cohort cell that returns can change, each as an expression over an enrolment row."""
+    return counts_of(census.next, _CELL_COUNTS)
 
 
-def revise_cells(cells: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply one month of ``cell_revisions``: update and insert its cells, and delete those left without rows."""
+def revise_cells(cells: DataFrame, revisions: DataFrame, places: DataFrame) -> DataFrame:
+    """Apply one month of ``monthly_revisions``: update and insert its cells, and delete those left without rows."""
+    differences = {name: f"{name}_change" for name in _CELL_COUNTS if name in revisions.columns}
+    schools = with_social_category(project(revisions, *SOCIAL_KEY, **differences))
+    changes = sum_by_weighted_place(schools, places, COHORT_CELL)
     summed = stack([cells, changes]).groupBy(*COHORT_CELL).agg(*sums(*_CELL_COUNTS))
     earlier = (step.earlier for step in STAGE_TRANSITIONS)
     later = {step.later: f"if(rows_24 > 0, {step.later}, NULL)" for step in STAGE_TRANSITIONS}

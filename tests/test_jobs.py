@@ -11,10 +11,10 @@ from rollbook.jobs.exports import check_exports
 from rollbook.jobs.quarantine import clean_census, quarantined_rows, run_quarantine
 from rollbook.operators.reshape import project
 from rollbook.plans.register import merge_year
+from rollbook.plans.returns import RECEIPT_MONTH, monthly_batches
 from rollbook.queries import catalog
 from rollbook.sources.census import Census, CensusYear, open_table
 from rollbook.sources.exports import EXPORTS, read_csv
-from rollbook.sources.stored import VersionedTable
 from rollbook.sources.tables import RETURNS, YEARLY_TABLES
 from rollbook.vocabulary import BOYS, ENROLMENT_KEY, GIRLS, PUPIL_COUNTS
 from tests.support import TABLE_COLUMNS, assert_same_rows, assert_same_table, read_delivery, records, stated, write_part
@@ -149,6 +149,8 @@ def test_returns_can_be_merged_in_any_order_and_again(spark, census, returns, me
         merged = merge(condition)
         totals = project(merged, *ENROLMENT_KEY, "return_id", enr_boys=pupils(BOYS), enr_girls=pupils(GIRLS))
         assert_same_table(totals, stated(messy_dir, "merge_enrolment_returns"))
+    versions = sorted(str(path.relative_to(tmp_path)) for path in tmp_path.rglob("version=*"))
+    assert versions == ["amendments/changes/version=1", "merged/version=0"]
     columns = [*ENROLMENT_KEY, *PUPIL_COUNTS]
     assert_same_table(merged.select(columns), stated(messy_dir, "restated_enrolment").select(columns))
 
@@ -157,21 +159,27 @@ def test_the_cohort_fact_catches_up_after_gaps_and_stops(spark, census, returns,
     def refresh(condition):
         return corrections.refresh_cohorts(census, returns.where(condition), str(tmp_path))
 
-    def applied():
-        return VersionedTable(spark, str(tmp_path), {}).versions()
+    def versions():
+        return len(list(tmp_path.glob("cells/*/_COMMITTED")))
 
     assert_same_table(refresh("false"), stated(messy_dir, "cohort_transitions"))
     refresh("return_id % 7 > 0")
-    with_gaps = applied()
-    with stop_at_commit(3):
-        refresh("true")
-    assert len(applied()) == len(with_gaps) + 2
+    # A month can stop before its filings, before its cells, and before its record.
+    for commit in (1, 2, 4):
+        with stop_at_commit(commit):
+            refresh("true")
 
     expected = stated(messy_dir, "refresh_cohort_transitions")
     assert_same_table(refresh("true"), expected)
-    complete = applied()
-    assert complete[-1] not in with_gaps
+    complete = versions()
     assert_same_table(refresh("true"), expected)
-    assert applied() == complete
-    with pytest.raises(ValueError, match="whole log"):
-        refresh("return_id % 7 = 0")
+    assert versions() == complete
+    assert_same_table(refresh("return_id % 7 = 0"), expected)
+
+
+def test_months_can_be_passed_one_at_a_time_in_any_order_without_the_census(census, returns, messy_dir, tmp_path):
+    corrections.refresh_cohorts(census, returns.where("false"), str(tmp_path))
+    unreadable = Census(CensusYear.from_frames(2023), CensusYear.from_frames(2024))
+    for month in reversed(monthly_batches(returns)):
+        fact = corrections.refresh_cohorts(unreadable, returns.where(f"{RECEIPT_MONTH} = '{month}'"), str(tmp_path))
+    assert_same_table(fact, stated(messy_dir, "refresh_cohort_transitions"))
