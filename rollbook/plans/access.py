@@ -45,8 +45,9 @@ def pupil_flows(census: Census) -> DataFrame:
 
     Every school of a pool takes part in proportion to its size. The expected flow from one school to
     another is thus the first's moved times the second's joined over the pool's total, and pairs need not
-    be listed. A school keeps one place in both years, and unnamed places pool nobody. A grade whose
-    boys or girls add up to less than 0 is taken to have none.
+    be listed. A school keeps one place in both years, and unnamed places pool nobody. So nothing can be said
+    of the leavers of a school without a named district, and they are ``undetermined``. A grade whose boys or
+    girls add up to less than 0 is taken to have none.
     """
     counts = school_pupils(census, "enr_c8_boys_23", "enr_c8_girls_23", "enr_c9_boys_24", "enr_c9_girls_24")
     genders = (
@@ -63,16 +64,19 @@ def pupil_flows(census: Census) -> DataFrame:
         leavers="greatest(c8_enr_23 - c9_enr_24, 0)",
         newcomers="greatest(c9_enr_24 - c8_enr_23, 0)",
     )
-    blocks = _match(schools, BLOCK, "block")
+    pooled, unplaced = schools.where(is_named(DISTRICT)), schools.where(f"NOT {is_named(DISTRICT)}")
+    blocks = _match(pooled, BLOCK, "block")
     districts = _match(blocks, DISTRICT, "district")
     shares = null_safe_join(blocks, districts.drop("leavers", "newcomers"), [*DISTRICT, "gender"])
+    matched = null_safe_join(pooled, stage(shares.drop("leavers", "newcomers")), [*BLOCK, "gender"])
     return project(
-        null_safe_join(schools, stage(shares.drop("leavers", "newcomers")), [*BLOCK, "gender"]),
+        stack([matched, unplaced.withColumnRenamed("leavers", "undetermined")]).fillna(0),
         *placed.columns,
         stayed="least(c8_enr_23, c9_enr_24)",
         moved_in_block="leavers * block_placed",
         moved_in_district="leavers * (1 - block_placed) * district_placed",
         dropped_out="leavers * (1 - block_placed) * (1 - district_placed)",
+        undetermined="undetermined",
         joined_from_block="newcomers * block_filled",
         joined_from_district="newcomers * (1 - block_filled) * district_filled",
         joined_from_elsewhere="newcomers * (1 - block_filled) * (1 - district_filled)",

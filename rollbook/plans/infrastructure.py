@@ -81,6 +81,20 @@ def area_gaps(census: Census, amenities: tuple[str, ...] = ("library", "playgrou
     return extend(shares, gap_to_urban=f"{urban_share} - pct_schools")
 
 
+def water_coverage(census: Census) -> DataFrame:
+    """Per district of the school master, its schools with drinking water and the pupils of those without."""
+    schools = weighted_schools(census, DISTRICT, ["has_water"], ["total_enr_23"], {"has_water": ["drinking_water"]})
+    return schools.groupBy(*DISTRICT).agg(
+        *named(
+            school_count="sum(schools)",
+            schools_with_water="sum(has_water)",
+            pct_schools_water=percent(ratio("sum(has_water)", "sum(schools)")),
+            total_enr_23="sum(total_enr_23 * schools)",
+            pupils_without_water="sum(total_enr_23 * (schools - has_water))",
+        )
+    )
+
+
 def score_bands(census: Census) -> DataFrame:
     """School size, staffing and the girls' transition at each score, under each of the ``SCORE_DEFINITIONS``."""
     counts = ("total_enr_23", *GIRLS_COHORT)
@@ -126,28 +140,37 @@ def lagging_blocks(census: Census) -> DataFrame:
     )
 
 
-def classroom_needs(census: Census, class_size: int = 40) -> DataFrame:
+def classroom_needs(census: Census, class_size: int = 40, max_rows: int = 12) -> DataFrame:
     """Per named district, the classrooms to build so that no school exceeds ``class_size``, and those to repair.
 
     Spare rooms in one school do not help another, so the need is worked out school by school. Only schools
     with pupils that report their rooms count; of several facility rows, the largest numbers are taken.
+
+    A school files a row per social category. A code with more than ``max_rows`` stands for many centres, as in
+    distance learning, whose pupils do not sit in its rooms. Such codes and their pupils are counted apart.
     """
     rooms = (
         census.base.facility.where("total_class_rooms >= 0")
         .groupBy(SCHOOL)
         .agg(*named(rooms="max(total_class_rooms)", good="max(classrooms_in_good_condition)"))
     )
-    enrolled = base_year_pupils(census, "total_enr_23").where("total_enr_23 > 0")
+    enrolled = base_year_pupils(census, "total_enr_23", "rows_23").where("total_enr_23 > 0")
     places = placements(census.base.profile, DISTRICT).where(is_named(DISTRICT))
     schools = extend(join_all([enrolled, rooms, places], SCHOOL), needed=ceil_div("total_enr_23", class_size))
+
+    def of_schools(value: str) -> str:
+        return f"sum(if(rows_23 <= {max_rows:d}, {value}, 0L))"
+
     return schools.groupBy(*DISTRICT).agg(
         *named(
-            schools="count(*)",
-            classrooms="sum(rooms)",
-            pupils_per_classroom=ratio("sum(total_enr_23)", "sum(rooms)"),
-            crowded_schools="count_if(needed > rooms)",
-            rooms_to_build="sum(greatest(needed - rooms, 0))",
-            rooms_to_repair="sum(if(good BETWEEN 0 AND rooms, rooms - good, 0))",
+            schools=of_schools("1"),
+            classrooms=of_schools("rooms"),
+            pupils_per_classroom=ratio(of_schools("total_enr_23"), of_schools("rooms")),
+            crowded_schools=of_schools("int(needed > rooms)"),
+            rooms_to_build=of_schools("greatest(needed - rooms, 0)"),
+            rooms_to_repair=of_schools("if(good BETWEEN 0 AND rooms, rooms - good, 0)"),
+            catch_all_codes=f"count(*) - {of_schools('1')}",
+            catch_all_pupils=f"sum(total_enr_23) - {of_schools('total_enr_23')}",
         )
     )
 

@@ -127,25 +127,29 @@ def catch_all_codes(tables: Mapping[str, DataFrame], one_in: int = 100) -> DataF
 def suspect_counts(census: Census, at_least: int = 20, times: int = 5) -> DataFrame:
     """The enrolment cells that seem to have been typed with a digit too many, of any item group.
 
-    Such a cell has ``at_least`` pupils, and more than ``times`` as many as the next largest of its row.
+    Such a cell has ``at_least`` pupils, and more than ``times`` as many as both the ``next_largest`` of its row and
+    the largest of its key in the ``other_year``. Unless one of those is positive there is nothing to judge it by.
     """
-    cells = array(f"coalesce({count}, 0)" for count in PUPIL_COUNTS)
+    cells, largest = array(f"coalesce({count}, 0)" for count in PUPIL_COUNTS), f"greatest({', '.join(PUPIL_COUNTS)})"
 
-    def search(year: CensusYear) -> DataFrame:
-        large = year.enrolment.where(f"greatest({', '.join(PUPIL_COUNTS)}) >= {at_least:d}")
+    def search(year: CensusYear, other: CensusYear) -> DataFrame:
+        large = year.enrolment.where(f"{largest} >= {at_least:d}")
         sized = extend(large, census_year=year.year, sizes=f"sort_array({cells}, false)")
-        located = extend(sized, cell=f"array_position({cells}, sizes[0]) - 1")
+        located = extend(sized.where(f"sizes[0] > {times:d}L * sizes[1]"), cell=f"array_position({cells}, sizes[0]) - 1")
         found = {**grade_and_gender("cell"), "pupils": "sizes[0]", "next_largest": "sizes[1]"}
-        return project(located, "census_year", *ENROLMENT_KEY, **found)
+        outliers = project(located, "census_year", *ENROLMENT_KEY, **found)
+        usual = other.enrolment.groupBy(*ENROLMENT_KEY).agg(*named(other_year=f"max({largest})"))
+        return outliers.join(usual, list(ENROLMENT_KEY), "left").selectExpr(*outliers.columns, "other_year")
 
-    return stack(map(search, census)).where(f"pupils > {times:d}L * next_largest")
+    compared = stack([search(census.base, census.next), search(census.next, census.base)])
+    return compared.where(f"{times:d}L * greatest(next_largest, other_year) BETWEEN 1 AND pupils - 1")
 
 
 def spelling_variants(census: Census) -> DataFrame:
     """The states, districts and blocks that differ from a commoner one only in case, spacing or punctuation.
 
     Every report shows such a variant as a place of its own. The ``usual_name`` is that of the spelling with
-    the most profile rows over both years, and ties go by name.
+    the most profile rows over both years and all spellings of the places above it, and ties go by name.
     """
     listings = stack(year.profile.selectExpr(*BLOCK) for year in census)
     blocks = stage(listings.groupBy(*BLOCK).agg(*named(profile_rows="count(*)")))
@@ -153,7 +157,8 @@ def spelling_variants(census: Census) -> DataFrame:
     def variants(place: tuple[str, ...]) -> DataFrame:
         level = place[-1]
         spellings = extend(roll_up(blocks, place, "profile_rows"), loose=array(map(loosely_spelled, place)))
-        usual = project(first_row(spellings, ["loose"], ["profile_rows DESC", level]), "loose", usual_name=level)
+        pooled = spellings.groupBy("loose", level).agg(*named(profile_rows="sum(profile_rows)"))
+        usual = project(first_row(pooled, ["loose"], ["profile_rows DESC", level]), "loose", usual_name=level)
         return extend(spellings.join(usual, "loose").where(f"{level} != usual_name"), place_level=text(level))
 
     levels = stack(map(variants, (STATE, DISTRICT, BLOCK)))

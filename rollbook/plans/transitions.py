@@ -9,7 +9,7 @@ from rollbook.operators.ranking import over, top, top_share
 from rollbook.operators.reshape import extend, project, stack, unfold
 from rollbook.operators.sampling import bootstrap_sums
 from rollbook.plans.facts import cohort_counts
-from rollbook.plans.places import placements, roll_up, sum_by_place
+from rollbook.plans.places import home_places, placements, roll_up
 from rollbook.plans.schools import GIRLS_COHORT, school_pupils
 from rollbook.sources.census import Census
 from rollbook.vocabulary import (
@@ -121,8 +121,9 @@ def grade_flows(census: Census) -> DataFrame:
     """Per named state, gender and grade, the base-year pupils who were promoted, repeated or dropped out.
 
     A plain transition rate counts a grade's repeaters as lost, and those of the grade above as promoted.
-    This takes the next year's repeaters out of both. Pupils moving in can make the dropouts negative.
-    Pre-primary is left out, since most of grade 1 are new to school.
+    This takes the next year's repeaters out of both. Every school counts once, in its home state, also one
+    that opens in the next year. Where more pupils turn up than there were, the excess is the ``net_inflow``
+    and nobody has dropped out. Pre-primary is left out, since most of grade 1 are new to school.
     """
     promotions = [step for step in ALL_TRANSITIONS if step.grade > 0]
     counts = head_counts(promotions)
@@ -131,7 +132,7 @@ def grade_flows(census: Census) -> DataFrame:
         .groupBy(SCHOOL)
         .agg(*sums(*PUPIL_COUNTS))
     )
-    placed = stack([cohort_counts(census, STATE, counts), sum_by_place(repeaters, census.base.profile, STATE)])
+    placed = stack([school_pupils(census, *counts), repeaters]).join(home_places(census, STATE), SCHOOL)
     steps = (
         {
             "gender": text(step.gender),
@@ -143,8 +144,9 @@ def grade_flows(census: Census) -> DataFrame:
         for step in promotions
     )
     grades = unfold(roll_up(placed, STATE, *counts, *PUPIL_COUNTS), STATE, steps)
+    missing = "(enr_23 - promoted - repeated)"
     return extend(
-        extend(grades, dropped_out="enr_23 - promoted - repeated"),
+        extend(grades, dropped_out=f"greatest({missing}, 0)", net_inflow=f"greatest(-{missing}, 0)"),
         promotion_pct=percent(ratio("promoted", "enr_23")),
         repetition_pct=percent(ratio("repeated", "enr_23")),
         dropout_pct=percent(ratio("dropped_out", "enr_23")),

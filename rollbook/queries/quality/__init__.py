@@ -33,7 +33,7 @@ def frequent_school_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suspect_enrolment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enrolment cells so far above the rest of their row that they are probably mistyped."""
+    """The enrolment cells so far above their row and the other year that they are probably mistyped."""
     return quality.suspect_counts(Census.open(spark, data_dir))
 
 

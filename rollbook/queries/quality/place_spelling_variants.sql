@@ -8,6 +8,6 @@ WITH spellings AS (
 )
 SELECT ['state', 'district', 'block'][len(names)] AS place_level,
        names[1] AS state, names[2] AS district, names[3] AS block, profile_rows,
-       first_value(names[-1]) OVER (PARTITION BY letters ORDER BY profile_rows DESC, names[-1]) AS usual_name
-FROM spellings
+       first_value(names[-1]) OVER (PARTITION BY letters ORDER BY pooled DESC, names[-1]) AS usual_name
+FROM (SELECT *, sum(profile_rows) OVER (PARTITION BY letters, names[-1]) AS pooled FROM spellings)
 QUALIFY names[-1] <> usual_name

@@ -171,7 +171,7 @@ def test_flows_account_for_every_pupil_and_balance_in_every_pool(spark, data_dir
     assert (flows.c8_enr_23.sum(), flows.c9_enr_24.sum()) == (cells[2023, 8], cells[2024, 9])
     assert not flows.duplicated(["pseudocode", "gender"]).any()
 
-    went = flows[["stayed", "moved_in_block", "moved_in_district", "dropped_out"]]
+    went = flows[["stayed", "moved_in_block", "moved_in_district", "dropped_out", "undetermined"]]
     came = flows[["stayed", "joined_from_block", "joined_from_district", "joined_from_elsewhere"]]
     assert (went >= 0).all(axis=None) and np.allclose(went.sum(axis=1), flows.c8_enr_23)
     assert (came >= 0).all(axis=None) and np.allclose(came.sum(axis=1), flows.c9_enr_24)
@@ -183,7 +183,7 @@ def test_flows_account_for_every_pupil_and_balance_in_every_pool(spark, data_dir
     assert np.allclose(districts.dropped_out, (districts.c8_enr_23 - districts.c9_enr_24).clip(lower=0))
 
 
-def test_flows_fill_the_own_block_first(spark, tmp_path):
+def test_flows_fill_the_own_block_first_and_leave_unplaced_schools_open(spark, tmp_path):
     blocks = {1: "A", 2: "A", 3: "A", 4: "B"}
     profiles = [{"pseudocode": code, "state": "S", "district": "D", "block": block} for code, block in blocks.items()]
     social = {"item_group": 1, "item_id": 1}
@@ -191,17 +191,18 @@ def test_flows_fill_the_own_block_first(spark, tmp_path):
         tmp_path,
         profile_23=profiles[:3],
         profile_24=profiles,
-        enroll_23=[{"pseudocode": code, "c8_g": girls, **social} for code, girls in {1: 30, 2: 10, 3: 5}.items()],
+        enroll_23=[{"pseudocode": code, "c8_g": girls, **social} for code, girls in {1: 30, 2: 10, 3: 5, 5: 8}.items()],
         enroll_24=[{"pseudocode": code, "c9_g": girls, **social} for code, girls in {3: 25, 4: 12}.items()],
     )
     flows = transitions.pupil_flow_estimate(spark, folder).drop("state", "district", "block", "gender")
     assert_same_rows(
         flows.collect(),
         [
-            (1, 30, 0, 0, 15.0, 9.0, 6.0, 0.0, 0.0, 0.0),
-            (2, 10, 0, 0, 5.0, 3.0, 2.0, 0.0, 0.0, 0.0),
-            (3, 5, 25, 5, 0.0, 0.0, 0.0, 20.0, 0.0, 0.0),
-            (4, 0, 12, 0, 0.0, 0.0, 0.0, 0.0, 12.0, 0.0),
+            (1, 30, 0, 0, 15.0, 9.0, 6.0, 0, 0.0, 0.0, 0.0),
+            (2, 10, 0, 0, 5.0, 3.0, 2.0, 0, 0.0, 0.0, 0.0),
+            (3, 5, 25, 5, 0.0, 0.0, 0.0, 0, 20.0, 0.0, 0.0),
+            (4, 0, 12, 0, 0.0, 0.0, 0.0, 0, 0.0, 12.0, 0.0),
+            (5, 8, 0, 0, 0.0, 0.0, 0.0, 8, 0.0, 0.0, 0.0),
         ],
     )
 
