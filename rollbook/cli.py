@@ -8,8 +8,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.jobs import dashboard
 from rollbook.jobs.exports import run_exports
 from rollbook.jobs.report import run_report
+from rollbook.jobs.revisions import CHANGES, compare_releases
 from rollbook.queries import catalog
 from rollbook.session import build_session
 from rollbook.sources.exports import read_csv, write_csv
@@ -53,6 +55,24 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--out", required=True, help="folder for the report's tables")
     report.set_defaults(run=_report)
 
+    select = commands.add_parser("select", help="answer a dashboard selection from the exports")
+    select.add_argument("--exports", required=True, help="folder with the exports")
+    select.add_argument("--by", nargs="*", default=[], help="columns to group by")
+    select.add_argument("--filters", type=json.loads, default={}, help="the allowed values per column, as JSON")
+    select.add_argument("--out", help="folder to write the answer into, in place of showing its first rows")
+    select.set_defaults(run=_select, name="selection", format="csv")
+
+    model = commands.add_parser("model", help="store the exports as the dashboard's star schema")
+    model.add_argument("--exports", required=True, help="folder with the three exports")
+    model.add_argument("--out", required=True, help="folder for the model's tables")
+    model.set_defaults(run=_model)
+
+    compare = commands.add_parser("compare", help="list the counts that differ between two releases of the exports")
+    compare.add_argument("--old", required=True, help="folder with the earlier release")
+    compare.add_argument("--new", required=True, help="folder with the later release")
+    compare.add_argument("--out", help="folder to write the list into, in place of showing its first rows")
+    compare.set_defaults(run=_compare, name=CHANGES, format="csv")
+
     query = commands.add_parser("run", help="run a query, maintenance job or stream by name")
     query.add_argument("name", choices=catalog(), metavar="name", help="see the command list")
     query.add_argument("--data", required=True, help="folder with both years' tables")
@@ -81,12 +101,27 @@ def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     run_report(spark, arguments.exports, arguments.out).show(truncate=False)
 
 
+def _select(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    _hand_out(dashboard.select(spark, arguments.exports, arguments.by, arguments.filters), arguments)
+
+
+def _model(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    dashboard.publish_model(spark, arguments.exports, arguments.out).show(truncate=False)
+
+
+def _compare(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    _hand_out(compare_releases(spark, arguments.old, arguments.new), arguments)
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     query = catalog()[arguments.name]
     if arguments.tables and "out_dir" not in inspect.signature(query).parameters:
         raise ValueError(f"{arguments.name} keeps no tables; use --out to write its result")
     tables = {"out_dir": arguments.tables} if arguments.tables else {}
-    result = query(spark, arguments.data, **tables, **arguments.options)
+    _hand_out(query(spark, arguments.data, **tables, **arguments.options), arguments)
+
+
+def _hand_out(result: DataFrame, arguments: argparse.Namespace) -> None:
     if not arguments.out:
         result.show(truncate=False)
     elif arguments.format == "csv":

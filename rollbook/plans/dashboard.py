@@ -58,11 +58,32 @@ def slice_measures(
     filters = filters or {}
     if unknown := [column for column in (*by, *filters) if column not in fact.columns]:
         raise ValueError(f"The fact table has no column {', '.join(unknown)}")
-    for column, allowed in filters.items():
-        allowed = [allowed] if isinstance(allowed, str) else list(allowed)
+    return _filtered(fact, filters).groupBy(*by).agg(*named(**measures))
+
+
+def slice_both_facts(
+    segments: DataFrame, cohorts: DataFrame, by: Sequence[str] = (), filters: Mapping[str, Collection] | None = None
+) -> DataFrame:
+    """The measures of both facts side by side, for every ``by`` with a kept row in either.
+
+    A filter applies only to a fact that has its column, and a fact without a ``by`` column counts under null there.
+    Raises ValueError for a column that neither fact has.
+    """
+    filters, known = filters or {}, {*segments.columns, *cohorts.columns}
+    if unknown := [column for column in (*by, *filters) if column not in known]:
+        raise ValueError(f"Neither fact table has a column {', '.join(unknown)}")
+    sizes = ("school_count", GIRLS_8_9.earlier)
+    measures = {**dict.fromkeys(sizes), **SEGMENT_MEASURES, **COHORT_MEASURES, "_rows": "count(*)"}
+    groups = stack(_filtered(fact, filters) for fact in (segments, cohorts)).groupBy(*by).agg(*named(**measures))
+    return groups.where("_rows > 0").drop("_rows", GIRLS_10_11.earlier)
+
+
+def _filtered(fact: DataFrame, filters: Mapping[str, Collection]) -> DataFrame:
+    for column in filters.keys() & fact.columns:
+        allowed = [filters[column]] if isinstance(filters[column], str) else list(filters[column])
         chosen = fact[column].isin(allowed)
         fact = fact.where(chosen | fact[column].isNull() if None in allowed else chosen)
-    return fact.groupBy(*by).agg(*named(**measures))
+    return fact
 
 
 def measures_by_level(fact: DataFrame, measures: Mapping[str, str], filters: Mapping[str, str]) -> DataFrame:

@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame
 from rollbook.queries import (
     dashboard,
     enrolment,
+    equity,
     exports,
     infrastructure,
     predictions,
+    publishing,
     quality,
     register,
     retention,
@@ -29,7 +31,9 @@ from rollbook.queries import (
 
 _TOPICS = (
     exports,
+    publishing,
     transitions,
+    equity,
     retention,
     dashboard,
     infrastructure,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.jobs import exports, report
 from rollbook.plans import facts, schools
-from rollbook.queries.outputs import deliver, output_folder
+from rollbook.queries.outputs import deliver, exported, output_folder
 from rollbook.sources import files
 from rollbook.sources.census import Census, open_table
 from rollbook.sources.exports import COHORT_EXPORT, SEGMENT_EXPORT, read_export, write_csv
@@ -51,16 +51,10 @@ def run_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def check_export_integrity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the exports, and check the files for rows, columns, null keys and repeated keys."""
-    return exports.check_exports(spark, _exported(spark, data_dir, out_dir))
+    return exports.check_exports(spark, exported(spark, data_dir, out_dir))
 
 
 def policy_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the exports, run the report job on the files, and give its headline figures."""
-    folder = _exported(spark, data_dir, out_dir)
+    folder = exported(spark, data_dir, out_dir)
     return report.run_report(spark, folder, files.child(folder, "report"))
-
-
-def _exported(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
-    folder = output_folder(spark, out_dir, "exports")
-    exports.write_exports(Census.open(spark, data_dir), open_table(spark, data_dir, STATE_ANEMIA), folder)
-    return folder

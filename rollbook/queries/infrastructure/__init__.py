@@ -42,6 +42,11 @@ def rural_urban_facility_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return infrastructure.area_gaps(Census.open(spark, data_dir))
 
 
+def district_water_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each district's share of schools with drinking water, and the pupils who go without."""
+    return infrastructure.water_coverage(Census.open(spark, data_dir))
+
+
 def infra_score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """School size, staffing and the girls' transition at each score, under three definitions of the score."""
     return infrastructure.score_bands(Census.open(spark, data_dir))

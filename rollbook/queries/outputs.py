@@ -4,7 +4,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.jobs.exports import write_exports
+from rollbook.sources.census import Census, open_table
 from rollbook.sources.exports import write_csv
+from rollbook.sources.tables import STATE_ANEMIA
 from rollbook.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -20,3 +23,10 @@ def output_folder(spark: SparkSession, out_dir: str | None, purpose: str) -> str
 def deliver(rows: DataFrame, out_dir: str | None, name: str) -> None:
     """Write the rows as the CSV table ``name`` in the ``output_folder``, replacing an earlier one."""
     write_csv(rows, output_folder(rows.sparkSession, out_dir, name), name)
+
+
+def exported(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
+    """Write a data folder's three exports into the ``output_folder``, and return that."""
+    folder = output_folder(spark, out_dir, "exports")
+    write_exports(Census.open(spark, data_dir), open_table(spark, data_dir, STATE_ANEMIA), folder)
+    return folder

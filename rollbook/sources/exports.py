@@ -1,6 +1,6 @@
 """CSV files for spreadsheets and dashboards, and the declared schemas of the three exports."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from rollbook.vocabulary import COHORT_CELL, COHORT_COUNTS, DISTRICT_AREA, SEGME
 # RFC 4180: quotes inside a field are doubled, and quoted fields may span lines. By default Spark
 # would escape with a backslash, trim outer spaces and write empty text as "".
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_WRITE_OPTIONS = {**_DIALECT, "emptyValue": ""}
+_WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "partitionOverwriteMode": "static"}
 _READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False, "columnPruning": False}
 
 
@@ -71,12 +71,12 @@ ANEMIA_EXPORT = Export("state_anemia_rates", STATE, STATE_ANEMIA.columns)
 EXPORTS = (SEGMENT_EXPORT, COHORT_EXPORT, ANEMIA_EXPORT)
 
 
-def write_csv(rows: DataFrame, folder: str, name: str) -> None:
+def write_csv(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] | None = None) -> None:
     """Write the rows as CSV files with headers into ``folder/name``, replacing an earlier table there.
 
     Null and empty text both become an empty field. Nothing else in ``folder`` is touched.
     """
-    rows.write.options(**_WRITE_OPTIONS).mode("overwrite").format("csv").save(files.child(folder, name))
+    rows.write.save(files.child(folder, name), "csv", "overwrite", partition_by, **_WRITE_OPTIONS)
 
 
 def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str] | None = None) -> DataFrame:
