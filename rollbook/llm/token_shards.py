@@ -55,14 +55,13 @@ def write_token_shards(
     if not 0 <= end_id < 1 << 32:
         raise ValueError("end_id must fit in 32 unsigned bits")
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    # A Python worker keeps a broadcast value between tasks, and with it the pieces that the encoder remembers.
+    encoder = spark.sparkContext.broadcast(Encoder(Path(tokenizer_path).read_text(encoding="utf-8")))
 
     def build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = (batch[run] for batch in batches for run in bounded_ranges(text_bytes(batch["text"])[1], shard_bytes))
-        encoder = None
         for serial, rows in enumerate(runs):
-            encoder = encoder or Encoder(definition.value)
-            shard = {"part": TaskContext.get().partitionId(), "serial": serial, **_build(rows, encoder, end_id)}
+            shard = {"part": TaskContext.get().partitionId(), "serial": serial, **_build(rows, encoder.value, end_id)}
             yield pa.RecordBatch.from_pylist([shard], _SHARD)
 
     order = [F.col("doc_id"), F.xxhash64("text")]

@@ -69,8 +69,8 @@ class Encoder:
         new = pieces.filter(rows < 0)
         rows[rows < 0] = len(self._known_pieces) + np.arange(len(new))
 
-        offsets, strings = text_bytes(new)[1], new.cast(pa.large_string())
-        runs = (self._ids(strings[run].to_pylist()) for run in bounded_ranges(offsets, _BYTES_AT_ONCE))
+        offsets, strings = text_bytes(new)[1], new.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        runs = (self._ids(strings[run].tolist()) for run in bounded_ranges(offsets, _BYTES_AT_ONCE))
         ids = np.concatenate([np.empty(0, np.uint32), *runs])
         new_ids = pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
 
@@ -80,7 +80,8 @@ class Encoder:
         return all_ids.take(rows)
 
     def _ids(self, text: str | list[str]) -> np.ndarray:
-        encoding = self._tokenizer.encode(text, is_pretokenized=isinstance(text, list), add_special_tokens=False)
+        in_pieces = isinstance(text, list)
+        (encoding,) = self._tokenizer.encode_batch_fast([text], is_pretokenized=in_pieces, add_special_tokens=False)
         return np.array(encoding.ids, np.uint32)
 
 
