@@ -20,8 +20,6 @@ _PENALTY = 1.0
 _INTERCEPT_PENALTY = 0.01
 _TOLERANCE = 1e-5
 _MAX_STEPS = 100
-# Far from its optimum a logistic model would overshoot, so longer steps are shortened to this.
-_MAX_ODDS_STEP = 2.0
 # Guards against overflow, which would give probabilities of exactly 0 and 1.
 _MAX_LOG_ODDS = 30
 # Coefficients are rounded, so that the order in which tasks finish does not show in the predictions.
@@ -70,43 +68,57 @@ def cross_fit(rows: DataFrame, key: str, model: LinearModel, folds: int = 5, see
 
 
 def _fit(training: DataFrame, terms: Mapping[str, str], model: LinearModel, folds: int) -> list[_Coefficients]:
-    """Newton's method for all folds at once, with one pass per step. A linear model is solved by the first.
+    """Newton's method for all folds at once, with one pass per step.
 
-    A pass sums the gradient and curvature over just the pairs of features that occur together.
+    A linear model is solved by the first step. A logistic one can overshoot, so a step that raises the loss is halved.
     """
     start = math.log(model.prior / (1 - model.prior)) if model.binary else model.prior
-    fitted = [{0: start}] * folds
-    features = array(record({"feature": feature, "value": value}) for feature, value in terms.items())
+    fitted, losses, steps = [{0: start}] * folds, [math.inf] * folds, [{0: 0.0}] * folds
     for _ in range(_MAX_STEPS):
-        scored = extend(training, mean=_prediction(fitted, "fold", terms, model.binary), features=features)
-        pairs = extend(extend(scored, one="explode(features)"), other="explode(features)")
-        variance = "mean * (1 - mean)" if model.binary else "1"
-        sums = named(
-            slope="sum(weight * (label - mean) * one.value)",
-            curvature=f"sum(weight * {variance} * one.value * other.value)",
-        )
-        pairs = pairs.where("one.feature <= other.feature").groupBy("fold", *named(i="one.feature", j="other.feature"))
-        found = pairs.agg(*sums).collect()
-        steps = [_newton_step([row for row in found if row.fold == fold], fitted[fold], start) for fold in range(folds)]
-        longest = max(abs(change) for step in steps for change in step.values())
-        share = _MAX_ODDS_STEP / max(longest, _MAX_ODDS_STEP) if model.binary else 1
-        fitted = [{i: old.get(i, 0) + share * change for i, change in step.items()} for old, step in zip(fitted, steps)]
-        if not model.binary or longest < _TOLERANCE:
-            return fitted
+        trials = list(map(_moved, fitted, steps))
+        sums = _derivatives(training, trials, terms, model.binary)
+        for fold, trial in enumerate(trials):
+            loss, step = _newton_step([row for row in sums if row.fold == fold], trial, start)
+            if loss <= losses[fold] or math.isclose(loss, losses[fold]):
+                fitted[fold], losses[fold], steps[fold] = trial, loss, step
+            else:
+                steps[fold] = {feature: change / 2 for feature, change in steps[fold].items()}
+        if not model.binary or all(abs(change) < _TOLERANCE for step in steps for change in step.values()):
+            return list(map(_moved, fitted, steps))
     raise RuntimeError(f"The model of {model.label} has not converged in {_MAX_STEPS} steps")
 
 
-def _newton_step(sums: Sequence[Row], current: _Coefficients, start: float) -> _Coefficients:
+def _derivatives(training: DataFrame, at: Sequence[_Coefficients], terms: Mapping[str, str], binary: bool) -> list[Row]:
+    """Each fold's loss, slope and curvature, for just the pairs of features ``i`` <= ``j`` that occur together."""
+    features = array(record({"feature": feature, "value": value}) for feature, value in terms.items())
+    scored = extend(training, mean=_prediction(at, "fold", terms, binary), features=features)
+    pairs = extend(extend(scored, one="explode(features)"), other="explode(features)")
+    sums = named(
+        loss="-sum(weight * (label * ln(mean) + (1 - label) * ln(1 - mean)))" if binary else "0D",
+        slope="sum(weight * (label - mean) * one.value)",
+        curvature=f"sum(weight * {'mean * (1 - mean)' if binary else 1} * one.value * other.value)",
+    )
+    upper = pairs.where("one.feature <= other.feature")
+    return upper.groupBy("fold", *named(i="one.feature", j="other.feature")).agg(*sums).collect()
+
+
+def _newton_step(sums: Sequence[Row], current: _Coefficients, start: float) -> tuple[float, _Coefficients]:
+    """One fold's penalised loss, and the step to the minimum of its quadratic approximation."""
     features = sorted({0, *(row.i for row in sums)})
     place = {feature: index for index, feature in enumerate(features)}
     penalties = np.array([_INTERCEPT_PENALTY, *[_PENALTY] * len(features[1:])])
-    curvature = np.diag(penalties)
-    slope = penalties * [start - current[0], *(-current.get(feature, 0) for feature in features[1:])]
+    offsets = np.array([current[0] - start, *(current.get(feature, 0) for feature in features[1:])])
+    curvature, slope = np.diag(penalties), -penalties * offsets
     for row in sums:
         i, j = place[row.i], place[row.j]
         curvature[i, j] = curvature[j, i] = curvature[i, j] + row.curvature
         slope[i] += row.slope if i == j else 0
-    return dict(zip(features, np.linalg.solve(curvature, slope).tolist()))
+    loss = sum(row.loss for row in sums if row.j == 0) + penalties @ offsets**2 / 2
+    return loss, dict(zip(features, np.linalg.solve(curvature, slope).tolist()))
+
+
+def _moved(current: _Coefficients, step: _Coefficients) -> _Coefficients:
+    return {feature: current.get(feature, 0) + change for feature, change in step.items()}
 
 
 def _prediction(fitted: Sequence[_Coefficients], fold: str, terms: Mapping[str, str], binary: bool) -> str:
