@@ -5,7 +5,8 @@ from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-ARTICLE, MAIN, FURNITURE, HIDDEN = "article", "main", "furniture", "hidden"
+ARTICLE, MAIN, CONTENT, HEADLINED = "article", "main", "content", "headlined"
+FURNITURE, HIDDEN = "furniture", "hidden"
 
 # HTML elements by how they are shown.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -33,6 +34,8 @@ _FURNITURE_WORDS = frozenset(
     "pagination popup promo related replies reply share sharing side sidebar signup social sponsor sponsored "
     "subscribe topbar widget".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
 # Classes such as "has-sidebar" or "tag-social" describe a layout or a topic, not the element.
 _MODIFIERS = frozenset("category has no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -49,7 +52,7 @@ class Block(NamedTuple):
 
 
 class Region(NamedTuple):
-    """The blocks within an element that is marked as article, main content or furniture."""
+    """The blocks within an element that is marked as content of some kind or as furniture, or has an ``h1``."""
 
     role: str
     blocks: range
@@ -63,7 +66,7 @@ class _Element(NamedTuple):
 
 
 def split_page(html: str) -> tuple[list[Block], list[Region]]:
-    """The page's visible blocks in order, and its marked regions. Broken markup is tolerated."""
+    """The page's visible blocks in order, and its regions, inner ones first. Broken markup is tolerated."""
     splitter = _Splitter()
     # Browsers read a marked section as a comment, whereas the parser rejects those that it doesn't know.
     splitter.feed(html.replace("<![", "<!_["))
@@ -79,15 +82,18 @@ def _role(tag: str, attributes: dict[str, str | None], in_article: bool) -> str
     if "main" in (tag, attributes.get("role")):
         return MAIN
     marks = {tag} & _FURNITURE_TAGS | {attributes.get("role")} & _FURNITURE_ROLES
-    for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
-        words = {word.lower() for word in _NAME_WORD.findall(name)}
-        if tag not in HEADINGS and not words & _MODIFIERS:
-            marks |= words & _FURNITURE_WORDS
-            in_article |= bool(words & {"article", "entry", "post", "story"})
+    words = set() if tag in HEADINGS else _name_words(f"{attributes.get('class') or ''} {attributes.get('id') or ''}")
     # An article's own header holds its headline.
-    if marks - ({"header"} if in_article else set()):
+    if (marks | words & _FURNITURE_WORDS) - ({"header"} if in_article or words & _ARTICLE_WORDS else set()):
         return FURNITURE
-    return ARTICLE if "article" in (tag, attributes.get("role")) else None
+    if "article" in (tag, attributes.get("role")):
+        return ARTICLE
+    return CONTENT if tag in ("div", "section", "td") and words & _CONTENT_WORDS else None
+
+
+def _name_words(names: str) -> set[str]:
+    each = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names.split())
+    return set().union(*(words for words in each if not words & _MODIFIERS))
 
 
 class _Splitter(HTMLParser):
@@ -99,6 +105,7 @@ class _Splitter(HTMLParser):
         self._open_blocks = [_Element("html", 0, None, 0)] * 2
         self._open_tags, self._open_roles = Counter(), Counter()
         self._elements = 0
+        self._last_headline = -1
         self._pieces: list[str] = []
         self._link_chars = 0
         self._after_break = False
@@ -151,12 +158,16 @@ class _Splitter(HTMLParser):
             self._open_blocks.pop()
         self._open_tags[element.tag] -= 1
         self._open_roles[element.role] -= 1
-        if element.role not in (None, HIDDEN) and element.first_block < len(self.blocks):
-            self.regions.append(Region(element.role, range(element.first_block, len(self.blocks))))
+        held = range(element.first_block, len(self.blocks))
+        if held and element.role not in (None, HIDDEN):
+            self.regions.append(Region(element.role, held))
+        if self._last_headline in held and element.tag in ("div", "td"):
+            self.regions.append(Region(HEADLINED, held))
 
     def _end_block(self) -> None:
         if words := "".join(self._pieces).split():
             text = " ".join(words)
             parent, own = self._open_blocks[-2:]
+            self._last_headline = len(self.blocks) if own.tag == "h1" else self._last_headline
             self.blocks.append(Block(text, self._link_chars / (len(text) - len(words) + 1), own.tag, parent.number))
         self._pieces, self._link_chars = [], 0

@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.html_blocks import ARTICLE, FURNITURE, HEADINGS, MAIN, Block, Region, split_page
+from rollbook.llm.html_blocks import ARTICLE, CONTENT, FURNITURE, HEADINGS, HEADLINED, MAIN, Block, Region, split_page
 from rollbook.llm.rows import or_empty
 from rollbook.llm.stop_words import STOP_WORDS
 
 GOOD, BAD, NEAR_GOOD, SHORT = "good", "bad", "near good", "short"
 _PUNCTUATION = ".,;:!?¡¿\"'«»“”„()"
+_LEAST_BODY_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     blocks, regions = split_page(html)
     furniture = _furniture(blocks, regions)
     weights = [0 if out else len(block.text) * (1 - block.link_density) for block, out in zip(blocks, furniture)]
-    declared = _declared_body(blocks, regions, weights)
+    declared = _declared_body(blocks, regions, weights, rules)
     body = declared or _heaviest_run(blocks, weights, rules)
 
     judged = []
@@ -140,16 +141,38 @@ def _furniture(blocks: list[Block], regions: list[Region]) -> list[bool]:
     return [depth > 0 for depth in accumulate(steps[:-1])]
 
 
-def _declared_body(blocks: list[Block], regions: list[Region], weights: list[float]) -> range:
-    """The heaviest article, or else main element, that has a headline or a fifth of the text. Others are teasers."""
+def _declared_body(blocks: list[Block], regions: list[Region], weights: list[float], rules: BlockRules) -> range:
+    """The element that the markup shows to hold the article, if there is one. Surer signs are tried first."""
     total = [0, *accumulate(weights)]
-    for wanted in (ARTICLE, MAIN):
-        spans = [span for role, span in regions if role == wanted]
-        span = max(spans, key=lambda span: total[span.stop] - total[span.start], default=range(0))
-        weight = total[span.stop] - total[span.start]
-        if weight and (5 * weight >= total[-1] or any(blocks[index].tag == "h1" for index in span)):
+    paragraphs = [0, *accumulate(weight >= rules.short_length for weight in weights)]
+
+    def share(span: range) -> float:
+        return (total[span.stop] - total[span.start]) / (total[-1] or 1)
+
+    def heaviest(wanted: str) -> range:
+        return max((span for role, span in regions if role == wanted), key=share, default=range(0))
+
+    def is_headline(index: int) -> bool:
+        """A site's name is often an ``h1`` too, but it is a link or stands above a menu."""
+        pair = range(index, min(index + 2, len(blocks)))
+        return blocks[index].tag == "h1" and all(weights[at] > len(blocks[at].text) / 2 for at in pair)
+
+    # A light article without a headline is a teaser.
+    for span in map(heaviest, (ARTICLE, MAIN)):
+        if share(span) >= _LEAST_BODY_SHARE or share(span) and any(blocks[index].tag == "h1" for index in span):
+            return _with_headings(span, blocks, weights)
+    for span in (span for role, span in regions if role == HEADLINED and len(span) < len(blocks)):
+        several = paragraphs[span.stop] - paragraphs[span.start] > 1
+        if share(span) >= (_LEAST_BODY_SHARE if several else 0.5) and any(map(is_headline, span[:2])):
             return span
-    return range(0)
+    return _with_headings(span, blocks, weights) if share(span := heaviest(CONTENT)) > 0.5 else range(0)
+
+
+def _with_headings(span: range, blocks: list[Block], weights: list[float]) -> range:
+    start = span.start
+    while start and weights[start - 1] and blocks[start - 1].tag in HEADINGS and blocks[start].tag != "h1":
+        start -= 1
+    return range(start, span.stop)
 
 
 def _heaviest_run(blocks: list[Block], weights: list[float], rules: BlockRules) -> range:
@@ -161,7 +184,4 @@ def _heaviest_run(blocks: list[Block], weights: list[float], rules: BlockRules)
     run = max(siblings.values(), key=lambda run: sum(weights[index] for index in run), default=[])
     if sum(weights[index] for index in run) < rules.short_length:
         return range(0)
-    start = run[0]
-    while start and weights[start - 1] and blocks[start - 1].tag in HEADINGS:
-        start -= 1
-    return range(start, run[-1] + 1)
+    return _with_headings(range(run[0], run[-1] + 1), blocks, weights)

@@ -37,6 +37,10 @@ LAYOUTS = {
     f"<div>{STORY}</div><div class='sidebar'><p>{REMARK}</p></div></div>"
     f"<div id=comments><article><p>{REMARK}</p></article>{f'<p>{REMARK}</p>' * 9}</div>",
     "unmarked": f"<div>Daily</div><div>{MENU}</div><div>{STORY}</div><div>{MENU}</div><div>© Daily</div>",
+    "unmarked remarks": f"<div><h1>Daily</h1>{MENU}<div>{REMARK}</div><div>{STORY}</div>"
+    + f"<div><b>Kim</b><p>{REMARK}</p></div>" * 6,
+    "headline apart": f"{MENU}{STORY.replace('</h1>', '</h1><div class=entry-content>')}</div><p>{REMARK}</p>",
+    "sections": f"{MENU}<div><section>{STORY.replace('<h2>', '</section><section><h2>')}</section></div><p>{REMARK}",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>{MENU}<tr><td>Imprint</table>",
     "wrapped in a form": f"<form><nav>{MENU}</nav><div>{STORY}</div><div class=footer>{REMARK}</div></form>",
     "interrupted": "<article>"
