@@ -53,13 +53,3 @@ def apply_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     added = [name for name in decisions.columns if name != "row_key"]
     kept = [F.col("document")[name].alias(name) for name in docs.columns if name.lower() not in added]
     return joined.select(*kept, *added)
-
-
-def spread_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join a table that holds each key once to rows in which a key may be hot.
-
-    The rows are salted by ``spread_by``, and a table row is copied to just the salts that its key occurs with.
-    """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(rows))))
-    copies = salted.select(key, "salt").distinct().join(table, key)
-    return salted.join(copies, [key, "salt"], "left").drop("salt")

@@ -16,7 +16,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.rows import apply_decisions, draw_slices, row_key, shuffle_width, spread_lookup
+from rollbook.llm.rows import apply_decisions, draw_slices, row_key, shuffle_width
+from rollbook.operators.joins import spread_lookup
 from rollbook.operators.ranking import over, running_total
 from rollbook.sources.literals import literal_table
 from rollbook.sources.workspace import stage

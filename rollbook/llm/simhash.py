@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from rollbook.llm.rows import apply_decisions, or_empty, row_key, spread_lookup
+from rollbook.llm.rows import apply_decisions, or_empty, row_key
 from rollbook.operators.components import connected_components
+from rollbook.operators.joins import spread_lookup
 from rollbook.operators.ranking import first_row
 from rollbook.sources.workspace import stage
 

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rollbook.llm.rows import or_empty, spread_lookup
+from rollbook.llm.rows import or_empty
 from rollbook.llm.warc_format import MAX_RECORD_BYTES, Gap, Record, gzip_member, labelled_digest, salvage, sha1_hex
+from rollbook.operators.joins import spread_lookup
 from rollbook.sources import files
 from rollbook.sources.workspace import stage, store
 
