@@ -39,6 +39,8 @@ _CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
 # Classes such as "has-sidebar" or "tag-social" describe a layout or a topic, not the element.
 _MODIFIERS = frozenset("category has no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -68,12 +70,21 @@ class _Element(NamedTuple):
 def split_page(html: str) -> tuple[list[Block], list[Region]]:
     """The page's visible blocks in order, and its regions, inner ones first. Broken markup is tolerated."""
     splitter = _Splitter()
-    # Browsers read a marked section as a comment, whereas the parser rejects those that it doesn't know.
-    splitter.feed(html.replace("<![", "<!_["))
+    splitter.feed(_parsable(html))
     splitter.close()
     return splitter.blocks, splitter.regions
 
 
+def _parsable(html: str) -> str:
+    """The page without three things that browsers pass over, but on which the parser stalls or raises.
+
+    They are a tag that the end of the page cuts off, an absurdly long character reference, and a marked section.
+    """
+    if cut_off := _TAG_START.search(html, html.rfind(">") + 1):
+        html = html[: cut_off.start()]
+    return _ENDLESS_REFERENCE.sub("\ufffd", html).replace("<![", "<!_[")
+
+
 def _role(tag: str, attributes: dict[str, str | None], in_article: bool) -> str | None:
     if tag in ("html", "body"):
         return None

@@ -29,6 +29,7 @@ REMARK = " ".join(["I was there too and it is not at all as the writer of this p
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/news'>News</a></ul>"
 STORY = f"<h1>Flood</h1><p>{FIRST}</p><p>It rained.</p><h2>After</h2><p>{SECOND}</p><p>The end.</p>"
 STORY_TEXT = "\n".join(["Flood", FIRST, "It rained.", "After", SECOND, "The end."])
+SCRAPS = "< > </ <![ ]]> <!-- <p> </p> <a> <article> <div> </div> <h1> <li> <td> <nav> <br> & &# x".split()
 
 LAYOUTS = {
     "semantic": f"<header><h1>Daily</h1>{MENU}</header><main><article>{STORY}<footer>Filed under water</footer>"
@@ -62,7 +63,7 @@ def test_the_article_is_found_in_any_layout(layout):
     ("page", "text"),
     [
         ("<article><p> a&amp;b\n\t&lt;p&gt; &#233;&#xE9;&eacute; &amp;lt; </p></article>", "a&b <p> ééé &lt;"),
-        ("<article><p>un<b>bro</b>ken<!-- <p>no --> line<br>wraps<br> <br>next<p><i>open", "unbroken line wraps\nnext\nopen"),
+        ("<article><p>un<b>bro</b>ken<!-- <p>no --> a<br>b<br> <br>next<p><i>open", "unbroken a b\nnext\nopen"),
         (f"<article><p>{SENTENCE} <a href=x>See the map</a>.</p></div></span>", f"{SENTENCE} See the map."),
         ("<article><header><h1><a href=x>Title</a></h1></header><ul><li>one<li>two</ul>", "Title\none\ntwo"),
         (f"<nav>{MENU}</nav><footer>{REMARK}</footer>", ""),
@@ -87,11 +88,16 @@ def test_the_second_pass_follows_the_nearest_decided_neighbours():
     assert final == [BAD, GOOD, GOOD, GOOD, GOOD, GOOD, BAD, BAD, BAD]
 
 
-@given(st.lists(st.sampled_from("< > </ <![ ]]> <!-- <p> </p> <a> <article> <li> <td> <nav> <br> & &# x".split() + [" "])))
+@given(st.lists(st.sampled_from([*SCRAPS, " ", SENTENCE])))
 def test_broken_markup_never_fails(pieces):
     assert all(line == " ".join(line.split()) for line in main_text("".join(pieces)).split("\n"))
 
 
+def test_endless_tags_and_references_neither_stall_nor_fail():
+    assert main_text("<article><p>x" + "<a " * 100_000) == "x"
+    assert main_text("<article><p>a &#" + "1" * 5000 + "; b") == "a \ufffd b"
+
+
 def test_odd_pages(spark):
     long_page = "<article>" + "<div>" * 5000 + f"<p>{SENTENCE}" * 20_000
     rows = [(1, None, None), (2, "u", ""), (None, "u", STORY), (None, "u", STORY), (3, "u", long_page)]
