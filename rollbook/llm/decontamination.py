@@ -59,7 +59,8 @@ def find_contamination(
         return docs.withColumns(_report(_finding(_broadcast(blocks[0]), window, shard_bytes)))
 
     key = row_key(docs).alias("row_key")
-    passes = _pass_per_block(blocks, lambda block: docs.select(key, _finding(block, window, shard_bytes).alias("found")))
+    passes = _pass_per_block(blocks, lambda block: docs.select(key, _finding(block, window, shard_bytes)))
+    passes = passes.toDF("row_key", "found")
     merged = passes.groupBy("row_key").agg(
         F.struct(
             F.max("found.n_words").alias("n_words"),
@@ -196,7 +197,7 @@ def _search_shard(texts: pa.Array, benchmark: _Benchmark, least: np.ndarray) ->
     slots = slots[np.argsort(index.starts[slots])]
     reach = np.maximum.accumulate(index.starts[slots] + longest[slots])
     slots = slots[np.diff(reach, prepend=0) > 0]
-    for text, start, length in zip(*(values.tolist() for values in (*shard.locate(index.starts[slots]), longest[slots]))):
+    for text, start, length in np.column_stack([*shard.locate(index.starts[slots]), longest[slots]]).tolist():
         matches[text].append((start, length))
     return [(count, list(items[text]), matches[text]) for text, count in enumerate(shard.counts.tolist())]
 

@@ -50,7 +50,7 @@ def plan_mix(
     seed: int = 0,
     size: Column | None = None,
 ) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``size``, its ``source_size`` and ``target``, ``copies`` and ``row_key``.
+    """For each row of ``docs``: ``doc_id``, ``size``, its ``source_size`` and ``target``, ``copies`` and ``row_key``.
 
     The sources share ``share`` of all sizes by weight. A target stops at ``max_passes`` times its source's size, and
     the excess goes to the others. Sizes are words unless ``size`` says otherwise, such as a column of token counts.

@@ -128,7 +128,7 @@ def _held_out_steps(rows: DataFrame, features: FourierFeatures, weights: np.ndar
     @F.arrow_udf("double")
     def left_out(statistics: pa.Array, labels: pa.Array) -> pa.Array:
         designs = map(features, _pieces(statistics))
-        fitted, leverage = np.hstack([(design @ weights, (design @ inverse * design).sum(axis=1)) for design in designs])
+        fitted, leverage = np.hstack([(some @ weights, (some @ inverse * some).sum(axis=1)) for some in designs])
         return pa.array((fitted - leverage * labels.to_numpy()) / (1 - leverage))
 
     scored = rows.select(left_out("statistics", "label").alias("raw"), "label")

@@ -84,7 +84,8 @@ WITH texts AS (
     FROM worded JOIN (SELECT DISTINCT width FROM windows) ON width <= len(words) WHERE side = 'document'
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS item_ids
-    FROM (SELECT doc_id, item_id, unnest(range(start, start + width)) AS word FROM passages JOIN windows USING (passage))
+    FROM (SELECT doc_id, item_id, unnest(range(start, start + width)) AS word
+          FROM passages JOIN windows USING (passage))
     GROUP BY doc_id
 )
 SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,

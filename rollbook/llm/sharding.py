@@ -64,7 +64,7 @@ def move_quotas(wishes: Mapping[tuple[int, int], int], room: Sequence[int]) -> d
 
     Wishes in opposite directions are swaps, and are always granted. The others share their target's free room.
     """
-    quotas = {(origin, target): min(count, wishes.get((target, origin), 0)) for (origin, target), count in wishes.items()}
+    quotas = {flow: min(count, wishes.get(flow[::-1], 0)) for flow, count in wishes.items()}
     waiting, room = defaultdict(int), list(room)
     for (origin, target), count in wishes.items():
         waiting[target] += count - quotas[origin, target]

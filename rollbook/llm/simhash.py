@@ -142,7 +142,7 @@ def _with_components(prints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _split_crowded(cells: DataFrame, tile_points: int) -> DataFrame:
-    """Give each point its ``tile``: the cell itself or, in a crowded cell, every pair of parts that includes its own."""
+    """Give each point its ``tile``: its cell or, if that is crowded, each pair of parts that includes its own."""
     sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / tile_points).alias("parts"))
     crowded = stage(sizes.where("parts > 1"))
     # An oversized cell is the only hot key here, and there are few: Spark broadcasts them if their size allows.

@@ -104,7 +104,11 @@ class TokenShards:
     def count(self, token_ids: Sequence[int]) -> DataFrame:
         """The ``occurrences`` of each ``token_id``, by rank alone."""
         wanted = np.unique(np.array(token_ids, np.int64))
-        counts = _per_shard(self.shards(), lambda shard: [wanted, shard.matrix.count(wanted)], token_id="long", n="long")
+
+        def tally(shard: _Shard) -> list:
+            return [wanted, shard.matrix.count(wanted)]
+
+        counts = _per_shard(self.shards(), tally, token_id="long", n="long")
         return counts.groupBy("token_id").agg(F.sum("n").alias("occurrences"))
 
     def occurrences(self, token_id: int) -> DataFrame:

@@ -103,7 +103,7 @@ def read_archives(spark: SparkSession, path: str, max_record_bytes: int = MAX_RE
 
 
 def restore_pages(entries: DataFrame) -> DataFrame:
-    """The ``page_id``, ``url`` and ``html`` of the rows of ``read_archives``. A revisit whose response is lost has null."""
+    """The ``page_id``, ``url`` and ``html`` in ``read_archives``. A revisit whose response is lost has no html."""
     entries = stage(entries.where("record_type IN ('response', 'revisit')"))
     responses, revisits = (entries.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
     originals = responses.selectExpr("record_id AS refers_to_record", "payload").dropDuplicates(["refers_to_record"])
@@ -189,7 +189,8 @@ def _entry_row(archive: str, entry: Record | Gap) -> dict:
         return {**place, "record_type": GAP, "reason": entry.reason}
     fields, url = entry.fields, entry.fields.get("warc-target-uri")
     if fields["warc-type"] == "revisit":
-        payload, size, digest = None, _integer(fields.get("payload-length")), sha1_hex(fields.get("warc-payload-digest"))
+        payload = None
+        size, digest = _integer(fields.get("payload-length")), sha1_hex(fields.get("warc-payload-digest"))
     else:
         payload = entry.payload
         size, digest = len(payload), hashlib.sha1(payload).hexdigest()

@@ -54,7 +54,7 @@ def odd_documents() -> list[tuple]:
         (3, None, "en", "a"),
         (4, "", "en", "a"),
         (5, " \t\n", "de", "b"),
-        (6, "ÉTÉ İi ß 日本語 \U0001f600 x\x00y", "de", "é"),
+        (6, "ÉTÉ İi ß 日本語 \U0001f600\u00a0x\x00y", "de", "é"),
         (-(2**63), prose(4, 150_000), "en", "a"),
     ]
 

@@ -82,7 +82,8 @@ def test_a_match_needs_ten_words_of_one_document(spark):
     item = prose(7, 30).split()
     texts = [" ".join(item[5:15]).upper(), " ".join(item[5:14]), " ".join(item[14:20]), ", ".join(item)]
     docs = frame(spark, enumerate(texts)).coalesce(1).sortWithinPartitions("doc_id")
-    assert [row.doc_id for row in remove_contaminated(docs, frame(spark, [(1, " ".join(item))], ITEM)).collect()] == [1, 2]
+    kept = remove_contaminated(docs, frame(spark, [(1, " ".join(item))], ITEM))
+    assert [row.doc_id for row in kept.collect()] == [1, 2]
 
 
 def test_odd_rows(spark):

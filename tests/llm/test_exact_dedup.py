@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, assert_same_table
 
 @pytest.mark.parametrize(("keep", "best", "digest"), [("smallest", min, F.length), ("largest", max, content_hash)])
 def test_groups_go_by_bytes_whatever_the_hash(spark, like_a_cluster, keep, best, digest):
-    texts = ["hot"] * 200 + ["Hot", "hot ", "cat", "dog", "cat", "café", "café", "", None, "a sole text"]
+    texts = ["hot"] * 200 + ["Hot", "hot ", "cat", "dog", "cat", "café", "cafe\u0301", "", None, "a sole text"]
     groups = [[other for other, same in enumerate(texts) if (same or "") == (text or "")] for text in texts]
     marks = mark_copies(frame(spark, enumerate(texts)), keep, digest).drop("lang", "source")
     expected = [(doc_id, best(group), len(group), doc_id == best(group)) for doc_id, group in enumerate(groups)]

@@ -66,7 +66,8 @@ def test_odd_rows(spark):
     docs = with_clashes(frame(spark, odd_documents()))
     mixed = mix(docs, named_weights({"a": 1, None: 1}), share=10)
     assert mixed.columns == docs.columns
-    assert Counter(row[:4] for row in mixed.collect()) == Counter(3 * [r for r in odd_documents() if r[3] in ("a", None)])
+    weighted = [row for row in odd_documents() if row[3] in ("a", None)]
+    assert Counter(row[:4] for row in mixed.collect()) == Counter(3 * weighted)
     assert plan_mix(frame(spark, []), cyclic_weights([1])).collect() == []
     with pytest.raises(ValueError, match="negative"):
         plan_mix(docs, named_weights({"a": -1}))

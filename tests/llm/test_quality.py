@@ -30,7 +30,7 @@ def test_statistics_of_a_small_text():
     found = dict(zip(STATISTICS, statistics("The cat sat.\nThe cat sat.\n\n$5"), strict=True))
     assert found["log_words"] == pytest.approx(math.log(7))
     assert [found[f"{name}_share"] for name in ("upper_case", "digit", "symbol")] == [2 / 29, 1 / 29, 1 / 29]
-    assert [found[f"{name}_word_share"] for name in ("stop", "plain", "distinct", "top")] == [2 / 7, 4 / 7, 4 / 7, 2 / 7]
+    assert [7 * found[f"{name}_word_share"] for name in ("stop", "plain", "distinct", "top")] == [2, 4, 4, 2]
     assert (found["repeated_trigram_share"], found["repeated_line_share"]) == (1 / 5, 1 / 3)
     assert statistics("") == [0] * len(STATISTICS)
 

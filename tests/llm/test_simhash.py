@@ -34,7 +34,9 @@ def near_pairs(prints, limit=4):
     return [(a, b) for a, b in combinations(prints, 2) if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= limit]
 
 
-@pytest.mark.parametrize("text", ["", " \n", "One", "a B\x0bc", "É É é x\x1fy z", "a b c d e", prose(1, 70_000)], ids=len)
+@pytest.mark.parametrize(
+    "text", ["", " \n", "One", "a B\x0bc", "É É\u00a0é x\x1fy z", "a b c d e", prose(1, 70_000)], ids=len
+)
 def test_fingerprints(text):
     assert fingerprint(text.encode()) == plain_fingerprint(text)
 

@@ -19,7 +19,7 @@ from rollbook.llm.wavelet import BitPlane, WaveletMatrix
 from tests.llm.corpus import frame, odd_documents, prose, sample_rows, with_clashes
 from tests.support import assert_same_rows
 
-FRAGMENTS = [*"aZ9.,'<|> \n\t\r\x1c\x00éß×日 \u0085 ́\U0001f600", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aZ9.,'<|> \n\t\r\x1c\x00éß×日\u00a0\u0085\u2003\u0301\U0001f600", "  ", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 def tokenizer_path(name=queries.TOKENIZER_FILE):
@@ -47,7 +47,9 @@ def test_the_encoder_equals_the_library_on_whole_texts(name):
     check()
 
 
-@pytest.mark.parametrize(("length", "largest"), [(1, 0), (511, 5), (512, 255), (1024, 50_256), (9000, 1), (700, 2**32 - 1)])
+@pytest.mark.parametrize(
+    ("length", "largest"), [(1, 0), (511, 5), (512, 255), (1024, 50_256), (9000, 1), (700, 2**32 - 1)]
+)
 def test_the_matrix_answers_like_the_plain_sequence(length, largest):
     ids = np.random.default_rng(length).integers(0, largest, length, np.uint32, endpoint=True)
     matrix = WaveletMatrix([BitPlane(plane.data, length) for plane in WaveletMatrix.build(ids).planes])
