@@ -36,8 +36,8 @@ def publish_model(spark: SparkSession, export_folder: str, model_folder: str) ->
     found = stack(fact.selectExpr(*DISTRICT_AREA) for fact in (segments, cohorts)).distinct()
     places = first_row(with_anemia(found, anemia, "left"), DISTRICT_AREA, ["survey_state"]).drop("survey_state")
     tables = {"places": places, SEGMENT_EXPORT.name: segments, COHORT_EXPORT.name: cohorts}
-    stored = concurrently(spark, lambda name: store(extend(tables[name], place_id=_PLACE_ID), model_folder, name), tables)
-    return place_summary(*stored)
+    keyed = {name: extend(rows, place_id=_PLACE_ID) for name, rows in tables.items()}
+    return place_summary(*concurrently(spark, lambda name: store(keyed[name], model_folder, name), keyed))
 
 
 def place_summary(places: DataFrame, segments: DataFrame, cohorts: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def cross_fit(rows: DataFrame, key: str, model: LinearModel, folds: int = 5, see
     error measured on the result is therefore a held-out error. The rows are read twice, so stage them.
     """
     numbers = {f"_number_{index}": f"double({sql})" for index, sql in enumerate(model.numbers)}
-    codes = {f"_code_{index}": f"int(nvl(pmod({sql}, {_BUCKETS}), {_BUCKETS}))" for index, sql in enumerate(model.codes)}
+    codes = {f"_code_{index}": f"nvl(pmod({sql}, {_BUCKETS}), {_BUCKETS})" for index, sql in enumerate(model.codes)}
     prepared = extend(rows, _fold=one_of(folds, lot(seed, key)), _label=f"double({model.label})", **numbers, **codes)
     cells = stage(
         prepared.where("_label IS NOT NULL")
@@ -122,6 +122,6 @@ def _moved(current: _Coefficients, step: _Coefficients) -> _Coefficients:
 
 
 def _prediction(fitted: Sequence[_Coefficients], fold: str, terms: Mapping[str, str], binary: bool) -> str:
-    maps = array(f"map({', '.join(f'{i}, {double(value)}' for i, value in each.items())})" for each in fitted)
+    maps = array(f"map({', '.join(f'{i}L, {double(value)}' for i, value in each.items())})" for each in fitted)
     linear = " + ".join(f"nvl({maps}[{fold}][{feature}], 0D) * {value}" for feature, value in terms.items())
     return f"1 / (1 + exp(-least(greatest({linear}, -{_MAX_LOG_ODDS}), {_MAX_LOG_ODDS})))" if binary else linear

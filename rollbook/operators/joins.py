@@ -85,8 +85,8 @@ def lookup_join(
 ) -> DataFrame:
     """A left, semi or anti join of wide rows to a table of unique keys, whose first column is an integer.
 
-    Rows in which that column is null or ``hot`` are spread over many tasks, and the table's hot rows are copied to them.
-    Unless the hot values are given, a scan of that one column finds them.
+    Rows in which that column is null or ``hot`` are spread over many tasks, and the table's hot rows are copied to
+    them. Unless the hot values are given, a scan of that one column finds them.
     """
     is_hot = is_among(key[0], _hot_keys([rows], key[0]) if hot is None else hot)
     dealt = extend(rows, _salt=f"if({key[0]} IS NULL OR {is_hot}, spark_partition_id() % {SALTS}, 0)")

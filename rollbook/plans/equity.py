@@ -30,7 +30,7 @@ from rollbook.vocabulary import (
 
 
 def area_social_rates(cohorts: DataFrame) -> DataFrame:
-    """The uncapped rates per area, social category, gender and step, and how many points each is behind the urban one."""
+    """The uncapped rates per area, social category, gender and step, each with its gap in points to the urban one."""
     steps = (
         {"gender": text(step.gender), "from_grade": step.grade, "enr_23": step.earlier, "enr_24": step.later}
         for step in STAGE_TRANSITIONS
@@ -117,7 +117,8 @@ def segregation(census: Census) -> DataFrame:
     def placed(year: CensusYear) -> DataFrame:
         counts = _pupils_by_item(social_rows(year.enrolment), SOCIAL_CATEGORIES)
         schools = counts.join(placements(year.profile, DISTRICT).where(is_named(DISTRICT)), SCHOOL)
-        return project(schools, *DISTRICT, census_year=year.year, **{name: f"greatest({name}, 0)" for name in categories})
+        sizes = {name: f"greatest({name}, 0)" for name in categories}
+        return project(schools, *DISTRICT, census_year=year.year, **sizes)
 
     def indices(own: str) -> str:
         gap = f"{ratio(own, f'all_{own}')} - {ratio(f'size - {own}', f'all_size - all_{own}')}"

@@ -135,7 +135,8 @@ def suspect_counts(census: Census, at_least: int = 20, times: int = 5) -> DataFr
     def search(year: CensusYear, other: CensusYear) -> DataFrame:
         large = year.enrolment.where(f"{largest} >= {at_least:d}")
         sized = extend(large, census_year=year.year, sizes=f"sort_array({cells}, false)")
-        located = extend(sized.where(f"sizes[0] > {times:d}L * sizes[1]"), cell=f"array_position({cells}, sizes[0]) - 1")
+        lopsided = sized.where(f"sizes[0] > {times:d}L * sizes[1]")
+        located = extend(lopsided, cell=f"array_position({cells}, sizes[0]) - 1")
         found = {**grade_and_gender("cell"), "pupils": "sizes[0]", "next_largest": "sizes[1]"}
         outliers = project(located, "census_year", *ENROLMENT_KEY, **found)
         usual = other.enrolment.groupBy(*ENROLMENT_KEY).agg(*named(other_year=f"max({largest})"))

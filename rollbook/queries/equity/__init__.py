@@ -21,7 +21,7 @@ def sc_st_transition_deficit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def poverty_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infrastructure, staffing and the girls' transition from each state's least poor fifth of schools to its poorest."""
+    """Infrastructure, staffing and the girls' transition in each state's schools, by fifths of poverty."""
     return equity.poverty_bands(Census.open(spark, data_dir))
 
 

@@ -9,4 +9,5 @@ WITH rated AS (
     GROUP BY rural_urban_label, social_category, gender, from_grade
 )
 SELECT own.*, urban.transition_rate - own.transition_rate AS gap_to_urban
-FROM rated own LEFT JOIN (FROM rated WHERE rural_urban_label = 'Urban') urban USING (social_category, gender, from_grade)
+FROM rated own
+LEFT JOIN (FROM rated WHERE rural_urban_label = 'Urban') urban USING (social_category, gender, from_grade)

@@ -1,6 +1,9 @@
 -- uses: sole_schools, school_cohorts
 WITH poor AS (
-    SELECT pseudocode, item_id, sum(boys + girls) AS poor_pupils FROM enrolment_rows WHERE census_year = 2023 GROUP BY ALL
+    SELECT pseudocode, item_id, sum(boys + girls) AS poor_pupils
+    FROM enrolment_rows
+    WHERE census_year = 2023
+    GROUP BY ALL
 ), banded AS (
     SELECT *, if(poor_pupils IS NULL, 0,
                  1 + 5 * (rank() OVER (peers ORDER BY poor_pupils / total_enr_23 NULLS LAST) - 1)

@@ -25,7 +25,9 @@ def dashboard_selections(
 ) -> DataFrame:
     """Write the exports, and answer named selections from the files, with the measures of both facts side by side."""
     folder = exported(spark, data_dir, out_dir)
-    answers = stack(extend(dashboard.select(spark, folder, **how), selection=text(name)) for name, how in selections.items())
+    answers = stack(
+        extend(dashboard.select(spark, folder, **how), selection=text(name)) for name, how in selections.items()
+    )
     groupings = (column for how in selections.values() for column in how.get("by", ()))
     return answers.selectExpr(*dict.fromkeys(["selection", *groupings, *answers.columns]))
 
@@ -44,7 +46,7 @@ def district_report_cards(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def export_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Release the exports as first filed and as restated by the returns, and list the counts that differ."""
-    folder = output_folder(spark, out_dir, "releases")
+    census, folder = Census.open(spark, data_dir), output_folder(spark, out_dir, "releases")
     first = exported(spark, data_dir, files.child(folder, "first"))
     returns, rates = (open_table(spark, data_dir, table) for table in (RETURNS, STATE_ANEMIA))
-    return revisions.publish_revision(Census.open(spark, data_dir), returns, rates, first, files.child(folder, "revised"))
+    return revisions.publish_revision(census, returns, rates, first, files.child(folder, "revised"))

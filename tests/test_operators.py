@@ -209,7 +209,8 @@ def test_a_spread_lookup_keeps_every_row_and_splits_any_key(spark):
 
 def test_the_rarest_of_many_levels_keeps_its_own_effect(spark):
     level = "CASE WHEN id < 30 THEN 700 WHEN id < 60 THEN NULL ELSE id % 45 END"
-    rows = project(spark.range(5000), "id", level=level, value="CASE WHEN id < 30 THEN 9 WHEN id < 60 THEN -9 ELSE 0 END")
+    value = "CASE WHEN id < 30 THEN 9 WHEN id < 60 THEN -9 ELSE 0 END"
+    rows = project(spark.range(5000), "id", level=level, value=value)
     predicted = cross_fit(rows, "id", LinearModel(label="value", numbers=[], codes=["level"], prior=0)).collect()
     assert all(row.prediction == pytest.approx(row.value, abs=0.6) for row in predicted)
 

@@ -62,7 +62,8 @@ def test_the_usual_spelling_is_counted_over_all_spellings_of_its_state(check):
 
 def test_a_catch_all_code_asks_for_no_classrooms(check):
     rooms = {"total_class_rooms": 2, "classrooms_in_good_condition": 1}
-    schools = [school(1, {"c1_b": 80}, **rooms), school(2, {"c1_b": 81}, **rooms), school(3, [{"c1_b": 100}] * 50, **rooms)]
+    enrolment = [{"c1_b": 80}, {"c1_b": 81}, [{"c1_b": 100}] * 50]
+    schools = [school(code, rows, **rooms) for code, rows in enumerate(enrolment)]
     columns = "schools crowded_schools rooms_to_build rooms_to_repair catch_all_codes catch_all_pupils"
     check("classroom_shortfall", schools, columns, [(2, 1, 1, 2, 1, 5000)])
 
@@ -175,7 +176,8 @@ def test_the_deficit_is_against_general_and_obc_pooled(check):
 
 
 def test_only_the_code_for_yes_counts_as_water(check):
-    schools = [school(size, {"c1_b": size}, drinking_water_available=code) for size, code in {1: 1, 2: 2, 4: None}.items()]
+    answers = {1: 1, 2: 2, 4: None}
+    schools = [school(size, {"c1_b": size}, drinking_water_available=answer) for size, answer in answers.items()]
     columns = "school_count schools_with_water total_enr_23 pupils_without_water"
     check("district_water_coverage", [*schools, {"teacher_23": [{"pseudocode": 4}]}], columns, [(4, 1, 11, 10)])
 
