@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from rollbook.llm.rows import or_empty, with_fields
-from rollbook.operators.ranking import top
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.01
@@ -41,15 +40,14 @@ def learn_dictionaries(labelled: DataFrame, samples: int = 600, dictionary_bytes
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The rows have more than {MAX_LANGUAGES} languages")
 
-    # Copies of a text would fill the sample, so they are merged first, on the draw alone.
-    rows = rows.where(F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("lang", "text"))
-    chosen = top(rows.select("lang", "draw").distinct(), samples, ["draw"], ["lang"])
+    # Each text falls into one of its language's lots, and the least draw of a lot is taken. Copies count once.
+    drawn = rows.where(F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("text"))
     start = f"1 + pmod(draw, greatest(length(text) - {_EXCERPT_CHARS}, 1))"
-    excerpts = rows.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").selectExpr(
-        "lang", "draw", f"substring(text, {start}, {_EXCERPT_CHARS}) AS excerpt"
+    lots = drawn.selectExpr(
+        "lang", f"pmod(draw, {samples:d}) AS lot", "draw", f"substring(text, {start}, {_EXCERPT_CHARS}) AS excerpt"
     )
     contents = {row.lang: [] for row in languages}
-    for row in sorted(excerpts.distinct().collect()):
+    for row in sorted(lots.groupBy("lang", "lot").agg(F.min_by("excerpt", "draw").alias("excerpt")).collect()):
         contents[row.lang].append(_letters(row.excerpt))
     return {lang: b"".join(parts)[:dictionary_bytes] for lang, parts in contents.items() if parts}
 
