@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 
 from rollbook.llm.rows import apply_decisions, or_empty, row_key
 from rollbook.operators.components import connected_components
-from rollbook.operators.joins import spread_lookup
+from rollbook.operators.joins import hottest, lookup_join, spread_lookup
 from rollbook.operators.ranking import first_row
 from rollbook.sources.workspace import stage
 
@@ -143,10 +143,9 @@ def _with_components(prints: DataFrame, max_distance: int) -> DataFrame:
 
 def _split_crowded(cells: DataFrame, tile_points: int) -> DataFrame:
     """Give each point its ``tile``: its cell or, if that is crowded, each pair of parts that includes its own."""
-    sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / tile_points).alias("parts"))
-    crowded = stage(sizes.where("parts > 1"))
-    # An oversized cell is the only hot key here, and there are few: Spark broadcasts them if their size allows.
-    parted = cells.join(crowded, "cell", "left").fillna({"parts": 1})
+    crowded = stage(cells.groupBy("cell").agg(F.count("*").alias("size")).where(F.col("size") > tile_points))
+    sized = lookup_join(cells, crowded, ["cell"], "left", hot=[row.cell for row in hottest(crowded)])
+    parted = sized.withColumn("parts", F.ceil(F.coalesce("size", F.lit(1)) / tile_points))
     paired = parted.selectExpr(
         "fingerprint", "cell", "pmod(xxhash64(fingerprint), parts) AS own", "explode(sequence(0, parts - 1)) AS partner"
     )

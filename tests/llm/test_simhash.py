@@ -11,6 +11,7 @@ from xxhash import xxh64_intdigest
 
 from rollbook.llm import queries
 from rollbook.llm.simhash import drop_near_copies, fingerprint, grid_masks, near_copy_groups, spanning_links
+from rollbook.operators import joins
 from tests.llm.corpus import frame, odd_documents, prose, sample_rows, with_clashes
 from tests.support import assert_same_rows
 
@@ -49,7 +50,8 @@ def test_some_grid_avoids_any_four_segments(points):
 
 
 @pytest.mark.parametrize(("limit", "tile_points"), [(4, 2048), (4, 40), (2, 2048)])
-def test_links_span_the_components_of_all_pairs(spark, configured, limit, tile_points):
+def test_links_span_the_components_of_all_pairs(spark, configured, monkeypatch, limit, tile_points):
+    monkeypatch.setattr(joins, "HOT_ROWS", 100)
     dice = random.Random(limit)
 
     def flipped(value, bits):
