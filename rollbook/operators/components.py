@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from rollbook.functions.columns import named
+from rollbook.operators.joins import spread_lookup
 from rollbook.operators.reshape import project, unfold
 from rollbook.sources.workspace import stage
 
@@ -13,16 +14,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has the columns ``one`` and ``other``, of any type that can be ordered. Each node keeps a
     parent. In every pass a node and its parent both adopt the least grandparent among the node's
     neighbours, so the passes grow only with the logarithm of the longest chain (Zhang, Azad and Hu,
-    "FastSV", 2020). No component is ever gathered in one task.
+    "FastSV", 2020). The children of one parent and the neighbours of one node are spread over all tasks, so a
+    component or a hub may be of any size.
     """
     ways = [{"node": "one", "neighbour": "other"}, {"node": "other", "neighbour": "one"}]
     edges = stage(unfold(links, [], ways).distinct())
     parents = stage(edges.groupBy("node").agg(*named(parent="least(node, min(neighbour))")))
     while True:
-        ancestry = parents.join(project(parents, grandparent="parent", parent="node"), "parent")
-        offers = edges.join(ancestry, "node").join(
-            project(ancestry, neighbour="node", offer="grandparent"), "neighbour"
-        )
+        elders = project(parents, grandparent="parent", parent="node")
+        ancestry = spread_lookup(parents, elders, "parent", spread_by="node")
+        offered = project(ancestry, neighbour="node", offer="grandparent")
+        heard = spread_lookup(edges, offered, "neighbour", spread_by="node")
+        offers = ancestry.join(heard.groupBy("node").agg(*named(offer="min(offer)")), "node")
         adoptions = [
             {"node": "node", "parent": "least(offer, grandparent)", "previous": "parent"},
             {"node": "parent", "parent": "offer", "previous": "grandparent"},

@@ -119,6 +119,22 @@ def test_components_of_a_long_chain_take_few_passes(numbers, monkeypatch, shuffl
     assert len(staged) <= 14
 
 
+def test_the_links_of_a_hub_are_spread(spark, configured, monkeypatch):
+    shares = []
+
+    def measured(*arguments, **options):
+        joined = joins.spread_lookup(*arguments, **options)
+        shares.append(largest_partition_share(joined))
+        return joined
+
+    monkeypatch.setattr(components, "spread_lookup", measured)
+    # Of only eight salts, three can hash to one partition.
+    with configured({"spark.sql.shuffle.partitions": "32"}):
+        found = components.connected_components(project(spark.range(1, 3000), one="0L", other="id"))
+    assert_same_rows(found.groupBy("component").count().collect(), [(0, 3000)])
+    assert max(shares) < 0.3
+
+
 def seat_by_seat(claims, budget):
     queue = [(Fraction(held, people), -people, key, held) for key, _, people, held in claims]
     heapq.heapify(queue)
