@@ -39,7 +39,9 @@ def row_key(docs: DataFrame) -> Column:
         column(name).cast("string") if "map<" in kind or "variant" in kind else column(name)
         for name, kind in docs.dtypes
     ]
-    return F.struct("doc_id", F.xxhash64(*values, *(value.isNull() for value in values)).alias("content"))
+    content = F.xxhash64(*values, *(value.isNull() for value in values))
+    # A stored key comes back with nullable fields. Joined to any other type, it would cost a cast and a new shuffle.
+    return F.struct("doc_id", content).cast(f"struct<doc_id: {dict(docs.dtypes)['doc_id']}, content: bigint>")
 
 
 def apply_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
