@@ -40,8 +40,9 @@ def row_key(docs: DataFrame) -> Column:
         for name, kind in docs.dtypes
     ]
     content = F.xxhash64(*values, *(value.isNull() for value in values))
+    [(_, id_type)] = docs.select("doc_id").dtypes
     # A stored key comes back with nullable fields. Joined to any other type, it would cost a cast and a new shuffle.
-    return F.struct("doc_id", content).cast(f"struct<doc_id: {dict(docs.dtypes)['doc_id']}, content: bigint>")
+    return F.struct("doc_id", content).cast(f"struct<doc_id: {id_type}, content: bigint>")
 
 
 def apply_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
