@@ -55,17 +55,26 @@ def near_copy_groups(
     rows are each returned. Null ids are passed over, so a component of nothing else has a null ``component_id``.
     Other columns are not read, and an empty table gives an empty result.
     """
-    prints = with_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text")
-    return _with_components(prints, max_distance).select("doc_id", "fingerprint", "component_id")
+    prints = stage(with_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text"))
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
+    placed = stage(_with_components(distinct, max_distance))
+    least_ids = placed.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    named = spread_lookup(placed.drop("least_id"), least_ids, "component", spread_by="fingerprint")
+    grouped = spread_lookup(prints, stage(named.drop("component")), "fingerprint", spread_by="doc_id")
+    return grouped.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row, unchanged, of each of the ``near_copy_groups``: one with the smallest id."""
+    """Exactly one row, unchanged, of each of the ``near_copy_groups``: one with the smallest id.
+
+    The best row of each fingerprint stands for it, so the other rows never have to learn their group.
+    """
+    best_first = ["doc_id NULLS LAST", "row_key"]
     keyed = docs.select("doc_id", "text", row_key(docs).alias("row_key"))
-    grouped = _with_components(with_fingerprints(keyed, shingle_words).drop("text"), max_distance)
-    keepers = first_row(grouped, ["component"], ["doc_id NULLS LAST", "row_key"])
+    distinct = first_row(with_fingerprints(keyed, shingle_words).drop("text"), ["fingerprint"], best_first)
+    keepers = first_row(_with_components(distinct, max_distance), ["component"], best_first)
     return apply_decisions(docs, keepers.select("row_key"))
 
 
@@ -129,16 +138,12 @@ def grid_masks(points: int, max_distance: int) -> list[int]:
     return masks.view(np.int64).tolist()
 
 
-def _with_components(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Add each row's ``component``, named by a fingerprint, and ``component_id``. Equal fingerprints act as one."""
-    prints = stage(prints)
-    distinct = stage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
+def _with_components(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """Add the ``component``, named by its least fingerprint, to a table with one row per ``fingerprint``."""
+    distinct = stage(distinct)
     linked = connected_components(spanning_links(distinct, max_distance)).toDF("fingerprint", "component")
     placed = distinct.join(linked, "fingerprint", "left")
-    placed = stage(placed.withColumn("component", F.coalesce("component", "fingerprint")))
-    least_ids = placed.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    named = stage(spread_lookup(placed.drop("least_id"), least_ids, "component", spread_by="fingerprint"))
-    return spread_lookup(prints, named, "fingerprint", spread_by="doc_id")
+    return placed.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def _split_crowded(cells: DataFrame, tile_points: int) -> DataFrame:

@@ -87,3 +87,11 @@ def test_the_sample_equals_brute_force(spark, sample_dir):
     assert len(set(least.values())) < len(set(prints.values()))
     expected = [(doc_id, f"{value:016x}", least[doc_id]) for doc_id, value in prints.items()]
     assert_same_rows(queries.near_copies(spark, sample_dir).collect(), expected)
+
+
+def test_the_least_id_of_each_component_of_the_sample_stays(spark, sample_dir, written_plans):
+    prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in sample_rows(sample_dir, "documents")}
+    kept = drop_near_copies(queries.read_table(spark, sample_dir, "documents")).collect()
+    assert sorted(row.doc_id for row in kept) == sorted(set(components(prints, near_pairs(prints)).values()))
+    # Equal fingerprints are thinned out before their shuffle, so any number of copies is safe.
+    assert re.search(r"Exchange hashpartitioning\(fingerprint.*\n.*WindowGroupLimit .* 1, Partial", written_plans[0])
