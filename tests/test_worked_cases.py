@@ -219,3 +219,65 @@ def test_unnamed_districts_count_for_their_state_but_get_no_card(check):
     ]
     expected = [("A", 10.0, 20.0, 1), ("B", 10.0, 20.0, 1), ("C", 40.0, 20.0, 3), ("D", None, 20.0, None)]
     check("district_report_cards", schools, "district value state_value state_rank", expected, "indicator = 'ptr'")
+
+
+def test_any_row_of_a_year_gives_a_school_the_amenity(check):
+    def library(year, code, value):
+        return {f"facility_{year}": [{"pseudocode": code, "library_availability": value}]}
+
+    schools = [school(code, {}, {}, library_availability=2) for code in range(1, 6)] + [school(6, None, {})]
+    shown = [library(23, 1, 1), library(24, 1, 1), library(24, 2, 1), library(24, 3, 1), library(23, 4, 1)]
+    parts = [*schools, *shown, library(24, 5, 9), library(24, 6, 1)]
+    check("facility_changes", parts, "kept gained lost lacking", [(1, 2, 1, 1)], where="amenity = 'library'")
+
+
+def test_a_school_that_changes_district_neither_closes_nor_opens(check):
+    moved = [school(1, {"c1_b": 10}), school(1, None, {"c1_b": 12}, district=None)]
+    others = [school(2, {"c1_b": 5}, {"c2_b": 4}), school(3, {"c1_g": 7}), school(4, None, {"c1_g": 3})]
+    expected = [
+        ("D", "moved_out", 1, -10),
+        (None, "moved_in", 1, 12),
+        ("D", "stayed", 1, -1),
+        ("D", "closed", 1, -7),
+        ("D", "opened", 1, 3),
+    ]
+    check("enrolment_change_breakdown", moved + others, "district status schools enr_change", expected)
+
+
+def test_a_block_without_grade_9_has_movers_but_no_ratio(check):
+    schools = [
+        school(1, {"c8_b": 10, "c8_g": 20}, {"c9_g": 0}),
+        school(2, {"c8_g": 10}, {"c9_g": 20}),
+        school(3, {"c8_b": 8}, block="Remote"),
+        school(4, {"c1_b": 9}, {"c9_b": 9}, block="Young"),
+    ]
+    columns = "block secondary_schools pupils_must_move movers_per_secondary transition_rate"
+    check("secondary_access_gaps", schools, columns, [("B", 1, 30, 30.0, 50.0), ("Remote", 0, 8, None, 0.0)])
+
+
+def test_null_and_zero_are_different_versions_of_a_row(check):
+    repeats = {1: [{"c1_b": None}, {"c1_b": None}, {"c1_b": 0}], 2: [{"item_id": None}] * 2, None: [{}] * 2}
+    schools = [school(code, rows) for code, rows in repeats.items()] + [school(3, [{}, {"item_id": 2}])]
+    expected = [("enroll_23", 1, 1, 3, 2), ("enroll_23", 2, None, 2, 1)]
+    check("source_key_audit", schools, "table_name pseudocode item_id row_count versions", expected)
+
+
+def test_a_missing_teacher_row_loses_a_school_only_in_the_base_year(check):
+    unstaffed = {**school(1, [{"c1_b": 4}] * 2, {"c1_b": 5}), "teacher_23": [], "teacher_24": []}
+    columns = "census_year in_teacher in_enrolment in_policy_fact schools pupils"
+    expected = [(2023, False, True, False, 1, 8), (2024, False, True, True, 1, 5), (2023, True, False, False, 1, 0)]
+    check("school_coverage_audit", [unstaffed, school(2, {"item_group": 5, "c1_b": 9})], columns, expected)
+
+
+def test_poor_pupils_count_in_any_item_group_and_may_exceed_all_pupils(check):
+    poor = {"item_group": None, "item_id": 13, "c1_b": 10, "c2_g": 5}
+    schools = [school(1, [{"c1_b": 10}, poor]), school(2, {"item_group": 3, "item_id": 32, "c1_g": 2}, district="E")]
+    expected = [("D", "BPL", 10, 5, 10, 150.0), ("E", "EWS", 0, 2, 0, None)]
+    check("disadvantaged_enrolment", schools, "district pupil_group boys girls all_pupils share_pct", expected)
+
+
+def test_the_lower_of_two_equally_bad_grades_is_the_bottleneck(check):
+    schools = [school(1, {"cpp_g": 10, "c3_g": 10, "c7_g": 20}, {"c1_g": 15, "c4_g": 5, "c8_g": 10})]
+    columns, rated = "gender from_grade progression_pct is_bottleneck", "progression_pct IS NOT NULL OR is_bottleneck"
+    expected = [("Girls", 0, 150.0, False), ("Girls", 3, 50.0, True), ("Girls", 7, 50.0, False)]
+    check("grade_progression", schools, columns, expected, where=rated)
