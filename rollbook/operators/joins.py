@@ -15,6 +15,8 @@ from rollbook.operators.reshape import extend, project, stack
 HOT_ROWS = 250_000
 SALTS = 256
 MAX_HOT_KEYS = 1000
+# A filter of keys has at most this many 64-bit words, however many keys there are.
+FILTER_WORDS = 1 << 21
 
 
 def join_all(tables: Sequence[DataFrame], *key: str) -> DataFrame:
@@ -105,6 +107,20 @@ def spread_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
+def may_match(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is in the table, and a few others, without a shuffle of the rows.
+
+    A one-hash Bloom filter of bounded size is broadcast. It passes all rows of a key or none, and null matches null.
+    The key's columns must have the same types on both sides.
+    """
+    draw = F.xxhash64(*key)
+    word = F.pmod(draw, F.lit(FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(draw, 58).cast("int"))
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def hottest(sizes: DataFrame) -> list[Row]:
     """Of a table of keys with their number of rows as ``size``, those that are worth spreading."""
     return sizes.where(f"size >= {HOT_ROWS}").orderBy(F.desc("size")).limit(MAX_HOT_KEYS).collect()

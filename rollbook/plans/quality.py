@@ -9,7 +9,7 @@ from rollbook.functions.columns import any_of, array, named, text, total
 from rollbook.functions.pupils import grade_and_gender, pupils
 from rollbook.functions.ratios import ceil_div
 from rollbook.operators.frequent import frequent_keys
-from rollbook.operators.joins import HOT_ROWS, hottest, lookup_join
+from rollbook.operators.joins import HOT_ROWS, hottest, lookup_join, may_match
 from rollbook.operators.ranking import first_row
 from rollbook.operators.reshape import extend, project, stack, summarise
 from rollbook.operators.sampling import stratified_sample
@@ -129,20 +129,29 @@ def suspect_counts(census: Census, at_least: int = 20, times: int = 5) -> DataFr
 
     Such a cell has ``at_least`` pupils, and more than ``times`` as many as both the ``next_largest`` of its row and
     the largest of its key in the ``other_year``. Unless one of those is positive there is nothing to judge it by.
+    Few cells stand out in their row, so the other year is cut down to their keys before it is grouped.
     """
     cells, largest = array(f"coalesce({count}, 0)" for count in PUPIL_COUNTS), f"greatest({', '.join(PUPIL_COUNTS)})"
+    key = ["census_year", *ENROLMENT_KEY]
 
-    def search(year: CensusYear, other: CensusYear) -> DataFrame:
+    def search(year: CensusYear) -> DataFrame:
         large = year.enrolment.where(f"{largest} >= {at_least:d}")
-        sized = extend(large, census_year=year.year, sizes=f"sort_array({cells}, false)")
+        # Unlike a plain column, an exploded one is not built again wherever it is used.
+        packed = project(large, *ENROLMENT_KEY, cells=f"explode(array({cells}))")
+        sized = extend(packed, census_year=year.year, sizes="sort_array(cells, false)")
         lopsided = sized.where(f"sizes[0] > {times:d}L * sizes[1]")
-        located = extend(lopsided, cell=f"array_position({cells}, sizes[0]) - 1")
+        located = extend(lopsided, cell="array_position(cells, sizes[0]) - 1")
         found = {**grade_and_gender("cell"), "pupils": "sizes[0]", "next_largest": "sizes[1]"}
-        outliers = project(located, "census_year", *ENROLMENT_KEY, **found)
-        usual = other.enrolment.groupBy(*ENROLMENT_KEY).agg(*named(other_year=f"max({largest})"))
-        return outliers.join(usual, list(ENROLMENT_KEY), "left").selectExpr(*outliers.columns, "other_year")
+        return project(located, *key, **found)
 
-    compared = stack([search(census.base, census.next), search(census.next, census.base)])
+    def counterparts(year: CensusYear, other: CensusYear) -> DataFrame:
+        rows = may_match(other.enrolment, outliers.where(f"census_year = {year.year}"), ENROLMENT_KEY)
+        return project(rows, *ENROLMENT_KEY, census_year=year.year, largest=largest)
+
+    outliers = stage(stack(map(search, census)))
+    others = stack([counterparts(census.base, census.next), counterparts(census.next, census.base)])
+    usual = others.groupBy(*key).agg(*named(other_year="max(largest)"))
+    compared = outliers.join(usual, key, "left")
     return compared.where(f"{times:d}L * greatest(next_largest, other_year) BETWEEN 1 AND pupils - 1")
 
 

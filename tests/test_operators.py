@@ -215,6 +215,15 @@ def test_a_lookup_spreads_hot_and_null_keys(spark, how):
     assert joined.selectExpr(*tally).first() == rows.join(table, ["key", "item"], how).selectExpr(*tally).first()
 
 
+@pytest.mark.parametrize("words", [1, joins.FILTER_WORDS])
+def test_a_key_filter_passes_all_rows_of_a_key_or_none(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    rows = project(spark.range(3000), key="id % 1000", item="nullif(id % 2, 0)")
+    passed = joins.may_match(rows, rows.where("key < 10"), ["key", "item"])
+    counts = dict(passed.groupBy("key").count().collect())
+    assert set(range(10)) <= set(counts) and set(counts.values()) == {3} and len(counts) < 250
+
+
 def test_a_spread_lookup_keeps_every_row_and_splits_any_key(spark):
     rows = project(spark.range(3000), "id", key="array('hot', NULL, string(id))[id % 3]")
     table = literal_table(spark, {"key": "string", "value": "int"}, [("hot", 1), ("5", 2), ("absent", 3)])

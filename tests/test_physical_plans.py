@@ -7,7 +7,7 @@ import pytest
 from rollbook.plans.facts import cohort_fact, segment_fact
 from rollbook.queries import catalog
 from rollbook.sources.census import Census
-from tests.support import plan_of
+from tests.support import assert_same_rows, plan_of, write_census
 
 
 @pytest.fixture(autouse=True)
@@ -16,6 +16,21 @@ def full_plans(configured, like_a_cluster):
         yield
 
 
+def shuffled_rows(plan):
+    """The number of rows that each shuffle of an executed plan has written."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    own = [plan.metrics().apply("shuffleRecordsWritten").value()] if plan.nodeName() == "Exchange" else []
+    children = plan.children()
+    return own + [rows for index in range(children.size()) for rows in shuffled_rows(children.apply(index))]
+
+
+def plain_enrolment(schools):
+    return [{"pseudocode": code, "item_group": 1, "item_id": 1, "c1_b": 12, "c1_g": 11} for code in range(schools)]
+
+
 def test_enrolment_is_filtered_and_pruned_in_the_scan(spark, sample_dir):
     plan = plan_of(catalog()["top_bottom_states"](spark, sample_dir))
     scans = {re.search(r"(\w+)\.parquet", line)[1]: line for line in plan.splitlines() if "FileScan" in line}
@@ -52,3 +67,11 @@ def test_both_facts_come_from_one_scan_of_each_table(spark, sample_dir, written_
     written_plans.append(plan_of(catalog()[name](spark, sample_dir)))
     scanned = re.findall(r"FileScan .*/(\w+_2[34])\.parquet", "\n".join(written_plans))
     assert sorted(scanned) == ["enroll_23", "enroll_24", "facility_23", "profile_23", "profile_24", "teacher_23"]
+
+
+def test_only_the_keys_of_outliers_are_grouped_in_the_other_year(spark, tmp_path):
+    rows = plain_enrolment(5000)
+    folder = write_census(tmp_path, enroll_23=[{**rows[0], "c1_b": 120}, *rows[1:]], enroll_24=rows)
+    found = catalog()["suspect_enrolment_counts"](spark, folder)
+    assert_same_rows(found.collect(), [(2023, 0, 1, 1, 1, "Boys", 120, 11, 12)])
+    assert 0 < sum(shuffled_rows(found._jdf.queryExecution().executedPlan())) < 50
