@@ -11,6 +11,7 @@ from rollbook.functions.ratios import ceil_div
 from rollbook.operators.frequent import frequent_keys
 from rollbook.operators.joins import HOT_ROWS, hottest, lookup_join, may_match
 from rollbook.operators.ranking import first_row
+from rollbook.operators.repeats import count_copies
 from rollbook.operators.reshape import extend, project, stack, summarise
 from rollbook.operators.sampling import stratified_sample
 from rollbook.plans.cleaning import IS_SCHOOL, IS_SOCIAL_ROW
@@ -77,16 +78,14 @@ def completeness(census: Census) -> DataFrame:
 def repeated_keys(census: Census) -> DataFrame:
     """The keys held by several rows of a table, and the number of different ``versions`` among those rows.
 
-    Keys are counted by themselves first, and whole rows are compared only for the codes that have a repeated one.
+    Keys are counted by themselves first, and whole rows are shuffled and compared only if their key may be repeated.
     """
     tables = census.all_tables()
     keys = stack(project(rows.where(IS_SCHOOL), *_key(table), table_name=text(label)) for label, table, rows in tables)
-    repeated = stage(keys.groupBy(*keys.columns).agg(*named(size="count(*)")).where("size > 1"))
-    hot = {row[SCHOOL] for row in hottest(repeated)}
+    repeated = stage(count_copies(keys).where("size > 1"))
 
     def audit(label: str, table: Table, rows: DataFrame) -> DataFrame:
-        codes = repeated.where(f"table_name = {text(label)}").select(SCHOOL)
-        suspects = lookup_join(rows.where(IS_SCHOOL), codes, [SCHOOL], "left_semi", hot)
+        suspects = may_match(rows.where(IS_SCHOOL), repeated.where(f"table_name = {text(label)}"), _key(table))
         versions = suspects.groupBy(*(f"`{column}`" for column in rows.columns)).agg(*named(_copies="count(*)"))
         tallies = versions.groupBy(*_key(table)).agg(*named(row_count="sum(_copies)", versions="count(*)"))
         return extend(tallies.where("row_count > 1"), table_name=text(label))

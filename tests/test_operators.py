@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.operators import components, joins
+from rollbook.operators import components, joins, repeats
 from rollbook.operators.apportion import apportion
 from rollbook.operators.clustering import cluster_patterns
 from rollbook.operators.crossfit import LinearModel, cross_fit
@@ -224,6 +224,15 @@ def test_a_key_filter_passes_all_rows_of_a_key_or_none(spark, monkeypatch, words
     assert set(range(10)) <= set(counts) and set(counts.values()) == {3} and len(counts) < 250
 
 
+def test_copies_are_counted_in_tasks_of_bounded_size_despite_a_hot_row(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(joins, "HOT_ROWS", 1000)
+    rows = project(spark.range(30_000), key="if(id < 10000, NULL, id % 19990)", item="1")
+    counted = repeats.count_copies(rows)
+    assert dict(counted.select("key", "size").collect()) == Counter(row.key for row in rows.collect())
+    assert largest_partition_share(counted) < 1000 / 19_991
+
+
 def test_a_spread_lookup_keeps_every_row_and_splits_any_key(spark):
     rows = project(spark.range(3000), "id", key="array('hot', NULL, string(id))[id % 3]")
     table = literal_table(spark, {"key": "string", "value": "int"}, [("hot", 1), ("5", 2), ("absent", 3)])

@@ -75,3 +75,11 @@ def test_only_the_keys_of_outliers_are_grouped_in_the_other_year(spark, tmp_path
     found = catalog()["suspect_enrolment_counts"](spark, folder)
     assert_same_rows(found.collect(), [(2023, 0, 1, 1, 1, "Boys", 120, 11, 12)])
     assert 0 < sum(shuffled_rows(found._jdf.queryExecution().executedPlan())) < 50
+
+
+def test_only_the_rows_of_repeated_keys_are_shuffled_whole(spark, tmp_path):
+    rows = plain_enrolment(5000)
+    folder = write_census(tmp_path, enroll_23=[*rows, rows[7], {**rows[7], "c1_b": 13}], enroll_24=rows)
+    found = catalog()["source_key_audit"](spark, folder)
+    assert_same_rows(found.collect(), [("enroll_23", 7, 1, 1, 3, 2)])
+    assert 0 < sum(shuffled_rows(found._jdf.queryExecution().executedPlan())) < 50
