@@ -160,6 +160,8 @@ class _Shard:
 
 def _build(rows: pa.RecordBatch, encoder: Encoder, end_id: int) -> dict:
     ids, offsets = encoder.encode(rows["text"])
+    # Arrow would keep its scratch memory, which numpy cannot use for the planes.
+    pa.default_memory_pool().release_unused()
     ids = np.insert(ids.astype(np.min_scalar_type(ids.max(initial=end_id))), offsets[1:], end_id)
     return {
         "n_tokens": len(ids),

@@ -13,7 +13,12 @@ from rollbook.llm.batches import bounded_ranges, cut_bytes, offsets_of, text_byt
 
 # The library needs some hundred bytes per byte of text, so it is given little at a time.
 _BYTES_AT_ONCE = 8 << 10
-_REMEMBERED_PIECES = 1 << 20
+# Cutting texts and gathering their ids need scratch arrays of many times their size, so these go in steps too.
+_BYTES_CUT_AT_ONCE = 256 << 10
+_PIECES_GATHERED_AT_ONCE = 1 << 16
+# The remembered pieces take at most this much with their ids. Long ones, as in text without spaces, seldom come again.
+_REMEMBERED_BYTES = 32 << 20
+_LONGEST_REMEMBERED = 64
 
 
 class Encoder:
@@ -41,10 +46,11 @@ class Encoder:
             ids = [self._ids(text.as_py()) for text in texts]
             return np.concatenate(ids), offsets_of(list(map(len, ids)))
         data, offsets = text_bytes(texts)
-        cuts = self._cuts(data, offsets)
+        runs = (offsets[run.start : run.stop + 1] for run in bounded_ranges(offsets, _BYTES_CUT_AT_ONCE))
+        starts = (run[0] + self._cuts(data[run[0] : run[-1]], run - run[0])[:-1] for run in runs)
+        cuts = np.concatenate([*starts, offsets[-1:]])
         pieces = cut_bytes(data, cuts).dictionary_encode()
-        ids = self._piece_ids(pieces.dictionary).take(pieces.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+        return _gather(self._piece_ids(pieces.dictionary), pieces.indices.to_numpy(), np.searchsorted(cuts, offsets))
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Places at which the tokenizer's own pattern is sure to split, whatever stands around them."""
@@ -62,22 +68,35 @@ class Encoder:
         return np.flatnonzero(is_cut)
 
     def _piece_ids(self, pieces: pa.Array) -> pa.Array:
-        """The list of ids of each distinct piece. The first million pieces seen, the common ones, are remembered."""
+        """The list of ids of each distinct piece. The library encodes those that are not remembered."""
         places = pc.index_in(self._known_pieces, pieces).fill_null(-1).to_numpy()
+        known = np.flatnonzero(places >= 0)
         rows = np.full(len(pieces), -1)
-        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        rows[places[known]] = np.arange(len(known))
         new = pieces.filter(rows < 0)
-        rows[rows < 0] = len(self._known_pieces) + np.arange(len(new))
+        rows[rows < 0] = len(known) + np.arange(len(new))
 
-        offsets, strings = text_bytes(new)[1], new.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        runs = (self._ids(strings[run].tolist()) for run in bounded_ranges(offsets, _BYTES_AT_ONCE))
+        offsets, strings = text_bytes(new)[1], new.cast(pa.large_string())
+        runs = (
+            self._ids(strings[run].to_numpy(zero_copy_only=False).tolist())
+            for run in bounded_ranges(offsets, _BYTES_AT_ONCE)
+        )
         ids = np.concatenate([np.empty(0, np.uint32), *runs])
         new_ids = pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
 
-        all_ids = pa.concat_arrays([self._known_ids, new_ids])
-        self._known_pieces = pa.concat_arrays([self._known_pieces, new])[:_REMEMBERED_PIECES]
-        self._known_ids = all_ids[:_REMEMBERED_PIECES]
-        return all_ids.take(rows)
+        self._remember(new, new_ids)
+        return pa.concat_arrays([self._known_ids.take(known), new_ids]).take(rows)
+
+    def _remember(self, pieces: pa.Array, ids: pa.Array) -> None:
+        """Add short pieces while there is room. The common ones are among the first to be seen."""
+        lengths = np.diff(text_bytes(pieces)[1])
+        short = np.flatnonzero(lengths <= _LONGEST_REMEMBERED)
+        # A piece takes its bytes, four more per id, and two offsets.
+        needed = np.cumsum((lengths + 4 * ids.value_lengths().to_numpy() + 16)[short])
+        fitting = short[needed <= _REMEMBERED_BYTES - self._known_pieces.nbytes - self._known_ids.nbytes]
+        if len(fitting):
+            self._known_pieces = pa.concat_arrays([self._known_pieces, pieces.take(fitting)])
+            self._known_ids = pa.concat_arrays([self._known_ids, ids.take(fitting)])
 
     def _ids(self, text: str | list[str]) -> np.ndarray:
         in_pieces = isinstance(text, list)
@@ -85,6 +104,13 @@ class Encoder:
         return np.array(encoding.ids, np.uint32)
 
 
+def _gather(lists: pa.Array, rows: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists at ``rows`` end to end, and the offset at which each marked one of them starts."""
+    steps = np.array_split(rows, len(rows) // _PIECES_GATHERED_AT_ONCE + 1)
+    offsets = offsets_of(lists.value_lengths().to_numpy()[rows])[marks]
+    return np.concatenate([lists.take(step).values.to_numpy() for step in steps]), offsets
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
     """Whether the tokenizer splits by the usual byte-level pattern, and each token's characters stand for its bytes."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]

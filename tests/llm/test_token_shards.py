@@ -47,6 +47,25 @@ def test_the_encoder_equals_the_library_on_whole_texts(name):
     check()
 
 
+def test_the_encoder_does_not_hoard_texts_without_spaces():
+    encoder = Encoder(Path(tokenizer_path()).read_text(encoding="utf-8"))
+    before = pa.total_allocated_bytes()
+    encoder.encode(pa.array([f"{number}{'日本語' * 300}" for number in range(100)]))
+    assert pa.total_allocated_bytes() - before < 10_000
+
+
+def test_the_encoder_stays_right_over_many_steps_once_its_memory_is_full(monkeypatch, ids_of):
+    monkeypatch.setattr("rollbook.llm.tokenizing._REMEMBERED_BYTES", 20_000)
+    encoder = Encoder(Path(tokenizer_path()).read_text(encoding="utf-8"))
+    texts = [" ".join(f"w{number * word}" for word in range(number % 7 * 40)) for number in range(600)]
+    expected = [ids_of(text)[:-1] for text in texts]
+    before = pa.total_allocated_bytes()
+    for _ in range(2):
+        ids, offsets = encoder.encode(pa.array(texts))
+        assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+        assert pa.total_allocated_bytes() - before < 30_000
+
+
 @pytest.mark.parametrize(
     ("length", "largest"), [(1, 0), (511, 5), (512, 255), (1024, 50_256), (9000, 1), (700, 2**32 - 1)]
 )
