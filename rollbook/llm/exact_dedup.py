@@ -7,11 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.rows import apply_decisions, column, or_empty, row_key, shuffle_width
+from rollbook.operators.joins import may_match
 from rollbook.sources.workspace import stage
 
 _MARKS = ("keep_id", "group_size", "kept")
-# The filter of repeated hashes has at most this many 64-bit words, whatever the size of the corpus.
-_FILTER_WORDS = 1 << 21
 
 
 def content_hash(text: Column) -> Column:
@@ -44,16 +43,18 @@ def mark_copies(
         F.pmod(F.xxhash64("doc_id"), F.lit(shuffle_width(docs))).alias("salt"),
     )
     narrow = stage(hashed.drop("bytes"))
+    # Later tables are smaller than the corpus, so they get no more files than it has splits, or the cluster cores.
+    width = max(len(narrow.inputFiles()), docs.sparkSession.sparkContext.defaultParallelism)
     parts = narrow.groupBy("hash", "salt").count()
-    repeated = stage(
-        parts.withColumn("count", F.sum("count").over(Window.partitionBy("hash"))).where("count > 1").drop("count")
-    )
+    totals = parts.withColumn("count", F.sum("count").over(Window.partitionBy("hash")))
+    repeated = stage(totals.where("count > 1").drop("count").coalesce(width))
     sole = narrow.join(repeated, ["hash", "salt"], "left_anti").withColumns(
         {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
     )
-    suspects = _may_repeat(hashed, repeated).join(repeated, ["hash", "salt"], "left_semi")
-    compared = _compare_bytes(suspects, keep)
-    return sole.select("carried.*", *_MARKS).union(compared.select("carried.*", *_MARKS))
+    suspects = may_match(hashed, repeated, ["hash"]).join(repeated, ["hash", "salt"], "left_semi")
+    compared = _compare_bytes(suspects, keep, width)
+    sole, compared = (rows.select("carried.*", *_MARKS).coalesce(width) for rows in (sole, compared))
+    return sole.union(compared)
 
 
 def drop_copies(docs: DataFrame, keep: Literal["smallest", "largest"] = "smallest") -> DataFrame:
@@ -62,17 +63,7 @@ def drop_copies(docs: DataFrame, keep: Literal["smallest", "largest"] = "smalles
     return apply_decisions(docs, marks.where("kept").select("row_key"))
 
 
-def _may_repeat(hashed: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Spare most sole texts the shuffle, by a one-hash Bloom filter. No row with a repeated hash is held back."""
-    draw = F.xxhash64("hash")
-    word = F.pmod(draw, F.lit(_FILTER_WORDS)).alias("word")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(draw, 58).cast("int"))
-    words = repeated.groupBy(word).agg(F.bit_or(bit).alias("bits"))
-    is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
-    return hashed.join(F.broadcast(words), is_set, "left_semi")
-
-
-def _compare_bytes(suspects: DataFrame, keep: str) -> DataFrame:
+def _compare_bytes(suspects: DataFrame, keep: str, width: int) -> DataFrame:
     """Mark rows whose hash repeats. ``variant`` numbers the different texts within one part of a hash."""
     best, best_first = (F.min, F.asc_nulls_last) if keep == "smallest" else (F.max, F.desc_nulls_last)
     part = Window.partitionBy("hash", "salt").orderBy("bytes", best_first("doc_id"))
@@ -80,6 +71,7 @@ def _compare_bytes(suspects: DataFrame, keep: str) -> DataFrame:
         suspects.withColumn("leads", ~F.col("bytes").eqNullSafe(F.lag("bytes").over(part)))
         .withColumn("variant", F.count_if("leads").over(part.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("bytes", F.when(F.col("leads"), F.col("bytes")))
+        .coalesce(width)
     )
     same_text = Window.partitionBy("hash", "bytes")
     groups = members.where("leads").select(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm import queries
 from rollbook.llm.exact_dedup import content_hash, drop_copies, mark_copies
+from rollbook.sources.workspace import stage
 from tests.llm.corpus import frame, odd_documents, stated, with_clashes
 from tests.support import assert_same_rows, assert_same_table
 
@@ -31,5 +32,17 @@ def test_odd_rows(spark):
     assert mark_copies(frame(spark, [])).collect() == []
 
 
+def test_a_small_corpus_gets_few_files_however_wide_the_shuffles(spark, like_a_cluster, configured):
+    cores = spark.sparkContext.defaultParallelism
+    docs = spark.range(3000, numPartitions=2).selectExpr("id AS doc_id", "string(id % 2000) AS text")
+    with configured({"spark.sql.shuffle.partitions": str(4 * cores)}):
+        marks = mark_copies(docs)
+        assert len(marks.inputFiles()) <= 2 + 2 * cores
+        written = stage(marks)
+    assert len(written.inputFiles()) <= 2 * cores
+    expected = [(doc_id, doc_id % 2000, 1 + (doc_id % 2000 < 1000), doc_id < 2000) for doc_id in range(3000)]
+    assert_same_rows(written.collect(), expected)
+
+
 def test_the_sample_matches_the_statement(spark, sample_dir):
     assert_same_table(queries.exact_copies(spark, sample_dir), stated(sample_dir, queries.EXACT_COPIES_SQL))
