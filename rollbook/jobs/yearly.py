school_profile_history: store the register in buckets by school

Symptom: Building the school register shuffled 57 MB for 10 MB of profiles.
Evidence: The plan had three exchanges of 19 MB each. One dealt out the stored register by school code, although it had been written from tasks already split by that code.
Fix: Each version is stored in one bucket per shuffle partition and read back as such, with no added sort and no broadcast. A register without buckets, or with another number of them, is read as before. The job now needs a short-lived catalog entry, and writes a file per bucket even for small data.
Effect: at 1 GB of input CPU 315 -> 349 s, shuffle 0.58 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.22 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 159 -> 75 MB; at 6 GB of input CPU 824 -> 819 s, shuffle 3.49 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.16 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 316 -> 369 s, shuffle 0.58 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.22 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 159 -> 75 MB.

@@ -39,9 +39,10 @@ def read_school_estimates(spark: SparkSession, folder: str) -> DataFrame:
 def merge_into_register(year: CensusYear, folder: str) -> DataFrame:
     """Merge a year's profiles into the stored register of school versions, and return the register.
 
-    Years go in from the oldest on. One that is in already changes nothing.
+    Years go in from the oldest on. One that is in already changes nothing. The register is bucketed by school, so a
+    merge shuffles only the year's profiles.
     """
-    register = VersionedTable(year.profile.sparkSession, folder, REGISTER_COLUMNS)
+    register = VersionedTable(year.profile.sparkSession, folder, REGISTER_COLUMNS, bucket_by=SCHOOL)
     merged = register.versions()
     if year.year in merged:
         return register.read()

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.sources import files
+from rollbook.sources.buckets import has_buckets, read_buckets
 from rollbook.sources.literals import literal_table
 from rollbook.sources.tables import ddl
 from rollbook.sources.workspace import store
@@ -19,12 +20,16 @@ _PREFIX = "version="
 
 
 class VersionedTable:
-    """A table of which each version is written whole."""
+    """A table of which each version is written whole.
 
-    def __init__(self, spark: SparkSession, folder: str, columns: Mapping[str, str]):
+    If each version comes from a join with the one before, naming the key as ``bucket_by`` saves shuffling that one.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, columns: Mapping[str, str], bucket_by: str | None = None):
         self.spark = spark
         self.folder = folder
         self.columns = columns
+        self.bucket_by = bucket_by
         self._written = set()
 
     def versions(self, before: int | None = None) -> list[int]:
@@ -35,7 +40,10 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of the newest version, or of the newest below ``before``. Empty if there is none."""
-        return self.read_versions(self.versions(before)[-1:]).drop("version")
+        newest = self.versions(before)[-1:]
+        if self.bucket_by and newest and has_buckets(self.spark, self._path(newest[0]), self.bucket_by):
+            return read_buckets(self.spark, self._path(newest[0]), ddl(self.columns), self.bucket_by)
+        return self.read_versions(newest).drop("version")
 
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
         """The rows of all the given versions, each with its ``version``."""
@@ -51,7 +59,7 @@ class VersionedTable:
         if files.exists(self.spark, mark):
             return self.read_versions([version]).drop("version")
         typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()))
-        written = store(typed, self.folder, f"{_PREFIX}{version:d}")
+        written = store(typed, self.folder, f"{_PREFIX}{version:d}", bucket_by=self.bucket_by)
         files.touch(self.spark, mark)
         self._written.add(version)
         return written

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.sources import files
+from rollbook.sources.buckets import write_buckets
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -28,10 +29,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.child(shared_folder(spark), "rollbook", f"{purpose}-{uuid.uuid4().hex}")
 
 
-def store(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] | None = None) -> DataFrame:
+def store(
+    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] | None = None, bucket_by: str | None = None
+) -> DataFrame:
     """Write the rows as the Parquet table ``folder/name``, replacing an earlier one, and return what was written."""
+    if partition_by and bucket_by:
+        raise ValueError("A table is stored in partitions or in buckets, not in both")
     path = files.child(folder, name)
-    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    if bucket_by:
+        write_buckets(rows, path, bucket_by)
+    else:
+        rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
